@@ -92,14 +92,15 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the table in ranges of `id`."""
+        properties = {"fetchsize": "10000", **self.properties}
+        whole = spark.read.jdbc(self.url, self.name, properties=properties)
         with self._connect(spark) as connection:
             key = _quoted(connection, "id")
             least, greatest = _first_row(connection, f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
-        ranges = {}
-        if least is not None:
-            parts = self._connections_for(greatest - least + 1)
-            ranges = {"column": "id", "lowerBound": least, "upperBound": greatest + 1, "numPartitions": parts}
-        return spark.read.jdbc(self.url, self.name, properties={"fetchsize": "10000", **self.properties}, **ranges)
+        if least is None:
+            return whole
+        ranges = self._connections_for(greatest - least + 1)
+        return spark.read.jdbc(self.url, self.name, "id", least, greatest + 1, ranges, properties=properties)
 
     @property
     def _is_derby(self) -> bool:

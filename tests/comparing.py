@@ -40,9 +40,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    actual, expected = df.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 
