@@ -1,10 +1,11 @@
 """Turning a search score into the probability that a rater finds the result relevant."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import hypot, inf, sqrt
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.functions.columns import constant_array
 from qrelmill.models.logistic import sigmoid
 from qrelmill.operators.votes import counted_votes, votes_by_score
 from qrelmill.sources.inputs import read_table
@@ -29,41 +30,68 @@ def fit_calibration(by_score: DataFrame) -> Column:
     The curve is null unless the scores of the two ratings overlap, as the likelihood has no single
     finite maximum otherwise. Each Newton step is one aggregation, and a step that overshoots is halved.
     """
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    liked, disliked = F.when(positives > 0, score), F.when(negatives > 0, score)
-    overlap, centre, spread = by_score.agg(
-        (F.min(liked) < F.max(disliked)) & (F.min(disliked) < F.max(liked)), F.avg(score), F.stddev_pop(score)
+    score = F.col("score")
+    liked, disliked = F.when(F.col("positives") > 0, score), F.when(F.col("negatives") > 0, score)
+    overlap, mean_score = by_score.agg(
+        (F.min(liked) < F.max(disliked)) & (F.min(disliked) < F.max(liked)), F.avg(score)
     ).first()
     if not overlap:
         return F.lit(None).cast("double")
 
-    x = (score - centre) / spread
-    best, best_loss, step = np.zeros(2), np.inf, np.zeros(2)
+    best = trial = _Line(mean_score, 0.0, 0.0)
+    best_loss = inf
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _derivatives(by_score, x, best + step)
-        if loss > best_loss * (1 + 1e-12):
-            step = step / 2
+        sums = _likelihood_sums(by_score, trial)
+        if sums.loss > best_loss * (1 + 1e-12):
+            trial = trial.halfway_to(best)
             continue
-        best, best_loss, step = best + step, loss, np.linalg.solve(hessian, gradient)
-        if np.abs(step).max() <= _LAST_STEP * (1 + np.abs(best).max()):
-            return sigmoid(_log_odds(x, best + step))
+        best, best_loss = trial, sums.loss
+        trial, step_size = _newton_step(best, sums)
+        if step_size <= _LAST_STEP:
+            return sigmoid(trial.at(score))
     raise RuntimeError(f"the calibration did not converge in {_MAX_PASSES} passes")
 
 
-def _log_odds(x: Column, coefficients: np.ndarray) -> Column:
-    # As an array, the coefficients stay out of the generated code, which all passes can then share.
-    held = constant_array(coefficients.tolist(), "double")
-    first = F.when(x.isNotNull(), 0)
-    return held[first] + held[first + 1] * x
+class _Line(NamedTuple):
+    """Log odds that are `level` at the score `centre`, and rise from there by `slope`."""
+
+    centre: float
+    level: float
+    slope: float
+
+    def at(self, score):
+        return (score - self.centre) * self.slope + self.level
+
+    def halfway_to(self, other: "_Line") -> "_Line":
+        return _Line(self.centre, (self.level + other.at(self.centre)) / 2, (self.slope + other.slope) / 2)
 
 
-def _derivatives(by_score: DataFrame, x: Column, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, the direction in which it falls fastest, and its curvature."""
-    z, positives = F.col("z"), F.col("positives")
-    votes = positives + F.col("negatives")
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    surplus = positives - votes * sigmoid(z)
-    variance = votes * sigmoid(z) * sigmoid(-z)
-    terms = (votes * softplus - positives * z, surplus, surplus * x, variance, variance * x, variance * x * x)
-    sums = by_score.withColumn("z", _log_odds(x, coefficients)).agg(*map(F.sum, terms)).first()
-    return sums[0], np.array(sums[1:3]), np.array([sums[3:5], sums[4:6]])
+def _likelihood_sums(by_score: DataFrame, line: _Line) -> Row:
+    """The negative log-likelihood of a line, and the sums that make its first and second derivatives."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    z, x = line.at(F.col("score")), F.col("score") - line.centre
+    wrong_side = F.when(z > 0, negatives * z).otherwise(-positives * z)
+    surplus = positives * sigmoid(-z) - negatives * sigmoid(z)
+    variance = (positives + negatives) * sigmoid(z) * sigmoid(-z)
+    terms = {
+        "loss": wrong_side + (positives + negatives) * F.log1p(F.exp(-F.abs(z))),
+        "surplus": surplus,
+        "surplus_x": surplus * x,
+        "variance": variance,
+        "variance_x": variance * x,
+        "variance_xx": variance * x * x,
+    }
+    return by_score.agg(*(F.sum(term).alias(name) for name, term in terms.items())).first()
+
+
+def _newton_step(line: _Line, sums: Row) -> tuple[_Line, float]:
+    """The next line, and about how much it moves the log odds.
+
+    The centre moves to the mean score of the votes still in doubt. Level and slope are independent
+    there, and far-off scores cost no precision.
+    """
+    shift = sums.variance_x / sums.variance
+    spread = max(sums.variance_xx - shift * sums.variance_x, 1e-12 * sums.variance_xx)
+    lift, tilt = sums.surplus / sums.variance, (sums.surplus_x - shift * sums.surplus) / spread
+    centre = line.centre + shift
+    return _Line(centre, line.at(centre) + lift, line.slope + tilt), hypot(lift, tilt * sqrt(spread / sums.variance))

@@ -1,8 +1,9 @@
 """Learning which terms mean the same from how people search, to find synonyms the knowledge base lacks.
 
-People who try one term right after another propose a pair. The knowledge base labels the pairs whose
-terms it both knows: they are synonyms if they name one entity. A model learns from those how synonyms
-behave in sessions and results, and scores the pairs that the knowledge base does not have.
+People who try one term right after another propose a pair. The knowledge base confirms some pairs, and
+its silence about the others proves nothing. So a model learns what sets the confirmed pairs apart in
+sessions and results, and its predictions are scaled up by how rarely even a true synonym is confirmed
+(Elkan and Noto, "Learning classifiers from only positive and unlabeled data", 2008).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from qrelmill.defaults import SNAPSHOT
 from qrelmill.functions.text import words_of
 from qrelmill.models.logistic import fit_logistic
-from qrelmill.operators.entities import entity_names, known_synonyms
+from qrelmill.operators.entities import known_synonyms
 from qrelmill.operators.joins import HotKeys
 from qrelmill.operators.responses import term_pages
 from qrelmill.operators.sessions import reformulations
@@ -40,16 +41,17 @@ def score_term_pairs(searches: DataFrame, responses: DataFrame, entities: DataFr
     features = F.array(
         F.log(clients),
         F.log(clients / F.sqrt(F.col("term_searches").cast("double") * F.col("synonym_searches"))),
+        1 / F.least("term_searches", "synonym_searches"),
         F.col("rescued") / clients,
         F.log1p(shared),
         F.coalesce(F.try_divide(shared, F.sqrt("page_product")), F.lit(0.0)),
         (F.col("page_product") == 0).cast("double"),
     )
-    examples = pairs.where("both_named").select(
-        features.alias("features"), F.col("known").alias("label"), F.lit(1).alias("weight")
-    )
-    similarity = fit_logistic(examples).probability(features).alias("similarity")
-    return pairs.select("term", "synonym", similarity, "clients", "shared_results", "known")
+    examples = pairs.select(features.alias("features"), F.col("known").alias("label"), F.lit(1).alias("weight"))
+    confirmed = fit_logistic(examples).probability(features)
+    confirmation_rate = pairs.where("known").agg(F.avg(confirmed)).first()[0]
+    similarity = F.least(confirmed / confirmation_rate, F.lit(1.0)) if confirmation_rate else F.lit(0.0)
+    return pairs.select("term", "synonym", similarity.alias("similarity"), "clients", "shared_results", "known")
 
 
 def _proposed_pairs(searches: DataFrame) -> DataFrame:
@@ -68,10 +70,7 @@ def _proposed_pairs(searches: DataFrame) -> DataFrame:
 
 
 def _with_evidence(searches: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    names = entity_names(entities).select(F.explode("names").alias("term"), F.lit(True).alias("named")).distinct()
-    terms = materialize(
-        term_searches(searches).join(term_pages(responses), "term", "left").join(names, "term", "left")
-    )
+    terms = materialize(term_searches(searches).join(term_pages(responses), "term", "left"))
     proposed, size = materialize_counted(_proposed_pairs(searches))
     pairs = proposed
     for side, other in (("term", "synonym"), ("synonym", "term")):
@@ -86,6 +85,5 @@ def _with_evidence(searches: DataFrame, responses: DataFrame, entities: DataFram
         "synonym_searches",
         F.coalesce(F.array_size(F.array_intersect(*pages)), F.lit(0)).alias("shared_results"),
         F.coalesce(F.array_size(pages[0]) * F.array_size(pages[1]), F.lit(0)).alias("page_product"),
-        (F.col("term_named") & F.col("synonym_named")).alias("both_named"),
         F.col("entities").isNotNull().alias("known"),
     )

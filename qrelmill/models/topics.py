@@ -39,24 +39,25 @@ def term_topic_clusters(spark: SparkSession, data_dir: str, iterations: int = 3)
 def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     """Give each `node` a `label` and an `affinity` to it, from links to a `result` with an integer `weight`.
 
-    Every node starts as its own label. In turn, each result takes the label with the most weight among
-    its nodes, and each node the label with the most weight among its results. A result counts only as
-    far as its nodes agree, so a file that turns up everywhere pulls no topics together. Ties go to the
-    smaller label. Labels travel along the links, and nodes are never paired.
+    Every result starts with its smallest node, the most searched one, as its label. In turn, each node
+    takes the label with the most weight among its results, and each result that with the most weight
+    among its nodes. A result counts only as far as its nodes agree, so a file that turns up everywhere
+    pulls no topics together. Labels travel along the links, and nodes are never paired.
     """
     links, size = materialize_counted(links)
     hubs = HotKeys.find(links, ["result"], size)
-    voting = links.withColumn("label", F.col("node"))
+    results = links.groupBy("result").agg(
+        F.min("node").alias("label"), (F.min_by("weight", "node") / F.sum("weight")).alias("affinity")
+    )
     for _ in range(iterations):
-        results = _elect(voting, "result", support=F.col("weight"))
         pulled = hubs.join(links, results, spread_by=["node"])
         labels = materialize(_elect(pulled, "node", support=F.col("weight") * F.col("affinity")))
-        voting = links.join(labels, "node")
+        results = _elect(links.join(labels, "node"), "result", support=F.col("weight"))
     return labels
 
 
 def _elect(votes: DataFrame, voter: str, support: Column) -> DataFrame:
-    """Per `voter`, the `label` with the most support, and that support's share of all weight."""
+    """Per `voter`, the `label` with the most support or else the smaller, and its share of all weight."""
     # Sums of decimals are exact, so ties fall the same way in whatever order the rows come.
     exact_support = F.sum(support.cast("decimal(8, 4)")).cast("double")
     return (
