@@ -22,7 +22,7 @@ from qrelmill.sources.candidate_files import read_checked_records
 from qrelmill.sources.inputs import scan, scan_entity_snapshot, scan_search_log
 from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService, SearchService
 from qrelmill.sources.sql_tables import JdbcTable
-from qrelmill.streaming.job import watch_folder
+from qrelmill.streaming.job import watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
 from qrelmill.streaming.responses import ResponseTriage
 from qrelmill.streaming.searches import BadResultsShown, HourlyTraffic, SearchIngest, SearchSessions
@@ -121,7 +121,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         if not args.rated_results:
             raise ArgumentTypeError(f"{args.job} needs --rated-results")
         settings["rated_results"] = scan(spark, args.rated_results, "rated_results")
-    events = watch_folder(spark, args.landing, job_class.table, args.files_per_batch)
+    events = watch(spark, args.landing, job_class.table, args.files_per_batch)
     job_class(spark, args.output, **settings).start(events, args.every).awaitTermination()
 
 
@@ -195,7 +195,7 @@ def _build_parser() -> ArgumentParser:
     history.add_argument("--before", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="DATE")
     history.add_argument("--days-per-batch", type=_positive, default=1)
     streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("--landing", required=True, type=_path, metavar="FOLDER")
+    streaming.add_argument("--landing", required=True, type=_path, metavar="SOURCE")
     streaming.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, catch up and end')
     streaming.add_argument("--files-per-batch", type=_positive)
     streaming.add_argument("--rated-results", metavar="SOURCE")

@@ -14,10 +14,11 @@ from qrelmill.functions.text import words_of
 from qrelmill.models.logistic import fit_logistic
 from qrelmill.operators.entities import known_synonyms
 from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.requests import searches
 from qrelmill.operators.responses import term_pages
 from qrelmill.operators.sessions import reformulations
 from qrelmill.operators.terms import term_searches
-from qrelmill.sources.inputs import read_items, read_responses, read_searches
+from qrelmill.sources.inputs import read_items, read_responses, read_table
 from qrelmill.workspace import checkpoint, materialize, materialize_counted
 
 # Terms within this many edits are two spellings of one word.
@@ -28,15 +29,14 @@ def learned_synonym_suggestions(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, snapshot: str = SNAPSHOT
 ) -> DataFrame:
     """Pairs of terms that behave like synonyms but share no entity, each pair once, with the evidence."""
-    scored = score_term_pairs(
-        read_searches(spark, data_dir), read_responses(spark, data_dir), read_items(spark, data_dir, snapshot)
-    )
+    log = read_table(spark, data_dir, "search_log")
+    scored = score_term_pairs(log, read_responses(spark, data_dir), read_items(spark, data_dir, snapshot))
     return scored.where(~F.col("known") & (F.col("similarity") >= min_similarity)).drop("known")
 
 
-def score_term_pairs(searches: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
+def score_term_pairs(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
     """Every proposed `term` and `synonym` with its `similarity` from 0 to 1, and whether it is `known`."""
-    pairs = checkpoint(_with_evidence(searches, responses, entities))
+    pairs = checkpoint(_with_evidence(log, responses, entities))
     clients, shared = F.col("clients"), F.col("shared_results")
     features = F.array(
         F.log(clients),
@@ -54,10 +54,10 @@ def score_term_pairs(searches: DataFrame, responses: DataFrame, entities: DataFr
     return pairs.select("term", "synonym", similarity.alias("similarity"), "clients", "shared_results", "known")
 
 
-def _proposed_pairs(searches: DataFrame) -> DataFrame:
+def _proposed_pairs(log: DataFrame) -> DataFrame:
     """Reformulations in either direction, except respellings and searches that keep some of their words."""
     return (
-        reformulations(searches)
+        reformulations(log)
         .groupBy(
             F.least("from_term", "to_term").alias("term"), F.greatest("from_term", "to_term").alias("synonym"), "ip"
         )
@@ -69,9 +69,9 @@ def _proposed_pairs(searches: DataFrame) -> DataFrame:
     )
 
 
-def _with_evidence(searches: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    terms = materialize(term_searches(searches).join(term_pages(responses), "term", "left"))
-    proposed, size = materialize_counted(_proposed_pairs(searches))
+def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
+    terms = materialize(term_searches(searches(log)).join(term_pages(responses), "term", "left"))
+    proposed, size = materialize_counted(_proposed_pairs(log))
     pairs = proposed
     for side, other in (("term", "synonym"), ("synonym", "term")):
         facts = terms.toDF(side, *(f"{side}_{name}" for name in terms.columns[1:]))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.defaults import PAGE_HITS
+from qrelmill.defaults import PAGE_HITS, SAMPLE_TERMS, SEED
 from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.responses import first_positions, term_pages
+from qrelmill.operators.sampling import stratified_sample, weighted_sample
 from qrelmill.operators.terms import by_popularity, most_popular, term_searches
 from qrelmill.sources.inputs import read_responses, read_searches
 from qrelmill.workspace import checkpoint, materialize, materialize_counted
@@ -36,6 +37,14 @@ def term_topic_clusters(spark: SparkSession, data_dir: str, iterations: int = 3)
     )
 
 
+def term_sample_per_topic(spark: SparkSession, data_dir: str, n: int = SAMPLE_TERMS, seed: int = SEED) -> DataFrame:
+    """`n` topics drawn by traffic, and one term of each, so that no subject is rated twice over."""
+    clustered = term_topic_clusters(spark, data_dir).dropna(subset=["topic"])
+    chosen = stratified_sample(clustered, "topic", 1, weight="searches", seed=seed)
+    topics = chosen.select("topic", "topic_searches", "term", "searches")
+    return weighted_sample(topics, n, weight="topic_searches", key="topic", seed=seed)
+
+
 def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     """Give each `node` a `label` and an `affinity` to it, from links to a `result` with an integer `weight`.
 

@@ -10,6 +10,9 @@ from qrelmill.defaults import SEED
 from qrelmill.functions.columns import all_of, is_finite
 from qrelmill.functions.randomness import seeded_hash
 from qrelmill.models.logistic import LogisticModel, fit_logistic
+from qrelmill.operators.blocklist import match_blocklist
+from qrelmill.operators.joins import lookup
+from qrelmill.operators.records import check_records, good_records
 from qrelmill.sources.inputs import read_table
 from qrelmill.workspace import checkpoint
 
@@ -29,8 +32,30 @@ def unsafe_media_screen(spark: SparkSession, data_dir: str, threshold: float = 0
     A label decides where there is one. Otherwise a page is withheld unless it scores below `threshold`.
     """
     scored = score_unsafe(read_table(spark, data_dir, "media_files"))
-    withhold = F.coalesce("unsafe", F.col("probability") >= threshold, F.lit(True))
-    return scored.select("page_id", "probability", withhold.alias("withhold"))
+    return scored.select("page_id", "probability", _withheld(threshold).alias("withhold"))
+
+
+def candidates_withheld(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The waiting candidates that raters should not be shown, each with the first `reason` that applies.
+
+    The blocklist alone misses unsafe pictures that harmless terms find, and files that are gone.
+    """
+    pages = score_unsafe(read_table(spark, data_dir, "media_files")).select(
+        F.col("title").alias("result"), "deleted", _withheld(threshold).alias("withhold")
+    )
+    waiting = checkpoint(good_records(check_records(read_table(spark, data_dir, "candidate_records"))))
+    reason = (
+        F.when(F.array_size("blocked_by") > 0, "blocked_term")
+        .when(F.col("deleted").isNull(), "missing_file")
+        .when(F.col("deleted"), "deleted_file")
+        .when(F.col("withhold"), "unsafe_file")
+    )
+    return (
+        lookup(waiting, pages, ["result"], spread_by=["record_id"], how="left")
+        .transform(match_blocklist, read_table(spark, data_dir, "blocked_words"))
+        .select(*waiting.columns, reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
 
 
 def score_unsafe(media_files: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
@@ -54,3 +79,7 @@ def score_unsafe(media_files: DataFrame, folds: int = 5, seed: int = SEED) -> Da
         fits = [pool.submit(in_this_session(fit_without), held_out) for held_out in range(folds)]
     by_fold = (F.when(fold == index, fit.result().probability(F.col("features"))) for index, fit in enumerate(fits))
     return media_files.withColumn("probability", F.when(has_picture_features(), F.coalesce(*by_fold)))
+
+
+def _withheld(threshold: float) -> Column:
+    return F.coalesce("unsafe", F.col("probability") >= threshold, F.lit(True))

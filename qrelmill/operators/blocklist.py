@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qrelmill.functions.columns import constant_array
+from qrelmill.functions.columns import constant_array, evaluated_once
 from qrelmill.functions.text import fingerprint
 from qrelmill.operators.joins import lookup
 
@@ -28,7 +28,7 @@ def match_blocklist(
         if len(words) > max_inline:
             return _match_by_join(df, table.distinct(), column)
     listed = constant_array(sorted(set(words)), "string")
-    return df.withColumn("blocked_by", F.filter(listed, lambda word: F.col(column).contains(word)))
+    return df.withColumn("blocked_by", evaluated_once(F.filter(listed, lambda word: F.col(column).contains(word))))
 
 
 def drop_blocklisted(df: DataFrame, words: Blocklist, column: str = "term") -> DataFrame:

@@ -43,6 +43,15 @@ class HotKeys:
         """The columns on which `spread` rows meet a `repeat`ed table."""
         return [*self.keys, _SALT] if self.slices else list(self.keys)
 
+    @property
+    def lists_all(self) -> bool:
+        """Whether every key that is too large for one task is among the listed ones."""
+        return len(self.slices) < _TRACKED_KEYS
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the listed keys."""
+        return self._slice_count() > 1
+
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal each hot key's rows over its slices by a hash of `by`, which a retried task repeats."""
         if not self.slices:
@@ -76,4 +85,12 @@ def lookup(
     `spread_by` names columns that tell the rows of one key apart. The key columns must have the same
     types on both sides. They are read twice from `rows`, so checkpoint it if it is costly.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, spread_by, how)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, in which case the other side is not shuffled."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -14,14 +14,17 @@ from qrelmill.operators.responses import SEARCH_KEY, latest_rankings
 from qrelmill.schemas import ITEM
 
 
-def rated_positions(responses: DataFrame, items: DataFrame) -> DataFrame:
+def rated_positions(responses: DataFrame, items: DataFrame, two_sided: bool = False) -> DataFrame:
     """Find the rated `items` in the latest valid response of each search that has any.
 
     Returns a row per term, language and synonyms setting. `positives` and `negatives` count all of its
     rated results; `good` and `bad` list in order where those that were returned first stand, from 1.
-    The lists are no longer than a ranking. Bodies of searches without ratings are never parsed.
+    The lists are no longer than a ranking. With `two_sided`, a search needs ratings of both kinds. The
+    bodies of other searches are never parsed.
     """
     totals = items.groupBy("term", "language").agg(*rating_counts())
+    if two_sided:
+        totals = totals.where((F.col("positives") > 0) & (F.col("negatives") > 0))
     rated = lookup(responses, totals, ["term", "language"], spread_by=["response_id"])
 
     def places(rating: int) -> Column:
@@ -69,7 +72,7 @@ def pair_orders(responses: DataFrame, items: DataFrame) -> DataFrame:
 
     absent_positives = F.col("positives") - F.array_size("good")
     absent_negatives = F.col("negatives") - F.array_size("bad")
-    return rated_positions(responses, items).select(
+    return rated_positions(responses, items, two_sided=True).select(
         *SEARCH_KEY,
         beaten("good", "bad", "negatives").alias("correct"),
         beaten("bad", "good", "positives").alias("wrong"),

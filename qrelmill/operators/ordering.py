@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
+from qrelmill.operators.joins import HotKeys
 from qrelmill.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
 _RANGE = "_range"
 _ORIGIN = "_origin"
+_BORROWED = "_borrowed"
 
 
 def assign_row_ids(df: DataFrame, order_by: Order = (), start: int = 0, name: str = "id") -> DataFrame:
@@ -57,28 +59,28 @@ def running_totals(df: DataFrame, order_by: Order, counts: Sequence[str]) -> Dat
     return ranged.withColumns(added).drop(_RANGE)
 
 
-def with_previous(df: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def with_previous(df: DataFrame, groups: HotKeys, order_by: Sequence[str]) -> DataFrame:
     """Add `previous`: the row just before in its group as a struct, or null for the group's first.
 
-    The order is ascending and must be free of ties within a group.
+    `groups` names the grouping columns and their hot values. It may be found on a cheaper superset of
+    the rows. The order is ascending and must be free of ties within a group.
     """
-    position = [*group, *order_by]
-    rest = [name for name in df.columns if name not in position]
-    ranged = _in_ranges(df, position)
-    # Every range but the last ends at a sampled row, so no empty range lies between two others.
-    borrowed = (
-        ranged.groupBy(_RANGE)
-        .agg(F.max(F.struct(*position, *rest)).alias("last"))
-        .select("last.*", (F.col(_RANGE) + 1).alias(_RANGE), F.lit(True).alias("_borrowed"))
-    )
-    in_order = Window.partitionBy(_RANGE, *group).orderBy(*order_by)
-    return (
-        ranged.withColumn("_borrowed", F.lit(False))
-        .unionByName(borrowed)
-        .withColumn("previous", F.lag(F.struct(*order_by, *rest)).over(in_order))
-        .where(~F.col("_borrowed"))
-        .drop(_RANGE, "_borrowed")
-    )
+    carried = [name for name in df.columns if name not in groups.keys]
+
+    def lagged(rows: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*within, *groups.keys).orderBy(*order_by)
+        return rows.withColumn("previous", F.lag(F.struct(*carried)).over(in_order))
+
+    def lagged_in_ranges(rows: DataFrame) -> DataFrame:
+        overlapping = _in_overlapping_ranges(rows, [*groups.keys, *order_by])
+        return lagged(overlapping, _RANGE).where(~F.col(_BORROWED)).drop(_RANGE, _BORROWED)
+
+    if not groups.slices:
+        return lagged(df)
+    rows = checkpoint(df)
+    if not groups.lists_all:
+        return lagged_in_ranges(rows)
+    return lagged(rows.where(~groups.is_hot())).unionByName(lagged_in_ranges(rows.where(groups.is_hot())))
 
 
 def top_rows(df: DataFrame, order_by: Order, k: int, name: str = "position") -> DataFrame:
@@ -119,6 +121,14 @@ def _in_ranges(df: DataFrame, order_by: Order) -> DataFrame:
     return checkpoint(df.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
 
 
+def _in_overlapping_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Ranges that each also borrow the last row of the range before."""
+    ranged = _in_ranges(df, order_by)
+    # Every range but the last ends at a sampled row, so no empty range lies between two others.
+    borrowed = latest_per_group(ranged, [_RANGE], order_by).withColumn(_RANGE, F.col(_RANGE) + 1)
+    return ranged.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed.withColumn(_BORROWED, F.lit(True)))
+
+
 def _totals_before(subtotals: Mapping[int, int]) -> list[int]:
     """For each range, the sum over the ranges before it; then the sum over all."""
     ranges = range(max(subtotals, default=-1) + 1)

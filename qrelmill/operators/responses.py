@@ -1,5 +1,6 @@
 """Parsing, validating and flattening the answers of the search service."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,34 +8,39 @@ from pyspark.sql import functions as F
 
 from qrelmill.defaults import PAGE_HITS, TOP_HITS
 from qrelmill.functions.columns import evaluated_once
-from qrelmill.operators.ordering import Order, assign_row_ids, latest_per_group
+from qrelmill.operators.ordering import Order, assign_row_ids, latest_per_group, top_rows
 from qrelmill.schemas import CANDIDATE_COLUMNS
 
 # What tells one search from another, and what orders repeated calls for it.
 SEARCH_KEY = ("term", "language", "synonyms")
 CALL_ORDER = ("fetched_at", "response_id")
 
-# Where a body keeps its hits, and the fields of a hit that matter.
+# Where a body keeps its hits, and where a hit keeps its title and its score.
 _HITS_PATH = "__main__.result.hits.hits"
-_HITS = "array<struct<_source: struct<title: string>, _score: double>>"
-_BODY = f"__main__ struct<result: struct<hits: struct<hits: {_HITS}>>>, _unparsed string"
+_BODY = "__main__ struct<result: struct<hits: struct<hits: {hits}>>>, _unparsed string"
+_HIT_FIELDS = {"title": "_source: struct<title: string>", "score": "_score: double"}
+
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unparsed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
+_FEW_SEARCHES = 10_000
+
 
-def parse_responses(df: DataFrame) -> DataFrame:
+def parse_responses(df: DataFrame, fields: Sequence[str] = tuple(_HIT_FIELDS)) -> DataFrame:
     """Replace `body` by `is_json` and `hits`, which is null unless the body holds an array of hits.
 
     A body of the usual shape is parsed once, straight into its type. Only the others are parsed again
-    as free-form JSON, which tells broken text from JSON of another shape and rescues odd hits.
+    as free-form JSON, which tells broken text from JSON of another shape and rescues odd hits. Asking
+    for fewer `fields` of a hit makes parsing faster.
     """
+    hits = f"array<struct<{', '.join(_HIT_FIELDS[name] for name in fields)}>>"
     usual = F.col("_typed").isNotNull() & F.col("_typed._unparsed").isNull()
-    rescued = F.try_variant_get("_loose", f"$.{_HITS_PATH}", _HITS)
+    rescued = F.try_variant_get("_loose", f"$.{_HITS_PATH}", hits)
     return (
-        df.withColumn("_typed", evaluated_once(F.from_json("body", _BODY, _STRICT_JSON)))
+        df.withColumn("_typed", evaluated_once(F.from_json("body", _BODY.format(hits=hits), _STRICT_JSON)))
         .withColumn("_loose", evaluated_once(F.when(~usual, F.try_parse_json("body"))))
         .withColumn("is_json", usual | F.col("_loose").isNotNull())
         .withColumn("hits", F.when(usual, F.col(f"_typed.{_HITS_PATH}")).otherwise(rescued))
@@ -79,8 +85,13 @@ def flatten_hits(df: DataFrame) -> DataFrame:
     )
 
 
-def assign_search_ids(df: DataFrame, order_by: Order) -> DataFrame:
-    """Number searches from 1 without gaps, as `search_id`."""
+def assign_search_ids(df: DataFrame, order_by: Order, at_most: int | None = None) -> DataFrame:
+    """Number searches from 1 without gaps, as `search_id`.
+
+    If there are known to be `at_most` a few, as after a term sample, this needs no passes of its own.
+    """
+    if at_most is not None and at_most <= _FEW_SEARCHES:
+        return top_rows(df, order_by, at_most, "search_id")
     numbered = assign_row_ids(df, order_by, start=1, name="search_id")
     return numbered.withColumn("search_id", F.col("search_id").cast("int"))
 
@@ -95,11 +106,11 @@ def concat_candidates(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (batch.select(*CANDIDATE_COLUMNS) for batch in batches))
 
 
-def valid_responses(df: DataFrame, top: int = TOP_HITS) -> DataFrame:
+def valid_responses(df: DataFrame, top: int = TOP_HITS, fields: Sequence[str] = tuple(_HIT_FIELDS)) -> DataFrame:
     """The responses that hold an array of hits, even an empty one, with their first `top` as `hits`."""
     return (
         df.where(_answered())
-        .transform(parse_responses)
+        .transform(parse_responses, fields)
         .where(F.col("hits").isNotNull())
         .transform(limit_hits, top)
         .drop("status", "is_json")
@@ -108,7 +119,7 @@ def valid_responses(df: DataFrame, top: int = TOP_HITS) -> DataFrame:
 
 def rankings(df: DataFrame, top: int = TOP_HITS) -> DataFrame:
     """The valid responses with `titles`: those of their first `top` hits, in order, nulls included."""
-    return valid_responses(df, top).withColumn("titles", F.col("hits._source.title")).drop("hits")
+    return valid_responses(df, top, ["title"]).withColumn("titles", F.col("hits._source.title")).drop("hits")
 
 
 def latest_rankings(df: DataFrame, top: int = TOP_HITS) -> DataFrame:

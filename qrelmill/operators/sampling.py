@@ -67,7 +67,9 @@ def sample_hits(df: DataFrame, k: int = PAGE_HITS, key: str = "term", seed: int
             hit["_score"].alias("score"),
         )
 
-    positions = F.slice(F.sort_array(F.transform("hits", ticket)), 1, k)["pos"]
+    winners = F.slice(F.sort_array(F.transform("hits", ticket)), 1, k)["pos"]
+    positions = F.when(F.array_size("hits").between(1, k), F.sequence(F.lit(0), F.array_size("hits") - 1))
+    positions = positions.otherwise(winners)
     drawn = F.sort_array(F.transform(positions, best_first))
     rest = [name for name in df.columns if name != "hits"]
     return df.select(*rest, F.posexplode(drawn).alias("_index", "_hit")).select(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qrelmill.functions.clock import MICROS_PER_SECOND, seconds_between, time_slot
-from qrelmill.operators.joins import lookup
+from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.ordering import with_previous
-from qrelmill.operators.requests import once_per_request
+from qrelmill.operators.requests import once_per_request, project_query_fields, searches
 
 REFORMULATION_SECONDS = 300
 SESSION_GAP_SECONDS = 1800
@@ -15,15 +15,16 @@ SESSION_GAP_SECONDS = 1800
 _SPANS_PER_STRETCH = 30
 
 
-def reformulations(searches: DataFrame, within_seconds: int = REFORMULATION_SECONDS) -> DataFrame:
+def reformulations(log: DataFrame, within_seconds: int = REFORMULATION_SECONDS) -> DataFrame:
     """One row each time a client follows `from_term` soon and directly with a different `to_term`.
 
     `rescued` says that the first search found nothing and the second found something.
     """
-    usable = searches.where(F.col("ip").isNotNull() & (F.col("term") != ""))
+    addresses = HotKeys.find(project_query_fields(log).dropna(subset=["ip"]), ["ip"])
+    usable = searches(log).where(F.col("ip").isNotNull() & (F.col("term") != ""))
     steps = once_per_request(usable, "ip", "dt", "term", (F.col("hit_count") > 0).alias("found"))
     return (
-        with_previous(steps, ["ip"], ["dt", "request_id"])
+        with_previous(steps, addresses, ["dt", "request_id"])
         .where(F.col("previous.term") != F.col("term"))
         .where(seconds_between("previous.dt", "dt") <= within_seconds)
         .select(
@@ -59,13 +60,13 @@ def peak_rates(events: DataFrame, span_seconds: int) -> DataFrame:
     )
 
 
-def sessions(searches: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per run of an address's searches without a pause of more than `gap_seconds`.
 
     Each request must be there once. No session can end inside a time slot as long as the gap. The pauses
     are therefore found among one summary per address and slot, and the searches are only aggregated.
     """
-    slotted = searches.withColumn("slot", time_slot("dt", gap_seconds))
+    slotted = requests.withColumn("slot", time_slot("dt", gap_seconds))
     by_slot = Window.partitionBy("ip").orderBy("slot")
     continues = seconds_between(F.lag("latest").over(by_slot), "earliest") <= gap_seconds
     starts = (

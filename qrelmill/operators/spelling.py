@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.terms import by_popularity
+from qrelmill.workspace import checkpoint
 
 # Two independent 64-bit hashes identify a pattern.
 _HASHES = ("high", "low")
@@ -20,7 +22,8 @@ def likely_corrections(terms: DataFrame) -> DataFrame:
 
     A pattern fits at most one term per Unicode code point, which bounds the rows of each window.
     """
-    ranked = assign_row_ids(terms.where(F.col("term") != ""), by_popularity("searches"), name="rank")
+    possible = _sharing_a_half(checkpoint(terms.where(F.col("term") != "")))
+    ranked = assign_row_ids(possible, by_popularity("searches"), name="rank")
     best = (
         _patterns(ranked)
         .withColumn("best", F.min("rank").over(Window.partitionBy(*_HASHES)))
@@ -41,6 +44,23 @@ def likely_corrections(terms: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_half(terms: DataFrame) -> DataFrame:
+    """Leave out cheaply most terms that can be neither corrected nor suggested, and no others.
+
+    One edit spares the first or the last half of the shorter term. So a term matters only if it shares
+    such a half with a term of about its length and a different number of searches.
+    """
+    length = F.length("term")
+    halves = [
+        F.xxhash64(F.lit(index), shorter, side("term", F.shiftright(shorter, 1)))
+        for shorter in (length, length - 1)
+        for index, side in enumerate((F.left, F.right))
+    ]
+    keyed = terms.withColumn("half", F.explode(F.array(*halves)))
+    contested = keyed.groupBy("half").agg((F.min("searches") < F.max("searches")).alias("differ")).where("differ")
+    return lookup(keyed, contested, ["half"], spread_by=["term"], how="left_semi").drop("half").distinct()
+
+
 def _patterns(ranked: DataFrame) -> DataFrame:
     """The hashes of every term's patterns, in time linear in the term's length.
 

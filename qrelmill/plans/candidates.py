@@ -79,7 +79,7 @@ def build_candidates(
     )
     candidates = (
         answers.where(is_ok())
-        .transform(assign_search_ids, ["draw"])
+        .transform(assign_search_ids, ["draw"], at_most=design.terms)
         .transform(sample_hits, design.keep, seed=design.seed)
         .select(*CANDIDATE_COLUMNS)
         .transform(sort_hits)

@@ -14,6 +14,7 @@ from qrelmill.functions.columns import all_of, any_of
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import UNIQUE_KEY, judgments_of, with_bare_titles, with_unique_key
 from qrelmill.operators.ordering import assign_row_ids
+from qrelmill.operators.votes import counted_votes, tally_votes
 from qrelmill.schemas import ENTITY_ID_COLUMN, JUDGMENT_COLUMNS, JUDGMENT_TEXT_COLUMNS, JUDGMENTS
 from qrelmill.sources import files
 from qrelmill.sources.inputs import read_items, read_table
@@ -75,17 +76,18 @@ def stored_evaluation_table(rated_results: DataFrame, path: str) -> KeyedTable:
 def merge_judgments(judgments: DataFrame, table: KeyedTable) -> DataFrame:
     """Merge the accepted judgments into the table, and return the rows changed, with their `action`.
 
-    A row that has a judgment's key takes its rating and entity, and keeps its own id and spelling.
-    Other judgments are inserted under new ids. All changes form one version of the table, so a stop
-    leaves the old table or the new one, and a merge that changes nothing adds no version.
+    A row that has a judgment's key takes its rating, and its entity if it names one, and keeps its own
+    id and spelling. Other judgments are inserted under new ids. All changes form one version of the
+    table, so a stop leaves the old table or the new one, and a merge that changes nothing adds none.
     """
     incoming = with_unique_key(screen_judgments(judgments).accepted)
     stored = with_unique_key(table.read())
     offers = incoming.select(*UNIQUE_KEY, F.struct(*_MERGED_COLUMNS).alias("offer"))
+    merged = {name: F.coalesce(f"offer.{name}", name) for name in _MERGED_COLUMNS}
     updated = (
         lookup(stored, offers, UNIQUE_KEY, spread_by=["id"])
-        .where(~all_of(F.col(name).eqNullSafe(F.col("offer")[name]) for name in _MERGED_COLUMNS))
-        .withColumns({name: F.col("offer")[name] for name in _MERGED_COLUMNS})
+        .where(~all_of(F.col(name).eqNullSafe(value) for name, value in merged.items()))
+        .withColumns(merged)
         .select("id", *JUDGMENT_COLUMNS, F.lit("updated").alias("action"))
     )
     inserted = (
@@ -109,7 +111,20 @@ def judgments_db_load(spark: SparkSession, data_dir: str, snapshot: str = SNAPSH
 
 def judgments_upsert(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) -> DataFrame:
     """Merge one snapshot's judgments into a copy of the evaluation table, and show each row's `action`."""
-    rated_results = read_table(spark, data_dir, "rated_results")
-    table = stored_evaluation_table(rated_results, new_folder(spark, "evaluation-table"))
-    changes = merge_judgments(judgments_of(read_items(spark, data_dir, snapshot)), table)
+    return _merged_into_copy(judgments_of(read_items(spark, data_dir, snapshot)), data_dir)
+
+
+def votes_upsert(spark: SparkSession, data_dir: str, min_lead: int = 2) -> DataFrame:
+    """Merge the ratings that lead by `min_lead` votes into a copy of the evaluation table, likewise."""
+    tally = tally_votes(counted_votes(read_table(spark, data_dir, "rater_votes")))
+    settled = tally.where(F.abs(F.col("positives") - F.col("negatives")) >= max(min_lead, 1))
+    no_entity = F.lit(None).cast("string")
+    judgments = settled.select("term", no_entity, "language", "result", "rating").toDF(*JUDGMENT_COLUMNS)
+    return _merged_into_copy(judgments, data_dir)
+
+
+def _merged_into_copy(judgments: DataFrame, data_dir: str) -> DataFrame:
+    spark = judgments.sparkSession
+    table = stored_evaluation_table(read_table(spark, data_dir, "rated_results"), new_folder(spark, "evaluation"))
+    changes = merge_judgments(judgments, table)
     return table.read().join(changes.select("id", "action"), "id", "left").fillna({"action": "kept"})

@@ -1,6 +1,6 @@
 """What the batch jobs write, stated in DuckDB SQL for the tests to compare with."""
 
-from qrelmill.operators.definitions_sql import ENTITIES, RECORDS, REQUESTS, RESPONSES, VOTES
+from qrelmill.operators.definitions_sql import ENTITIES, RECORDS, REQUESTS, RESPONSES, VOTES, unquoted
 
 CANDIDATES_FULL_POOL_SQL = f"""
 WITH {REQUESTS}, {RESPONSES},
@@ -49,30 +49,43 @@ FROM terms JOIN searches USING (term) GROUP BY ALL
 
 # The jobs below hand out ids in no fixed order, so these statements leave new ids out.
 
-ACCEPTED_JUDGMENTS_SQL = f"""
-WITH {ENTITIES}
-SELECT * FROM bare_judgments
-WHERE length(searchTerm) <= 255 AND length(searchTermExactMatchWikidataId) <= 255
+_SCREENED = """
+SELECT * FROM offered
+WHERE length(searchTerm) <= 255 AND coalesce(length(searchTermExactMatchWikidataId), 0) <= 255
   AND length(language) <= 255 AND length(result) <= 255
 WINDOW same_key AS (PARTITION BY lower(searchTerm), lower(language), lower(result))
 QUALIFY min(rating) OVER same_key = max(rating) OVER same_key
     AND row_number() OVER (same_key ORDER BY searchTerm, searchTermExactMatchWikidataId, language, result) = 1
 """
 
-MERGED_EVALUATION_TABLE_SQL = f"""
-SELECT stored.id,
-       CASE WHEN stored.id IS NULL THEN offer.searchTerm ELSE stored.searchTerm END AS searchTerm,
+_MERGED = """
+SELECT stored.id, coalesce(stored.searchTerm, offer.searchTerm) AS searchTerm,
        coalesce(offer.searchTermExactMatchWikidataId, stored.searchTermExactMatchWikidataId)
            AS searchTermExactMatchWikidataId,
-       CASE WHEN stored.id IS NULL THEN offer.language ELSE stored.language END AS language,
-       CASE WHEN stored.id IS NULL THEN offer.result ELSE stored.result END AS result,
+       coalesce(stored.language, offer.language) AS language, coalesce(stored.result, offer.result) AS result,
        coalesce(offer.rating, stored.rating)::INT AS rating,
        CASE WHEN stored.id IS NULL THEN 'inserted'
             WHEN offer.rating IS NULL THEN 'kept'
-            WHEN offer.rating = stored.rating
-             AND offer.searchTermExactMatchWikidataId = stored.searchTermExactMatchWikidataId THEN 'kept'
+            WHEN offer.rating IS DISTINCT FROM stored.rating THEN 'updated'
+            WHEN offer.searchTermExactMatchWikidataId IS NULL THEN 'kept'
+            WHEN offer.searchTermExactMatchWikidataId = stored.searchTermExactMatchWikidataId THEN 'kept'
             ELSE 'updated' END AS action
-FROM rated_results stored FULL JOIN ({ACCEPTED_JUDGMENTS_SQL}) offer
+FROM rated_results stored FULL JOIN offer
   ON lower(stored.searchTerm) = lower(offer.searchTerm) AND lower(stored.language) = lower(offer.language)
  AND lower(stored.result) = lower(offer.result)
 """
+
+ACCEPTED_JUDGMENTS_SQL = f"WITH {ENTITIES}, offered AS (FROM bare_judgments) {_SCREENED}"
+
+TABLE_AFTER_JUDGMENTS_SQL = f"WITH offer AS ({ACCEPTED_JUDGMENTS_SQL}) {_MERGED}"
+
+TABLE_AFTER_VOTES_SQL = f"""
+WITH {VOTES},
+offered AS (
+    SELECT term AS searchTerm, NULL::VARCHAR AS searchTermExactMatchWikidataId, language,
+           {unquoted("result")} AS result, majority AS rating
+    FROM tallies WHERE abs(positives - negatives) >= 2
+),
+offer AS ({_SCREENED})
+{_MERGED}
+"""

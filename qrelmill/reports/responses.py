@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from qrelmill.defaults import PAGE_HITS
 from qrelmill.functions.clock import seconds_between
 from qrelmill.operators.blocklist import drop_blocklisted
+from qrelmill.operators.joins import HotKeys
 from qrelmill.operators.judgments import rated_items
 from qrelmill.operators.ordering import top_rows, with_previous
 from qrelmill.operators.responses import (
@@ -29,7 +30,7 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's outcome, which is 'ok' or the reason to skip it, and its number of hits."""
     return (
         read_responses(spark, data_dir)
-        .transform(parse_responses)
+        .transform(parse_responses, fields=())
         .transform(filter_responses, keep_rejected=True)
         .transform(count_hits)
         .select("response_id", "outcome", "n_results", "n_sampled")
@@ -70,10 +71,11 @@ def synonym_result_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first page changes from each valid response to the next one for the same search."""
+    repeated = HotKeys.find(read_table(spark, data_dir, "search_responses"), SEARCH_KEY)
     pages = rankings(read_responses(spark, data_dir), PAGE_HITS).withColumn("titles", _title_set("titles"))
     stayed = F.array_size(F.array_intersect("titles", "previous.titles"))
     return (
-        with_previous(pages, SEARCH_KEY, CALL_ORDER)
+        with_previous(pages, repeated, CALL_ORDER)
         .where(F.col("previous").isNotNull())
         .select(
             "response_id",

@@ -48,7 +48,7 @@ def term_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of terms that clients search one right after the other, as candidates for synonyms."""
     return (
-        reformulations(read_searches(spark, data_dir))
+        reformulations(read_table(spark, data_dir, "search_log"))
         .groupBy("from_term", "to_term")
         .agg(
             F.count("*").alias("times"),

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach, and the Parquet outputs."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -48,6 +49,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which a stream picks them up."""
+    for millis, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
+        system, location = _locate(spark, path)
+        system.setTimes(location, millis, -1)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to a folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

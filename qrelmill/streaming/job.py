@@ -1,36 +1,51 @@
 """What all streaming jobs share: where their input comes from, and how they start and restart."""
 
 from abc import ABC, abstractmethod
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from qrelmill.schemas import INPUTS
+from qrelmill.sources import files
 from qrelmill.sources.inputs import CATALOG, read_table, source_of
 from qrelmill.workspace import checkpoint, new_folder
 
+_MIN_ROWS_PER_FILE = 8000
 
-def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, read as one of the input tables."""
-    reader = spark.readStream.schema(INPUTS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+
+def watch(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the files that land in a source, read as one of the input tables."""
+    reader = spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    if source.startswith(CATALOG):
+        return reader.table(source.removeprefix(CATALOG))
+    return reader.schema(INPUTS[table]).parquet(source)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stream of all rows of a stored input table, in about `batches` batches.
+    """A stream of all rows of a stored input table, in at least `batches` batches if it has the rows.
 
     A batch is a set of whole files. A table of enough files is therefore streamed from where it lies,
     and only one of fewer is first cut into more.
     """
     source, rows = source_of(data_dir, table), read_table(spark, data_dir, table)
-    if source.startswith(CATALOG) or len(rows.inputFiles()) < batches:
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
         source = new_folder(spark, f"{table}-replay")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(source)
-        rows = spark.read.schema(rows.schema).parquet(source)
-    return watch_folder(spark, source, table, max(1, len(rows.inputFiles()) // batches))
+        file_count = _cut_into_files(rows, source, batches)
+    return watch(spark, source, table, files_per_batch=max(1, file_count // batches))
+
+
+def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> int:
+    """Write enough files to keep the cores busy in every batch, dated in the order of their rows."""
+    spark = rows.sparkSession
+    count = max(rows.count(), 1)
+    parts = batches * max(1, min(spark.sparkContext.defaultParallelism, count // batches // _MIN_ROWS_PER_FILE))
+    part = (F.col("_metadata.row_index") * parts / count).cast("int")
+    rows.withColumn("_part", part).repartitionById(parts, "_part").drop("_part").write.parquet(folder)
+    written = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.endswith(".parquet")]
+    files.date_in_order(spark, written)
+    return len(written)
 
 
 class StreamJob(ABC):

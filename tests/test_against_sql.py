@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from qrelmill.datasets import find_datasets, find_sql
-from qrelmill.plans.jobs_sql import ACCEPTED_JUDGMENTS_SQL, MERGED_EVALUATION_TABLE_SQL
+from qrelmill.plans.jobs_sql import ACCEPTED_JUDGMENTS_SQL, TABLE_AFTER_JUDGMENTS_SQL, TABLE_AFTER_VOTES_SQL
 from qrelmill.schemas import INPUTS
 from qrelmill.steps.steps_sql import UNNUMBERED_JUDGMENTS_SQL
 from tests.awkward import awkward_tables
@@ -66,14 +66,16 @@ def test_published_judgments_are_the_accepted_ones_numbered_from_one(results):
     assert sorted(published["id"].to_pylist()) == list(range(1, published.num_rows + 1))
 
 
-def test_merged_table_keeps_old_ids_and_adds_greater_ones(results):
-    rows = rows_of(results["judgments_upsert"])
+@pytest.mark.parametrize("name", ["judgments_upsert", "votes_upsert"])
+def test_merged_table_keeps_old_ids_and_adds_greater_ones(results, name):
+    statement = TABLE_AFTER_JUDGMENTS_SQL if name == "judgments_upsert" else TABLE_AFTER_VOTES_SQL
+    rows = rows_of(results[name])
     old_ids = [row[0] for row in rows if row[-1] != "inserted"]
     new_ids = [row[0] for row in rows if row[-1] == "inserted"]
     assert len(set(new_ids)) == len(new_ids)
     assert all(new_id > max(old_ids) for new_id in new_ids[:1])
     without_new_ids = [(None if row[-1] == "inserted" else row[0], *row[1:]) for row in rows]
-    assert_same_rows(without_new_ids, run_sql(MERGED_EVALUATION_TABLE_SQL, results.data_dir))
+    assert_same_rows(without_new_ids, run_sql(statement, results.data_dir))
 
 
 def test_the_hand_over_to_the_labeling_table_loses_nothing(results):

@@ -14,13 +14,13 @@ from qrelmill.models.calibration import score_calibration
 from qrelmill.models.relevance import relevance_model
 from qrelmill.models.reliability import estimate_reliability, rater_reliability
 from qrelmill.models.synonyms import learned_synonym_suggestions, score_term_pairs
-from qrelmill.models.topics import term_topic_clusters
-from qrelmill.models.unsafe_media import unsafe_media_screen
+from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
+from qrelmill.models.unsafe_media import candidates_withheld, unsafe_media_screen
 from qrelmill.operators.definitions_sql import VOTES
 from qrelmill.operators.votes import counted_votes
 from qrelmill.reports.entities import term_synonym_expansion
-from qrelmill.sources.inputs import read_items, read_responses, read_searches
-from tests.building import DAY, hit, page, request, response, vote
+from qrelmill.sources.inputs import read_items, read_responses, read_table
+from tests.building import DAY, hit, page, records, request, response, vote
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 COUNTED = f"WITH {VOTES} SELECT term, language, result, rater_id, rating, score, voted_at FROM counted_votes"
@@ -149,7 +149,24 @@ def test_a_page_is_not_scored_by_its_own_label_and_unscored_pages_are_withheld(s
     assert cleared[2] == (-1, pytest.approx(unlabelled[2][1], rel=1e-9), False)
 
 
-def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, data_dir):
+def test_candidates_are_withheld_for_the_first_reason_that_applies(spark, data_dir):
+    shown = [("cold", "Gone"), ("cat", "Gone"), ("cat", "Deleted"), ("cat", "Unsafe"), ("", "Unknown"), ("cat", "Safe")]
+    folder = data_dir(
+        candidate_records=records("not a record", *(f"1,{term},en,{title}," for term, title in shown)),
+        media_files=[
+            page(1, "Deleted", deleted=True),
+            page(2, "Unsafe", unsafe=True),
+            page(3, "Unknown"),
+            page(4, "Safe", unsafe=False),
+        ],
+        blocked_words=[{"word": "old"}],
+    )
+    reasons = [row[-1] for row in rows_of(candidates_withheld(spark, folder))]
+    assert reasons == ["blocked_term", "missing_file", "deleted_file", "unsafe_file", "unsafe_file"]
+
+
+@pytest.fixture
+def planted_topics(data_dir):
     rng, log, responses = Random(0), [request("unanswered")], []
     for topic in range(12):
         for n in range(8):
@@ -157,7 +174,18 @@ def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, data
             titles.insert(rng.randrange(3), "Everywhere.jpg")
             log += [request(f"topic {topic} term {n}")] * (9 - n)
             responses.append(response(f"topic {topic} term {n}", hits=[hit(title, 1) for title in titles]))
-    clusters = term_topic_clusters(spark, data_dir(search_log=log, search_responses=responses)).collect()
+    return data_dir(search_log=log, search_responses=responses)
+
+
+def test_a_sample_by_topic_has_one_term_of_each_drawn_topic(spark, planted_topics):
+    sample = rows_of(term_sample_per_topic(spark, planted_topics, n=9))
+    assert [draw for draw, *_ in sample] == list(range(1, 10))
+    assert len({topic for _, topic, *_ in sample}) == 9
+    assert all(term.split()[1] == topic.split()[1] for _, topic, _, term, _ in sample)
+
+
+def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, planted_topics):
+    clusters = term_topic_clusters(spark, planted_topics).collect()
     expected = {f"topic {topic} term {n}": (f"topic {topic} term 0", 8) for topic in range(12) for n in range(8)}
     assert {row.term: (row.topic, row.topic_terms) for row in clusters} == {**expected, "unanswered": (None, None)}
 
@@ -165,8 +193,8 @@ def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, data
 def test_synonyms_hidden_from_the_knowledge_base_are_suggested(spark, large_sample_dir):
     synonyms = {row[:2] for row in rows_of(term_synonym_expansion(spark, large_sample_dir))}
     half_of_the_items = read_items(spark, large_sample_dir).where(F.xxhash64("id") > 0)
-    searches, responses = read_searches(spark, large_sample_dir), read_responses(spark, large_sample_dir)
-    unknown = score_term_pairs(searches, responses, half_of_the_items).where(~F.col("known")).toPandas()
+    requests, responses = read_table(spark, large_sample_dir, "search_log"), read_responses(spark, large_sample_dir)
+    unknown = score_term_pairs(requests, responses, half_of_the_items).where(~F.col("known")).toPandas()
     hidden = np.array([pair in synonyms for pair in zip(unknown.term, unknown.synonym)])
     suggested = (unknown.similarity >= 0.5).to_numpy()
     assert hidden.sum() > 100

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from qrelmill.operators import joins
 from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.ordering import assign_row_ids, running_totals, top_per_group, with_previous
 from tests.comparing import assert_same_rows, rows_of
@@ -48,13 +49,15 @@ def test_running_totals_carry_across_ranges(spark, size):
     assert totals == [(n, running, sum(range(size))) for n, running in enumerate(accumulate(range(size)))]
 
 
-@pytest.mark.parametrize("size", SIZES)
-def test_the_previous_row_is_found_across_ranges(spark, size):
+@pytest.mark.parametrize(("size", "tracked_keys"), [(0, 256), (3, 256), (9, 256), (400, 256), (400, 1)])
+def test_the_previous_row_is_found_across_ranges(spark, monkeypatch, size, tracked_keys):
+    monkeypatch.setattr(joins, "_TRACKED_KEYS", tracked_keys)
     expected, last = [], {}
     for key, n in sorted(skewed_rows(size), key=lambda row: row[1]):
         expected.append((key, n, last.get(key)))
         last[key] = n
-    assert_same_rows(with_previous(skewed(spark, size), ["key"], ["n"]).select("key", "n", "previous.n"), expected)
+    rows = skewed(spark, size)
+    assert_same_rows(with_previous(rows, HotKeys.find(rows, ["key"]), ["n"]).select("key", "n", "previous.n"), expected)
 
 
 @pytest.mark.parametrize("threshold", ["1000", "1"])

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from qrelmill.sources.inputs import read_table
 from qrelmill.streaming import jobs_sql
-from qrelmill.streaming.job import replay_table, watch_folder
+from qrelmill.streaming.job import replay_table, watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
 from qrelmill.streaming.responses import ResponseTriage
 from qrelmill.streaming.searches import BadResultsShown, HourlyTraffic, SearchIngest, SearchSessions
@@ -69,7 +69,7 @@ def deliver(spark, tmp_path):
 
     def run(job, *rows):
         write_file(tmp_path / "landing", job.table, list(rows))
-        return rows_of(job.catch_up(watch_folder(spark, str(tmp_path / "landing"), job.table)))
+        return rows_of(job.catch_up(watch(spark, str(tmp_path / "landing"), job.table)))
 
     return run
 
