@@ -18,7 +18,6 @@ from qrelmill.operators.joins import HotKeys
 from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.votes import counted_votes
 from qrelmill.schemas import ITEM
-from qrelmill.sources import files
 from qrelmill.sources.inputs import read_table
 from qrelmill.workspace import checkpoint, materialize, new_folder
 
@@ -36,9 +35,9 @@ class Reliability(NamedTuple):
 
 
 def rater_reliability(spark: SparkSession, data_dir: str, items_output: str = "") -> DataFrame:
-    """Each rater's accuracy. The items' relevance goes to `items_output`, or else to a scratch folder."""
+    """Each rater's accuracy. The items' relevance goes to the new folder `items_output`, or to a scratch one."""
     raters, items = estimate_reliability(counted_votes(read_table(spark, data_dir, "rater_votes")))
-    files.replace_parquet(items, items_output or new_folder(spark, "item-relevance"))
+    items.write.parquet(items_output or new_folder(spark, "item-relevance"))
     return raters
 
 

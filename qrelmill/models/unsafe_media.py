@@ -12,8 +12,7 @@ from qrelmill.functions.randomness import seeded_hash
 from qrelmill.models.logistic import LogisticModel, fit_logistic
 from qrelmill.operators.blocklist import match_blocklist
 from qrelmill.operators.joins import lookup
-from qrelmill.operators.records import check_records, good_records
-from qrelmill.sources.inputs import read_table
+from qrelmill.sources.inputs import read_table, read_waiting_candidates
 from qrelmill.workspace import checkpoint
 
 # How many numbers describe a picture.
@@ -43,7 +42,7 @@ def candidates_withheld(spark: SparkSession, data_dir: str, threshold: float = 0
     pages = score_unsafe(read_table(spark, data_dir, "media_files")).select(
         F.col("title").alias("result"), "deleted", _withheld(threshold).alias("withhold")
     )
-    waiting = checkpoint(good_records(check_records(read_table(spark, data_dir, "candidate_records"))))
+    waiting = checkpoint(read_waiting_candidates(spark, data_dir))
     reason = (
         F.when(F.array_size("blocked_by") > 0, "blocked_term")
         .when(F.col("deleted").isNull(), "missing_file")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import DEPRECATED, IMAGE_PROPERTY, MEDIA_SITE, RANK_RATINGS
+from qrelmill.functions.columns import evaluated_once
 from qrelmill.functions.text import language_of_site, normalize_term
 from qrelmill.operators.joins import lookup
+from qrelmill.workspace import checkpoint
 
 
 def explode_claims(df: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def entity_names(entities: DataFrame) -> DataFrame:
     """One row per entity `id`, with `names`: its distinct, normalized, non-empty link titles."""
     titles = F.transform(usable_links(), lambda link: normalize_term(link["title"]))
     names = F.array_distinct(F.filter(titles, lambda name: name != ""))
-    return entities.select("id", names.alias("names")).distinct()
+    return entities.select("id", evaluated_once(names).alias("names")).distinct()
 
 
 def known_synonyms(entities: DataFrame, terms: DataFrame) -> DataFrame:
@@ -60,9 +62,10 @@ def known_synonyms(entities: DataFrame, terms: DataFrame) -> DataFrame:
     `entities` counts the entities that have both the term and the `synonym`. Names are matched first,
     so an entity is unfolded only for those of its names that are in `terms`.
     """
-    named = entity_names(entities).withColumn("term", F.explode("names"))
+    named = checkpoint(entity_names(entities).where(F.array_size("names") > 1))
     return (
-        lookup(named, terms, ["term"], spread_by=["id"])
+        lookup(named.select("id", F.explode("names").alias("term")), terms, ["term"], spread_by=["id"])
+        .join(named, "id")
         .withColumn("synonym", F.explode("names"))
         .where(F.col("synonym") != F.col("term"))
         .groupBy(*terms.columns, "synonym")

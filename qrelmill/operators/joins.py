@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
+from qrelmill.workspace import will_be_broadcast
 
 # Session setting for how many rows of one key a single task may be given.
 ROWS_PER_TASK_SETTING = "spark.qrelmill.rowsPerTask"
@@ -83,14 +84,9 @@ def lookup(
     """Join `rows`, where one key may be very common, to a `table` with few rows per key.
 
     `spread_by` names columns that tell the rows of one key apart. The key columns must have the same
-    types on both sides. They are read twice from `rows`, so checkpoint it if it is costly.
+    types on both sides. Unless the table is small enough for Spark to broadcast, they are read twice
+    from `rows`, so checkpoint it if it is costly.
     """
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, spread_by, how)
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the table passes Spark's own size check, in which case the other side is not shuffled."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -36,7 +36,7 @@ def bootstrap_mean(
         F.count("*"), F.sum(F.col("value").cast(EXACT)), F.min("value"), F.max("value")
     ).first()
     if not n:
-        return df.sparkSession.createDataFrame([(0, None, None, None)], "n bigint, mean double, low double, high double")
+        return values.agg(F.count("*").alias("n"), *(F.avg("value").alias(name) for name in ("mean", "low", "high")))
 
     blocked = values.select(F.pmod(F.xxhash64(key), F.lit(ceil(n / block_rows))).alias("block"), "value")
     shares = np.zeros(ceil(n / block_rows))

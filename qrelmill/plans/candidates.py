@@ -30,8 +30,8 @@ from qrelmill.workspace import checkpoint, new_folder
 
 logger = logging.getLogger(__name__)
 
-# The Parquet report of skipped searches, inside the CSV folder. Readers of the CSV pass over it.
-SKIPPED_REPORT = "_reports/skipped"
+# The Parquet report of skipped searches, inside the CSV folder.
+SKIPPED_REPORT = f"{files.REPORTS}/skipped"
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,10 @@ def collect_candidates(
     design: SampleDesign = SampleDesign(),
 ) -> None:
     """Write a collection's CSV to `output` in place of earlier output, and report the skipped searches."""
-    files.check_replaceable(log.sparkSession, output)
+    files.check_replaceable(log.sparkSession, output, "csv")
     candidates, skipped = build_candidates(log, service, blocklist, design)
     write_candidates_csv(candidates, output)
-    files.replace_parquet(skipped, f"{output}/{SKIPPED_REPORT}")
+    skipped.write.parquet(f"{output}/{SKIPPED_REPORT}")
     logger.info("Wrote candidates to %s and the skipped searches to %s below it", output, SKIPPED_REPORT)
 
 

@@ -60,7 +60,7 @@ def screen_judgments(judgments: DataFrame, width: int = EVALUATION_TEXT_WIDTH) -
 def publish_judgments(judgments: DataFrame, table: SqlTable, rejects: str) -> None:
     """Replace a SQL table by the accepted judgments, and write the others to the Parquet folder `rejects`."""
     accepted, rejected = screen_judgments(judgments)
-    files.replace_parquet(rejected, rejects)
+    files.set_aside(rejected, rejects)
     rows = assign_row_ids(accepted, start=1).withColumn("id", F.col("id").cast("int"))
     table.replace(rows, dict.fromkeys(JUDGMENT_TEXT_COLUMNS, EVALUATION_TEXT_WIDTH))
 
@@ -115,7 +115,7 @@ def judgments_upsert(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHO
 
 
 def votes_upsert(spark: SparkSession, data_dir: str, min_lead: int = 2) -> DataFrame:
-    """Merge the ratings that lead by `min_lead` votes into a copy of the evaluation table, likewise."""
+    """Merge the raters' majorities that lead by `min_lead` votes into a copy of the evaluation table."""
     tally = tally_votes(counted_votes(read_table(spark, data_dir, "rater_votes")))
     settled = tally.where(F.abs(F.col("positives") - F.col("negatives")) >= max(min_lead, 1))
     no_entity = F.lit(None).cast("string")

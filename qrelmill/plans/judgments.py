@@ -5,7 +5,6 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qrelmill.defaults import SNAPSHOT
 from qrelmill.operators.judgments import judgments_of
@@ -47,7 +46,7 @@ def backfill_judgments(spark: SparkSession, source: str, output: str, rebuild: C
     due = [s for s in snapshots if s in rebuild or not files.is_complete(spark, _partition(output, s))]
     for snapshot in due:
         judgments = judgments_of(scan_entity_snapshot(spark, source, snapshot))
-        files.replace_parquet(judgments, _partition(output, snapshot))
+        files.replace(judgments, _partition(output, snapshot))
         logger.info("Wrote the judgments of snapshot %s to %s", snapshot, output)
     return due
 

@@ -29,7 +29,7 @@ from qrelmill.sources.sql_tables import SqlTable, scratch_table, write_labeling_
 from qrelmill.workspace import checkpoint, new_folder
 
 # Where `collect_and_load` sets bad records aside, inside the CSV folder.
-REJECTS_REPORT = "_reports/rejects"
+REJECTS_REPORT = f"{files.REPORTS}/rejects"
 
 
 def load_labeling_table(spark: SparkSession, csv_input: str | DataFrame, table: SqlTable, rejects: str) -> None:
@@ -42,7 +42,7 @@ def load_labeling_table(spark: SparkSession, csv_input: str | DataFrame, table:
         checked = checkpoint(check_records(csv_input))
     else:
         checked = read_checked_records(spark, csv_input)
-    files.replace_parquet(bad_records(checked), rejects)
+    files.set_aside(bad_records(checked), rejects)
     write_labeling_table(labeling_rows(good_records(checked)), table)
 
 

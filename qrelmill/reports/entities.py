@@ -99,7 +99,10 @@ def judgment_class_coverage(spark: SparkSession, data_dir: str, snapshot: str =
         )
         .distinct()
     )
-    above = transitive_closure(items.select(F.col("id").alias("node"), F.explode("parents").alias("target")))
+    # No member can reach a class that nothing points to, so its way up need not be followed.
+    pointed_to = items.select(F.explode("classes").alias("node")).union(items.select(F.explode("parents")))
+    steps_up = items.select(F.col("id").alias("node"), F.explode("parents").alias("target"))
+    above = transitive_closure(steps_up.join(pointed_to.distinct(), "node", "left_semi"))
     direct = checkpoint(
         items.groupBy("classes")
         .agg(F.count("*").alias("members"), F.count_if("judged").alias("judged_members"))

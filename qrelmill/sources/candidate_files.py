@@ -10,27 +10,32 @@ from pyspark.sql import functions as F
 from qrelmill.functions.columns import is_finite
 from qrelmill.operators.records import GOOD, check_records
 from qrelmill.schemas import CANDIDATE_COLUMNS, CANDIDATES
-from qrelmill.sources.files import replacing
+from qrelmill.sources import files
 from qrelmill.workspace import checkpoint
 
 # A field may hold a line break, so one task has to read a whole file. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
-_WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
-_READING = {"multiLine": True}
+_WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+_READING = {**_DIALECT, "multiLine": True}
 
 
 def write_candidates_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of CSV files in place of earlier output. Row order carries over by file name."""
+    """Write a folder of CSV files in place of earlier output. Row order carries over by file name.
+
+    `single_file` is for handing a small sample to other tools, as one task then writes all rows.
+    """
     rows = df.select(*CANDIDATE_COLUMNS)
-    writer = replacing(rows.coalesce(1) if single_file else rows, path)
-    writer.options(**_DIALECT, **_WRITING, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path)
+    if single_file:
+        files.replace(rows.coalesce(1), path, "csv", **_WRITING)
+    else:
+        files.replace(rows, path, "csv", **_WRITING, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_candidates_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed candidate files. The types are declared, so '007' and 'nan' stay text."""
-    return spark.read.schema(CANDIDATES).options(**_DIALECT, **_READING, mode="FAILFAST").csv(path)
+    return spark.read.schema(CANDIDATES).options(**_READING, mode="FAILFAST").csv(path)
 
 
 def read_checked_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +47,8 @@ def read_checked_records(spark: SparkSession, path: str) -> DataFrame:
     """
     read = (
         spark.read.schema(f"{CANDIDATES}, csv_text string")
-        .options(**{**_DIALECT, "header": False}, **_READING, columnNameOfCorruptRecord="csv_text")
-        .csv(path)
+        .options(**_READING)
+        .csv(path, header=False, columnNameOfCorruptRecord="csv_text")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.monotonically_increasing_id().alias("record_id"),

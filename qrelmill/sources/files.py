@@ -1,9 +1,11 @@
 """Small file operations on any file system that Spark can reach, and the Parquet outputs."""
 
+import re
 import time
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.schemas import JUDGMENT_COLUMNS
@@ -11,8 +13,8 @@ from qrelmill.schemas import JUDGMENT_COLUMNS
 # The file that Spark adds to a folder last, once all of its data is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
-# How the names begin that Spark gives to data files, markers and unfinished work in an output folder.
-_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-")
+# The folder inside an output that holds reports about it. Spark's readers pass over it.
+REPORTS = "_reports"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,24 +63,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a path that holds anything but earlier Spark output, so a mistyped one loses no data."""
+def check_replaceable(spark: SparkSession, folder: str, file_format: str) -> None:
+    """Refuse a path that holds anything but earlier output of a format, so a mistyped one loses no data."""
     if not isinstance(folder, str) or not folder.strip():
         raise ValueError(f"an output folder must be a path, not {folder!r}")
-    foreign = [name for name in list_names(spark, folder) if not name.startswith(_OUTPUT_PREFIXES)]
+    output = re.compile(rf"\.?(part-.*\.{file_format}|{SUCCESS_MARKER}|_temporary|{REPORTS})(\.crc)?")
+    foreign = [name for name in list_names(spark, folder) if not output.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not output of an earlier run")
 
 
-def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces earlier output in a folder, and marks the folder once it is complete."""
-    check_replaceable(df.sparkSession, folder)
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def replace(df: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write a folder in place of earlier output, and mark it once it is complete."""
+    check_replaceable(df.sparkSession, folder, file_format)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(folder, file_format, "overwrite", **options)
 
 
-def replace_parquet(df: DataFrame, folder: str) -> None:
-    """Write a Parquet folder in place of earlier output."""
-    replacing(df, folder).parquet(folder)
+def set_aside(rejected: DataFrame, folder: str) -> None:
+    """Add rejected rows to a Parquet folder, as a partition named by the time of this `run`."""
+    rejected.write.parquet(f"{folder}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
 
 
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:

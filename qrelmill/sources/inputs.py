@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import ITEM_TYPE, SNAPSHOT
+from qrelmill.operators.records import check_records, good_records
 from qrelmill.operators.requests import searches
 from qrelmill.schemas import INPUTS
+from qrelmill.workspace import estimated_bytes
 
 CATALOG = "catalog:"
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def source_of(data_dir: str, table: str) -> str:
     """Where a data folder keeps one of the input tables."""
@@ -65,11 +69,17 @@ def read_items(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) ->
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's recorded responses, ready to be parsed on all cores."""
-    return on_all_cores(read_table(spark, data_dir, "search_responses"), "response_id")
+    """A data folder's recorded responses, ready to be parsed on all cores.
+
+    Bodies compress so well that a table of few splits can still take long to parse, so such a table is
+    spread out first. A larger one is left as it lies.
+    """
+    responses, cores = read_table(spark, data_dir, "search_responses"), spark.sparkContext.defaultParallelism
+    if estimated_bytes(responses) <= cores * _SMALLEST_SPLIT_BYTES / 2:
+        return responses.repartition(cores, "response_id")
+    return responses
 
 
-def on_all_cores(scanned: DataFrame, key: str) -> DataFrame:
-    """Spread a scan ahead of costly work per row if it has too few splits. A large one is left alone."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, key) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+def read_waiting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good records among a data folder's candidate records."""
+    return good_records(check_records(read_table(spark, data_dir, "candidate_records")))

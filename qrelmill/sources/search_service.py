@@ -1,12 +1,8 @@
 """Asking the search service, either live over HTTP or from a table of recorded calls."""
 
-import sys
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from http.client import HTTPException
+from functools import partial
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -18,16 +14,12 @@ from pyspark.sql import functions as F
 from qrelmill.defaults import SEARCH_FLAGS, SYNONYMS_FLAG, TOP_HITS
 from qrelmill.operators.ordering import latest_per_group
 from qrelmill.operators.responses import CALL_ORDER, SEARCH_KEY
+from qrelmill.sources import http_client
+from qrelmill.sources.http_client import Transport, get_with_retries, http_get
 from qrelmill.workspace import checkpoint, materialize
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Takes a URL and a timeout in seconds, and returns the HTTP status and the body.
-Transport = Callable[[str, float], tuple[int, str]]
-
-# Statuses that say "not now" rather than "no".
-_PASSING_ERRORS = (429, 502, 503, 504)
+# Tasks receive that module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(http_client)
 
 
 class SearchService(Protocol):
@@ -77,17 +69,6 @@ class RecordedSearchService:
         )
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The standard `Transport`. An error status is an answer like any other."""
-    request = urllib.request.Request(url, headers={"User-Agent": "qrelmill"})
-    try:
-        response = urllib.request.urlopen(request, timeout=timeout)
-    except urllib.error.HTTPError as refusal:
-        response = refusal
-    with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
-
-
 @dataclass(frozen=True)
 class HttpSearchService:
     """Calls an endpoint from the executors, with at most `parallelism` calls under way at once."""
@@ -102,8 +83,8 @@ class HttpSearchService:
     def __post_init__(self):
         if urlsplit(self.endpoint).scheme not in ("http", "https"):
             raise ValueError(f"the endpoint must be an http or https URL, not {self.endpoint!r}")
-        if self.parallelism < 1:
-            raise ValueError("parallelism must be at least 1")
+        if self.parallelism < 1 or self.retries < 0:
+            raise ValueError("parallelism must be positive, and retries not negative")
 
     def answer(self, searches: DataFrame, params: Column) -> DataFrame:
         """Make the calls now, one after another in each of `parallelism` tasks.
@@ -111,10 +92,13 @@ class HttpSearchService:
         The answers are checkpointed, so no later action asks again. Only a task that is lost part-way
         repeats its calls.
         """
+        call = partial(
+            get_with_retries, transport=self.transport, timeout=self.timeout, retries=self.retries, backoff=self.backoff
+        )
 
         @F.pandas_udf("status int, body string")
         def call_all(urls: pd.Series) -> pd.DataFrame:
-            answers = pd.DataFrame([self.call(url) for url in urls], columns=["status", "body"])
+            answers = pd.DataFrame([call(url) for url in urls], columns=["status", "body"])
             return answers.astype({"status": "Int32"})
 
         answered = (
@@ -124,19 +108,6 @@ class HttpSearchService:
         )
         return checkpoint(answered.select(*searches.columns, "_answer.*"))
 
-    def call(self, url: str) -> tuple[int | None, str | None]:
-        """One search, tried again after growing pauses while the service is busy or out of reach."""
-        for attempt in range(self.retries + 1):
-            if attempt:
-                time.sleep(self.backoff * 2 ** (attempt - 1))
-            try:
-                status, body = self.transport(url, self.timeout)
-            except (OSError, HTTPException):
-                status, body = None, None
-            if status is not None and status not in _PASSING_ERRORS:
-                break
-        return status, body
-
     def _url(self, params: Column) -> Column:
         def encoded(entry: Column) -> Column:
             return F.concat(F.url_encode(entry["key"]), F.lit("="), F.url_encode(entry["value"]))

@@ -28,7 +28,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store the rows as the given batch, or as the next."""
         number = max(self.batches(), default=-1) + 1 if batch is None else batch
-        files.replace_parquet(rows, self._folder(number))
+        files.replace(rows, self._folder(number))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -119,6 +119,13 @@ class KeyedTable:
         else:
             self._write(changes, version, "changes")
 
+    def add_counts(self, counts: DataFrame, version: int) -> None:
+        """Upsert one row per key, whose other columns are added to the stored ones."""
+        names = [name for name in counts.columns if name not in self.key]
+        stored = self.read().select(*self.key, F.struct(*names).alias("_stored"))
+        totals = {name: F.col(name) + F.coalesce(f"_stored.{name}", F.lit(0)) for name in names}
+        self.upsert(counts.join(stored, self.key, "left").withColumns(totals).drop("_stored"), version)
+
     def obsolete_folders(self) -> list[str]:
         """The folders before the last full version, which a retention job may remove."""
         live = self._live_folders()
@@ -138,7 +145,7 @@ class KeyedTable:
         return newest.select(*full.columns).unionByName(unchanged)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.replace_parquet(rows, f"{self.path}/{version:010d}-{kind}")
+        files.replace(rows, f"{self.path}/{version:010d}-{kind}")
 
     def _folders(self) -> list[str]:
         names = files.list_names(self.spark, self.path)

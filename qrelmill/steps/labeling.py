@@ -3,66 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from qrelmill.operators.ordering import assign_row_ids
-from qrelmill.operators.records import (
-    FILE_ORDER,
-    add_blank_rating,
-    check_records,
-    good_records,
-    max_string_lengths,
-)
+from qrelmill.operators.records import FILE_ORDER, add_blank_rating, max_string_lengths
 from qrelmill.operators.responses import concat_candidates
-from qrelmill.plans.labeling import labeling_rows, load_labeling_table, read_labeling_table
-from qrelmill.sources.candidate_files import read_candidates_csv, write_candidates_csv
-from qrelmill.sources.inputs import read_table
+from qrelmill.plans.labeling import labeling_rows, read_labeling_table
+from qrelmill.sources.inputs import read_waiting_candidates
 from qrelmill.sources.sql_tables import scratch_table, write_labeling_table
 from qrelmill.steps.responses import collected_candidates
-from qrelmill.workspace import new_folder
 
 
 def waiting_and_collected_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting candidates together with those of a new collection, each under its own search id."""
-    return concat_candidates(_waiting(spark, data_dir), collected_candidates(spark, data_dir))
-
-
-def waiting_candidates_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting candidates, as they are read from CSV files."""
-    return read_candidates_csv(spark, _waiting_as_files(spark, data_dir))
+    return concat_candidates(read_waiting_candidates(spark, data_dir), collected_candidates(spark, data_dir))
 
 
 def numbered_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row id that each waiting record gets."""
-    return assign_row_ids(_waiting(spark, data_dir), FILE_ORDER)
+    return assign_row_ids(read_waiting_candidates(spark, data_dir), FILE_ORDER)
 
 
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting candidates, with the empty rating that raters fill."""
-    return add_blank_rating(_waiting(spark, data_dir))
+    return add_blank_rating(read_waiting_candidates(spark, data_dir))
 
 
 def labeling_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide the labeling table's text columns must be for all waiting candidates."""
-    return max_string_lengths(_waiting(spark, data_dir))
+    return max_string_lengths(read_waiting_candidates(spark, data_dir))
 
 
 def stored_labeling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeling rows, as they are after being written to a SQL table and read again."""
     table = scratch_table(spark, "labeling")
-    write_labeling_table(labeling_rows(_waiting(spark, data_dir)), table)
-    return read_labeling_table(spark, table)
-
-
-def labeling_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labeling table, when the waiting candidates reach the load as CSV files."""
-    table = scratch_table(spark, "labeling")
-    load_labeling_table(spark, _waiting_as_files(spark, data_dir), table, new_folder(spark, "bad-records"))
+    write_labeling_table(labeling_rows(read_waiting_candidates(spark, data_dir)), table)
     return read_labeling_table(spark, table)
-
-
-def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return good_records(check_records(read_table(spark, data_dir, "candidate_records")))
-
-
-def _waiting_as_files(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "waiting-candidates")
-    write_candidates_csv(_waiting(spark, data_dir).orderBy(*FILE_ORDER), folder)
-    return folder

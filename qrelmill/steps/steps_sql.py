@@ -62,8 +62,6 @@ SELECT search_id, nullif(term, '') AS term, nullif(language, '') AS language, nu
 FROM ({HITS_IN_FILE_ORDER_SQL})
 """
 
-WAITING_CANDIDATES_FROM_CSV_SQL = f"WITH {RECORDS} SELECT * EXCLUDE (file_name, record_id) FROM waiting"
-
 NUMBERED_CANDIDATES_SQL = f"""
 WITH {RECORDS} SELECT row_number() OVER (ORDER BY file_name, record_id) - 1 AS id, * FROM waiting
 """
@@ -79,8 +77,6 @@ FROM waiting
 
 STORED_LABELING_ROWS_SQL = f"WITH {RECORDS} SELECT *, NULL::SMALLINT AS rating FROM labeling"
 
-LABELING_TABLE_FROM_CSV_SQL = STORED_LABELING_ROWS_SQL
-
 SNAPSHOT_ITEMS_SQL = f"""
 WITH {ENTITIES} SELECT id, snapshot, len(claims)::INT AS claim_count, len(siteLinks)::INT AS link_count FROM items
 """

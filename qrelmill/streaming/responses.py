@@ -13,7 +13,7 @@ from qrelmill.operators.responses import (
     limit_hits,
     parse_responses,
 )
-from qrelmill.sources.stored_tables import AppendTable
+from qrelmill.sources.stored_tables import AppendTable, KeyedTable
 from qrelmill.streaming.job import StreamJob
 
 _CALL = "response_id bigint, fetched_at timestamp, term string, language string, synonyms boolean"
@@ -33,7 +33,7 @@ class ResponseTriage(StreamJob):
         super().__init__(spark, folder)
         self.hits = AppendTable(spark, f"{folder}/hits", HITS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE)
-        self.counts = AppendTable(spark, f"{folder}/counts", OUTCOME_COUNTS)
+        self.counts = KeyedTable(spark, f"{folder}/counts", OUTCOME_COUNTS, key=["hour", "outcome"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -52,11 +52,10 @@ class ResponseTriage(StreamJob):
             .groupBy(utc_hour("fetched_at").alias("hour"), "outcome")
             .agg(F.count("*").alias("responses"), F.sum("n_results").alias("hits"))
         )
-        self.counts.append(counts, number)
+        self.counts.add_counts(counts, number)
 
     def result(self) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("responses", "hits"))
-        return self.counts.read().groupBy("hour", "outcome").agg(*totals)
+        return self.counts.read()
 
 
 def stream_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:

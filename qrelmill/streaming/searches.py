@@ -65,9 +65,7 @@ class HourlyTraffic(StreamJob):
             .groupBy(utc_hour("dt").alias("hour"), "lang")
             .agg(F.count("*").alias("searches"), F.count_if(F.col("hit_count") == 0).alias("zero_hits"))
         )
-        old = self.hours.read().select("hour", "lang", F.struct("searches", "zero_hits").alias("old"))
-        totals = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in ("searches", "zero_hits")}
-        self.hours.upsert(added.join(old, ["hour", "lang"], "left").withColumns(totals).drop("old"), number)
+        self.hours.add_counts(added, number)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -130,8 +130,8 @@ def _claim(rng: Random) -> dict | None:
         title = rng.choice(TITLES)
         made = claim(_sometimes(rng, f'"{title}"', None, title, '"', f'"{"🦋" * 255}"', "x" * 256), rank)
     else:
-        target = json.dumps({"id": f"Q{rng.randrange(70)}"})
-        made = claim(_sometimes(rng, target, None, '{"id": 7}', '{"id": null}', "Q1"), rank, rng.choice(["P31", "P279"]))
+        target = _sometimes(rng, json.dumps({"id": f"Q{rng.randrange(70)}"}), None, '{"id": 7}', '{"id": null}', "Q1")
+        made = claim(target, rank, rng.choice(["P31", "P279"]))
     return _sometimes(rng, made, None, {"mainSnak": None, "rank": rank})
 
 

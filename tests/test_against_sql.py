@@ -108,5 +108,5 @@ def test_a_collection_is_made_of_its_steps(results):
 
 
 def test_concatenation_keeps_every_row_of_both_batches(results):
-    both = rows_of(results["waiting_candidates_from_csv"]) + rows_of(results["collected_candidates"])
+    both = [row[1:-1] for row in rows_of(results["labeling_table_load"])] + rows_of(results["collected_candidates"])
     assert_same_rows(results["waiting_and_collected_candidates"], both)

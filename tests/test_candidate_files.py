@@ -91,6 +91,8 @@ def test_writing_replaces_earlier_output_and_nothing_else(spark, tmp_path):
     assert [file.read_text() for file in Path(output).glob("*.csv")] == [
         "search_id,term,language,result,score\n8,,en,A.jpg,1.0\n"
     ]
-    with pytest.raises(FileExistsError):
-        write_candidates_csv(rows, str(tmp_path))
+    rows.write.parquet(f"{tmp_path}/table")
+    for other in (tmp_path, tmp_path / "table"):
+        with pytest.raises(FileExistsError):
+            write_candidates_csv(rows, str(other))
     assert Path(output).exists()

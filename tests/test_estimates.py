@@ -44,7 +44,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, large_sample_dir):
     exact = f"""WITH {RESPONSES} SELECT language, synonyms, list(score ORDER BY score)
                 FROM top_hits WHERE score IS NOT NULL GROUP BY ALL"""
     estimates = rows_of(sketches.approx_score_quantiles(spark, large_sample_dir))
-    for estimate, (language, synonyms, scores) in zip(estimates, rows_of(run_sql(exact, large_sample_dir)), strict=True):
+    groups = rows_of(run_sql(exact, large_sample_dir))
+    for estimate, (language, synonyms, scores) in zip(estimates, groups, strict=True):
         n = len(scores)
         assert estimate[:3] == (language, synonyms, n)
         for value, q in zip(estimate[3:], (0.1, 0.5, 0.9, 0.99), strict=True):

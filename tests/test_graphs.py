@@ -1,8 +1,6 @@
 from itertools import pairwise, product
 from random import Random
 
-import pytest
-
 from qrelmill.operators.graphs import connected_components, follow_pointers, transitive_closure
 from qrelmill.operators.spelling import likely_corrections
 from tests.comparing import assert_same_rows, rows_of

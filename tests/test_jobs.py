@@ -50,7 +50,8 @@ def test_a_collection_is_written_in_order_and_reports_what_it_skipped(spark, fra
     good_terms = [f"good {n}" for n in range(20)]
     log = frame("search_log", [request(t) for t in [*good_terms, "down", "html", "odd", "none", "unknown", "cold"]])
     recorded = [response(term, hits=[hit("No score.jpg", None), *numbered_hits(5)]) for term in [*good_terms, "cold"]]
-    recorded += [response("down", status=503), response("html", body="<p>"), response("odd", body="{}"), response("none")]
+    recorded += [response("down", status=503), response("html", body="<p>")]
+    recorded += [response("odd", body="{}"), response("none")]
     output = tmp_path / "candidates"
     collect_candidates(log, RecordedSearchService(frame("search_responses", recorded)), ["old"], str(output))
 
@@ -130,9 +131,11 @@ def test_loading_sets_bad_records_aside_and_votes_can_be_merged_twice(spark, fra
     table = scratch_table(spark, "labeling")
     for _ in range(2):
         load_labeling_table(spark, frame("candidate_records", waiting), table, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).select("csv_text", "reason").collect() == [("1,cat", "wrong_field_count")]
+    rejects = [spark.read.parquet(str(run)).select("csv_text", "reason").collect() for run in tmp_path.iterdir()]
+    assert rejects == [[("1,cat", "wrong_field_count")]] * 2
 
-    votes = [vote(1, -1), vote(1, 1), vote(2, 1), vote(3, -1), vote(4, -1), vote(4, 0, second=1), vote(1, 1, "Else.jpg")]
+    votes = [vote(1, -1), vote(1, 1), vote(2, 1), vote(3, -1), vote(4, -1), vote(4, 0, second=1)]
+    votes.append(vote(1, 1, "Not in the table.jpg"))
     for _ in range(2):
         merge_ratings(frame("rater_votes", votes), table)
         expected = [(0, 1, "cat", "en", "Cat.jpg", 2.0, 1, 3), (1, 2, "cat", "en", "Dog.jpg", None, None, 0)]

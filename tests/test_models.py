@@ -63,13 +63,14 @@ def local_reliability(votes, iterations):
 
 def test_reliability_equals_a_local_version(spark, sample_dir, tmp_path):
     raters, items = local_reliability([row[:5] for row in rows_of(run_sql(COUNTED, sample_dir))], 20)
-    assert_same_rows(rater_reliability(spark, sample_dir, items_output=str(tmp_path)), raters)
-    assert_same_rows(spark.read.parquet(str(tmp_path)), items)
+    assert_same_rows(rater_reliability(spark, sample_dir, items_output=f"{tmp_path}/items"), raters)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/items"), items)
 
 
 def test_reliability_of_too_many_raters_to_send_along(frame, as_if_large):
     rng = Random(0)
-    cast = [vote(rng.choice([1, rng.randrange(30)]), rng.choice([1, 1, -1]), f"{rng.randrange(25)}") for _ in range(300)]
+    raters = (rng.choice([1, rng.randrange(30)]) for _ in range(300))
+    cast = [vote(rater, rng.choice([1, 1, -1]), f"{rng.randrange(25)}") for rater in raters]
     counted = counted_votes(frame("rater_votes", cast))
     expected = local_reliability(counted.select("term", "language", "result", "rater_id", "rating").collect(), 4)
     for table, rows in zip(estimate_reliability(counted, iterations=4, max_inline=5), expected):
@@ -138,7 +139,8 @@ def test_a_page_is_not_scored_by_its_own_label_and_unscored_pages_are_withheld(s
     rng = Random(0)
     pictures = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(200)]
     others = [page(n, f"{n}.jpg", features=picture, unsafe=picture[0] > 0) for n, picture in enumerate(pictures)]
-    others += [page(-2, "Short.jpg", features=[1.0]), page(-3, "Infinite.jpg", features=[float("inf")] * 8, unsafe=False)]
+    others += [page(-2, "Short.jpg", features=[1.0])]
+    others += [page(-3, "Infinite.jpg", features=[float("inf")] * 8, unsafe=False)]
 
     def screened(label):
         own = page(-1, "Own.jpg", features=[3.0] + [0.0] * 7, unsafe=label)

@@ -35,7 +35,8 @@ def test_each_rule_drops_the_rows_it_is_named_for(frame):
 
 def test_terms_are_normalized_as_python_lowers_and_strips(spark):
     assert WHITESPACE == "".join(filter(str.isspace, map(chr, range(0x110000))))
-    typed = [f"{space}Big{space}Cat{space}" for space in WHITESPACE] + ["İΣΑΣ", "ẞ", "\N{ZERO WIDTH SPACE}x", "  ", "🦋 "]
+    typed = [f"{space}Big{space}Cat{space}" for space in WHITESPACE]
+    typed += ["İΣΑΣ", "ẞ", "\N{ZERO WIDTH SPACE}x", "  ", "🦋 "]
     terms = normalize_terms(spark.createDataFrame([(text,) for text in typed], "term string"))
     assert [row.term for row in terms.collect()] == [text.lower().strip() for text in typed]
 

@@ -74,7 +74,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):
 
 
 def test_rows_without_positive_weight_are_never_drawn(spark):
-    terms = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("c", None), ("d", float("nan"))], "term string, freq double")
+    weights = [("a", 1.0), ("b", 0.0), ("c", None), ("d", float("nan"))]
+    terms = spark.createDataFrame(weights, "term string, freq double")
     assert weighted_sample(terms, 3).collect() == [(1, "a", 1.0)]
     with pytest.raises(ValueError):
         weighted_sample(terms, 3, strict=True)

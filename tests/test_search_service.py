@@ -9,7 +9,8 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService, fetch_results, http_get
+from qrelmill.sources.http_client import get_with_retries, http_get
+from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService, fetch_results
 from tests.building import response
 from tests.comparing import rows_of
 
@@ -68,7 +69,7 @@ def test_only_passing_errors_are_retried_and_only_so_often(statuses, calls):
         call, status = next(replies)
         return status, str(call)
 
-    assert HttpSearchService(ENDPOINT, backoff=0, transport=transport).call(ENDPOINT) == (statuses[calls - 1], str(calls))
+    assert get_with_retries(ENDPOINT, transport, timeout=1, retries=2, backoff=0) == (statuses[calls - 1], str(calls))
 
 
 def test_an_error_status_is_an_answer(monkeypatch):

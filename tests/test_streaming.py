@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from qrelmill.sources.inputs import read_table
-from qrelmill.streaming import jobs_sql
+from qrelmill.streaming import streams_sql
 from qrelmill.streaming.job import replay_table, watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
 from qrelmill.streaming.responses import ResponseTriage
@@ -17,14 +17,14 @@ from tests.building import at, claim, entity, numbered_hits, request, response,
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STATEMENTS = {
-    SearchIngest: jobs_sql.STREAM_SEARCH_INGEST_SQL,
-    HourlyTraffic: jobs_sql.STREAM_HOURLY_TRAFFIC_SQL,
-    SearchSessions: jobs_sql.STREAM_SEARCH_SESSIONS_SQL,
-    BadResultsShown: jobs_sql.STREAM_BAD_RESULTS_SHOWN_SQL,
-    TermStats: jobs_sql.STREAM_TERM_STATS_SQL,
-    ResponseTriage: jobs_sql.STREAM_RESPONSE_TRIAGE_SQL,
-    VoteConsensus: jobs_sql.STREAM_VOTE_CONSENSUS_SQL,
-    JudgmentUpdates: jobs_sql.STREAM_JUDGMENT_UPDATES_SQL,
+    SearchIngest: streams_sql.STREAM_SEARCH_INGEST_SQL,
+    HourlyTraffic: streams_sql.STREAM_HOURLY_TRAFFIC_SQL,
+    SearchSessions: streams_sql.STREAM_SEARCH_SESSIONS_SQL,
+    BadResultsShown: streams_sql.STREAM_BAD_RESULTS_SHOWN_SQL,
+    TermStats: streams_sql.STREAM_TERM_STATS_SQL,
+    ResponseTriage: streams_sql.STREAM_RESPONSE_TRIAGE_SQL,
+    VoteConsensus: streams_sql.STREAM_VOTE_CONSENSUS_SQL,
+    JudgmentUpdates: streams_sql.STREAM_JUDGMENT_UPDATES_SQL,
 }
 
 
