@@ -21,8 +21,10 @@ from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_table
 from qrelmill.workspace import checkpoint, materialize, materialize_counted
 
-# Terms within this many edits are two spellings of one word.
+# Terms within this many edits are two spellings of one word. Counting edits takes quadratic time, so it
+# is not tried on terms too long to be a name, which stay in the running.
 _SPELLING_EDITS = 2
+_LONGEST_NAME = 255
 
 
 def learned_synonym_suggestions(
@@ -64,7 +66,7 @@ def _proposed_pairs(log: DataFrame) -> DataFrame:
         .agg(F.bool_or("rescued").alias("rescued"))
         .groupBy("term", "synonym")
         .agg(F.count("*").alias("clients"), F.count_if("rescued").alias("rescued"))
-        .where(F.levenshtein("term", "synonym", _SPELLING_EDITS) < 0)
+        .where((F.length("term") > _LONGEST_NAME) | (F.levenshtein("term", "synonym", _SPELLING_EDITS) < 0))
         .where(~F.arrays_overlap(words_of("term"), words_of("synonym")))
     )
 

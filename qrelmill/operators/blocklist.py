@@ -39,15 +39,14 @@ def drop_blocklisted(df: DataFrame, words: Blocklist, column: str = "term") -> D
 def _match_by_join(df: DataFrame, words: DataFrame, column: str) -> DataFrame:
     """Cut each distinct text into its substrings of the words' lengths, and join those to the words."""
     lengths = words.agg(F.collect_set(F.length("word"))).first()[0]
-    text, width = F.col(column), F.col("_width")
+    # A lookahead finds the overlapping substrings in one pass; `substring` would start over for each.
+    at_every_position = F.format_string("(?s)(?=(.{%d})).?", "_width")
     pieces = (
         df.select(column)
         .distinct()
         .withColumn("_text", fingerprint(column))
         .withColumn("_width", F.explode(constant_array(lengths, "int")))
-        .where(width <= F.length(text))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - width + 1)))
-        .select("_text", F.substring(text, F.col("_start"), width).alias("word"))
+        .select("_text", F.explode(F.regexp_extract_all(column, at_every_position, 1)).alias("word"))
     )
     matches = (
         lookup(pieces, words, ["word"], spread_by=["_text"])

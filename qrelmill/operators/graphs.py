@@ -6,6 +6,7 @@ Every pass ends in a table on shared storage, so a lost executor costs at most t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qrelmill.functions.randomness import seeded_hash
 from qrelmill.operators.joins import HotKeys
 from qrelmill.workspace import materialize_counted
 
@@ -85,7 +86,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "neighbour")
+    own, other = seeded_hash(seed, "leader", "node"), seeded_hash(seed, "leader", "neighbour")
     lower_end = F.when(own <= other, F.col("node")).otherwise(F.col("neighbour"))
     return edges.groupBy("node").agg(F.min_by(lower_end, F.least(own, other)).alias("leader"))
 

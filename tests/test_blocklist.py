@@ -12,7 +12,7 @@ def terms(spark):
 
 
 @pytest.mark.parametrize("max_inline", [1000, 0], ids=["inline", "joined"])
-@pytest.mark.parametrize("words", [["old", "gizmo", "a.c", "cold", "🦋"], ["", "x"], []])
+@pytest.mark.parametrize("words", [["old", "gizmo", "a.c", "cold", "🦋"], ["", "x", "?"], []])
 def test_words_match_as_literal_substrings(spark, as_if_large, terms, words, max_inline):
     table = spark.createDataFrame([(word,) for word in words], "word string")
     expected = [(n, term, sorted(w for w in words if term is not None and w in term)) for n, term in enumerate(TERMS)]
