@@ -54,10 +54,14 @@ class HotKeys:
         return self._slice_count() > 1
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Deal each hot key's rows over its slices by a hash of `by`, which a retried task repeats."""
+        """Deal each hot key's rows over its slices, in a way that a retried task repeats.
+
+        The hash takes in the input partition as well as `by`, so that even exact copies are dealt out.
+        """
         if not self.slices:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*by), self._slice_count()).cast("int"))
+        ticket = F.xxhash64(*by, F.spark_partition_id())
+        return rows.withColumn(_SALT, F.pmod(ticket, self._slice_count()).cast("int"))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Copy each hot key's rows to all of its slices."""

@@ -12,6 +12,7 @@ from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import rating_counts
 from qrelmill.operators.responses import SEARCH_KEY, latest_rankings
 from qrelmill.schemas import ITEM
+from qrelmill.workspace import materialize
 
 
 def rated_positions(responses: DataFrame, items: DataFrame, two_sided: bool = False) -> DataFrame:
@@ -22,6 +23,7 @@ def rated_positions(responses: DataFrame, items: DataFrame, two_sided: bool = Fa
     The lists are no longer than a ranking. With `two_sided`, a search needs ratings of both kinds. The
     bodies of other searches are never parsed.
     """
+    items = materialize(items)
     totals = items.groupBy("term", "language").agg(*rating_counts())
     if two_sided:
         totals = totals.where((F.col("positives") > 0) & (F.col("negatives") > 0))

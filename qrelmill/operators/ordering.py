@@ -111,8 +111,8 @@ def top_per_group(
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each group. As an aggregate, it thins out a hot group before the shuffle."""
-    rest = [name for name in df.columns if name not in (*group, *order_by)]
-    latest = F.max(F.struct(*order_by, *rest)).alias("latest")
+    rest = [name for name in df.columns if name not in group]
+    latest = F.max_by(F.struct(*rest), F.struct(*order_by)).alias("latest")
     return df.groupBy(*group).agg(latest).select(*group, "latest.*").select(*df.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.defaults import LATE_SECONDS, MEDIA_SITE, REFERER_MARKER, SEARCH_PAGES, WEB_SOURCE
 from qrelmill.functions.clock import seconds_between
-from qrelmill.functions.columns import all_of, any_of
+from qrelmill.functions.columns import all_of, any_of, evaluated_once
 from qrelmill.functions.text import normalize_term
 
 
@@ -38,7 +38,7 @@ def project_query_fields(df: DataFrame, keep: Sequence[Column | str] = ()) -> Da
 
 def normalize_terms(df: DataFrame, column: str = "term") -> DataFrame:
     """Lower-case a text column and strip its outer Unicode white space."""
-    return df.withColumn(column, normalize_term(column))
+    return df.withColumn(column, evaluated_once(normalize_term(column)))
 
 
 def search_requests(log: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:

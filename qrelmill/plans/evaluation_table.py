@@ -4,8 +4,6 @@ The table wants bare file titles, texts of limited length, and one row per searc
 result, ignoring case.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,49 +18,27 @@ from qrelmill.sources import files
 from qrelmill.sources.inputs import read_items, read_table
 from qrelmill.sources.sql_tables import SqlTable, scratch_table
 from qrelmill.sources.stored_tables import KeyedTable
-from qrelmill.workspace import checkpoint, materialize_counted, new_folder
+from qrelmill.workspace import checkpoint, materialize, materialize_counted, new_folder
 
 # What a merge takes from a judgment when the table already has its key.
 _MERGED_COLUMNS = (ENTITY_ID_COLUMN, "rating")
 
 
-class Screened(NamedTuple):
-    """The judgments that fit the table, one per key, and those that do not, each with its `reason`."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def screen_judgments(judgments: DataFrame, width: int = EVALUATION_TEXT_WIDTH) -> Screened:
-    """Reject judgments with missing or overlong text, and all judgments of a key that is rated both ways.
+def publish_judgments(judgments: DataFrame, table: SqlTable, rejects: str) -> None:
+    """Replace a SQL table by the judgments that fit it, and set the others aside in the folder `rejects`.
 
-    Of the judgments that agree on a key, the first in code point order stands for all.
+    A judgment is rejected for missing or overlong text, or because its key is rated both ways.
     """
-    flaw = F.when(F.col("searchTerm").isNull() | F.col("result").isNull(), "missing_text").when(
-        any_of(F.length(name) > width for name in JUDGMENT_TEXT_COLUMNS), "too_long"
-    )
-    checked = with_bare_titles(judgments).select(*JUDGMENT_COLUMNS, flaw.alias("reason"))
-    sound = with_unique_key(checked.where(F.col("reason").isNull()).drop("reason"))
-    keys = checkpoint(
-        sound.groupBy(*UNIQUE_KEY).agg(
-            F.min(F.struct(*JUDGMENT_COLUMNS)).alias("first"),
-            (F.min("rating") != F.max("rating")).alias("disputed"),
-        )
-    )
-    disputed = keys.where("disputed").select(*UNIQUE_KEY, F.lit("contradiction").alias("reason"))
-    contradicting = lookup(sound, disputed, UNIQUE_KEY, spread_by=JUDGMENT_COLUMNS).drop(*UNIQUE_KEY)
-    return Screened(
-        accepted=keys.where(~F.col("disputed")).select("first.*"),
-        rejected=checked.where(F.col("reason").isNotNull()).unionByName(contradicting),
-    )
+    checked = _with_flaws(judgments)
+    keys = _one_per_key(checked)
+    disputed = materialize(keys.where("disputed").select(*UNIQUE_KEY, "disputed"))
+    reason = F.coalesce("flaw", F.when(F.col("disputed"), "contradiction")).alias("reason")
+    judged = lookup(checked, disputed, UNIQUE_KEY, spread_by=JUDGMENT_COLUMNS, how="left")
+    files.set_aside(judged.select(*JUDGMENT_COLUMNS, reason).dropna(subset=["reason"]), rejects)
 
-
-def publish_judgments(judgments: DataFrame, table: SqlTable, rejects: str) -> None:
-    """Replace a SQL table by the accepted judgments, and write the others to the Parquet folder `rejects`."""
-    accepted, rejected = screen_judgments(judgments)
-    files.set_aside(rejected, rejects)
-    rows = assign_row_ids(accepted, start=1).withColumn("id", F.col("id").cast("int"))
-    table.replace(rows, dict.fromkeys(JUDGMENT_TEXT_COLUMNS, EVALUATION_TEXT_WIDTH))
+    rows = assign_row_ids(_accepted(keys).select(*JUDGMENT_COLUMNS), start=1)
+    widths = dict.fromkeys(JUDGMENT_TEXT_COLUMNS, EVALUATION_TEXT_WIDTH)
+    table.replace(rows.withColumn("id", F.col("id").cast("int")), widths)
 
 
 def stored_evaluation_table(rated_results: DataFrame, path: str) -> KeyedTable:
@@ -74,13 +50,13 @@ def stored_evaluation_table(rated_results: DataFrame, path: str) -> KeyedTable:
 
 
 def merge_judgments(judgments: DataFrame, table: KeyedTable) -> DataFrame:
-    """Merge the accepted judgments into the table, and return the rows changed, with their `action`.
+    """Merge the judgments that fit into the table, and return the rows changed, with their `action`.
 
     A row that has a judgment's key takes its rating, and its entity if it names one, and keeps its own
     id and spelling. Other judgments are inserted under new ids. All changes form one version of the
     table, so a stop leaves the old table or the new one, and a merge that changes nothing adds none.
     """
-    incoming = with_unique_key(screen_judgments(judgments).accepted)
+    incoming = _accepted(_one_per_key(_with_flaws(judgments)))
     stored = with_unique_key(table.read())
     offers = incoming.select(*UNIQUE_KEY, F.struct(*_MERGED_COLUMNS).alias("offer"))
     merged = {name: F.coalesce(f"offer.{name}", name) for name in _MERGED_COLUMNS}
@@ -123,6 +99,25 @@ def votes_upsert(spark: SparkSession, data_dir: str, min_lead: int = 2) -> DataF
     return _merged_into_copy(judgments, data_dir)
 
 
+def _with_flaws(judgments: DataFrame) -> DataFrame:
+    """Judgments with bare titles, their key, and a `flaw` if their own text keeps them out of the table."""
+    missing = F.col("searchTerm").isNull() | F.col("result").isNull()
+    too_long = any_of(F.length(name) > EVALUATION_TEXT_WIDTH for name in JUDGMENT_TEXT_COLUMNS)
+    flaw = F.when(missing, "missing_text").when(too_long, "too_long")
+    return with_unique_key(with_bare_titles(judgments)).withColumn("flaw", flaw)
+
+
+def _one_per_key(checked: DataFrame) -> DataFrame:
+    """Per key, its `first` flawless judgment in code point order, and whether its rating is `disputed`."""
+    first, disputed = F.min(F.struct(*JUDGMENT_COLUMNS)), F.min("rating") != F.max("rating")
+    by_key = checked.where(F.col("flaw").isNull()).groupBy(*UNIQUE_KEY)
+    return checkpoint(by_key.agg(first.alias("first"), disputed.alias("disputed")))
+
+
+def _accepted(keys: DataFrame) -> DataFrame:
+    return keys.where(~F.col("disputed")).select(*UNIQUE_KEY, "first.*")
+
+
 def _merged_into_copy(judgments: DataFrame, data_dir: str) -> DataFrame:
     spark = judgments.sparkSession
     table = stored_evaluation_table(read_table(spark, data_dir, "rated_results"), new_folder(spark, "evaluation"))

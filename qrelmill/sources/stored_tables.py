@@ -43,6 +43,7 @@ class DailyTable:
 
     The table is its own memory of what it has seen. Copies of an event share its day, so a batch is
     checked only against the keys stored for its own days, and no state grows with the table's age.
+    After a stop, a batch may show on only some of its days until it is stored again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):

@@ -26,6 +26,11 @@ def test_the_log_scan_is_filtered_and_pruned(plan_of):
     assert "geocoded_data" not in plan and "received_at" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("name", ["allowed_terms", "blocklist_impact", "term_sample_weighted"])
+def test_a_term_is_normalized_once_whatever_filters_follow(plan_of, name):
+    assert plan_of(name).count("lower(") == 1
+
+
 def test_judgments_need_one_scan_of_one_partition_and_no_shuffle(spark, frame, tmp_path, plan_of):
     versions = [entity("Q1", [claim("A.jpg")], snapshot=snapshot) for snapshot in ("2021-12-06", "2021-12-13")]
     frame("entities", versions).write.partitionBy("snapshot").parquet(f"{tmp_path}/entities")

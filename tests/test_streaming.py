@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from qrelmill.sources.inputs import read_table
+from qrelmill.sources.stored_tables import DailyTable, KeyedTable
 from qrelmill.streaming import streams_sql
 from qrelmill.streaming.job import replay_table, watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
@@ -29,19 +30,29 @@ STATEMENTS = {
 
 
 def stopped_and_restarted(spark, job_class, data_dir, folder):
-    """Stop the job when it has stored its second batch but Spark has not yet recorded that, and resume."""
-
-    class Stopping(job_class):
-        def store(self, batch, number):
-            super().store(batch, number)
-            if number == 1:
-                raise RuntimeError("stopped on purpose")
-
+    """Stop a job before its second batch reaches its last table, and before Spark records its third."""
     needs = {"rated_results": read_table(spark, data_dir, "rated_results")} if job_class is BadResultsShown else {}
+    first, second, third = (job_class(spark, folder, **needs) for _ in range(3))
     stream = replay_table(spark, data_dir, job_class.table)
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        Stopping(spark, folder, **needs).catch_up(stream)
-    return job_class(spark, folder, **needs).catch_up(stream).toArrow()
+
+    last_table = [table for table in vars(first).values() if isinstance(table, KeyedTable | DailyTable)][-1]
+    method = "upsert" if isinstance(last_table, KeyedTable) else "append_new"
+    write, store = getattr(last_table, method), second.store
+
+    def stop_before_writing(rows, number, *more, **options):
+        assert number != 1, "stopped on purpose"
+        write(rows, number, *more, **options)
+
+    def stop_after_storing(batch, number):
+        store(batch, number)
+        assert number != 2, "stopped on purpose"
+
+    setattr(last_table, method, stop_before_writing)
+    second.store = stop_after_storing
+    for job in (first, second):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            job.catch_up(stream)
+    return third.catch_up(stream).toArrow()
 
 
 @pytest.fixture(scope="module")
