@@ -19,7 +19,7 @@ from qrelmill.operators.responses import term_pages
 from qrelmill.operators.sessions import reformulations
 from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_table
-from qrelmill.workspace import checkpoint, materialize, materialize_counted
+from qrelmill.workspace import checkpoint, materialize
 
 # Terms within this many edits are two spellings of one word. Counting edits takes quadratic time, so it
 # is not tried on terms too long to be a name, which stay in the running.
@@ -73,11 +73,11 @@ def _proposed_pairs(log: DataFrame) -> DataFrame:
 
 def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
     terms = materialize(term_searches(searches(log)).join(term_pages(responses), "term", "left"))
-    proposed, size = materialize_counted(_proposed_pairs(log))
+    proposed = materialize(_proposed_pairs(log))
     pairs = proposed
     for side, other in (("term", "synonym"), ("synonym", "term")):
         facts = terms.toDF(side, *(f"{side}_{name}" for name in terms.columns[1:]))
-        pairs = HotKeys.find(proposed, [side], size).join(pairs, facts, spread_by=[other])
+        pairs = HotKeys.find(proposed, [side]).join(pairs, facts, spread_by=[other])
 
     known = known_synonyms(entities, terms.select("term"))
     pages = [F.array_distinct(F.array_compact(f"{side}_titles")) for side in ("term", "synonym")]

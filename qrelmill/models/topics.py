@@ -10,7 +10,7 @@ from qrelmill.operators.responses import first_positions, term_pages
 from qrelmill.operators.sampling import stratified_sample, weighted_sample
 from qrelmill.operators.terms import by_popularity, most_popular, term_searches
 from qrelmill.sources.inputs import read_responses, read_searches
-from qrelmill.workspace import checkpoint, materialize, materialize_counted
+from qrelmill.workspace import checkpoint, materialize
 
 
 def term_topic_clusters(spark: SparkSession, data_dir: str, iterations: int = 3) -> DataFrame:
@@ -53,8 +53,8 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     among its nodes. A result counts only as far as its nodes agree, so a file that turns up everywhere
     pulls no topics together. Labels travel along the links, and nodes are never paired.
     """
-    links, size = materialize_counted(links)
-    hubs = HotKeys.find(links, ["result"], size)
+    links = materialize(links)
+    hubs = HotKeys.find(links, ["result"])
     results = links.groupBy("result").agg(
         F.min("node").alias("label"), (F.min_by("weight", "node") / F.sum("weight")).alias("affinity")
     )

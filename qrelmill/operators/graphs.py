@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qrelmill.functions.randomness import seeded_hash
-from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.workspace import materialize_counted
 
 
@@ -19,17 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    edges, size = materialize_counted(_both_ways(edges))
-    labels = edges.select("node", F.col("node").alias("component")).limit(0)
-    while size:
-        leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append((leaders, size))
-        edges, size = materialize_counted(_contract(edges, leaders, size))
-
-    for leaders, size in reversed(merges):
-        labelled = HotKeys.find(leaders, ["leader"], size).join(
-            leaders, labels.withColumnRenamed("node", "leader"), ["node"], "left"
-        )
+    edges, edges_left = materialize_counted(_both_ways(edges))
+    while edges_left:
+        merges.append(_choose_leaders(edges, seed=len(merges)))
+        edges, edges_left = materialize_counted(_contract(edges, merges[-1]))
+
+    # Going back through the passes, a node takes its leader's label, or the leader itself if it has none.
+    labels = edges.select("node", F.col("neighbour").alias("component")).limit(0)
+    for leaders in reversed(merges):
+        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -46,7 +44,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     # A way that ends has nodes at every distance from its end, so a pass that closes none is the last.
     while still_open not in (0, were_open):
         were_open = still_open
-        jumps, still_open = materialize_counted(_double_jumps(jumps, were_open), F.col("open"))
+        jumps, still_open = materialize_counted(_double_jumps(jumps), F.col("open"))
     ends = ~F.col("open")
     return jumps.select("node", *(F.when(ends, F.col(name)).alias(name) for name in ("target", "hops")))
 
@@ -71,7 +69,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             return known.select("node", "target")
         heads = known.where(full_length).select("node", F.col("target").alias("via"))
         tails = known.select(F.col("node").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
-        extended = HotKeys.find(heads, ["via"], longest).join(heads, tails, ["node"]).drop("via")
+        extended = lookup(heads, tails, ["via"], spread_by=["node"]).drop("via")
         paths = known.unionByName(extended)
         reach *= 2
 
@@ -91,9 +89,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min_by(lower_end, F.least(own, other)).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Move both ends of each edge to their leaders. Edges go both ways, so both ends have the same hubs."""
-    hubs = HotKeys.find(edges, ["node"], size)
+    hubs = HotKeys.find(edges, ["node"])
     turned = hubs.join(edges, leaders, ["neighbour"]).select(
         F.col("neighbour").alias("node"), F.col("node").alias("origin"), F.col("leader").alias("neighbour")
     )
@@ -105,10 +103,10 @@ def _contract(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _double_jumps(jumps: DataFrame, open_rows: int) -> DataFrame:
+def _double_jumps(jumps: DataFrame) -> DataFrame:
     walking = jumps.where("open")
     onward = jumps.select(F.col("node").alias("target"), F.struct("target", "hops", "open").alias("next"))
-    landed = HotKeys.find(walking, ["target"], open_rows).join(walking, onward, ["node"], "left")
+    landed = lookup(walking, onward, ["target"], spread_by=["node"], how="left")
     return jumps.where(~F.col("open")).unionByName(
         landed.select(
             "node",

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
-from qrelmill.workspace import will_be_broadcast
+from qrelmill.operators.sketches import estimated_counts, frequent_items
+from qrelmill.workspace import estimated_bytes
 
 # Session setting for how many rows of one key a single task may be given.
 ROWS_PER_TASK_SETTING = "spark.qrelmill.rowsPerTask"
@@ -16,6 +17,11 @@ DEFAULT_ROWS_PER_TASK = 200_000
 
 # Any key beyond this many holds under 0.4% of the rows and is left to adaptive skew handling.
 _TRACKED_KEYS = 256
+_COUNTERS = 3000
+
+# Less than a stored row takes, so that a size estimate errs towards too many rows.
+_BYTES_PER_ROW = 8
+
 _SALT = "_salt"
 
 
@@ -30,14 +36,14 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "HotKeys":
-        """Sketch the key columns in one pass, unless a known bound on the row count rules out skew."""
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Sketch the key columns in one pass, unless all rows together are too few for skew to matter."""
         per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        if at_most is not None and at_most <= per_task:
+        if estimated_bytes(rows) <= per_task * _BYTES_PER_ROW:
             return cls(keys, {})
-        heaviest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_TRACKED_KEYS))
-        hot = rows.agg(F.filter(heaviest, lambda key: key["count"] > per_task)).first()[0]
-        return cls(keys, {key_hash: ceil(count / per_task) for key_hash, count in hot})
+        counts = estimated_counts(frequent_items(rows.select(F.xxhash64(*keys).alias("key")), "key", _COUNTERS))
+        hot = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_TRACKED_KEYS)
+        return cls(keys, {key["item"]: ceil(key["count"] / per_task) for key in hot})
 
     @property
     def join_columns(self) -> list[str]:
@@ -69,9 +75,7 @@ class HotKeys:
             return table
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
-    def join(
-        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to `table`; `how` is inner, left, left_semi or left_anti."""
         return self.spread(rows, spread_by).join(self.repeat(table), self.join_columns, how).drop(_SALT)
 
@@ -88,9 +92,6 @@ def lookup(
     """Join `rows`, where one key may be very common, to a `table` with few rows per key.
 
     `spread_by` names columns that tell the rows of one key apart. The key columns must have the same
-    types on both sides. Unless the table is small enough for Spark to broadcast, they are read twice
-    from `rows`, so checkpoint it if it is costly.
+    types on both sides. They are read twice from `rows`, so checkpoint it if it is costly.
     """
-    if will_be_broadcast(table):
-        return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, spread_by, how)

@@ -67,7 +67,7 @@ def check_replaceable(spark: SparkSession, folder: str, file_format: str) -> Non
     """Refuse a path that holds anything but earlier output of a format, so a mistyped one loses no data."""
     if not isinstance(folder, str) or not folder.strip():
         raise ValueError(f"an output folder must be a path, not {folder!r}")
-    output = re.compile(rf"\.?(part-.*\.{file_format}|_.*)(\.crc)?")
+    output = re.compile(rf"\.?(part-.*\.{file_format}|{SUCCESS_MARKER}|{REPORTS}|_temporary|__magic.*)(\.crc)?")
     foreign = [name for name in list_names(spark, folder) if not output.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not output of an earlier run")

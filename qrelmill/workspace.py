@@ -60,8 +60,3 @@ def materialize_counted(df: DataFrame, condition: Column | None = None) -> tuple
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark expects `df` to have, which takes no job to learn."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def will_be_broadcast(df: DataFrame) -> bool:
-    """Whether `df` passes Spark's own size check for the broadcast side of a join."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

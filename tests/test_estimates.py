@@ -10,7 +10,7 @@ from qrelmill.operators.resampling import bootstrap_mean
 from qrelmill.reports import sketches
 from qrelmill.reports.quality import synonym_effect_bootstrap
 from qrelmill.reports.quality_sql import SEARCH_QUALITY_METRICS_SQL
-from tests.building import request
+from tests.building import request, write_tables
 from tests.comparing import rows_of, run_sql
 
 
@@ -31,10 +31,11 @@ def test_the_empty_term_is_counted_and_a_missing_address_is_not(spark, data_dir)
     assert [row[2:] for row in rows_of(estimates)] == [(1, 1, 0)] * 3
 
 
-def test_heavy_terms_are_found_among_more_terms_than_the_sketch_can_count(spark, data_dir):
+@pytest.mark.parametrize("files", [1, 3])
+def test_heavy_terms_are_found_among_more_terms_than_the_sketch_can_count(spark, tmp_path, files):
     freq = {f"term {n}": 1 + 3000 // (n + 1) for n in range(40_000)} | {"": 500}
     log = [request(term) for term, count in freq.items() for _ in range(count)] + [request("nobody", ip=None)] * 900
-    estimates = dict(rows_of(sketches.approx_heavy_terms(spark, data_dir(search_log=log))))
+    estimates = dict(rows_of(sketches.approx_heavy_terms(spark, write_tables(tmp_path, {"search_log": log}, files))))
     total = sum(freq.values())
     assert {term for term in freq if freq[term] > 0.002 * total} <= estimates.keys()
     assert all(freq[term] >= 0.001 * total >= abs(estimate - freq[term]) for term, estimate in estimates.items())
