@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from qrelmill.operators.responses import valid_responses
 from qrelmill.operators.sampling import pick_language, sample_hits, stratified_sample, weighted_sample
+from qrelmill.plans.candidates import candidates_collect
 from qrelmill.reports import samples
+from qrelmill.reports.quality import synonym_effect_bootstrap
 from qrelmill.reports.responses import response_hits_flatten
 from qrelmill.steps.requests import frequency_per_term
 from qrelmill.streaming.terms import stream_term_sample
-from tests.building import hit, numbered_hits, request, response
+from tests.awkward import awkward_tables
+from tests.building import hit, numbered_hits, request, response, write_tables
 from tests.comparing import rows_of
 
 
@@ -73,6 +76,24 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert sample != rows_of(weighted_sample(terms, 50, seed=1))
 
 
+@pytest.mark.parametrize(
+    "dataset",
+    [
+        candidates_collect,
+        samples.term_sample_weighted,
+        samples.term_language_pick,
+        samples.response_hits_sample,
+        synonym_effect_bootstrap,
+    ],
+)
+def test_equal_tables_give_equal_draws_however_they_are_laid_out(spark, tmp_path, dataset):
+    tables = awkward_tables(seed=3)
+    forwards = write_tables(tmp_path / "forwards", tables)
+    backwards = write_tables(tmp_path / "backwards", {name: rows[::-1] for name, rows in tables.items()}, files=5)
+    drawn = rows_of(dataset(spark, forwards))
+    assert drawn and drawn == rows_of(dataset(spark, backwards))
+
+
 def test_rows_without_positive_weight_are_never_drawn(spark):
     weights = [("a", 1.0), ("b", 0.0), ("c", None), ("d", float("nan"))]
     terms = spark.createDataFrame(weights, "term string, freq double")
