@@ -109,9 +109,8 @@ def merge_judgments(spark: SparkSession, args: Namespace) -> None:
 
 def update_term_history(spark: SparkSession, args: Namespace) -> None:
     """Merge the log's finished days into the stored term statistics."""
-    log = scan_search_log(spark, args.log)
-    days = [day for day in term_history.arrival_days(log) if day < args.before]
-    term_history.TermHistory(spark, args.output).merge(log, days, args.days_per_batch)
+    history = term_history.TermHistory(spark, args.output)
+    history.update(scan_search_log(spark, args.log), args.before, args.days_per_batch)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

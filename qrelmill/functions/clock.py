@@ -1,5 +1,7 @@
 """UTC calendar expressions that do not depend on the session's time zone."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY_SECONDS).cast("int"))
 
 
+def start_of_day(day: date) -> datetime:
+    """The instant at which a date begins, to compare timestamp columns with."""
+    return datetime.combine(day, time(), UTC)
+
+
 def monday_of(day: Column | str) -> Column:
     """The first day of a date's week."""
     return F.trunc(day, "week")

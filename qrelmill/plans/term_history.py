@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.functions.clock import utc_day
+from qrelmill.functions.clock import start_of_day, utc_day
 from qrelmill.operators.requests import searches
 from qrelmill.operators.terms import join_languages
 from qrelmill.sources import files
@@ -51,6 +51,12 @@ class TermHistory:
             logger.info("Merged the arrivals of %s to %s into %s", batch[0], batch[-1], self.path)
         return due
 
+    def update(self, log: DataFrame, before: date, days_per_batch: int = 1) -> list[date]:
+        """`merge` the days between the last merged one and `before`, without looking at earlier arrivals."""
+        merged = self.merged_days()
+        recent = log.where(F.col("received_at") >= start_of_day(max(merged) + timedelta(days=1))) if merged else log
+        return self.merge(log, (day for day in arrival_days(recent) if day < before), days_per_batch)
+
     def read(self) -> DataFrame:
         """The current statistics of all terms."""
         languages = join_languages("langs").alias("languages")
@@ -94,8 +100,7 @@ def term_stats_incremental(spark: SparkSession, data_dir: str, batches: int = 3)
 
 def _arrivals(log: DataFrame, days: Sequence[date]) -> DataFrame:
     # The plain range reaches the scan, and lets it skip the files of other days.
-    start = datetime.combine(min(days), time(), UTC)
-    end = datetime.combine(max(days) + timedelta(days=1), time(), UTC)
+    start, end = start_of_day(min(days)), start_of_day(max(days) + timedelta(days=1))
     received = F.col("received_at")
     return log.where((received >= start) & (received < end) & utc_day(received).isin(*days))
 

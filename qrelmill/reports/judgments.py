@@ -38,8 +38,8 @@ def judgment_key_conflicts(spark: SparkSession, data_dir: str, snapshot: str = S
 def judgments_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judgments that appear, vanish or change their rating from each snapshot to the next.
 
-    A judgment is filed twice, as the new state of its own snapshot and as the old state of the next.
-    One aggregation then compares all pairs of snapshots, without a join.
+    A state is 'positive', 'negative', 'both' or 'absent'. A judgment is filed twice, as the new state of
+    its own snapshot and as the old state of the next, so one aggregation compares all neighbouring snapshots.
     """
     entities = read_table(spark, data_dir, "entities")
     snapshots = list_snapshots(entities)
@@ -81,7 +81,10 @@ def judgment_language_balance(spark: SparkSession, data_dir: str, snapshot: str
 
 
 def image_claim_rank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot, how many items have ranked images and usable links, and so can yield judgments."""
+    """Per snapshot, how many items have ranked images and usable links, and so can yield judgments.
+
+    An item's `profile` says which of the two telling ranks its images have. `linked_items` have a usable link.
+    """
     images = F.filter("claims", lambda claim: claim["mainSnak"]["property"] == IMAGE_PROPERTY)
     count = F.coalesce(F.array_size("ranks"), F.lit(0))
     preferred, deprecated = F.array_contains("ranks", PREFERRED), F.array_contains("ranks", DEPRECATED)

@@ -16,12 +16,19 @@ _NOISE = 1e-9
 
 
 def search_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, average precision and nDCG of every recorded search that has a relevant result."""
+    """Precision, recall, average precision and nDCG of every recorded search that has a relevant result.
+
+    A result is relevant if the evaluation table rates it 1 and never -1. Each search is scored on its latest
+    valid response, and a title counts only where it first appears.
+    """
     return _metrics(read_responses(spark, data_dir), data_dir)
 
 
 def traffic_weighted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, the nDCG that users meet, by weighting each evaluated search by its traffic."""
+    """Per language, the nDCG that users meet, by weighting each evaluated search by its traffic.
+
+    `measured` counts the searches that have an evaluation. `plain_ndcg` counts each of their terms once.
+    """
     ndcg, searches = F.col(f"ndcg_at_{PAGE_HITS}"), F.col("searches")
     evaluated = _metrics(read_responses(spark, data_dir).where("synonyms"), data_dir)
     measured = F.sum(F.when(ndcg.isNotNull(), searches).otherwise(0))
@@ -39,7 +46,10 @@ def traffic_weighted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synonym_effect_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, a paired comparison of average precision with synonyms on and off."""
+    """Per language, a paired comparison of average precision with synonyms on and off.
+
+    `wins` and `losses` count the searches that synonyms help and hurt. `std_error` is that of the mean gain.
+    """
     gain = F.col("gain")
     return (
         _paired_precisions(spark, data_dir)

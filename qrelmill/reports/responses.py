@@ -44,7 +44,10 @@ def response_hits_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synonym_result_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each search's latest results with synonyms on and off have in common."""
+    """How much each search's latest results with synonyms on and off have in common.
+
+    The results are compared as sets of titles. `same_first` says that both start with the same one.
+    """
     on, off = _title_set("on"), _title_set("off")
     either = F.col("on_results") + F.col("off_results") - F.col("shared")
 
@@ -70,7 +73,10 @@ def synonym_result_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the first page changes from each valid response to the next one for the same search."""
+    """How the first page changes from each valid response to the next one for the same search.
+
+    Titles that `entered`, were `dropped` or `stayed` are counted once each.
+    """
     repeated = HotKeys.find(read_table(spark, data_dir, "search_responses"), SEARCH_KEY)
     pages = rankings(read_responses(spark, data_dir), PAGE_HITS).withColumn("titles", _title_set("titles"))
     stayed = F.array_size(F.array_intersect("titles", "previous.titles"))
@@ -103,7 +109,10 @@ def hub_results(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 def unrated_hit_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results on the latest first pages, with synonyms on or off, that nobody has rated yet."""
+    """The results on the latest first pages, with synonyms on or off, that nobody has rated yet.
+
+    Blocked terms are left out. `found_by` says which synonyms setting shows a result: 'on', 'off' or 'both'.
+    """
     on, off = F.bool_or("synonyms"), F.bool_or(~F.col("synonyms"))
     pool = (
         latest_rankings(read_responses(spark, data_dir), PAGE_HITS)

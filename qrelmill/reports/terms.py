@@ -48,7 +48,10 @@ def top_terms_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def zero_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms and languages with searches that found nothing, where synonyms could help most."""
+    """The terms and languages with searches that found nothing, where synonyms could help most.
+
+    Each request counts once. `found_elsewhere` says that the term did find something in another language.
+    """
     typed = read_searches(spark, data_dir).where(F.col("term") != "")
     counts = checkpoint(
         once_per_request(typed, "term", "lang", (F.col("hit_count") == 0).alias("empty"))
@@ -67,7 +70,8 @@ def zero_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's mix of terms is from the week before, to tell when a rated sample is stale.
 
-    `distance` is the total variation distance between the two weeks' shares of searches.
+    `new_terms` were not searched the week before, and `new_share` is their part of the week's searches.
+    `distance` is the total variation distance between the two weeks' shares: 0 if equal, 1 if disjoint.
     """
     requests = once_per_request(read_searches(spark, data_dir), "term", monday_of(utc_day("dt")).alias("week"))
     none = F.lit(0).cast("bigint")
@@ -108,7 +112,10 @@ def term_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_normalization_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms that are counted apart although they differ only in Unicode form or inner white space."""
+    """Terms that are counted apart although they differ only in Unicode form or inner white space.
+
+    One row per `folded` form that has several `variants`, with the most searched of them as `main_term`.
+    """
     return (
         term_searches(read_searches(spark, data_dir))
         .withColumn("folded", fold_term("term"))
@@ -132,7 +139,11 @@ def term_blocklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per blocked word: what it removes, what only it removes, and where it is just part of a longer word."""
+    """Per blocked word, the terms and searches that it removes.
+
+    `inside_terms` have the word only within a longer one, and so are likely harmless. `sole_terms` match
+    no other word, and would come back if this one were taken off the list.
+    """
     space = F.lit(" ")
     stands_alone = F.concat(space, "term", space).contains(F.concat(space, "word", space))
     impact = (

@@ -17,7 +17,11 @@ def search_requests_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many log rows each rule removes and how many are kept, with redeliveries and lateness."""
+    """Per day, how many log rows each rule removes and how many are kept, with redeliveries and lateness.
+
+    A row's `stage` is the first rule that it fails, or 'kept'. `deliveries` counts rows, and `requests`
+    counts them without their copies.
+    """
     stage = F.coalesce(first_failed_rule(), F.lit("kept"))
     return (
         read_table(spark, data_dir, "search_log")
@@ -33,7 +37,10 @@ def request_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct clients behind each term, to tell broad demand from one client's repeats."""
+    """The distinct clients behind each term, to tell broad demand from one client's repeats.
+
+    `top_client_share` is the part of the term's frequency that comes from its busiest address.
+    """
     return (
         term_frequency(read_searches(spark, data_dir), "ip")
         .groupBy("term")
@@ -46,7 +53,10 @@ def term_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of terms that clients search one right after the other, as candidates for synonyms."""
+    """Pairs of terms that clients search one right after the other, as candidates for synonyms.
+
+    `rescued` counts the times that the first search found nothing and the second found something.
+    """
     return (
         reformulations(read_table(spark, data_dir, "search_log"))
         .groupBy("from_term", "to_term")

@@ -16,11 +16,14 @@ from qrelmill.operators.ordering import latest_per_group
 from qrelmill.operators.responses import CALL_ORDER, SEARCH_KEY
 from qrelmill.sources import http_client
 from qrelmill.sources.http_client import Transport, get_with_retries, http_get
-from qrelmill.workspace import checkpoint, materialize
+from qrelmill.workspace import checkpoint, estimated_bytes, materialize
 
 # Tasks receive that module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(http_client)
 
+# Searches of up to this size are well within what Spark broadcasts.
+_FEW_SEARCHES_BYTES = 1024 * 1024
+
 
 class SearchService(Protocol):
     """Something that answers searches."""
@@ -49,18 +52,22 @@ class RecordedSearchService:
     responses: DataFrame
 
     def answer(self, searches: DataFrame, params: Column) -> DataFrame:
-        """Choose the calls by their small columns first, so that only the chosen bodies are joined."""
-        calls = latest_per_group(self.responses.select(*SEARCH_KEY, *CALL_ORDER), SEARCH_KEY, CALL_ORDER)
-        asked = F.struct(
-            params["search"].alias("term"),
-            params["uselang"].alias("language"),
-            params[SYNONYMS_FLAG].eqNullSafe("1").alias("synonyms"),
-        )
-        chosen = materialize(
-            searches.withColumn("_asked", asked)
-            .join(calls.select(F.struct(*SEARCH_KEY), "response_id").toDF("_asked", "_call"), "_asked", "left")
-            .drop("_asked")
-        )
+        """Choose the calls by their small columns first, so that only the chosen bodies are joined.
+
+        If the searches are few, as after a term sample, the recorded table is scanned but not shuffled.
+        """
+        key = {
+            "_term": params["search"],
+            "_language": params["uselang"],
+            "_synonyms": params[SYNONYMS_FLAG].eqNullSafe("1"),
+        }
+        asked = searches.withColumns(key)
+        calls = self.responses.select(*SEARCH_KEY, *CALL_ORDER).toDF(*key, "_time", "_call")
+        if estimated_bytes(searches) <= _FEW_SEARCHES_BYTES:
+            asked = checkpoint(asked)
+            calls = calls.join(asked, list(key), "left_semi")
+        latest = latest_per_group(calls, list(key), ["_time", "_call"])
+        chosen = materialize(asked.join(latest, list(key), "left").select(*searches.columns, "_call"))
         bodies = self.responses.select(F.col("response_id").alias("_call"), "status", "body")
         return (
             bodies.join(chosen, "_call")

@@ -1,12 +1,12 @@
 """Streaming jobs that look at each search once, however often the log delivers it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import PAGE_HITS
-from qrelmill.functions.clock import seconds_between, utc_day, utc_hour
+from qrelmill.functions.clock import seconds_between, start_of_day, utc_day, utc_hour
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import undisputed_items
 from qrelmill.operators.requests import is_late, searches
@@ -97,25 +97,34 @@ class SearchSessions(StreamJob):
             return
         self.searches.append_new(batch, number, days)
         arrived = batch.groupBy("ip").agg(F.min("dt").alias("since"), F.max("dt").alias("until"))
-        reopened = checkpoint(
+        reopened = checkpoint(self._sessions_near(arrived, min(days)))
+        days += filter(None, reopened.agg(utc_day(F.min("first_dt")), utc_day(F.max("last_dt"))).first())
+        affected = checkpoint(self._searches_within(arrived.union(reopened), min(days), max(days)))
+        self.sessions.upsert(sessions(affected, self.gap_seconds), number, remove=reopened)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _sessions_near(self, arrived: DataFrame, first_day: date) -> DataFrame:
+        # The plain bound reaches the scan, which then passes over the sessions of earlier days.
+        earliest = start_of_day(first_day) - timedelta(seconds=self.gap_seconds)
+        return (
             self.sessions.read()
+            .where(F.col("last_dt") >= earliest)
             .join(arrived, "ip")
             .where(seconds_between("last_dt", "since") <= self.gap_seconds)
             .where(seconds_between("until", "first_dt") <= self.gap_seconds)
             .select("ip", "first_dt", "last_dt")
         )
-        stretches = (
-            arrived.union(reopened).groupBy("ip").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        days += filter(None, reopened.agg(utc_day(F.min("first_dt")), utc_day(F.max("last_dt"))).first())
-        nearby = self.searches.read([day for day in self.searches.days() if min(days) <= day <= max(days)])
-        affected = lookup(nearby, stretches, ["ip"], spread_by=["request_id"]).where(
-            F.col("dt").between(F.col("since"), F.col("until"))
-        )
-        self.sessions.upsert(sessions(checkpoint(affected), self.gap_seconds), number, remove=reopened)
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+    def _searches_within(self, spans: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        stretches = spans.groupBy("ip").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        stored = self.searches.read([day for day in self.searches.days() if first_day <= day <= last_day])
+        return (
+            lookup(stored, stretches, ["ip"], spread_by=["request_id"])
+            .where(F.col("dt").between(F.col("since"), F.col("until")))
+            .select("request_id", "ip", "dt", "term", "hit_count")
+        )
 
 
 class BadResultsShown(StreamJob):

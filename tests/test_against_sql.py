@@ -2,6 +2,8 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from qrelmill.datasets import find_datasets, find_sql
@@ -49,8 +51,9 @@ def test_dataset_equals_its_statement(results, name):
 
 
 @pytest.mark.parametrize("name", [name for name in DATASETS if name not in STATEMENTS])
-def test_dataset_runs(results, name):
-    assert results[name].num_columns > 0
+def test_dataset_runs_and_has_no_undefined_numbers(results, name):
+    numbers = [column for column in results[name].columns if pa.types.is_floating(column.type)]
+    assert not any(pc.any(pc.is_nan(column)).as_py() for column in numbers)
 
 
 @pytest.mark.parametrize("name", ["judgments_gather", "judgments_with_unique_ids"])

@@ -218,6 +218,7 @@ def test_the_term_history_counts_each_day_once_across_stops(spark, frame, tmp_pa
 
     restarted = TermHistory(spark, str(tmp_path))
     assert restarted.merged_days() == set(days[:1])
-    assert restarted.merge(log, days) == days[1:]
+    assert restarted.update(log, before=days[2]) == days[1:2]
+    assert restarted.merge(log, days) == days[2:]
     assert restarted.merge(log, days) == []
     assert_same_rows(restarted.read(), [("cat", 3, "de,en,fr", at(1), at(DAY)), ("dog", 0, "en", at(DAY), at(DAY))])
