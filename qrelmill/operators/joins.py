@@ -19,6 +19,9 @@ DEFAULT_ROWS_PER_TASK = 200_000
 _TRACKED_KEYS = 256
 _COUNTERS = 3000
 
+# More slices than this would balance no better, and only copy the other side more often.
+_SLICES_PER_PARTITION = 8
+
 # Less than a stored row takes, so that a size estimate errs towards too many rows.
 _BYTES_PER_ROW = 8
 
@@ -38,12 +41,14 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sketch the key columns in one pass, unless all rows together are too few for skew to matter."""
-        per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        settings = rows.sparkSession.conf
+        per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         if estimated_bytes(rows) <= per_task * _BYTES_PER_ROW:
             return cls(keys, {})
         counts = estimated_counts(frequent_items(rows.select(F.xxhash64(*keys).alias("key")), "key", _COUNTERS))
         hot = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        return cls(keys, {key["item"]: ceil(key["count"] / per_task) for key in hot})
+        most = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        return cls(keys, {key["item"]: min(ceil(key["count"] / per_task), most) for key in hot})
 
     @property
     def join_columns(self) -> list[str]:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from qrelmill.schemas import JUDGMENT_COLUMNS
 
@@ -87,11 +88,10 @@ def set_aside(rejected: DataFrame, folder: str) -> None:
 
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
     """Read any number of Parquet folders, even none, with the columns in the schema's order."""
-    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    no_rows = spark.range(1).select(row).select("row.*").limit(0)
+    columns = StructType.fromDDL(schema)
     if not folders:
-        return no_rows
-    return spark.read.schema(schema).options(**options).parquet(*folders).select(*no_rows.columns)
+        return spark.range(1).select(F.inline(F.array(F.lit(None).cast(columns)))).limit(0)
+    return spark.read.schema(columns).options(**options).parquet(*folders).select(*columns.names)
 
 
 def write_judgments_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -83,3 +83,9 @@ def test_a_lookup_spreads_the_hot_key_over_the_tasks(spark):
     assert max(HotKeys.find(rows, ["key"]).slices.values()) > 50
     assert largest_partition(rows.join(table, "key", "left")) > 180
     assert largest_partition(lookup(rows, table, ["key"], ["n"], "left")) < 100
+
+
+def test_the_other_side_is_not_copied_more_often_than_the_tasks_can_use(spark):
+    rows = spark.range(100_000).withColumn("key", F.lit("hot"))
+    table = spark.createDataFrame([("hot",), ("cold",)], "key string")
+    assert dict(HotKeys.find(rows, ["key"]).repeat(table).groupBy("key").count().collect()) == {"hot": 64, "cold": 1}
