@@ -19,7 +19,7 @@ from qrelmill.workspace import is_single_process, new_folder
 JDBC_URL_SETTING = "spark.qrelmill.jdbc.url"
 EMBEDDED_DATABASE = "jdbc:derby:memory:qrelmill;create=true"
 
-_TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)*[A-Za-z_]\w*", re.ASCII)
+_TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _ROWS_PER_CONNECTION = 50_000
 _LOAD_ATTEMPTS = 3
 
@@ -57,7 +57,7 @@ def scratch_table(spark: SparkSession, purpose: str) -> SqlTable:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table in a database, written and read over at most `connections` connections at once."""
+    """A table in the database that `url` names, written and read over at most `connections` connections at once."""
 
     url: str = field(repr=False)
     name: str
@@ -120,15 +120,16 @@ class JdbcTable:
         return sum(count for _, count in parts)
 
     def _swap_in(self, connection, staging: str) -> None:
-        bare_staging, bare_name = staging.rpartition(".")[2], self.name.rpartition(".")[2]
-        _execute(connection, f"CREATE UNIQUE INDEX {bare_staging}_id ON {staging} ({_quoted(connection, 'id')})")
-        replaces_old = _has_table(connection, self.name)
-        rename = f"RENAME TABLE {staging}" if self._is_derby else f"ALTER TABLE {staging} RENAME"
+        """Rename in one transaction. Not every database can undo that, so the old table is dropped last."""
+        _execute(connection, f"CREATE UNIQUE INDEX {staging}_id ON {staging} ({_quoted(connection, 'id')})")
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        statements = [rename.format(staging, self.name)]
+        if _has_table(connection, self.name):
+            statements = [rename.format(self.name, f"{staging}_old"), *statements, f"DROP TABLE {staging}_old"]
         connection.setAutoCommit(False)
         try:
-            if replaces_old:
-                _execute(connection, f"DROP TABLE {self.name}")
-            _execute(connection, f"{rename} TO {bare_name}")
+            for statement in statements:
+                _execute(connection, statement)
             connection.commit()
         except Py4JJavaError:
             connection.rollback()
@@ -157,7 +158,8 @@ class CatalogTable:
     folder: str
 
     def __post_init__(self):
-        _check_table_name(self.name)
+        for part in self.name.split("."):
+            _check_table_name(part)
 
     def replace(self, rows: DataFrame, widths: Mapping[str, int]) -> None:
         """Write the rows to a new folder, and only then point the table's name at it."""

@@ -12,7 +12,7 @@ from qrelmill.steps.responses import collected_candidates
 
 
 def waiting_and_collected_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting candidates together with those of a new collection, each under its own search id."""
+    """The waiting candidates together with those of a new collection, with the search ids they have."""
     return concat_candidates(read_waiting_candidates(spark, data_dir), collected_candidates(spark, data_dir))
 
 

@@ -16,7 +16,8 @@ from qrelmill.plans.labeling import collect_and_load, load_labeling_table, merge
 from qrelmill.plans.term_history import TermHistory, arrival_days
 from qrelmill.sources.inputs import source_of
 from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService
-from qrelmill.sources.sql_tables import scratch_table
+from qrelmill.sources.sql_tables import CatalogTable, scratch_table
+from qrelmill.workspace import new_folder
 from tests.building import (
     DAY,
     at,
@@ -126,9 +127,10 @@ def test_a_stopped_fetch_resumes_without_asking_again(spark, frame, tmp_path):
     assert_same_rows(answer_table(spark, output).read(), expected)
 
 
-def test_loading_sets_bad_records_aside_and_votes_can_be_merged_twice(spark, frame, tmp_path):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_loading_sets_bad_records_aside_and_votes_can_be_merged_twice(spark, frame, tmp_path, in_catalog):
     waiting = records("search_id,term,language,result,score", "1,cat,en,Cat.jpg,2", "1,cat", "2,cat,en,Dog.jpg,")
-    table = scratch_table(spark, "labeling")
+    table = CatalogTable("rated", new_folder(spark, "rated")) if in_catalog else scratch_table(spark, "rated")
     for _ in range(2):
         load_labeling_table(spark, frame("candidate_records", waiting), table, str(tmp_path))
     rejects = [spark.read.parquet(str(run)).select("csv_text", "reason").collect() for run in tmp_path.iterdir()]
