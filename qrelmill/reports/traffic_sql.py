@@ -12,7 +12,7 @@ SELECT dt::DATE AS day,
             WHEN NOT has_params THEN 'params'
             WHEN hits IS NULL THEN 'hits'
             WHEN uselang IS NULL THEN 'uselang'
-            WHEN regexp_matches(title, 'Special:(Media)?Search') IS NOT TRUE THEN 'title'
+            WHEN (contains(title, 'Special:Search') OR contains(title, 'Special:MediaSearch')) IS NOT TRUE THEN 'title'
             WHEN contains(referer, 'index.php') IS NOT TRUE THEN 'referer'
             WHEN "search" IS NULL THEN 'search'
             ELSE 'kept' END AS stage,

@@ -51,8 +51,10 @@ class DailyTable:
 
     def append_new(self, rows: DataFrame, batch: int, days: Sequence[date]) -> None:
         """Store the distinct rows whose key no earlier batch has. `days` must cover those of the rows."""
-        seen = self._read(days).where(F.col("batch") < batch).select(*self.key)
-        fresh = rows.distinct().join(seen, self.key, "left_anti").withColumn("batch", F.lit(batch))
+        rows = rows.distinct()
+        # Matching the stored keys against the batch first spares them a shuffle whenever the batch is small.
+        seen = self._read(days).where(F.col("batch") < batch).select(*self.key).join(rows, self.key, "left_semi")
+        fresh = rows.join(seen, self.key, "left_anti").withColumn("batch", F.lit(batch))
         writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day", "batch").parquet(self.path)
 

@@ -9,7 +9,9 @@ VALID_REQUESTS_SQL = f"""
 WHERE "database" = 'commonswiki' AND source = 'web' AND hits IS NOT NULL AND uselang IS NOT NULL
 """
 
-SEARCH_PAGE_REQUESTS_SQL = f"{LOGGED_REQUESTS_SQL} WHERE regexp_matches(title, 'Special:(Media)?Search')"
+SEARCH_PAGE_REQUESTS_SQL = f"""
+{LOGGED_REQUESTS_SQL} WHERE contains(title, 'Special:Search') OR contains(title, 'Special:MediaSearch')
+"""
 
 FORM_REFERRED_REQUESTS_SQL = f"{LOGGED_REQUESTS_SQL} WHERE contains(referer, 'index.php')"
 

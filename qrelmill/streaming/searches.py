@@ -144,7 +144,7 @@ class BadResultsShown(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         shown = lookup(first_positions(batch), self.bad, self.bad.columns, spread_by=["request_id"])
-        self.alerts.append_new(shown, number, _days_of(batch))
+        self.alerts.append_new(checkpoint(shown), number, _days_of(batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("day")

@@ -13,7 +13,7 @@ from qrelmill.steps.steps_sql import UNNUMBERED_JUDGMENTS_SQL
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.conftest import AS_IF_LARGE, settings
+from tests.configuring import AS_IF_LARGE, settings
 
 DATASETS = find_datasets()
 STATEMENTS = find_sql()

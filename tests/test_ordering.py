@@ -8,7 +8,7 @@ from qrelmill.operators import joins
 from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.ordering import assign_row_ids, running_totals, top_per_group, with_previous
 from tests.comparing import assert_same_rows, rows_of
-from tests.conftest import settings
+from tests.configuring import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -6,7 +6,7 @@ from qrelmill.datasets import find_datasets
 from qrelmill.plans.judgments import build_judgments
 from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
 from tests.building import claim, entity, request
-from tests.conftest import settings
+from tests.configuring import settings
 
 
 @pytest.fixture

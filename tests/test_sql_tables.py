@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from qrelmill.sources import sql_tables
 from qrelmill.sources.sql_tables import CatalogTable, JdbcTable, scratch_table, write_labeling_table
 from tests.comparing import assert_same_rows
-from tests.conftest import settings
+from tests.configuring import settings
 
 SCHEMA = "id int, term string, language string, result string, score double, rating smallint"
 ROWS = [
