@@ -60,8 +60,8 @@ def candidates_withheld(spark: SparkSession, data_dir: str, threshold: float = 0
 def score_unsafe(media_files: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add `probability`, which is null for a page without usable features.
 
-    Pages are dealt into folds, and each fold is scored by a model of the others' labels. No page is so
-    scored by its own label, and the scores of labelled pages measure the model honestly.
+    Pages are dealt into folds, and each fold is scored by a model of the others' labels. So no page is
+    scored by its own label, and the scores of labelled pages are a fair test of the model.
     """
     fold = F.pmod(seeded_hash(seed, "fold", "page_id"), F.lit(folds))
     examples = checkpoint(

@@ -26,6 +26,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# One task may number this many searches.
 _FEW_SEARCHES = 10_000
 
 
@@ -88,7 +89,8 @@ def flatten_hits(df: DataFrame) -> DataFrame:
 def assign_search_ids(df: DataFrame, order_by: Order, at_most: int | None = None) -> DataFrame:
     """Number searches from 1 without gaps, as `search_id`.
 
-    If there are known to be `at_most` a few, as after a term sample, this needs no passes of its own.
+    `at_most` is a proven bound on the rows, such as the size of the sample they come from. A small one
+    saves the passes that numbering by ranges takes.
     """
     if at_most is not None and at_most <= _FEW_SEARCHES:
         return top_rows(df, order_by, at_most, "search_id")

@@ -51,7 +51,7 @@ def sample_hits(df: DataFrame, k: int = PAGE_HITS, key: str = "term", seed: int
     """Draw `k` positions of each row's `hits` uniformly without replacement, without a shuffle.
 
     Returns a row per drawn hit with its `pos`, `result` and `score`, and with its `place` from 1 by
-    descending score, nulls last. Raters so see likely bad results as well as likely good ones.
+    descending score, nulls last. Unlike the best `k`, a draw gives raters likely bad results too.
     """
 
     def ticket(_: Column, pos: Column) -> Column:
@@ -68,8 +68,8 @@ def sample_hits(df: DataFrame, k: int = PAGE_HITS, key: str = "term", seed: int
         )
 
     winners = F.slice(F.sort_array(F.transform("hits", ticket)), 1, k)["pos"]
-    positions = F.when(F.array_size("hits").between(1, k), F.sequence(F.lit(0), F.array_size("hits") - 1))
-    positions = positions.otherwise(winners)
+    size = F.array_size("hits")
+    positions = F.when(size.between(1, k), F.sequence(F.lit(0), size - 1)).otherwise(winners)
     drawn = F.sort_array(F.transform(positions, best_first))
     rest = [name for name in df.columns if name != "hits"]
     return df.select(*rest, F.posexplode(drawn).alias("_index", "_hit")).select(

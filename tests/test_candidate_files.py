@@ -2,6 +2,7 @@
 
 import csv
 import io
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,33 @@ def test_bad_records_in_a_file_have_the_same_reasons(spark, tmp_path):
     assert (good_records(checked).count(), bad_records(checked).count()) == (2, 8)
 
 
+def fields_by_hand(text):
+    """The fields of an RFC 4180 record, read one character at a time, or None if its quoting is broken."""
+    fields, state = [""], "start"
+    for letter in text:
+        if state == "quoted" and letter == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and letter == '"'):
+            fields[-1], state = fields[-1] + letter, "quoted"
+        elif letter == ",":
+            fields, state = [*fields, ""], "start"
+        elif state == "start" and letter == '"':
+            state = "quoted"
+        elif state == "closed" or letter in '"\r\n':
+            return None
+        else:
+            fields[-1], state = fields[-1] + letter, "bare"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_mix_of_quotes_commas_and_line_breaks_is_read_as_by_hand(frame):
+    texts = [f"1,{''.join(middle)},2" for size in range(8) for middle in product('",a\n', repeat=size)]
+    parsed = {text: fields_by_hand(text) or [] for text in texts}
+    expected = [(text, *(field or None for field in row[1:4])) for text, row in parsed.items() if len(row) == 5]
+    good = check_records(frame("candidate_records", records(*texts))).where("verdict = 'good'")
+    assert_same_rows(good.select("csv_text", "term", "language", "result"), expected)
+
+
 def test_a_very_long_field_is_parsed_whole(frame):
     term = 'a"b,' * 100_000
     checked = check_records(frame("candidate_records", records(as_record([1, term, "en", "A.jpg", 1]))))

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from qrelmill.operators.responses import count_hits, filter_responses, flatten_hits, parse_responses, valid_responses
 from tests.building import body_with, hit, numbered_hits, response
 
@@ -46,3 +48,27 @@ def test_an_odd_hit_costs_its_neighbours_nothing(frame):
         (5, None, None),
         (6, "D", 0.001),
     ]
+
+
+def outcome_by_python(body):
+    try:
+        parsed = json.loads(body) if body[:1].isdigit() else json.JSONDecoder().raw_decode(body.lstrip())[0]
+    except ValueError:
+        return "non_json", 0
+    try:
+        hits = parsed["__main__"]["result"]["hits"]["hits"]
+    except (KeyError, TypeError):
+        return "missing_keys", 0
+    return ("ok" if hits else "no_results", len(hits)) if isinstance(hits, list) else ("missing_keys", 0)
+
+
+@pytest.mark.parametrize("fields", [(), ("title",), ("title", "score")])
+def test_cut_and_damaged_bodies_are_judged_as_python_judges_them(frame, fields):
+    # Every body here is corrupted on purpose. Text after a closed object, array or string is ignored on both sides.
+    whole = body_with([{**hit('é"', -1.5e3), "more": [True, {}]}, hit(None, 0)])
+    bodies = [whole[:cut] for cut in range(len(whole))]
+    bodies += [whole[:cut] + put + whole[cut + 1 :] for cut in range(len(whole)) for put in ["", *'{}[]",:\\0x\n']]
+    responses = frame("search_responses", [response(body=body) for body in bodies])
+    judged = count_hits(filter_responses(parse_responses(responses, fields), keep_rejected=True))
+    outcomes = judged.select("outcome", "n_results").collect()
+    assert [(body, found) for body, found in zip(bodies, outcomes) if found != outcome_by_python(body)] == []

@@ -134,3 +134,18 @@ def test_the_term_sample_does_not_depend_on_arrival(spark, tmp_path, deliver, da
     assert len(deliver(job, *log[190:])) == 10
     assert len(deliver(job, *log[100:])) == 20
     assert deliver(job, *log[:150]) == rows_of(TermSample.replay(spark, data_dir(search_log=log), n=20))
+
+
+def test_a_running_job_picks_up_rows_added_to_a_catalog_table(spark, frame, tmp_path):
+    def add(term):
+        frame("search_log", [request(term)]).write.mode("append").saveAsTable("live_log")
+
+    add("cat")
+    job = TermStats(spark, str(tmp_path))
+    query = job.start(watch(spark, "catalog:live_log", job.table), every="100 milliseconds")
+    try:
+        add("Cat")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("cat", 2, "en")]
