@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
 from qrelmill.operators.sketches import estimated_counts, frequent_items
-from qrelmill.workspace import estimated_bytes
+from qrelmill.workspace import estimated_bytes, shuffle_partitions
 
 # Session setting for how many rows of one key a single task may be given.
 ROWS_PER_TASK_SETTING = "spark.qrelmill.rowsPerTask"
@@ -41,13 +41,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sketch the key columns in one pass, unless all rows together are too few for skew to matter."""
-        settings = rows.sparkSession.conf
-        per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         if estimated_bytes(rows) <= per_task * _BYTES_PER_ROW:
             return cls(keys, {})
         counts = estimated_counts(frequent_items(rows.select(F.xxhash64(*keys).alias("key")), "key", _COUNTERS))
         hot = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        most = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         return cls(keys, {key["item"]: min(ceil(key["count"] / per_task), most) for key in hot})
 
     @property

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
 from qrelmill.operators.joins import HotKeys
-from qrelmill.workspace import checkpoint
+from qrelmill.workspace import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -56,7 +56,7 @@ def running_totals(df: DataFrame, order_by: Order, counts: Sequence[str]) -> Dat
         before = _totals_before({row[_RANGE]: row[name] for row in subtotals})
         added[f"running_{name}"] = _of_own_range(before) + F.sum(name).over(so_far)
         added[f"total_{name}"] = F.lit(before[-1]).cast("bigint")
-    return ranged.withColumns(added).drop(_RANGE)
+    return _one_task_per_range(ranged).withColumns(added).drop(_RANGE)
 
 
 def with_previous(df: DataFrame, groups: HotKeys, order_by: Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def with_previous(df: DataFrame, groups: HotKeys, order_by: Sequence[str]) -> Da
 
     def lagged_in_ranges(rows: DataFrame) -> DataFrame:
         overlapping = _in_overlapping_ranges(rows, [*groups.keys, *order_by])
-        return lagged(overlapping, _RANGE).where(~F.col(_BORROWED)).drop(_RANGE, _BORROWED)
+        return lagged(_one_task_per_range(overlapping), _RANGE).where(~F.col(_BORROWED)).drop(_RANGE, _BORROWED)
 
     if not groups.slices:
         return lagged(df)
@@ -117,8 +117,9 @@ def latest_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[str
 
 
 def _in_ranges(df: DataFrame, order_by: Order) -> DataFrame:
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order_by)
     # The cuts come from a sample, so the checkpoint is what makes every reader see the same ranges.
-    return checkpoint(df.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
+    return checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _in_overlapping_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -129,6 +130,11 @@ def _in_overlapping_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return ranged.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed.withColumn(_BORROWED, F.lit(True)))
 
 
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    # Left to itself, a window's shuffle would hash or coalesce several ranges into one task.
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE)
+
+
 def _totals_before(subtotals: Mapping[int, int]) -> list[int]:
     """For each range, the sum over the ranges before it; then the sum over all."""
     ranges = range(max(subtotals, default=-1) + 1)

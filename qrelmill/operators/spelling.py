@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.terms import by_popularity
-from qrelmill.workspace import checkpoint
+from qrelmill.workspace import checkpoint, shuffle_partitions
 
 # Two independent 64-bit hashes identify a pattern.
 _HASHES = ("high", "low")
@@ -68,9 +68,9 @@ def _patterns(ranked: DataFrame) -> DataFrame:
     it lies before the hole, and from the end if it lies after. Moving the hole one step swaps one of
     these, so a running XOR yields all patterns without spelling any out.
     """
-    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A term grows into many rows here, so the number of tasks is fixed rather than fitted to its size.
     letters = (
-        ranked.repartition(tasks, "rank")
+        ranked.repartition(shuffle_partitions(ranked.sparkSession), "rank")
         .withColumn("length", F.length("term"))
         .select("rank", "length", F.posexplode(F.split("term", "")).alias("pos", "letter"))
     )

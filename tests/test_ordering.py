@@ -60,6 +60,13 @@ def test_the_previous_row_is_found_across_ranges(spark, monkeypatch, size, track
     assert_same_rows(with_previous(rows, HotKeys.find(rows, ["key"]), ["n"]).select("key", "n", "previous.n"), expected)
 
 
+def test_a_hot_group_finds_its_previous_rows_in_several_tasks(spark):
+    rows = spark.range(8000).withColumn("key", F.lit("hot"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        paired = with_previous(rows, HotKeys.find(rows, ["key"]), ["id"]).where("previous.id = id - 1")
+        assert paired.count() == 7999 and largest_partition(paired) < 2000
+
+
 @pytest.mark.parametrize("threshold", ["1000", "1"])
 def test_the_top_of_each_group_for_small_and_large_limits(spark, threshold):
     groups = {}
