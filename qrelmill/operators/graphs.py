@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 
 from qrelmill.functions.randomness import seeded_hash
 from qrelmill.operators.joins import HotKeys, lookup
-from qrelmill.workspace import materialize_counted
+from qrelmill.workspace import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that an edge (`node`, `neighbour`) joins to another with its `component`.
 
-    A component's label is one of its nodes. In each pass every node merges into whichever of itself
-    and its neighbours hashes lowest, which shrinks the graph by a constant factor on average
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component's label is one of its nodes. In each pass every node merges into the smallest of itself and
+    its neighbours, which finishes a star in two passes. After a pass that gains little, the nodes are ordered
+    by a hash instead, which shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
-    merges = []
+    merges, seed = [], None
     edges, edges_left = materialize_counted(_both_ways(edges))
     while edges_left:
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges, edges_left = materialize_counted(_contract(edges, merges[-1]))
+        leaders, edges_before = materialize(_choose_leaders(edges, seed)), edges_left
+        merges.append((leaders, edges_before))
+        edges, edges_left = materialize_counted(_contract(edges, leaders, edges_before))
+        seed = len(merges) if 3 * edges_left > 2 * edges_before else None
+    if not merges:
+        return edges.withColumnRenamed("neighbour", "component")
 
     # Going back through the passes, a node takes its leader's label, or the leader itself if it has none.
-    labels = edges.select("node", F.col("neighbour").alias("component")).limit(0)
-    for leaders in reversed(merges):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
+    labels = merges.pop()[0].withColumnRenamed("leader", "component")
+    for leaders, most_rows in reversed(merges):
+        popular = HotKeys.find(leaders, ["leader"], most_rows)
+        labelled = popular.join(leaders, labels.withColumnRenamed("node", "leader"), ["node"], "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -83,15 +89,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    if seed is None:
+        return edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("leader"))
     own, other = seeded_hash(seed, "leader", "node"), seeded_hash(seed, "leader", "neighbour")
     lower_end = F.when(own <= other, F.col("node")).otherwise(F.col("neighbour"))
     return edges.groupBy("node").agg(F.min_by(lower_end, F.least(own, other)).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, edge_count: int) -> DataFrame:
     """Move both ends of each edge to their leaders. Edges go both ways, so both ends have the same hubs."""
-    hubs = HotKeys.find(edges, ["node"])
+    hubs = HotKeys.find(edges, ["node"], edge_count)
     turned = hubs.join(edges, leaders, ["neighbour"]).select(
         F.col("neighbour").alias("node"), F.col("node").alias("origin"), F.col("leader").alias("neighbour")
     )

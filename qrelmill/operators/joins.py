@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.functions.columns import constant_array
 from qrelmill.operators.sketches import estimated_counts, frequent_items
-from qrelmill.workspace import estimated_bytes, shuffle_partitions
+from qrelmill.workspace import is_broadcast, shuffle_partitions
 
 # Session setting for how many rows of one key a single task may be given.
 ROWS_PER_TASK_SETTING = "spark.qrelmill.rowsPerTask"
@@ -22,9 +22,6 @@ _COUNTERS = 3000
 # More slices than this would balance no better, and only copy the other side more often.
 _SLICES_PER_PARTITION = 8
 
-# Less than a stored row takes, so that a size estimate errs towards too many rows.
-_BYTES_PER_ROW = 8
-
 _SALT = "_salt"
 
 
@@ -39,14 +36,23 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Sketch the key columns in one pass, unless all rows together are too few for skew to matter."""
-        per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        if estimated_bytes(rows) <= per_task * _BYTES_PER_ROW:
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+        """Sketch the key columns in one pass, unless a known `row_count` is too small for skew to matter."""
+        if row_count is not None and row_count <= rows_per_task(rows.sparkSession):
             return cls(keys, {})
-        counts = estimated_counts(frequent_items(rows.select(F.xxhash64(*keys).alias("key")), "key", _COUNTERS))
+        hashes = rows.select(F.xxhash64(*keys).alias("key"))
+        return cls._heaviest(keys, estimated_counts(frequent_items(hashes, "key", _COUNTERS)))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
+        """Read the hot keys off a table that has one row per key, with its number of rows in `count`."""
+        return cls._heaviest(keys, counts.select(F.xxhash64(*keys).alias("item"), F.col(count).alias("count")))
+
+    @classmethod
+    def _heaviest(cls, keys: Sequence[str], counts: DataFrame) -> "HotKeys":
+        per_task = rows_per_task(counts.sparkSession)
         hot = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        most = _SLICES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
         return cls(keys, {key["item"]: min(ceil(key["count"] / per_task), most) for key in hot})
 
     @property
@@ -90,6 +96,11 @@ class HotKeys:
         return F.coalesce(slices[F.xxhash64(*self.keys)], F.lit(1))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -97,5 +108,8 @@ def lookup(
 
     `spread_by` names columns that tell the rows of one key apart. The key columns must have the same
     types on both sides. They are read twice from `rows`, so checkpoint it if it is costly.
+    A table that Spark broadcasts leaves `rows` unshuffled, so then their keys need no counting.
     """
+    if is_broadcast(table):
+        return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, spread_by, how)

@@ -69,15 +69,19 @@ def read_items(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) ->
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's recorded responses, ready to be parsed on all cores.
+    """A data folder's recorded responses, ready to be parsed on all cores."""
+    return spread_if_small(read_table(spark, data_dir, "search_responses"), "response_id")
 
-    Bodies compress so well that a table of few splits can still take long to parse, so such a table is
-    spread out first. A larger one is left as it lies.
+
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table of few splits out to all cores, by `key`. A larger one is left as it lies.
+
+    Text compresses so well that such a table can still take long to work through.
     """
-    responses, cores = read_table(spark, data_dir, "search_responses"), spark.sparkContext.defaultParallelism
-    if estimated_bytes(responses) <= cores * _SMALLEST_SPLIT_BYTES / 2:
-        return responses.repartition(cores, "response_id")
-    return responses
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(table) <= cores * _SMALLEST_SPLIT_BYTES / 2:
+        return table.repartition(cores, key)
+    return table
 
 
 def read_waiting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,8 @@ def materialize_counted(df: DataFrame, condition: Column | None = None) -> tuple
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark expects `df` to have, which takes no job to learn."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether `df` is within the size up to which the session broadcasts one side of a join."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -96,3 +96,15 @@ def test_the_other_side_is_not_copied_more_often_than_the_tasks_can_use(spark):
     rows = spark.range(100_000).withColumn("key", F.lit("hot"))
     table = spark.createDataFrame([("hot",), ("cold",)], "key string")
     assert dict(HotKeys.find(rows, ["key"]).repeat(table).groupBy("key").count().collect()) == {"hot": 64, "cold": 1}
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit("hot").alias("key")).write.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in (tmp_path / "rows").iterdir()) < 50_000
+    with settings(spark, {joins.ROWS_PER_TASK_SETTING: "200000"}):
+        assert list(HotKeys.find(spark.read.parquet(str(tmp_path / "rows")), ["key"]).slices.values()) == [10]
+
+
+def test_known_counts_give_the_same_hot_keys_as_the_sketch(spark):
+    rows = skewed(spark, 400)
+    assert HotKeys.from_counts(rows.groupBy("key").count(), ["key"], "count") == HotKeys.find(rows, ["key"])
