@@ -35,6 +35,7 @@ _UNUSED_AREA = 666
 _START = r"(?<![\p{L}\d])(?<!\d[.-])"
 _END = r"(?![\p{L}\d]|[.-]\d)"
 
+_OCTET = r"(?:0|[1-9]\d{0,2})"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _ACCESS_KEY_PREFIX = "A[KS]IA"
 # Calling codes have one digit in zones 1 and 7. Of the others, the first two digits are kept.
@@ -200,7 +201,7 @@ KINDS = (
         _secret,
     ),
     Kind("iban", rf"{_START}[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_END}", _iban),
-    Kind("ip_address", rf"{_START}(?:(?:0|[1-9]\d{{0,2}})\.){{3}}(?:0|[1-9]\d{{0,2}})(?![\p{{L}}\d]|\.\d)", _ip_address),
+    Kind("ip_address", rf"(?<![\p{{L}}\d])(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\d]|\.\d)", _ip_address),
     Kind("card", rf"{_START}(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
     Kind("social_security", rf"{_START}\d{{3}}-\d\d-\d{{4}}{_END}", _social_security),
     *map(_date_kind, ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")),
