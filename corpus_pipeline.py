@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.llm.bpe import decode, encode
+from qrelmill.llm.bpe import DECODED, encode
 from qrelmill.llm.mixing import mix
 from qrelmill.llm.near_duplicates import drop_near_duplicates
 from qrelmill.llm.pseudonyms import KEY_SETTING, pseudonymize, session_key
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and the text that they decode to. A null text has no tokens."""
-    tokens = decode(encode(docs.select("doc_id", "lang", "source", "text")))
+    tokens = encode(docs.select("doc_id", "lang", "source", "text"), views=DECODED)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return tokens.select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded_text")
 

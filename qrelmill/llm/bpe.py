@@ -10,8 +10,9 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qrelmill.llm.tables import read_corpus_table, stored
-from qrelmill.llm.words import slice_bounds
 from qrelmill.operators.joins import lookup
 from qrelmill.workspace import shuffle_partitions
 
@@ -33,85 +33,104 @@ _FIRST_RADIUS = 64
 # One shared token proves that merges agree. A few more also cover the look-ahead of the split pattern.
 _AGREEING_TOKENS = 8
 
+_TOKENS_AT_ONCE = 250_000
 _CACHED_CHUNKS = 600_000
 _LONGEST_CACHED_CHUNK = 64
 
 # A run of anything but Unicode white space, with the white space before it.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _PROBE = "It's of the  1984 plan.\n\n\tIn the U.S., \"naïve\" ones say:\r\n  a + b ;\nend "
+# After one of these, a comma or full stop is a chunk of its own.
+_LETTERS = frozenset(ascii_letters)
 
+# A text and its ids.
+Encoded = tuple[str, np.ndarray]
 
-class ChunkEncoder(dict):
-    """Encodes a text, and remembers the ids of the chunks between its white space, which keep recurring.
 
-    A tokenizer whose tokens reach across chunks fails a probe, and is given whole texts instead.
+class Codec(dict):
+    """A tokenizer that remembers the ids of the chunks between white space, which keep recurring.
+
+    One whose tokens reach across chunks fails a probe, and is given whole texts instead.
     """
 
     def __init__(self, definition: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_chunks = self._chunk_by_chunk(_PROBE) == self[_PROBE]
-
-    def __call__(self, text: str) -> np.ndarray:
-        return np.frombuffer(self._chunk_by_chunk(text) if self.by_chunks else self[text], np.int32)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spellings = None
+        self._takes_chunks = self._chunk_by_chunk(_PROBE) == self._at_once(_PROBE)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        return np.frombuffer(self._chunk_by_chunk(text) if self._takes_chunks else self._at_once(text), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, of which those outside the vocabulary are skipped."""
+        if self._spellings is None:
+            tokens = map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1))
+            self._spellings = np.array(list(tokens), object)
+        known = ids[(ids >= 0) & (ids < len(self._spellings))]
+        if self._tokenizer.decoder is None:
+            return " ".join(filter(None, self._spellings[known].tolist()))
+        return self._tokenizer.decode(known.tolist(), skip_special_tokens=False)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("i", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        ends_clause = chunk[-1] in ".," and chunk[-2:-1] in _LETTERS
+        ids = self[chunk[:-1]] + self[chunk[-1]] if ends_clause else self._at_once(chunk)
         if len(self) >= _CACHED_CHUNKS:
             self.clear()
         if len(chunk) <= _LONGEST_CACHED_CHUNK:
             self[chunk] = ids
         return ids
 
+    def _at_once(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _chunk_by_chunk(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
 
 
-def encode(docs: DataFrame, tokenizer_file: str | None = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+# Further text columns by name, each computed from a row's ids.
+Views = Mapping[str, Callable[[Codec, np.ndarray], str]]
+DECODED: Views = {"decoded_text": Codec.decode}
+
+
+def encode(
+    docs: DataFrame, tokenizer_file: str | None = None, leaf_chars: int = LEAF_CHARS, views: Views | None = None
+) -> DataFrame:
     """Add `token_ids`: the whole `text` as the tokenizers library encodes it, with no special tokens added.
 
     The ids do not depend on `leaf_chars`. A null or empty text gives an empty list. Every row is returned,
-    repeated ones too, and no other column is looked at. The tokenizer file need only exist on the submitting
-    machine; it defaults to `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
+    repeated ones too, and no other column is looked at. Any `views`, such as `DECODED`, are added by the worker
+    that has the ids at hand, which saves a second worker's memory. The tokenizer file need only exist on the
+    submitting machine; it defaults to `DEFAULT_TOKENIZER` in the folder that `TOKENIZER_DIR` names.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
-    definition = _share_tokenizer(docs.sparkSession, tokenizer_file)
-
-    @F.arrow_udf("array<int>")
-    def encode_leaf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(definition.value)
-        for texts in batches:
-            for start, stop in slice_bounds(texts):
-                yield _id_lists([encoder(text or "") for text in texts[start:stop].to_pylist()])
-
-    @F.arrow_udf("array<int>")
-    def concatenate_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(definition.value)
-        for trees in batches:
-            for tree in trees:
-                leaves = [(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in tree.values]
-                yield _id_lists([concatenate(encoder, leaves)[1]])
+    definition, views = _share_tokenizer(docs.sparkSession, tokenizer_file), dict(views or {})
 
     @F.arrow_udf("array<string>")
     def leaves_of(texts: pa.Array) -> pa.Array:
         return pa.array((halves(text.as_py(), leaf_chars) for text in texts), pa.list_(pa.string()), size=len(texts))
 
-    rows = docs.drop("token_ids")
-    is_long = F.coalesce(F.length("text") > leaf_chars, F.lit(False))
-    long_rows = stored(rows.where(is_long).select(F.sha2("text", 256).alias("tree"), F.struct("*").alias("row")))
+    rows = docs.drop("token_ids", *views).select(F.struct("*").alias("row"))
+    is_long = F.coalesce(F.length("row.text") > leaf_chars, F.lit(False))
+    long_rows = stored(rows.where(is_long).withColumn("tree", F.sha2("row.text", 256)))
     leaves = stored(long_rows.select("tree", F.posexplode(leaves_of("row.text")).alias("place", "text")).distinct())
-    encoded_trees = stored(
+    trees = stored(
         leaves.repartition(shuffle_partitions(docs.sparkSession), "tree", "place")
-        .withColumn("ids", encode_leaf("text"))
+        .withColumn("ids", _tokens_udf(definition, _leaf_ids, {})("text")["token_ids"])
         .groupBy("tree")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
-        .select("tree", concatenate_tree("leaves").alias("token_ids"))
+        .select("tree", _tokens_udf(definition, _root_ids, views)("leaves").alias("tokens"))
+    )
+    return (
+        rows.where(~is_long)
+        .withColumn("tokens", _tokens_udf(definition, _leaf_ids, views)("row.text"))
+        .union(lookup(long_rows, trees, ["tree"], spread_by=[]).select("row", "tokens"))
+        .select("row.*", "tokens.*")
     )
-    encoded_long = lookup(long_rows, encoded_trees, ["tree"], spread_by=[]).select("row.*", "token_ids")
-    return rows.where(~is_long).withColumn("token_ids", encode_leaf("text")).union(encoded_long)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -119,31 +138,18 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     A null or empty list gives an empty text. Null ids and ids outside the vocabulary are skipped.
     """
-    definition = _share_tokenizer(encoded.sparkSession, tokenizer_file)
-    loaded: list[Tokenizer] = []
-
-    @F.arrow_udf("string")
-    def decode_ids(id_lists: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(Tokenizer.from_str(definition.value))
-        return pa.array(_decoded(loaded[0], id_lists), pa.string(), size=len(id_lists))
-
-    return encoded.withColumn("decoded_text", decode_ids("token_ids"))
+    tokens = _tokens_udf(_share_tokenizer(encoded.sparkSession, tokenizer_file), _listed_ids, DECODED)
+    return encoded.withColumn("decoded_text", tokens("token_ids")["decoded_text"])
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(id_lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-        return pa.array(digests, pa.string())
-
+    views = {"ids_sha256": lambda _, ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), **DECODED}
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, tokenizer_file), tokenizer_file).select(
+    return encode(docs, tokenizer_file, views=views).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -156,7 +162,7 @@ def halves(text: str, leaf_chars: int) -> list[str]:
     return leaves
 
 
-def concatenate(encoder: ChunkEncoder, leaves: Sequence[tuple[str, np.ndarray]]) -> tuple[str, np.ndarray]:
+def concatenate(encoder: Callable[[str], np.ndarray], leaves: Sequence[Encoded]) -> Encoded:
     """The text and the ids at the root of a tree, given those of its leaves."""
     if len(leaves) == 1:
         return leaves[0]
@@ -198,15 +204,39 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     return int(different[0]) if len(different) else length
 
 
-def _id_lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
+def _leaf_ids(codec: Codec, text: pa.Scalar) -> np.ndarray:
+    return codec.encode(text.as_py() or "")
+
+
+def _root_ids(codec: Codec, tree: pa.Scalar) -> np.ndarray:
+    return concatenate(codec.encode, [(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in tree.values])[1]
+
+
+def _listed_ids(_: Codec, ids: pa.Scalar) -> np.ndarray:
+    return ids.values.drop_null().to_numpy().astype(np.int32) if ids.is_valid else np.zeros(0, np.int32)
+
+
+def _tokens_udf(definition: Broadcast, ids_of: Callable[[Codec, pa.Scalar], np.ndarray], views: Views) -> Callable:
+    """A function from a column to a struct of the `token_ids` that `ids_of` gives each value, and their views."""
+
+    def as_structs(codec: Codec, rows: list[np.ndarray]) -> pa.Array:
+        id_lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
+        texts = [pa.array([view(codec, ids) for ids in rows], pa.string()) for view in views.values()]
+        return pa.StructArray.from_arrays([id_lists, *texts], ["token_ids", *views])
 
+    @F.arrow_udf(", ".join(["token_ids array<int>", *(f"`{name}` string" for name in views)]))
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(definition.value)
+        for values in batches:
+            rows, pending = [], 0
+            for count, value in enumerate(values, start=1):
+                rows.append(ids_of(codec, value))
+                pending += len(rows[-1])
+                if pending >= _TOKENS_AT_ONCE or count == len(values):
+                    yield as_structs(codec, rows)
+                    rows, pending = [], 0
 
-def _decoded(tokenizer: Tokenizer, id_lists: pa.Array) -> Iterator[str]:
-    for row in id_lists.fill_null([]):
-        ids = (row.values.drop_null() if row.values.null_count else row.values).to_numpy()
-        yield tokenizer.decode(ids[ids >= 0].tolist(), skip_special_tokens=False)
+    return tokens
 
 
 def _share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
