@@ -19,7 +19,7 @@ from qrelmill.plans.candidates import build_candidates, recorded_inputs
 from qrelmill.schemas import CANDIDATE_COLUMNS
 from qrelmill.sources.candidate_files import read_candidates_csv, write_candidates_csv
 from qrelmill.sources.inputs import read_responses
-from qrelmill.workspace import new_folder
+from qrelmill.workspace import materialize, new_folder
 
 
 def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def eligible_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted responses, numbered in the order of their calls."""
     calls = _accepted(spark, data_dir).select(*CALL_ORDER, "term", "language")
-    return assign_search_ids(calls, CALL_ORDER).drop("fetched_at")
+    return assign_search_ids(materialize(calls), CALL_ORDER).drop("fetched_at")
 
 
 def drawn_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,4 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = limit_hits(_accepted(spark, data_dir)).select(*CALL_ORDER, "term", "language", "hits")
-    return assign_search_ids(calls, CALL_ORDER)
+    return assign_search_ids(materialize(calls), CALL_ORDER)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from qrelmill.operators import joins
 from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.ordering import assign_row_ids, running_totals, top_per_group, with_previous
+from qrelmill.operators.responses import assign_search_ids
 from tests.comparing import assert_same_rows, rows_of
 from tests.configuring import settings
 
@@ -60,6 +61,11 @@ def test_the_previous_row_is_found_across_ranges(spark, monkeypatch, size, track
     assert_same_rows(with_previous(rows, HotKeys.find(rows, ["key"]), ["n"]).select("key", "n", "previous.n"), expected)
 
 
+@pytest.mark.parametrize("size", [10_000, 10_001])
+def test_every_search_gets_a_number(spark, size):
+    assert_same_rows(assign_search_ids(spark.range(size), ["id"]), [(n + 1, n) for n in range(size)])
+
+
 def test_a_hot_group_finds_its_previous_rows_in_several_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.lit("hot"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
