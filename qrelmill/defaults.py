@@ -32,5 +32,8 @@ RANK_RATINGS = {PREFERRED: 1, DEPRECATED: -1}
 # A site code is a language followed by a project name that starts like this.
 PROJECT_PREFIX = "wik"
 
+# An item is settled once one side leads by this many votes.
+MIN_LEAD = 2
+
 # The longest text that a column of the evaluation table holds, in code points.
 EVALUATION_TEXT_WIDTH = 255

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qrelmill.functions.clock import MICROS_PER_SECOND, seconds_between, time_slot
-from qrelmill.operators.joins import HotKeys, lookup
+from qrelmill.operators.joins import HotKeys
 from qrelmill.operators.ordering import with_previous
 from qrelmill.operators.requests import once_per_request, project_query_fields, searches
 
@@ -60,28 +60,39 @@ def peak_rates(events: DataFrame, span_seconds: int) -> DataFrame:
     )
 
 
-def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per run of an address's searches without a pause of more than `gap_seconds`.
+def session_pieces(slotted: DataFrame) -> DataFrame:
+    """Sum up the searches of each `ip` and `slot`. No session can end inside a time slot as long as the gap.
 
-    Each request must be there once. No session can end inside a time slot as long as the gap. The pauses
-    are therefore found among one summary per address and slot, and the searches are only aggregated.
+    A piece has `first_dt`, its number of `searches`, its `last` search, and one of its request ids as `session`.
     """
-    slotted = requests.withColumn("slot", time_slot("dt", gap_seconds))
-    by_slot = Window.partitionBy("ip").orderBy("slot")
-    continues = seconds_between(F.lag("latest").over(by_slot), "earliest") <= gap_seconds
-    starts = (
-        slotted.groupBy("ip", "slot")
-        .agg(F.min("dt").alias("earliest"), F.max("dt").alias("latest"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("earliest")))
-        .select("ip", "slot", F.max("opening").over(by_slot).alias("first_dt"))
+    last = F.max(F.struct("dt", "request_id", (F.col("hit_count") == 0).alias("is_empty")))
+    return slotted.groupBy("ip", "slot").agg(
+        F.min("request_id").alias("session"),
+        F.min("dt").alias("first_dt"),
+        F.count("*").alias("searches"),
+        last.alias("last"),
+    )
+
+
+def with_whole_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Add `whole` to pieces: the same summary for all that no pause of more than `gap_seconds` parts from them.
+
+    Pieces may overlap, and may be earlier sessions. The whole takes the id of the piece with the most `terms`.
+    The windows hold about one row per slot of time, however busy an address is.
+    """
+    in_order = Window.partitionBy("ip").orderBy("first_dt", "session")
+    busy_until = F.max("last.dt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(seconds_between(busy_until, "first_dt") <= gap_seconds, None).otherwise(F.col("first_dt"))
+    together = Window.partitionBy("ip", "opened")
+    whole = F.struct(
+        F.max_by("session", F.struct("terms", "session")).over(together).alias("session"),
+        F.col("opened").alias("first_dt"),
+        F.sum("searches").over(together).alias("searches"),
+        F.max("last").over(together).alias("last"),
     )
     return (
-        lookup(slotted, starts, ["ip", "slot"], spread_by=["request_id"])
-        .groupBy("ip", "first_dt")
-        .agg(
-            F.max("dt").alias("last_dt"),
-            F.count("*").alias("searches"),
-            F.count_distinct("term").alias("terms"),
-            (F.max(F.struct("dt", "request_id", "hit_count"))["hit_count"] == 0).alias("ended_empty"),
-        )
+        pieces.withColumn("opened", opening)
+        .withColumn("opened", F.max("opened").over(in_order))
+        .withColumn("whole", whole)
+        .drop("opened")
     )

@@ -27,13 +27,24 @@ def counted_votes(votes: DataFrame) -> DataFrame:
 
 
 def tally_votes(counted: DataFrame, *extra: Column) -> DataFrame:
-    """Per item: `positives`, `negatives`, any `extra` aggregates, and the majority as `rating`.
+    """Per item: `positives`, `negatives`, any `extra` aggregates, and the `majority` as `rating`."""
+    return counted.groupBy(*ITEM).agg(*rating_counts(), *extra).withColumn("rating", majority())
 
-    The rating is null on a tie.
-    """
+
+def majority() -> Column:
+    """The rating that a tally has more votes for, or null on a tie."""
     lead = F.col("positives") - F.col("negatives")
-    tally = counted.groupBy(*ITEM).agg(*rating_counts(), *extra)
-    return tally.withColumn("rating", F.when(lead > 0, 1).when(lead < 0, -1))
+    return F.when(lead > 0, 1).when(lead < 0, -1)
+
+
+def vote_lead() -> Column:
+    """By how many votes one side of a tally is ahead."""
+    return F.abs(F.col("positives") - F.col("negatives"))
+
+
+def settled_items(votes: DataFrame, min_lead: int) -> DataFrame:
+    """The tallies of the items on which one side leads by at least `min_lead` votes."""
+    return tally_votes(counted_votes(votes)).where(vote_lead() >= max(min_lead, 1))
 
 
 def votes_by_score(counted: DataFrame) -> DataFrame:

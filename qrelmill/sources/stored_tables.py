@@ -7,7 +7,7 @@ never doubles it. One job writes to a table at a time.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qrelmill.sources import files
@@ -49,14 +49,20 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
 
-    def append_new(self, rows: DataFrame, batch: int, days: Sequence[date]) -> None:
-        """Store the distinct rows whose key no earlier batch has. `days` must cover those of the rows."""
-        rows = rows.distinct()
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows as they are."""
+        writer = rows.withColumn("batch", F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "batch").parquet(self.path, "overwrite")
+
+    def append_new(self, rows: DataFrame, batch: int, days: Sequence[date], within: Column | None = None) -> None:
+        """Store the distinct rows whose key no earlier batch has.
+
+        `days` must cover those of the rows. A condition that they are all `within` narrows the scan further.
+        """
+        rows, earlier = rows.distinct(), self._read(days).where(F.col("batch") < batch)
+        candidates = (earlier if within is None else earlier.where(within)).select(*self.key)
         # Matching the stored keys against the batch first spares them a shuffle whenever the batch is small.
-        seen = self._read(days).where(F.col("batch") < batch).select(*self.key).join(rows, self.key, "left_semi")
-        fresh = rows.join(seen, self.key, "left_anti").withColumn("batch", F.lit(batch))
-        writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day", "batch").parquet(self.path)
+        self.append(rows.join(candidates.join(rows, self.key, "left_semi"), self.key, "left_anti"), batch)
 
     def read(self, days: Sequence[date] | None = None, batch: int | None = None) -> DataFrame:
         """The stored rows, of some days or of one batch only if these are given."""

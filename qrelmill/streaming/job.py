@@ -1,6 +1,7 @@
 """What all streaming jobs share: where their input comes from, and how they start and restart."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     return watch(spark, source, table, files_per_batch=max(1, file_count // batches))
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of `day`, of which the calendar has few."""
+    return rows.agg(F.collect_set("day")).first()[0]
+
+
 def _cut_into_files(rows: DataFrame, folder: str, batches: int) -> int:
     """Write enough files to keep the cores busy in every batch, dated in the order of their rows."""
     spark = rows.sparkSession

@@ -1,22 +1,29 @@
 """Streaming jobs that keep ratings current as votes and entity versions arrive, in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from qrelmill.defaults import ITEM_TYPE
+from qrelmill.functions.clock import utc_day
 from qrelmill.operators.entities import ranked_images, usable_links
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import judgments_of
 from qrelmill.operators.ordering import latest_per_group
-from qrelmill.operators.votes import BALLOT, is_counted, last_votes, tally_votes
+from qrelmill.operators.votes import BALLOT, counted_votes, is_counted, majority
 from qrelmill.schemas import ENTITY_ID_COLUMN, ITEM
-from qrelmill.sources.stored_tables import KeyedTable
-from qrelmill.streaming.job import StreamJob
+from qrelmill.sources.stored_tables import DailyTable, KeyedTable
+from qrelmill.streaming.job import StreamJob, days_of
+from qrelmill.workspace import materialize
 
 _ITEM = "term string, language string, result string"
 
-BALLOTS = f"{_ITEM}, rater_id bigint, voted_at timestamp, vote_id bigint, rating smallint"
-CONSENSUS = f"{_ITEM}, positives bigint, negatives bigint, rating int, last_voted_at timestamp"
+BALLOTS = f"{_ITEM}, rater_id bigint, voted_at timestamp, vote_id bigint, rating int, day date"
+CONSENSUS = f"{_ITEM}, positives bigint, negatives bigint, rating int, last_voted_at timestamp, day date"
 CURRENT_JUDGMENTS = (
     "entity_id string, snapshot string, searchTerm string, language string, result string, rating int"
 )
@@ -25,28 +32,64 @@ CURRENT_JUDGMENTS = (
 class VoteConsensus(StreamJob):
     """Keeps each item's majority rating, with a rater's later vote replacing or withdrawing the earlier.
 
-    Spark's state holds each rater's last vote per item, so an item with very many raters is spread over
-    all tasks. The items that a batch touches are tallied again from the stored last votes.
+    Spark's state holds each rater's last vote per item, so an item with very many raters is spread over all
+    tasks. It reports each change with the vote that it replaces, and the difference is added to the stored tally.
+    Only the time of an item's latest vote cannot be worked out that way, when that very vote is withdrawn. For
+    that case the changes are also logged, under the day on which their item was first voted on.
     """
 
     table = "rater_votes"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ballots = KeyedTable(spark, f"{folder}/ballots", BALLOTS, key=BALLOT)
+        self.ballots = DailyTable(spark, f"{folder}/ballots", BALLOTS, key=["vote_id"])
         self.consensus = KeyedTable(spark, f"{folder}/consensus", CONSENSUS, key=ITEM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return last_votes(stream.select(*BALLOT, "voted_at", "vote_id", "rating"))
+        return ballot_changes(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.ballots.upsert(batch, number)
-        touched = batch.select(*ITEM).distinct()
-        counted = lookup(self.ballots.read().where(is_counted()), touched, ITEM, ["rater_id"], "left_semi")
-        self.consensus.upsert(tally_votes(counted, F.max("voted_at").alias("last_voted_at")), number, touched)
+        if number <= self.consensus.version():
+            return
+        tallies = materialize(self._tallies_after(batch))
+        logged = batch.drop("old_rating", "old_voted_at")
+        self.ballots.append(lookup(logged, tallies.select(*ITEM, "day"), ITEM, spread_by=["rater_id"]), number)
+
+        voted = tallies.where(F.col("positives") + F.col("negatives") > 0)
+        stale = voted.where("is_stale").drop("last_voted_at")
+        if days := days_of(stale):
+            ballots = lookup(self.ballots.read(days), stale.select(*ITEM), ITEM, ["rater_id"], "left_semi")
+            latest = counted_votes(ballots).groupBy(*ITEM).agg(F.max("voted_at").alias("last_voted_at"))
+            voted = voted.where(~F.col("is_stale")).unionByName(stale.join(latest, list(ITEM)))
+        self.consensus.upsert(voted.withColumn("rating", majority()).drop("is_stale"), number, remove=tallies)
 
     def result(self) -> DataFrame:
-        return self.consensus.read()
+        return self.consensus.read().drop("day")
+
+    def _tallies_after(self, changes: DataFrame) -> DataFrame:
+        """The changed items' tallies. `is_stale` marks those whose `last_voted_at` may be of a withdrawn vote."""
+
+        def gained(side: int) -> Column:
+            return F.count_if(F.col("rating") == side) - F.count_if(F.col("old_rating") == side)
+
+        withdraws = (F.col("old_rating") != 0) & ~is_counted()
+        differences = changes.groupBy(*ITEM).agg(
+            gained(1).alias("more_positives"),
+            gained(-1).alias("more_negatives"),
+            F.max(F.when(is_counted(), F.col("voted_at"))).alias("cast_at"),
+            F.max(F.when(withdraws, F.col("old_voted_at"))).alias("withdrawn_at"),
+            utc_day(F.min("voted_at")).alias("first_day"),
+        )
+        stored = self.consensus.read().join(differences, list(ITEM), "left_semi")
+        latest = F.greatest("last_voted_at", "cast_at")
+        return differences.join(stored, list(ITEM), "left").select(
+            *ITEM,
+            (F.zeroifnull("positives") + F.col("more_positives")).alias("positives"),
+            (F.zeroifnull("negatives") + F.col("more_negatives")).alias("negatives"),
+            latest.alias("last_voted_at"),
+            F.coalesce("day", "first_day").alias("day"),
+            F.col("withdrawn_at").eqNullSafe(latest).alias("is_stale"),
+        )
 
 
 class JudgmentUpdates(StreamJob):
@@ -77,6 +120,31 @@ class JudgmentUpdates(StreamJob):
         return self.judgments.read()
 
 
+def ballot_changes(votes: DataFrame) -> DataFrame:
+    """Of a stream of votes, those that become a rater's last on an item, with the `old_rating` and `old_voted_at`.
+
+    A rating that takes no side is 0, and so is the old rating of a first vote.
+    """
+    last_vote = "voted_at bigint, vote_id bigint, rating int"
+    change = StructType.fromDDL(f"{_ITEM}, rater_id bigint, {last_vote}, old_voted_at bigint, old_rating int")
+
+    def update(ballot: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(max(map(tuple, frame["vote"])) for frame in arrivals)
+        if not state.exists or newest > state.get:
+            old = state.get if state.exists else (0, 0, 0)
+            state.update(tuple(map(int, newest)))
+            yield pd.DataFrame([[*ballot, *newest, old[0], old[2]]], columns=change.names, dtype=object)
+
+    vote = F.array(F.unix_micros("voted_at"), "vote_id", F.when(is_counted(), F.col("rating")).otherwise(0))
+    return (
+        votes.dropna(subset=list(ITEM))
+        .select(*BALLOT, vote.alias("vote"))
+        .groupBy(*BALLOT)
+        .applyInPandasWithState(update, change, last_vote, "update", GroupStateTimeout.NoTimeout)
+        .withColumns({name: F.timestamp_micros(name) for name in ("voted_at", "old_voted_at")})
+    )
+
+
 def stream_vote_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the votes into each item's majority rating."""
     return VoteConsensus.replay(spark, data_dir)

@@ -2,26 +2,34 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import PAGE_HITS
-from qrelmill.functions.clock import seconds_between, start_of_day, utc_day, utc_hour
+from qrelmill.functions.clock import DAY_SECONDS, seconds_between, start_of_day, time_slot, utc_day, utc_hour
+from qrelmill.functions.columns import any_of
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import undisputed_items
 from qrelmill.operators.requests import is_late, searches
 from qrelmill.operators.responses import first_positions
-from qrelmill.operators.sessions import SESSION_GAP_SECONDS, sessions
+from qrelmill.operators.sessions import SESSION_GAP_SECONDS, session_pieces, with_whole_sessions
 from qrelmill.sources.inputs import read_table
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
-from qrelmill.streaming.job import StreamJob
+from qrelmill.streaming.job import StreamJob, days_of
 from qrelmill.workspace import checkpoint, materialize
 
 SEARCHES = "request_id bigint, day date, dt timestamp, term string, ip string, lang string, hit_count int"
 HOURLY_TRAFFIC = "hour timestamp, lang string, searches bigint, zero_hits bigint"
-SESSIONS = "ip string, first_dt timestamp, last_dt timestamp, searches bigint, terms bigint, ended_empty boolean"
+SESSIONS = """
+    session bigint, day date, ip string, first_dt timestamp, searches bigint, terms bigint,
+    last struct<dt: timestamp, request_id: bigint, is_empty: boolean>
+"""
+SESSION_TERMS = "session bigint, day date, term string"
 ALERTS = "request_id bigint, day date, term string, lang string, result string, pos int"
 
+# The partition for the terms of all sessions that last over a day.
+_LONG_LIVED = date(1970, 1, 1)
+
 
 class SearchIngest(StreamJob):
     """Turns request events into a clean table of searches, partitioned by day."""
@@ -36,7 +44,7 @@ class SearchIngest(StreamJob):
         return _flat_searches(stream).drop("late")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.searches.append_new(batch, number, _days_of(batch))
+        self.searches.append_new(batch, number, *_times_of(batch))
 
     def result(self) -> DataFrame:
         return self.searches.read()
@@ -57,9 +65,9 @@ class HourlyTraffic(StreamJob):
         return _flat_searches(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        days = _days_of(batch)
-        self.late.append_new(batch.where("late").drop("late"), number, days)
-        self.on_time.append_new(batch.where(~F.col("late")).drop("late"), number, days)
+        days, within = _times_of(batch)
+        self.late.append_new(batch.where("late").drop("late"), number, days, within)
+        self.on_time.append_new(batch.where(~F.col("late")).drop("late"), number, days, within)
         added = (
             self.on_time.read(days, batch=number)
             .groupBy(utc_hour("dt").alias("hour"), "lang")
@@ -74,10 +82,10 @@ class HourlyTraffic(StreamJob):
 class SearchSessions(StreamJob):
     """Groups each address's on-time searches into sessions, the ones still open included.
 
-    New searches may extend a session at either end or join two. For each address, a batch therefore
-    reopens the stretch of time from the first to the last session that it comes near, and builds the
-    sessions of just that stretch again. Spark's session window is not used because it would keep all
-    of a gateway's terms in one task's state.
+    A batch is summed up into pieces, and those are merged with the summaries of the stored sessions near them,
+    which they may extend at either end or join. No stored search is read again. The distinct terms lie in a table
+    of their own, under their session's first day, or under `_LONG_LIVED` if it lasts over a day. A batch therefore
+    opens only its own days, the one before, and that partition, even if a gateway's session never ends.
     """
 
     table = "search_log"
@@ -86,45 +94,60 @@ class SearchSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.searches = DailyTable(spark, f"{folder}/searches", SEARCHES, key=["request_id"])
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, key=["ip", "first_dt"])
+        self.terms = DailyTable(spark, f"{folder}/terms", SESSION_TERMS, key=["day", "session", "term"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, key=["session"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _flat_searches(stream).where(F.col("ip").isNotNull() & ~F.col("late")).drop("late")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        days = _days_of(batch)
-        if not days:
+        days, within = _times_of(batch)
+        if not days or number <= self.sessions.version():
             return
-        self.searches.append_new(batch, number, days)
-        arrived = batch.groupBy("ip").agg(F.min("dt").alias("since"), F.max("dt").alias("until"))
-        reopened = checkpoint(self._sessions_near(arrived, min(days)))
-        days += filter(None, reopened.agg(utc_day(F.min("first_dt")), utc_day(F.max("last_dt"))).first())
-        affected = checkpoint(self._searches_within(arrived.union(reopened), min(days), max(days)))
-        self.sessions.upsert(sessions(affected, self.gap_seconds), number, remove=reopened)
+        self.searches.append_new(batch, number, days, within)
+        fresh = self.searches.read(days, batch=number).withColumn("slot", time_slot("dt", self.gap_seconds))
+        new_pieces = session_pieces(fresh)
+        pieces = new_pieces.unionByName(self._sessions_near(new_pieces, min(days)), allowMissingColumns=True)
+        is_long_lived = seconds_between("whole.first_dt", "whole.last.dt") > DAY_SECONDS
+        home = F.when(is_long_lived, F.lit(_LONG_LIVED)).otherwise(utc_day("whole.first_dt"))
+        pieces = materialize(with_whole_sessions(pieces, self.gap_seconds).withColumn("home", home))
+
+        added = self._add_terms(fresh, pieces, number).groupBy("session").agg(F.count("*").alias("added"))
+        sessions = (
+            pieces.select("ip", F.col("home").alias("day"), "whole.*", F.when(_stays(), F.col("terms")).alias("terms"))
+            .groupBy("session", "day", "ip", "first_dt", "searches", "last")
+            .agg(F.sum("terms").alias("terms"))
+            .join(added, "session", "left")
+            .withColumn("terms", F.zeroifnull("terms") + F.zeroifnull("added"))
+        )
+        self.sessions.upsert(sessions.drop("added"), number, remove=pieces.where(F.col("slot").isNull()))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        last_dt, ended_empty = F.col("last.dt").alias("last_dt"), F.col("last.is_empty").alias("ended_empty")
+        return self.sessions.read().select("ip", "first_dt", last_dt, "searches", "terms", ended_empty)
 
-    def _sessions_near(self, arrived: DataFrame, first_day: date) -> DataFrame:
+    def _sessions_near(self, new_pieces: DataFrame, first_day: date) -> DataFrame:
+        arrived = new_pieces.groupBy("ip").agg(F.min("first_dt").alias("since"), F.max("last.dt").alias("until"))
         # The plain bound reaches the scan, which then passes over the sessions of earlier days.
         earliest = start_of_day(first_day) - timedelta(seconds=self.gap_seconds)
         return (
             self.sessions.read()
-            .where(F.col("last_dt") >= earliest)
+            .where(F.col("last.dt") >= earliest)
             .join(arrived, "ip")
-            .where(seconds_between("last_dt", "since") <= self.gap_seconds)
+            .where(seconds_between("last.dt", "since") <= self.gap_seconds)
             .where(seconds_between("until", "first_dt") <= self.gap_seconds)
-            .select("ip", "first_dt", "last_dt")
+            .drop("since", "until")
         )
 
-    def _searches_within(self, spans: DataFrame, first_day: date, last_day: date) -> DataFrame:
-        stretches = spans.groupBy("ip").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        stored = self.searches.read([day for day in self.searches.days() if first_day <= day <= last_day])
-        return (
-            lookup(stored, stretches, ["ip"], spread_by=["request_id"])
-            .where(F.col("dt").between(F.col("since"), F.col("until")))
-            .select("request_id", "ip", "dt", "term", "hit_count")
-        )
+    def _add_terms(self, fresh: DataFrame, pieces: DataFrame, number: int) -> DataFrame:
+        """Store under each whole session the terms of its new searches and of its moved pieces. Return the new ones."""
+        homes, former_homes = pieces.agg(F.collect_set("home"), F.collect_set(F.when(~_stays(), F.col("day")))).first()
+        moves = pieces.where(~_stays()).select("day", "session", "home", "whole")
+        searched = lookup(fresh, pieces.select("ip", "slot", "home", "whole"), ["ip", "slot"], ["request_id"])
+        moved = lookup(self.terms.read(former_homes), moves, ["day", "session"], spread_by=["term"])
+        columns = ("whole.session", F.col("home").alias("day"), "term")
+        self.terms.append_new(searched.select(*columns).union(moved.select(*columns)), number, homes)
+        return self.terms.read(homes, batch=number)
 
 
 class BadResultsShown(StreamJob):
@@ -144,7 +167,7 @@ class BadResultsShown(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         shown = lookup(first_positions(batch), self.bad, self.bad.columns, spread_by=["request_id"])
-        self.alerts.append_new(checkpoint(shown), number, _days_of(batch))
+        self.alerts.append_new(checkpoint(shown), number, days_of(batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("day")
@@ -175,5 +198,14 @@ def _flat_searches(log: DataFrame) -> DataFrame:
     return searches(log).select("request_id", day, "dt", "term", "ip", "lang", "hit_count", late)
 
 
-def _days_of(batch: DataFrame) -> list[date]:
-    return batch.agg(F.collect_set("day")).first()[0]
+def _stays() -> Column:
+    """Whether a stored session's terms already lie where those of its whole belong. It is null for a new piece."""
+    is_in_place = (F.col("session") == F.col("whole.session")) & (F.col("day") == F.col("home"))
+    return F.when(F.col("slot").isNull(), is_in_place)
+
+
+def _times_of(batch: DataFrame) -> tuple[list[date], Column]:
+    """A batch's days, and a condition on `dt` that spans its rows of each day and reaches the scan."""
+    spans = batch.groupBy("day").agg(F.min(F.unix_micros("dt")), F.max(F.unix_micros("dt"))).collect()
+    bounds = ([F.timestamp_micros(F.lit(micros)) for micros in span] for _, *span in spans)
+    return [span.day for span in spans], any_of(F.col("dt").between(first, last) for first, last in bounds)

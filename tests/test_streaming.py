@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from qrelmill.sources import files
 from qrelmill.sources.inputs import read_table
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
 from qrelmill.streaming import streams_sql
@@ -14,7 +15,7 @@ from qrelmill.streaming.responses import ResponseTriage
 from qrelmill.streaming.searches import BadResultsShown, HourlyTraffic, SearchIngest, SearchSessions
 from qrelmill.streaming.terms import TermSample, TermStats
 from tests.awkward import awkward_tables
-from tests.building import at, claim, entity, numbered_hits, request, response, vote, write_file, write_tables
+from tests.building import DAY, at, claim, entity, numbered_hits, request, response, vote, write_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STATEMENTS = {
@@ -113,6 +114,41 @@ def test_a_search_between_two_sessions_joins_them_across_midnight(spark, tmp_pat
     assert deliver(job, request(second=3601, hits=[]))[1:] == rows_of([(ip, at(3601), at(3601), 1, 1, True)])
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The last two parts of the path of every stored folder that has been read."""
+    names, read = set(), files.read_folders
+
+    def watched(spark, schema, folders, **options):
+        names.update("/".join(folder.split("/")[-2:]) for folder in folders if "day=" in folder)
+        return read(spark, schema, folders, **options)
+
+    monkeypatch.setattr(files, "read_folders", watched)
+    return names
+
+
+def test_a_session_that_never_ends_does_not_make_a_batch_read_old_days(spark, tmp_path, deliver, opened):
+    job, ip = SearchSessions(spark, str(tmp_path)), "192.0.2.1"
+    gateway = [request(f"term {n % 100}", second=1800 * n) for n in range(48 * 6)]
+    deliver(job, *gateway[:30])
+    deliver(job, *gateway[30:])
+    opened.clear()
+    latest = [request("term 7", second=6 * DAY), request("new", second=6 * DAY + 1, hits=[])]
+    assert deliver(job, *latest, *latest) == rows_of([(ip, at(0), at(6 * DAY + 1), 290, 101, True)])
+    assert opened == {"searches/day=2021-12-05", "terms/day=1970-01-01"}
+
+
+def test_ballots_are_read_again_only_for_an_item_whose_latest_vote_is_withdrawn(spark, tmp_path, deliver, opened):
+    job = VoteConsensus(spark, str(tmp_path))
+    deliver(job, vote(1, 1, "Old.jpg"), *(vote(rater, 1, second=DAY + rater) for rater in (1, 2, 3)))
+    deliver(job, vote(1, 0, second=2 * DAY), vote(2, -1, second=2 * DAY), vote(2**62 + 1, 1, "Old.jpg", second=3 * DAY))
+    assert not opened
+    assert deliver(job, vote(2, 0, second=4 * DAY)) == rows_of(
+        [("cat", "en", "Cat.jpg", 1, 0, 1, at(DAY + 3)), ("cat", "en", "Old.jpg", 2, 0, 1, at(3 * DAY))]
+    )
+    assert opened == {"ballots/day=2021-11-30"}
+
+
 def test_late_searches_go_to_the_side_output_once(spark, tmp_path, deliver):
     job, on_time, late = HourlyTraffic(spark, str(tmp_path)), request(delay=3600, hits=[]), request(delay=3601)
     for _ in range(2):
