@@ -7,12 +7,12 @@ result, ignoring case.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.defaults import EVALUATION_TEXT_WIDTH, SNAPSHOT
+from qrelmill.defaults import EVALUATION_TEXT_WIDTH, MIN_LEAD, SNAPSHOT
 from qrelmill.functions.columns import all_of, any_of
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import UNIQUE_KEY, judgments_of, with_bare_titles, with_unique_key
 from qrelmill.operators.ordering import assign_row_ids
-from qrelmill.operators.votes import counted_votes, tally_votes
+from qrelmill.operators.votes import settled_items
 from qrelmill.schemas import ENTITY_ID_COLUMN, JUDGMENT_COLUMNS, JUDGMENT_TEXT_COLUMNS, JUDGMENTS
 from qrelmill.sources import files
 from qrelmill.sources.inputs import read_items, read_table
@@ -59,15 +59,15 @@ def merge_judgments(judgments: DataFrame, table: KeyedTable) -> DataFrame:
     incoming = _accepted(_one_per_key(_with_flaws(judgments)))
     stored = with_unique_key(table.read())
     offers = incoming.select(*UNIQUE_KEY, F.struct(*_MERGED_COLUMNS).alias("offer"))
+    matched = materialize(lookup(stored, offers, UNIQUE_KEY, spread_by=["id"]))
     merged = {name: F.coalesce(f"offer.{name}", name) for name in _MERGED_COLUMNS}
     updated = (
-        lookup(stored, offers, UNIQUE_KEY, spread_by=["id"])
-        .where(~all_of(F.col(name).eqNullSafe(value) for name, value in merged.items()))
+        matched.where(~all_of(F.col(name).eqNullSafe(value) for name, value in merged.items()))
         .withColumns(merged)
         .select("id", *JUDGMENT_COLUMNS, F.lit("updated").alias("action"))
     )
     inserted = (
-        incoming.join(stored.select(*UNIQUE_KEY).distinct(), list(UNIQUE_KEY), "left_anti")
+        incoming.join(matched.select(*UNIQUE_KEY).distinct(), list(UNIQUE_KEY), "left_anti")
         .select(*JUDGMENT_COLUMNS, F.lit("inserted").alias("action"))
         .transform(assign_row_ids, start=(stored.agg(F.max("id")).first()[0] or 0) + 1)
     )
@@ -90,10 +90,9 @@ def judgments_upsert(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHO
     return _merged_into_copy(judgments_of(read_items(spark, data_dir, snapshot)), data_dir)
 
 
-def votes_upsert(spark: SparkSession, data_dir: str, min_lead: int = 2) -> DataFrame:
+def votes_upsert(spark: SparkSession, data_dir: str, min_lead: int = MIN_LEAD) -> DataFrame:
     """Merge the raters' majorities that lead by `min_lead` votes into a copy of the evaluation table."""
-    tally = tally_votes(counted_votes(read_table(spark, data_dir, "rater_votes")))
-    settled = tally.where(F.abs(F.col("positives") - F.col("negatives")) >= max(min_lead, 1))
+    settled = settled_items(read_table(spark, data_dir, "rater_votes"), min_lead)
     no_entity = F.lit(None).cast("string")
     judgments = settled.select("term", no_entity, "language", "result", "rating").toDF(*JUDGMENT_COLUMNS)
     return _merged_into_copy(judgments, data_dir)
