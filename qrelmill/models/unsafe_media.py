@@ -12,8 +12,9 @@ from qrelmill.functions.randomness import seeded_hash
 from qrelmill.models.logistic import LogisticModel, fit_logistic
 from qrelmill.operators.blocklist import match_blocklist
 from qrelmill.operators.joins import lookup
+from qrelmill.reports.media import current_titles
 from qrelmill.sources.inputs import read_table, read_waiting_candidates
-from qrelmill.workspace import checkpoint
+from qrelmill.workspace import checkpoint, materialize
 
 # How many numbers describe a picture.
 PICTURE_FEATURES = 8
@@ -37,16 +38,23 @@ def unsafe_media_screen(spark: SparkSession, data_dir: str, threshold: float = 0
 def candidates_withheld(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """The waiting candidates that raters should not be shown, each with the first `reason` that applies.
 
-    The blocklist alone misses unsafe pictures that harmless terms find, and files that are gone.
+    The blocklist alone misses unsafe pictures that harmless terms find, and files that are gone. Raters see the
+    page at the end of a title's renames, so that is the one judged. Renames that loop end at a missing file.
     """
-    pages = score_unsafe(read_table(spark, data_dir, "media_files")).select(
-        F.col("title").alias("result"), "deleted", _withheld(threshold).alias("withhold")
+    media_files = read_table(spark, data_dir, "media_files")
+    screened = (
+        score_unsafe(media_files)
+        .where(F.col("redirect_to").isNull())
+        .groupBy(F.col("title").alias("current_title"))
+        .agg(F.bool_or(_withheld(threshold)).alias("withhold"))
     )
+    fates = materialize(current_titles(media_files).withColumnRenamed("title", "result"))
+    pages = lookup(fates, screened, ["current_title"], spread_by=["result"], how="left")
     waiting = checkpoint(read_waiting_candidates(spark, data_dir))
     reason = (
         F.when(F.array_size("blocked_by") > 0, "blocked_term")
-        .when(F.col("deleted").isNull(), "missing_file")
-        .when(F.col("deleted"), "deleted_file")
+        .when(F.col("current_title").isNull(), "missing_file")
+        .when(F.col("state") == "deleted", "deleted_file")
         .when(F.col("withhold"), "unsafe_file")
     )
     return (

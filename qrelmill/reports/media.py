@@ -45,7 +45,7 @@ def current_titles(media_files: DataFrame) -> DataFrame:
     """For each `title`: its `state`, and for 'live' and 'deleted' its `current_title` and the `hops` to it.
 
     The other states are 'loop' for renames that never end and 'missing' for those that lead nowhere.
-    Only the renamed pages take part in the walk.
+    Only the renamed pages take part in the walk. Of pages with one title, that with the least id counts.
     """
     renamed = F.col("redirect_to").isNotNull()
     final = media_files.where(~renamed).select(
@@ -60,11 +60,13 @@ def current_titles(media_files: DataFrame) -> DataFrame:
         lookup(follow_pointers(moved), final, ["target"], spread_by=["node"], how="left")
         .join(moved.select("node", "title"), "node")
         .select(
+            "node",
             "title",
             F.coalesce("state", F.when(F.col("target").isNull(), "loop"), F.lit("missing")).alias("state"),
             "current_title",
             F.when(F.col("current_title").isNotNull(), F.col("hops").cast("int")).alias("hops"),
         )
     )
-    unmoved = final.select(F.col("current_title").alias("title"), "state", "current_title", F.lit(0).alias("hops"))
-    return unmoved.unionByName(followed)
+    unmoved = final.withColumnRenamed("target", "node").withColumns({"title": F.col("current_title"), "hops": F.lit(0)})
+    fate = F.min_by(F.struct("state", "current_title", "hops"), "node").alias("fate")
+    return unmoved.unionByName(followed).groupBy("title").agg(fate).select("title", "fate.*")

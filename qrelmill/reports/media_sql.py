@@ -11,15 +11,18 @@ FROM bare_judgments LEFT JOIN media_files ON media_files.title = result
 WHERE result IS NOT NULL GROUP BY 1, 3, 4
 """
 
-RATED_RESULTS_FOLLOW_RENAMES_SQL = """
-WITH RECURSIVE walk AS (
+RENAMES = """
+walk AS (
     SELECT title AS origin, title, redirect_to, deleted, [page_id] AS visited FROM media_files
     UNION ALL
     SELECT origin, page.title, page.redirect_to, page.deleted, list_append(visited, page.page_id)
     FROM walk JOIN media_files page ON page.page_id = walk.redirect_to
     WHERE NOT list_contains(visited, page.page_id)
 ),
-ends AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY origin ORDER BY len(visited) DESC) = 1)
+ends AS (FROM walk QUALIFY row_number() OVER (PARTITION BY origin ORDER BY visited[1], len(visited) DESC) = 1)"""
+
+RATED_RESULTS_FOLLOW_RENAMES_SQL = f"""
+WITH RECURSIVE {RENAMES}
 SELECT id,
        CASE WHEN list_contains(visited, redirect_to) THEN 'loop'
             WHEN origin IS NULL OR redirect_to IS NOT NULL THEN 'missing'
