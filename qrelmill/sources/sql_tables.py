@@ -9,10 +9,12 @@ from math import ceil
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.operators.records import max_string_lengths
+from qrelmill.operators.records import longest
+from qrelmill.schemas import ITEM
+from qrelmill.sources import mysql
 from qrelmill.workspace import is_single_process, new_folder
 
 # Session setting for the database in which `scratch_table` makes its tables.
@@ -23,15 +25,16 @@ _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _ROWS_PER_CONNECTION = 50_000
 _LOAD_ATTEMPTS = 3
 
-# Wider text gets the database's unbounded type, as this is the most a MySQL VARCHAR holds in UTF-8.
-_MAX_VARCHAR = 16_383
+# The widest VARCHAR of the databases that limit each column. Wider text gets their unbounded type.
+_WIDEST_VARCHAR = {"db2": 32_672, "derby": 32_672, "oracle": 4000, "postgresql": 10_485_760, "sqlserver": 8000}
+_MYSQL_DIALECTS = ("mariadb", "mysql")
 
 
 class SqlTable(Protocol):
     """A table that is published whole."""
 
     def replace(self, rows: DataFrame, widths: Mapping[str, int]) -> None:
-        """Make `rows` the table, declaring each column in `widths` a VARCHAR of that many code points."""
+        """Make `rows` the table, with each column in `widths` a VARCHAR that wide, or as its longest value."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
@@ -39,7 +42,35 @@ class SqlTable(Protocol):
 
 def write_labeling_table(df: DataFrame, table: SqlTable) -> None:
     """Replace a SQL table by labeling rows, with each text column as wide as its longest value."""
-    table.replace(df, max_string_lengths(df).first().asDict())
+    table.replace(df, dict.fromkeys(ITEM, 1))
+
+
+def varchar_types(dialect: str, widths: Mapping[str, int]) -> dict[str, str]:
+    """The types of those text columns that a kind of database can hold as a VARCHAR of their width."""
+    if dialect in _MYSQL_DIALECTS:
+        return {name: kind for name, kind in mysql.text_types(widths).items() if kind != mysql.UNSIZED_TEXT}
+    return {name: f"VARCHAR({width})" for name, width in widths.items() if width <= _WIDEST_VARCHAR.get(dialect, width)}
+
+
+def swap_statements(dialect: str, staging: str, table: str, table_exists: bool) -> list[str]:
+    """Give `staging` the table's name. Not every database can undo a rename, so the old table is dropped last."""
+    if dialect in _MYSQL_DIALECTS:
+        return mysql.swap_statements(staging, table)
+    rename = "RENAME TABLE {} TO {}" if dialect == "derby" else "ALTER TABLE {} RENAME TO {}"
+    if not table_exists:
+        return [rename.format(staging, table)]
+    return [rename.format(table, f"{staging}_old"), rename.format(staging, table), f"DROP TABLE {staging}_old"]
+
+
+def check_table_name(name: str) -> None:
+    """Refuse a name that could not stand in a statement as it is."""
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain table name")
+
+
+def staging_name(table: str) -> str:
+    """A name beside a table's that no other table has."""
+    return f"{table}_{uuid.uuid4().hex[:12]}"
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> SqlTable:
@@ -48,7 +79,7 @@ def scratch_table(spark: SparkSession, purpose: str) -> SqlTable:
     It lies in the database that the session names. Failing that, local mode uses the Derby engine
     inside Spark's own process, and a cluster, whose executors could not see that, Spark's catalog.
     """
-    name = f"{purpose}_{_unique_suffix()}"
+    name = staging_name(purpose)
     url = spark.conf.get(JDBC_URL_SETTING, None)
     if url or is_single_process(spark):
         return JdbcTable(url or EMBEDDED_DATABASE, name)
@@ -67,7 +98,7 @@ class JdbcTable:
     def __post_init__(self):
         if not self.url.startswith("jdbc:"):
             raise ValueError("the database URL must start with 'jdbc:'")
-        _check_table_name(self.name)
+        check_table_name(self.name)
 
     def replace(self, rows: DataFrame, widths: Mapping[str, int]) -> None:
         """Fill a staging table and swap it in, so that a failed load leaves the old table as it was.
@@ -76,7 +107,7 @@ class JdbcTable:
         reveals that, and the load is then repeated.
         """
         spark = rows.sparkSession
-        staging = f"{self.name}_{_unique_suffix()}"
+        staging = staging_name(self.name)
         try:
             for _ in range(_LOAD_ATTEMPTS):
                 expected = self._fill(staging, rows, widths)
@@ -103,29 +134,29 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.name, "id", least, greatest + 1, ranges, properties=properties)
 
     @property
-    def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
+    def _dialect(self) -> str:
+        return self.url.split(":")[1]
 
     def _fill(self, table: str, rows: DataFrame, widths: Mapping[str, int]) -> int:
         """Create a table with the rows in it, and return how many there should be."""
-        if self._is_derby:
+        if self._dialect == "derby":
             widths, parts = _fit_to_derby(rows, widths)
         else:
-            parts = [(rows, rows.count())]
-        column_types = ", ".join(f"{name} {kind}" for name, kind in _varchar_types(widths).items())
+            count, *needed = rows.agg(F.count("*"), *_needed_widths(widths)).first()
+            widths, parts = dict(zip(widths, needed)), [(rows, count)]
+        column_types = ", ".join(f"{name} {kind}" for name, kind in varchar_types(self._dialect, widths).items())
         options = {"createTableColumnTypes": column_types} if column_types else {}
+        if self._dialect in _MYSQL_DIALECTS:
+            options["createTableOptions"] = mysql.TABLE_OPTIONS
         for index, (part, count) in enumerate(parts):
             writer = part.write.options(**options, numPartitions=self._connections_for(count), batchsize=10_000)
             writer.jdbc(self.url, table, "append" if index else "overwrite", dict(self.properties))
         return sum(count for _, count in parts)
 
     def _swap_in(self, connection, staging: str) -> None:
-        """Rename in one transaction. Not every database can undo that, so the old table is dropped last."""
+        """Index the staging table, and rename it in one transaction."""
         _execute(connection, f"CREATE UNIQUE INDEX {staging}_id ON {staging} ({_quoted(connection, 'id')})")
-        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        statements = [rename.format(staging, self.name)]
-        if _has_table(connection, self.name):
-            statements = [rename.format(self.name, f"{staging}_old"), *statements, f"DROP TABLE {staging}_old"]
+        statements = swap_statements(self._dialect, staging, self.name, _has_table(connection, self.name))
         connection.setAutoCommit(False)
         try:
             for statement in statements:
@@ -152,24 +183,25 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in Spark's own catalog, with its Parquet files below `folder`."""
+    """A name in Spark's own catalog: a view of the latest of its versions, which are Parquet tables below `folder`."""
 
     name: str
     folder: str
 
     def __post_init__(self):
         for part in self.name.split("."):
-            _check_table_name(part)
+            check_table_name(part)
 
     def replace(self, rows: DataFrame, widths: Mapping[str, int]) -> None:
-        """Write the rows to a new folder, and only then point the table's name at it."""
-        spark = rows.sparkSession
-        location = f"{self.folder}/{_unique_suffix()}"
-        rows.write.parquet(location)
-        types = {**dict(rows.dtypes), **_varchar_types(widths)}
+        """Store a new version, and point the view at it in one step. Earlier ones stay for their readers."""
+        spark, version, written = rows.sparkSession, staging_name(self.name), Observation()
+        location = f"{self.folder}/{version}"
+        rows.observe(written, F.count("*").alias("_rows"), *_needed_widths(widths)).write.parquet(location)
+        types = {**dict(rows.dtypes), **varchar_types("spark", {name: written.get[name] for name in widths})}
         columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION :location", {"location": location})
+        spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet LOCATION :location", {"location": location})
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT * FROM {version}")
+        spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {version}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
@@ -195,17 +227,8 @@ def _fit_to_derby(
     return {name: max([width, *(group[name] or 0 for group in groups)]) for name, width in widths.items()}, parts
 
 
-def _varchar_types(widths: Mapping[str, int]) -> dict[str, str]:
-    return {name: f"VARCHAR({max(width, 1)})" for name, width in widths.items() if width <= _MAX_VARCHAR}
-
-
-def _check_table_name(name: str) -> None:
-    if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a plain table name")
-
-
-def _unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]
+def _needed_widths(least: Mapping[str, int]) -> list[Column]:
+    return [F.greatest(longest(name), F.lit(width)).alias(name) for name, width in least.items()]
 
 
 def _quoted(connection, column: str) -> str:

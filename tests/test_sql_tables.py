@@ -5,7 +5,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from qrelmill.sources import sql_tables
-from qrelmill.sources.sql_tables import CatalogTable, JdbcTable, scratch_table, write_labeling_table
+from qrelmill.sources.sql_tables import (
+    CatalogTable,
+    JdbcTable,
+    scratch_table,
+    swap_statements,
+    varchar_types,
+    write_labeling_table,
+)
 from tests.comparing import assert_same_rows
 from tests.configuring import settings
 
@@ -53,6 +60,53 @@ def test_text_columns_are_as_wide_as_their_longest_value(spark):
     }
 
 
+@pytest.mark.parametrize("width", [16_383, 16_384, 32_672, 32_673])
+def test_a_column_is_sized_wherever_the_target_can_hold_it(spark, table, width):
+    write_labeling_table(spark.createDataFrame([(0, "x" * width, "en", "A.jpg", 1.0, None)], SCHEMA), table)
+    if isinstance(table, JdbcTable):
+        assert declared_types(spark, table)["term"].startswith(f"VARCHAR({width})" if width <= 32_672 else "CLOB")
+    else:
+        version = table.read(spark).inputFiles()[0].split("/")[-2]
+        assert ("term", f"varchar({width})", None) in spark.sql(f"DESCRIBE {version}").collect()
+
+
+@pytest.mark.parametrize(
+    ("widths", "sized"),
+    [
+        ((16_375, 1, 1), ["term", "language", "result"]),
+        ((16_376, 1, 1), ["language", "result"]),
+        ((9000, 2, 9000), ["language", "result"]),
+        ((9000, 20_000, 9001), ["term"]),
+    ],
+)
+def test_mysql_limits_the_row_and_other_databases_the_column(widths, sized):
+    named = dict(zip(["term", "language", "result"], widths))
+    assert varchar_types("mysql", named) == {name: f"VARCHAR({named[name]})" for name in sized}
+    assert varchar_types("postgresql", named).keys() == named.keys()
+
+
+@pytest.mark.parametrize("table_exists", [False, True])
+def test_mysql_swaps_in_one_rename(table_exists):
+    assert swap_statements("mysql", "new", "labeling", table_exists) == [
+        "CREATE TABLE IF NOT EXISTS `labeling` LIKE `new`",
+        "RENAME TABLE `labeling` TO `new_old`, `new` TO `labeling`",
+        "DROP TABLE `new_old`",
+    ]
+
+
+def test_a_catalog_table_is_there_between_any_two_statements_of_its_replacement(spark, tmp_path, monkeypatch):
+    table, run, counts = CatalogTable("always_there", str(tmp_path)), spark.sql, []
+    write_labeling_table(spark.createDataFrame(ROWS, SCHEMA), table)
+
+    def run_and_read(*statement):
+        run(*statement)
+        counts.append(table.read(spark).count())
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    write_labeling_table(spark.createDataFrame(ROWS[:1], SCHEMA), table)
+    assert counts == [3, 3, 1]
+
+
 def test_a_failed_load_leaves_the_old_table_and_no_other(spark):
     table = scratch_table(spark, "test")
     write_labeling_table(spark.createDataFrame(ROWS, SCHEMA), table)
