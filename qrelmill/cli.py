@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qrelmill.datasets import find_datasets
 from qrelmill.operators.judgments import judgments_of
-from qrelmill.plans import candidates, evaluation_table, fetching, judgments, labeling, term_history
+from qrelmill.plans import candidates, evaluation_table, fetching, judgments, labeling, release, term_history
 from qrelmill.session import build_session
 from qrelmill.sources.candidate_files import read_checked_records
 from qrelmill.sources.inputs import scan, scan_entity_snapshot, scan_search_log
 from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService, SearchService
-from qrelmill.sources.sql_tables import JdbcTable
+from qrelmill.sources.sql_tables import JdbcTable, check_table_name
 from qrelmill.streaming.job import watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
 from qrelmill.streaming.responses import ResponseTriage
@@ -66,6 +66,11 @@ def load_labeling(spark: SparkSession, args: Namespace) -> None:
     labeling.load_labeling_table(spark, args.csv, args.database, args.rejects)
 
 
+def export_labeling(spark: SparkSession, args: Namespace) -> None:
+    """Write MySQL scripts that replace the labeling table by the records of candidate CSV files."""
+    labeling.export_labeling_scripts(spark, args.csv, args.table, args.output)
+
+
 def collect_and_load(spark: SparkSession, args: Namespace) -> None:
     """Collect candidates, then load the CSV into the labeling table."""
     labeling.collect_and_load(*_collection_inputs(spark, args), args.output, args.database, _design(args))
@@ -86,6 +91,17 @@ def fetch_answers(spark: SparkSession, args: Namespace) -> None:
     fetching.fetch_all_answers(scan_search_log(spark, args.log), _service(spark, args), args.output, args.instalments)
 
 
+def evaluate_synonyms(spark: SparkSession, args: Namespace) -> None:
+    """Ask for every rated search with synonyms on and off, and score the answers. Run it again to resume."""
+    rated_results = scan(spark, args.rated_results, "rated_results")
+    fetching.evaluate_synonyms(rated_results, _service(spark, args), args.output, args.instalments)
+
+
+def release_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Publish the ratings of all sources as one evaluation data set in a new folder."""
+    release.release_evaluation_set(spark, args.data_dir, args.snapshot, args.output)
+
+
 def gather_judgments(spark: SparkSession, args: Namespace) -> None:
     """Write one snapshot's judgments to a new Parquet folder."""
     judgments.gather_judgments(spark, args.entities, args.snapshot, args.output, args.ids)
@@ -153,10 +169,13 @@ def _build_parser() -> ArgumentParser:
 
     collect = command(collect_candidates, "--log", "--blocklist")
     load = command(load_labeling)
+    export = command(export_labeling)
     both = command(collect_and_load, "--log", "--blocklist")
     combine = command(combine_candidates)
     ratings = command(merge_ratings, "--votes")
     fetch = command(fetch_answers, "--log")
+    evaluate = command(evaluate_synonyms, "--rated-results")
+    releasing = command(release_ratings)
     gather = command(gather_judgments, "--entities")
     backfill = command(backfill_judgments, "--entities")
     publish = command(publish_judgments, "--entities")
@@ -166,17 +185,18 @@ def _build_parser() -> ArgumentParser:
     show = command(dataset)
     command(list_datasets)
 
-    for sub in (collect, both, combine, fetch, gather, backfill, merge, history, streaming):
+    writers = (collect, export, both, combine, fetch, evaluate, releasing, gather, backfill, merge, history, streaming)
+    for sub in writers:
         sub.add_argument("--output", required=True, type=_path, metavar="FOLDER")
-    for sub in (load, combine):
+    for sub in (load, export, combine):
         sub.add_argument("--csv", required=True, type=_path, metavar="PATH", help="a CSV file or a folder of them")
     for sub in (load, both, ratings, publish):
         sub.add_argument("--database", required=True, type=_jdbc_table, metavar="DATABASE")
     for sub in (load, publish):
         sub.add_argument("--rejects", required=True, type=_path, metavar="FOLDER", help="for the rows set aside")
-    for sub in (gather, publish, merge):
+    for sub in (releasing, gather, publish, merge):
         sub.add_argument("--snapshot", required=True)
-    for sub in (collect, both, fetch):
+    for sub in (collect, both, fetch, evaluate):
         service = sub.add_mutually_exclusive_group(required=True)
         service.add_argument("--endpoint", type=_endpoint, metavar="URL", help="the live search service")
         service.add_argument("--recorded", metavar="SOURCE", help="recorded responses that stand in for it")
@@ -187,8 +207,11 @@ def _build_parser() -> ArgumentParser:
         sub.add_argument("--top", type=_positive, default=usual.top, help="hits to ask for per term")
         sub.add_argument("--keep", type=_positive, default=usual.keep, help="hits to draw per term")
         sub.add_argument("--seed", type=int, default=usual.seed)
+    for sub in (fetch, evaluate):
+        sub.add_argument("--instalments", type=_positive, default=100, help="how often to store the answers")
 
-    fetch.add_argument("--instalments", type=_positive, default=100, help="how often to store the answers")
+    export.add_argument("--table", required=True, type=_table_name, metavar="NAME")
+    releasing.add_argument("data_dir", metavar="DATA_DIR")
     gather.add_argument("--ids", choices=["unique", "dense"], default="unique")
     backfill.add_argument("--rebuild", nargs="+", default=[], metavar="SNAPSHOT", help="write these again")
     history.add_argument("--before", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="DATE")
@@ -245,6 +268,14 @@ def _jdbc_table(path: str) -> JdbcTable:
         raise ArgumentTypeError(f"{path}: {problem}") from None
 
 
+def _table_name(name: str) -> str:
+    try:
+        check_table_name(name)
+    except ValueError as problem:
+        raise ArgumentTypeError(str(problem)) from None
+    return name
+
+
 def _endpoint(url: str) -> str:
     try:
         return HttpSearchService(url).endpoint

@@ -150,7 +150,8 @@ records AS (
            try_cast(id_text AS INT) AS search_id, try_cast(score_text AS DOUBLE) AS score,
            coalesce(regexp_full_match(id_text, '[+-]?\d+') AND search_id IS NOT NULL AND (
                score_text IS NULL OR regexp_full_match(score_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-           ), false) AS is_good
+           ), false) AS is_well_formed,
+           is_well_formed AND (score_text IS NULL OR coalesce(isfinite(score), false)) AS is_good
     FROM (SELECT *, {_FIELDS} FROM candidate_records)
 ),
 waiting AS (

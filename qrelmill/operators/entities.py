@@ -9,7 +9,7 @@ from qrelmill.defaults import DEPRECATED, IMAGE_PROPERTY, MEDIA_SITE, RANK_RATIN
 from qrelmill.functions.columns import evaluated_once
 from qrelmill.functions.text import language_of_site, normalize_term
 from qrelmill.operators.joins import lookup
-from qrelmill.workspace import checkpoint
+from qrelmill.workspace import checkpoint, materialize
 
 
 def explode_claims(df: DataFrame) -> DataFrame:
@@ -56,6 +56,47 @@ def entity_names(entities: DataFrame) -> DataFrame:
     return entities.select("id", evaluated_once(names).alias("names")).distinct()
 
 
+def names_by_language(entities: DataFrame) -> DataFrame:
+    """The distinct entity `id`, `language` and normalized, non-empty title, as `term`, of all usable links."""
+    return (
+        explode_sitelinks(entities)
+        .where(is_usable_link(F.col("link")))
+        .transform(site_language)
+        .select(normalize_term("link.title").alias("term"), "language", "id")
+        .where(F.col("term") != "")
+        .distinct()
+    )
+
+
+def entities_per_name(names: DataFrame) -> DataFrame:
+    """Per `term` and `language` of those, the number of `matches`, and the `entity_id` if there is just one."""
+    only_id = F.when(F.count("*") == 1, F.min("id"))
+    return names.groupBy("term", "language").agg(F.count("*").alias("matches"), only_id.alias("entity_id"))
+
+
+def pairs_naming_one_entity(pairs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Those of some distinct pairs of `term` and `synonym` of which one entity has both names.
+
+    A pair is checked against the entities of its rarer name only, and no entity's names are paired.
+    """
+    names = materialize(entity_names(entities).select("id", F.explode("names").alias("name")))
+    sides = pairs.select("term", "synonym", F.explode(F.array("term", "synonym")).alias("name"))
+    rarer = materialize(
+        lookup(sides, names.groupBy("name").count(), ["name"], spread_by=["term", "synonym"])
+        .groupBy("term", "synonym")
+        .agg(F.min_by("name", "count").alias("name"), F.count("*").alias("named_sides"))
+        .where(F.col("named_sides") == 2)
+    )
+    other = F.when(F.col("name") == F.col("term"), F.col("synonym")).otherwise(F.col("term"))
+    return (
+        lookup(rarer, names, ["name"], spread_by=["term", "synonym"])
+        .withColumn("name", other)
+        .join(names, ["id", "name"], "left_semi")
+        .select("term", "synonym")
+        .distinct()
+    )
+
+
 def known_synonyms(entities: DataFrame, terms: DataFrame) -> DataFrame:
     """For each row of `terms`, the other names of the entities that its `term` names.
 

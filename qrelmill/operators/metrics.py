@@ -14,6 +14,9 @@ from qrelmill.operators.responses import SEARCH_KEY, latest_rankings
 from qrelmill.schemas import ITEM
 from qrelmill.workspace import materialize
 
+# A smaller difference in average precision is floating-point noise, and counts as a draw.
+_NOISE = 1e-9
+
 
 def rated_positions(responses: DataFrame, items: DataFrame, two_sided: bool = False) -> DataFrame:
     """Find the rated `items` in the latest valid response of each search that has any.
@@ -59,6 +62,34 @@ def ranking_metrics(responses: DataFrame, items: DataFrame, k: int = PAGE_HITS)
     )
 
 
+def paired_precisions(metrics: DataFrame) -> DataFrame:
+    """Per term and language with both settings: the average precision with synonyms `on` and `off`, and the `gain`."""
+    precision, synonyms = F.col("average_precision"), F.col("synonyms")
+    return (
+        metrics.groupBy("term", "language")
+        .agg(F.max(F.when(synonyms, precision)).alias("on"), F.max(F.when(~synonyms, precision)).alias("off"))
+        .dropna(subset=["on", "off"])
+        .withColumn("gain", F.col("on") - F.col("off"))
+    )
+
+
+def synonym_effects(metrics: DataFrame) -> DataFrame:
+    """Per language, the means of those pairs, how many gain and lose, and the standard error of the mean gain."""
+    gain = F.col("gain")
+    return (
+        paired_precisions(metrics)
+        .groupBy("language")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg("on").alias("mean_on"),
+            F.avg("off").alias("mean_off"),
+            F.count_if(gain > _NOISE).alias("wins"),
+            F.count_if(gain < -_NOISE).alias("losses"),
+            (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+    )
+
+
 def pair_orders(responses: DataFrame, items: DataFrame) -> DataFrame:
     """Per search, count the pairs of a positive and a negative result by which one comes first.
 

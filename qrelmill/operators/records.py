@@ -15,6 +15,8 @@ from qrelmill.schemas import CANDIDATE_COLUMNS, ITEM
 
 GOOD = "good"
 HEADER = "header"
+# A record that is well formed, but whose score, such as 1e999, no double holds.
+SCORE_OUT_OF_RANGE = "score_out_of_range"
 FILE_ORDER = ("file_name", "record_id")
 
 # An RFC 4180 field and its comma, right after the one before. Nothing backtracks, so any length will do.
@@ -42,6 +44,7 @@ def check_records(records: DataFrame) -> DataFrame:
         .when(F.array_size(fields) != len(CANDIDATE_COLUMNS), "wrong_field_count")
         .when(search_id.isNull(), "bad_search_id")
         .when(F.col("score").isNull() | is_finite(score), GOOD)
+        .when(score.isNotNull(), SCORE_OUT_OF_RANGE)
         .otherwise("bad_score")
     )
     return (

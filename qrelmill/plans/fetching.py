@@ -1,51 +1,73 @@
-"""Fetching the service's answer to every logged search, as a long run that can be resumed."""
+"""Fetching the service's answers as a long run that can be resumed, and evaluating the search on them."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qrelmill.defaults import SYNONYMS_FLAG
+from qrelmill.functions.text import normalize_term
+from qrelmill.operators.judgments import undisputed_items
+from qrelmill.operators.metrics import ranking_metrics, synonym_effects
+from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.requests import searches
+from qrelmill.operators.responses import SEARCH_KEY, filter_responses, parse_responses
+from qrelmill.schemas import INPUTS
 from qrelmill.sources import files
 from qrelmill.sources.inputs import read_table
-from qrelmill.sources.search_service import RecordedSearchService, SearchService, fetch_results
+from qrelmill.sources.search_service import RecordedSearchService, SearchService, search_params
 from qrelmill.sources.stored_tables import AppendTable
 from qrelmill.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-_SEARCH = "term string, language string"
+# The folders that an evaluation run writes inside its output.
+ANSWERS, METRICS, EFFECT = "answers", "metrics", "effect-by-language"
 
 
 def answer_table(spark: SparkSession, path: str) -> AppendTable:
-    """The stored answers, one per term and language. A failed call has a null status and body."""
-    return AppendTable(spark, path, f"{_SEARCH}, status int, body string")
+    """The stored answers. They have the columns of `search_responses`, so every report can read them."""
+    return AppendTable(spark, path, INPUTS["search_responses"])
 
 
-def fetch_all_answers(log: DataFrame, service: SearchService, output: str, instalments: int = 3) -> None:
-    """Ask for each logged term and language that `output` has no answer to yet.
+def fetch_answers(calls: DataFrame, service: SearchService, output: str, instalments: int = 3) -> None:
+    """Ask for each distinct `term`, `language` and `synonyms` setting that `output` has no answer to yet.
 
-    The work is dealt into `instalments`, each stored as soon as it is answered, so a stop loses only
-    the calls of the one under way. The service limits how many calls run at once.
+    The work is dealt into `instalments`, each stored with the time as soon as it is answered, so a stop loses
+    only the calls of the one under way. The service limits how many calls run at once.
     """
     if instalments < 1:
         raise ValueError("instalments must be at least 1")
-    spark = log.sparkSession
-    answers = answer_table(spark, output)
-    queue = new_folder(spark, "pending-searches")
-    (
-        searches(log)
-        .select("term", F.col("lang").alias("language"))
-        .distinct()
-        .join(answers.read(), ["term", "language"], "left_anti")
-        .withColumn("instalment", F.pmod(F.xxhash64("term", "language"), F.lit(instalments)))
-        .write.partitionBy("instalment")
-        .parquet(queue)
-    )
-    pending = [name for name in files.list_names(spark, queue) if name.startswith("instalment=")]
-    for done, name in enumerate(pending, start=1):
-        answers.append(fetch_results(spark.read.schema(_SEARCH).parquet(f"{queue}/{name}"), service))
-        logger.info("Stored instalment %d of %d in %s", done, len(pending), output)
+    answers = answer_table(calls.sparkSession, output)
+    pending = calls.select(*SEARCH_KEY).distinct().join(answers.read(), list(SEARCH_KEY), "left_anti")
+    last_id = answers.read().agg(F.max("response_id")).first()[0] or 0
+    queue = assign_row_ids(pending, start=last_id + 1, name="response_id")
+    dealt = queue.withColumn("instalment", F.pmod(F.xxhash64("term", "language"), F.lit(instalments)))
+    params = F.map_filter(search_params(), lambda name, _: F.col("synonyms") | (name != SYNONYMS_FLAG))
+    for done, answered in enumerate(service.answer_instalments(dealt, params), start=1):
+        answers.append(answered.withColumn("fetched_at", F.current_timestamp()))
+        logger.info("Stored instalment %d of at most %d in %s", done, instalments, output)
+
+
+def fetch_all_answers(log: DataFrame, service: SearchService, output: str, instalments: int = 3) -> None:
+    """`fetch_answers` for each logged term and language, with synonyms on."""
+    calls = searches(log).select("term", F.col("lang").alias("language"), F.lit(True).alias("synonyms"))
+    fetch_answers(calls, service, output, instalments)
+
+
+def evaluate_synonyms(rated_results: DataFrame, service: SearchService, output: str, instalments: int = 3) -> None:
+    """Ask for every search of the evaluation table with synonyms on and off, and score the stored answers.
+
+    Both calls of a search fall into one instalment, so the index changes little between them. Run it again to
+    resume, or to score the same answers against newer ratings.
+    """
+    spark = rated_results.sparkSession
+    rated_searches = rated_results.select(normalize_term("searchTerm").alias("term"), "language").dropna()
+    calls = rated_searches.withColumn("synonyms", F.explode(F.lit([True, False])))
+    fetch_answers(calls, service, f"{output}/{ANSWERS}", instalments)
+    metrics = ranking_metrics(answer_table(spark, f"{output}/{ANSWERS}").read(), undisputed_items(rated_results))
+    files.replace(metrics, f"{output}/{METRICS}")
+    files.replace(synonym_effects(spark.read.parquet(f"{output}/{METRICS}")), f"{output}/{EFFECT}")
 
 
 def search_results_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +75,18 @@ def search_results_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "answers")
     service = RecordedSearchService(read_table(spark, data_dir, "search_responses"))
     fetch_all_answers(read_table(spark, data_dir, "search_log"), service, output)
-    return answer_table(spark, output).read()
+    return answer_table(spark, output).read().select("term", "language", "status", "body")
+
+
+def synonym_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate synonyms against the recorded responses, and list each call with its outcome and its metrics."""
+    output = new_folder(spark, "evaluation-run")
+    service = RecordedSearchService(read_table(spark, data_dir, "search_responses"))
+    evaluate_synonyms(read_table(spark, data_dir, "rated_results"), service, output)
+    answers = parse_responses(answer_table(spark, f"{output}/{ANSWERS}").read(), ["title"])
+    metrics = spark.read.parquet(f"{output}/{METRICS}")
+    return (
+        filter_responses(answers, keep_rejected=True)
+        .join(metrics, list(SEARCH_KEY), "left")
+        .select("response_id", *SEARCH_KEY, "fetched_at", "status", "outcome", *metrics.drop(*SEARCH_KEY).columns)
+    )

@@ -31,8 +31,7 @@ def build_judgments(entities: DataFrame, ids: str = "unique") -> DataFrame:
 
 def gather_judgments(spark: SparkSession, source: str, snapshot: str, output: str, ids: str = "unique") -> None:
     """Write one snapshot's judgments to the Parquet folder `output`, which must not exist yet."""
-    if files.exists(spark, output):
-        raise FileExistsError(f"{output} already exists")
+    files.check_new(spark, output)
     files.write_judgments_parquet(build_judgments(scan_entity_snapshot(spark, source, snapshot), ids), output)
 
 

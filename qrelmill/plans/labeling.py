@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qrelmill.defaults import MIN_LEAD
+from qrelmill.functions.text import normalize_term
 from qrelmill.operators.blocklist import Blocklist
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_row_ids
@@ -10,6 +12,7 @@ from qrelmill.operators.records import (
     FILE_ORDER,
     GOOD,
     HEADER,
+    SCORE_OUT_OF_RANGE,
     add_blank_rating,
     bad_records,
     check_records,
@@ -18,17 +21,18 @@ from qrelmill.operators.records import (
     longest,
 )
 from qrelmill.operators.responses import assign_search_ids
-from qrelmill.operators.votes import counted_votes, tally_votes
+from qrelmill.operators.terms import term_frequency
+from qrelmill.operators.votes import counted_votes, tally_votes, vote_lead
 from qrelmill.plans.candidates import SampleDesign, collect_candidates, recorded_inputs
 from qrelmill.schemas import CANDIDATE_COLUMNS, ITEM
-from qrelmill.sources import files
+from qrelmill.sources import files, mysql
 from qrelmill.sources.candidate_files import read_candidates_csv, read_checked_records, write_candidates_csv
-from qrelmill.sources.inputs import read_table
+from qrelmill.sources.inputs import read_searches, read_table, read_waiting_candidates
 from qrelmill.sources.search_service import SearchService
-from qrelmill.sources.sql_tables import SqlTable, scratch_table, write_labeling_table
-from qrelmill.workspace import checkpoint, new_folder
+from qrelmill.sources.sql_tables import SqlTable, check_table_name, scratch_table, staging_name, write_labeling_table
+from qrelmill.workspace import checkpoint, materialize, new_folder
 
-# Where `collect_and_load` sets bad records aside, inside the CSV folder.
+# Where a job with an output folder sets bad records aside, inside that folder.
 REJECTS_REPORT = f"{files.REPORTS}/rejects"
 
 
@@ -38,12 +42,23 @@ def load_labeling_table(spark: SparkSession, csv_input: str | DataFrame, table:
     `csv_input` is the path of CSV files, or their records as a table of `file_name`, `record_id` and
     `csv_text`. Bad records go to the Parquet folder `rejects`, each with its reason.
     """
-    if isinstance(csv_input, DataFrame):
-        checked = checkpoint(check_records(csv_input))
-    else:
-        checked = read_checked_records(spark, csv_input)
+    write_labeling_table(screened_labeling_rows(spark, csv_input, rejects), table)
+
+
+def export_labeling_scripts(spark: SparkSession, csv_input: str | DataFrame, table: str, output: str) -> None:
+    """Write that load as MySQL scripts to the new folder `output`, for a database that Spark cannot reach."""
+    check_table_name(table)
+    files.check_new(spark, output)
+    rows = screened_labeling_rows(spark, csv_input, f"{output}/{REJECTS_REPORT}")
+    mysql.write_scripts(rows, staging_name(table), table, output)
+
+
+def screened_labeling_rows(spark: SparkSession, csv_input: str | DataFrame, rejects: str) -> DataFrame:
+    """The `labeling_rows` of such an input, after its bad records have been set aside."""
+    checked = check_records(csv_input) if isinstance(csv_input, DataFrame) else read_checked_records(spark, csv_input)
+    checked = checkpoint(checked.withColumn("csv_text", F.when(is_bad(), F.col("csv_text"))))
     files.set_aside(bad_records(checked), rejects)
-    write_labeling_table(labeling_rows(good_records(checked)), table)
+    return labeling_rows(good_records(checked))
 
 
 def labeling_rows(records: DataFrame) -> DataFrame:
@@ -97,6 +112,40 @@ def labeling_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labeling_table(spark, _loaded_scratch_table(spark, data_dir))
 
 
+def labeling_mysql_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the waiting candidate records as MySQL scripts, and read back the rows and types that they declare."""
+    output = new_folder(spark, "labeling-scripts")
+    export_labeling_scripts(spark, read_table(spark, data_dir, "candidate_records"), "labeling", output)
+    return mysql.read_scripts(spark, output)
+
+
+def labeling_next_batch(
+    spark: SparkSession, data_dir: str, min_lead: int = MIN_LEAD, batch_size: int = 1000
+) -> DataFrame:
+    """The waiting items that are not settled yet, queued in batches by what their next vote is worth.
+
+    A vote is worth more the more its term is searched and the closer the item's tally is. Of equals, that with
+    fewer votes comes first, and then that with the lower labeling id.
+    """
+    rows = labeling_rows(materialize(read_waiting_candidates(spark, data_dir)))
+    unsettled = materialize(
+        rows.dropna(subset=list(ITEM))
+        .groupBy(*ITEM)
+        .agg(F.min("id").alias("id"))
+        .join(tally_votes(counted_votes(read_table(spark, data_dir, "rater_votes"))), list(ITEM), "left")
+        .fillna(0, ["positives", "negatives"])
+        .where(vote_lead() < min_lead)
+        .withColumn("searched", normalize_term("term"))
+    )
+    traffic = term_frequency(read_searches(spark, data_dir)).withColumnRenamed("term", "searched")
+    weighed = lookup(unsettled, traffic, ["searched"], spread_by=["id"], how="left").fillna(0, ["freq"])
+    prioritized = materialize(weighed.withColumn("priority", (F.col("freq") + 1) / (vote_lead() + 1)))
+    order = [F.desc("priority"), F.col("positives") + F.col("negatives"), "id"]
+    batch = F.ceil(F.col("position") / batch_size).cast("int").alias("batch")
+    queue = assign_row_ids(prioritized, order, start=1, name="position")
+    return queue.select(batch, "position", "id", *ITEM, "positives", "negatives", "freq", "priority")
+
+
 def labeling_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting candidate records, fill in their ratings from the votes, and read the table back."""
     table = _loaded_scratch_table(spark, data_dir)
@@ -119,14 +168,17 @@ def candidate_files_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_files_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per waiting file: its headers, bad and good records, searches, and the column widths it needs."""
-    good = F.col("verdict") == GOOD
+    """Per waiting file: its headers, bad and good records, searches, and the column widths it needs.
+
+    This judges the files' form only, so a score that is too large to load still counts as a number.
+    """
+    good, header = F.col("verdict").isin(GOOD, SCORE_OUT_OF_RANGE), F.col("verdict") == HEADER
     return (
         check_records(read_table(spark, data_dir, "candidate_records"))
         .groupBy("file_name")
         .agg(
-            F.count_if(F.col("verdict") == HEADER).alias("headers"),
-            F.count_if(is_bad()).alias("bad"),
+            F.count_if(header).alias("headers"),
+            F.count_if(~good & ~header).alias("bad"),
             F.count_if(good).alias("good"),
             F.count_distinct(F.when(good, F.col("search_id"))).alias("searches"),
             *(longest(F.when(good, F.col(name))).alias(f"{name}_width") for name in ITEM),

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from qrelmill.defaults import PAGE_HITS, SEED, SNAPSHOT
 from qrelmill.operators.judgments import judgments_of, undisputed_items, with_bare_titles
-from qrelmill.operators.metrics import pair_orders, ranking_metrics
+from qrelmill.operators.metrics import pair_orders, paired_precisions, ranking_metrics, synonym_effects
 from qrelmill.operators.requests import once_per_request
 from qrelmill.operators.resampling import EXACT, bootstrap_mean
 from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_searches, read_table
 
-# A smaller difference in average precision is floating-point noise, and counts as a draw.
-_NOISE = 1e-9
-
 
 def search_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, average precision and nDCG of every recorded search that has a relevant result.
@@ -50,19 +47,7 @@ def synonym_effect_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `wins` and `losses` count the searches that synonyms help and hurt. `std_error` is that of the mean gain.
     """
-    gain = F.col("gain")
-    return (
-        _paired_precisions(spark, data_dir)
-        .groupBy("language")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.avg("on").alias("mean_on"),
-            F.avg("off").alias("mean_off"),
-            F.count_if(gain > _NOISE).alias("wins"),
-            F.count_if(gain < -_NOISE).alias("losses"),
-            (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("std_error"),
-        )
-    )
+    return synonym_effects(search_quality_metrics(spark, data_dir))
 
 
 def synonym_effect_bootstrap(
@@ -73,7 +58,7 @@ def synonym_effect_bootstrap(
     Whole terms are resampled, because one term's results in different languages are not independent.
     """
     mean_gain = F.sum(F.col("gain").cast(EXACT)).cast("double") / F.count("*")
-    gains = _paired_precisions(spark, data_dir).groupBy("term").agg(mean_gain.alias("gain"))
+    gains = paired_precisions(search_quality_metrics(spark, data_dir)).groupBy("term").agg(mean_gain.alias("gain"))
     return bootstrap_mean(gains, "term", "gain", resamples, seed=seed).toDF("terms", "gain", "low", "high")
 
 
@@ -91,14 +76,3 @@ def claim_rank_pair_accuracy(spark: SparkSession, data_dir: str, snapshot: str =
 def _metrics(responses: DataFrame, data_dir: str) -> DataFrame:
     rated_results = read_table(responses.sparkSession, data_dir, "rated_results")
     return ranking_metrics(responses, undisputed_items(rated_results))
-
-
-def _paired_precisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    precision, synonyms = F.col("average_precision"), F.col("synonyms")
-    return (
-        search_quality_metrics(spark, data_dir)
-        .groupBy("term", "language")
-        .agg(F.max(F.when(synonyms, precision)).alias("on"), F.max(F.when(~synonyms, precision)).alias("off"))
-        .dropna(subset=["on", "off"])
-        .withColumn("gain", F.col("on") - F.col("off"))
-    )

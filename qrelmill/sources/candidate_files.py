@@ -4,22 +4,29 @@ The dialect is RFC 4180: a header, inner quotes doubled, and backslashes and out
 text. A null and an empty string are both an empty field, which is read as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qrelmill.functions.columns import is_finite
-from qrelmill.operators.records import GOOD, check_records
+from qrelmill.operators.graphs import follow_pointers
+from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.ordering import with_previous
+from qrelmill.operators.records import FILE_ORDER, GOOD, check_records
 from qrelmill.schemas import CANDIDATE_COLUMNS, CANDIDATES
 from qrelmill.sources import files
-from qrelmill.workspace import checkpoint
+from qrelmill.workspace import materialize, materialize_counted
 
-# A field may hold a line break, so one task has to read a whole file. This keeps every file small.
+# A field may hold a line break, so Spark's CSV reader gives a whole file to one task. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 _READING = {**_DIALECT, "multiLine": True}
 
+# A line that ends inside a quoted field, and one that starts by finishing such a field.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_OPENS_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",]*+),){{1,3}}+"{_QUOTED_TEXT}\z'
+_CLOSES_FIELD = rf'\A{_QUOTED_TEXT}",'
+
 
 def write_candidates_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a folder of CSV files in place of earlier output. Row order carries over by file name.
@@ -39,30 +46,63 @@ def read_candidates_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checked_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read candidate files that may hold malformed records, in the form that `check_records` returns.
+    """Read candidate files that may hold malformed records, and judge each with `check_records`.
 
-    Spark's reader finds the record boundaries and the declared types. The text of each record that it
-    cannot read goes through `check_records` for its reason. Unlike that function, the reader takes a
-    stray quote inside a field as text.
+    A record's id is the number of its first line, from 1. Several lines make one record only if that is a good
+    one. Otherwise the first of them is rejected and reading goes on with the next, so an open quote costs no more
+    than its own line. Files are read in splits, so they may have any size.
     """
-    read = (
-        spark.read.schema(f"{CANDIDATES}, csv_text string")
-        .options(**_READING)
-        .csv(path, header=False, columnNameOfCorruptRecord="csv_text")
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.monotonically_increasing_id().alias("record_id"),
-            "csv_text",
-            F.struct(*CANDIDATE_COLUMNS).alias("typed"),
-        )
+    lines, uneven_lines = _numbered_lines(spark, path)
+    if uneven_lines:
+        spans = _good_spans(lines, uneven_lines)
+        covered = spans.select("file_name", F.explode(F.sequence("record_id", "last_line")).alias("record_id"))
+        lines = lines.join(covered, list(FILE_ORDER), "left_anti").unionByName(spans.drop("last_line"))
+    return check_records(_without_line_end(lines))
+
+
+def _has_uneven_quotes() -> Column:
+    return F.regexp_count("csv_text", F.lit('"')) % 2 == 1
+
+
+def _without_line_end(records: DataFrame) -> DataFrame:
+    return records.withColumn("csv_text", F.regexp_replace("csv_text", r"\r\z", ""))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Every line as a record, and how many of them have an uneven number of quotes."""
+    read = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("csv_text"),
     )
-    readable = F.col("csv_text").isNull()
-    verdict = (
-        F.when(~readable, F.col("verdict"))
-        .when(F.col("typed.search_id").isNull(), "bad_search_id")
-        .when(~is_finite(F.col("typed.score")), "bad_score")
-        .otherwise(GOOD)
+    lines, uneven_lines = materialize_counted(read, _has_uneven_quotes())
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(lines.groupBy("file_name", "split").agg((lines_so_far - F.max("row")).alias("shift")))
+    numbered = lines.join(shifts, ["file_name", "split"]).withColumn("record_id", F.col("row") + F.col("shift"))
+    return numbered.select(*FILE_ORDER, "csv_text"), uneven_lines
+
+
+def _good_spans(lines: DataFrame, uneven_lines: int) -> DataFrame:
+    """The good records of several lines, with their `last_line`. Each runs from one uneven line to the next."""
+    text = F.col("csv_text")
+    uneven = lines.where(_has_uneven_quotes()).select(
+        *FILE_ORDER, text.rlike(_OPENS_FIELD).alias("opens"), text.rlike(_CLOSES_FIELD).alias("closes")
     )
-    values = {name: F.when(readable, F.col("typed")[name]).otherwise(F.col(name)) for name in CANDIDATE_COLUMNS}
-    # The reader judges only the columns that a query selects, so its findings are pinned for all of them.
-    return check_records(checkpoint(read)).withColumns({**values, "verdict": verdict}).drop("typed")
+    spanned = (
+        with_previous(uneven, HotKeys.find(uneven, ["file_name"], uneven_lines), ["record_id"])
+        .where(F.col("previous.opens") & F.col("closes"))
+        .select("file_name", "previous.record_id", F.col("record_id").alias("last_line"))
+        .withColumn("line", F.explode(F.sequence("record_id", "last_line")))
+        .join(lines.withColumnRenamed("record_id", "line"), ["file_name", "line"])
+        .groupBy(*FILE_ORDER, "last_line")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line", text)))["csv_text"], "\n").alias("csv_text"))
+    )
+    checked = check_records(_without_line_end(spanned))
+    spans = materialize(checked.where(F.col("verdict") == GOOD).select(*spanned.columns))
+
+    # A line that ends one record cannot also begin the next, so of spans that overlap, every other one counts.
+    starts = spans.withColumn("node", F.struct(*FILE_ORDER))
+    end = F.struct("file_name", F.col("last_line").alias("record_id"))
+    overlaps = starts.select(end.alias("node"), F.col("node").alias("target")).join(starts, "node", "left_semi")
+    return starts.join(follow_pointers(overlaps).where(F.col("hops") % 2 == 1), "node", "left_anti").drop("node")

@@ -2,7 +2,9 @@
 
 import re
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,24 @@ def check_replaceable(spark: SparkSession, folder: str, file_format: str) -> Non
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not output of an earlier run")
 
 
+def check_new(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that exists already."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+
+
+@contextmanager
+def published_at_once(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden folder beside the new `folder`, which gets that name once everything in it is written."""
+    check_new(spark, folder)
+    system, location = _locate(spark, folder)
+    draft = f"{system.makeQualified(location).getParent().toString()}/_{location.getName()}-{uuid.uuid4().hex}"
+    yield draft
+    check_new(spark, folder)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not rename {draft} to {folder}")
+
+
 def replace(df: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
     """Write a folder in place of earlier output, and mark it once it is complete."""
     check_replaceable(df.sparkSession, folder, file_format)

@@ -1,9 +1,9 @@
 """Asking the search service, either live over HTTP or from a table of recorded calls."""
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from qrelmill.defaults import SEARCH_FLAGS, SYNONYMS_FLAG, TOP_HITS
 from qrelmill.operators.ordering import latest_per_group
 from qrelmill.operators.responses import CALL_ORDER, SEARCH_KEY
-from qrelmill.sources import http_client
+from qrelmill.sources import files, http_client
 from qrelmill.sources.http_client import Transport, get_with_retries, http_get
-from qrelmill.workspace import checkpoint, estimated_bytes, materialize
+from qrelmill.workspace import checkpoint, estimated_bytes, materialize, new_folder
 
 # Tasks receive that module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(http_client)
@@ -25,32 +25,46 @@ cloudpickle.register_pickle_by_value(http_client)
 _FEW_SEARCHES_BYTES = 1024 * 1024
 
 
-class SearchService(Protocol):
+class SearchService(ABC):
     """Something that answers searches."""
 
+    @abstractmethod
     def answer(self, searches: DataFrame, params: Column) -> DataFrame:
         """Add `status` and `body` for each row's map of URL parameters. A failed call has nulls."""
 
+    def answer_instalments(self, searches: DataFrame, params: Column) -> Iterator[DataFrame]:
+        """Answer the rows of one `instalment` after another, each only when it is asked for."""
+        return (self.answer(instalment, params) for instalment in _instalments(searches))
 
-def fetch_results(
-    df: DataFrame, service: SearchService, limit: int = TOP_HITS, flags: Mapping[str, str] = SEARCH_FLAGS
-) -> DataFrame:
-    """Ask the service once for each row's `term` and `language`, and add its `status` and `body`."""
+
+def search_params(limit: int = TOP_HITS, flags: Mapping[str, str] = SEARCH_FLAGS) -> Column:
+    """The URL parameters that ask for a row's `term` and `language`."""
     params = {
         "search": F.col("term"),
         "uselang": F.col("language"),
         "limit": F.lit(str(limit)),
         **{name: F.lit(value) for name, value in flags.items()},
     }
-    return service.answer(df, F.map_from_arrays(F.lit(list(params)), F.array(*params.values())))
+    return F.map_from_arrays(F.lit(list(params)), F.array(*params.values()))
+
+
+def fetch_results(
+    df: DataFrame, service: SearchService, limit: int = TOP_HITS, flags: Mapping[str, str] = SEARCH_FLAGS
+) -> DataFrame:
+    """Ask the service once for each row's `term` and `language`, and add its `status` and `body`."""
+    return service.answer(df, search_params(limit, flags))
 
 
 @dataclass(frozen=True)
-class RecordedSearchService:
+class RecordedSearchService(SearchService):
     """Answers with the latest recorded call for the same term, language and synonyms setting."""
 
     responses: DataFrame
 
+    def answer_instalments(self, searches: DataFrame, params: Column) -> Iterator[DataFrame]:
+        """Look all answers up at once, so that the recorded table is read no more often for more instalments."""
+        return _instalments(self.answer(searches, params))
+
     def answer(self, searches: DataFrame, params: Column) -> DataFrame:
         """Choose the calls by their small columns first, so that only the chosen bodies are joined.
 
@@ -77,7 +91,7 @@ class RecordedSearchService:
 
 
 @dataclass(frozen=True)
-class HttpSearchService:
+class HttpSearchService(SearchService):
     """Calls an endpoint from the executors, with at most `parallelism` calls under way at once."""
 
     endpoint: str
@@ -121,3 +135,12 @@ class HttpSearchService:
 
         start = self.endpoint + ("&" if "?" in self.endpoint else "?")
         return F.concat(F.lit(start), F.array_join(F.transform(F.map_entries(params), encoded), "&"))
+
+
+def _instalments(rows: DataFrame) -> Iterator[DataFrame]:
+    """Lay rows out by their `instalment`, and read one instalment after another."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "instalments")
+    rows.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
+    for name in files.list_names(spark, folder):
+        if name.startswith("instalment="):
+            yield spark.read.schema(rows.drop("instalment").schema).parquet(f"{folder}/{name}")

@@ -7,7 +7,12 @@ import pyarrow.compute as pc
 import pytest
 
 from qrelmill.datasets import find_datasets, find_sql
-from qrelmill.plans.jobs_sql import ACCEPTED_JUDGMENTS_SQL, TABLE_AFTER_JUDGMENTS_SQL, TABLE_AFTER_VOTES_SQL
+from qrelmill.plans.jobs_sql import (
+    ACCEPTED_JUDGMENTS_SQL,
+    EVALUATED_CALLS_SQL,
+    TABLE_AFTER_JUDGMENTS_SQL,
+    TABLE_AFTER_VOTES_SQL,
+)
 from qrelmill.schemas import INPUTS
 from qrelmill.steps.steps_sql import UNNUMBERED_JUDGMENTS_SQL
 from tests.awkward import awkward_tables
@@ -63,6 +68,12 @@ def test_gathered_judgments_are_complete_and_have_distinct_ids(results, name):
     assert len(judgments["id"].drop_null().unique()) == judgments.num_rows
 
 
+def test_evaluated_calls_are_complete_and_have_distinct_ids_and_a_time(results):
+    calls = results["synonym_evaluation_run"]
+    assert_matches_sql(calls.drop_columns(["response_id", "fetched_at"]), EVALUATED_CALLS_SQL, results.data_dir)
+    assert len(calls["response_id"].drop_null().unique()) == len(calls["fetched_at"].drop_null()) == calls.num_rows
+
+
 def test_published_judgments_are_the_accepted_ones_numbered_from_one(results):
     published = results["judgments_db_load"]
     assert_matches_sql(published.drop_columns("id"), ACCEPTED_JUDGMENTS_SQL, results.data_dir)

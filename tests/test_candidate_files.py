@@ -9,9 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from qrelmill.operators.records import bad_records, check_records, good_records
+from qrelmill.operators.records import FILE_ORDER, bad_records, check_records, good_records
+from qrelmill.plans.labeling import candidate_files_profile, labeling_table_load
 from qrelmill.schemas import CANDIDATE_COLUMNS, CANDIDATES, INPUTS
 from qrelmill.sources.candidate_files import read_candidates_csv, read_checked_records, write_candidates_csv
+from qrelmill.sources.inputs import read_table
+from tests import configuring
 from tests.building import records
 from tests.comparing import assert_same_rows, rows_of
 
@@ -62,20 +65,55 @@ VERDICTS = {
     "1,a,en,A.jpg,high": "bad_score",
     "1,a,en,A.jpg,NaN": "bad_score",
     '1,a,en,"A.j': "broken_quoting",
+    "2,after an open quote,en,A.jpg,1": "good",
+    '2,"two\nlines",en,"and ""three""\r\n\nlines",1': "good",
+    '1,a"b,en,A.jpg,1': "broken_quoting",
+    '1,"a"b,en,A.jpg,1': "broken_quoting",
+    "": "wrong_field_count",
+    "1,a,en,A.jpg,1.5d": "bad_score",
+    "1,a,en,A.jpg,0x1p3": "bad_score",
+    "1,a,en,A.jpg,1e999": "score_out_of_range",
+    "٦,a,en,A.jpg,1": "bad_search_id",
 }
 
 
 def test_each_bad_record_has_its_reason(frame):
-    verdicts = {**VERDICTS, '1,a"b,en,A.jpg,1': "broken_quoting", "": "wrong_field_count"}
-    checked = check_records(frame("candidate_records", records(*verdicts)))
-    assert dict(checked.select("csv_text", "verdict").collect()) == verdicts
+    checked = check_records(frame("candidate_records", records(*VERDICTS)))
+    assert dict(checked.select("csv_text", "verdict").collect()) == VERDICTS
 
 
-def test_bad_records_in_a_file_have_the_same_reasons(spark, tmp_path):
-    (tmp_path / "waiting.csv").write_text("\n".join(VERDICTS))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bad_records_in_a_file_have_the_same_reasons(spark, tmp_path, line_end):
+    (tmp_path / "waiting.csv").write_bytes(line_end.join(VERDICTS).encode())
     checked = read_checked_records(spark, str(tmp_path))
-    assert [row.verdict for row in checked.orderBy("record_id").collect()] == list(VERDICTS.values())
-    assert (good_records(checked).count(), bad_records(checked).count()) == (2, 8)
+    assert checked.orderBy("record_id").select("csv_text", "verdict").collect() == list(VERDICTS.items())
+    assert (good_records(checked).count(), bad_records(checked).count()) == (4, 15)
+
+
+def test_an_open_quote_costs_only_its_own_line_wherever_the_file_is_split(spark, tmp_path, as_if_large):
+    good = [f'{n},"line\nbreak",en,A.jpg,1' if n % 7 == 6 else f"{n},plain,en,A.jpg,1" for n in range(100)]
+    both_opens_and_closes = '1,",en,A.jpg,1'
+    overlapping = ['100,"a', both_opens_and_closes, both_opens_and_closes, 'b",en,A.jpg,1']
+    (tmp_path / "waiting.csv").write_text("\n".join([*good[:3], '3,"open,en,A.jpg,1', *good[3:], *overlapping]))
+    with configuring.settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        checked = read_checked_records(spark, str(tmp_path)).orderBy("record_id").collect()
+    assert [row.search_id for row in checked if row.verdict == "good"] == [*range(101), 1]
+    assert [(row.record_id, row.verdict) for row in checked if row.verdict != "good"] == [(4, "broken_quoting")]
+
+
+def test_the_sample_records_get_the_same_verdicts_as_files(spark, sample_dir, tmp_path):
+    table = check_records(read_table(spark, sample_dir, "candidate_records")).orderBy(*FILE_ORDER)
+    for row in table.collect():
+        with open(tmp_path / row.file_name, "a", encoding="utf-8", newline="") as file:
+            file.write(f"{row.csv_text}\n")
+    from_files = good_records(read_checked_records(spark, str(tmp_path))).orderBy(*FILE_ORDER)
+    assert from_files.select(*CANDIDATE_COLUMNS).collect() == good_records(table).select(*CANDIDATE_COLUMNS).collect()
+
+
+def test_a_score_too_large_to_load_is_well_formed_in_the_profile(spark, data_dir):
+    folder = data_dir(candidate_records=records("1,wide,en,A.jpg,1e999", "2,a,en,A.jpg,1e308"))
+    assert rows_of(candidate_files_profile(spark, folder)) == [("a.csv", 0, 0, 2, 2, 4, 2, 5)]
+    assert [row.score for row in labeling_table_load(spark, folder).collect()] == [1e308]
 
 
 def fields_by_hand(text):

@@ -5,11 +5,13 @@ import pytest
 from qrelmill.cli import main
 from qrelmill.plans.fetching import answer_table
 from qrelmill.plans.judgments import read_backfill
+from qrelmill.plans.release import read_release
 from qrelmill.plans.term_history import TermHistory
 from qrelmill.sources.candidate_files import read_candidates_csv
+from qrelmill.sources.mysql import read_scripts
 from qrelmill.sources.sql_tables import scratch_table
 from qrelmill.streaming.terms import TermStats
-from tests.building import DAY, claim, entity, numbered_hits, rated, request, response, vote
+from tests.building import DAY, claim, entity, numbered_hits, page, rated, request, response, vote
 
 
 @pytest.fixture
@@ -27,6 +29,7 @@ def run(spark, data_dir, tmp_path, table):
         entities=[entity("Q1", [claim('"A.jpg"')])],
         rater_votes=[vote(1, 1, f"File {n}.jpg") for n in range(20)],
         rated_results=[rated(1, "cat", "a.jpg", -1)],
+        media_files=[page(1, "A.jpg")],
     )
     (tmp_path / "db.json").write_text(json.dumps({"url": table.url, "table": table.name}))
     return lambda line: main(line.format(data=data, out=tmp_path, db=tmp_path / "db.json").split(), spark)
@@ -70,6 +73,16 @@ def test_long_running_commands(spark, run, tmp_path):
     assert TermStats(spark, f"{tmp_path}/live").result().count() == 2
 
 
+def test_exports_evaluations_and_releases(spark, run, tmp_path):
+    (tmp_path / "waiting.csv").write_text("1,cat,en,A.jpg,1\n")
+    run("export-labeling --csv {out}/waiting.csv --table labeling --output {out}/scripts")
+    run(f"evaluate-synonyms --rated-results {{data}}/rated_results.parquet {RECORDED} --output {{out}}/evaluation")
+    run("release-ratings {data} --snapshot 2021-12-13 --output {out}/release")
+    assert read_scripts(spark, f"{tmp_path}/scripts").first().term_sql == "'cat'"
+    assert answer_table(spark, f"{tmp_path}/evaluation/answers").read().count() == 2
+    assert read_release(spark, f"{tmp_path}/release").first().source == "claims"
+
+
 def test_datasets_are_listed_and_take_options(spark, run, tmp_path, capsys):
     run("list-datasets")
     assert "term_sample_weighted" in capsys.readouterr().out
@@ -87,6 +100,7 @@ def test_datasets_are_listed_and_take_options(spark, run, tmp_path, capsys):
         f"fetch-answers {LOG} --endpoint ftp://example.org --output {{out}}/answers",
         f"gather-judgments {ENTITIES} --snapshot 2021-12-13 --output {{out}}",
         "load-labeling --csv {out}/csv --database {out}/missing.json --rejects {out}/rejects",
+        "export-labeling --csv {out}/csv --table a;b --output {out}/scripts",
         "stream bad-results-shown --landing {data} --output {out}/live",
         "dataset term_sample_weighted {data} --set size=1",
     ],

@@ -1,6 +1,7 @@
 """What the batch jobs promise beyond their rows: reruns, restarts, refusals and reports."""
 
 import csv
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -8,14 +9,21 @@ from pathlib import Path
 import pytest
 
 from qrelmill.operators.judgments import judgments_of
+from qrelmill.plans import release
 from qrelmill.plans.candidates import SKIPPED_REPORT, SampleDesign, build_candidates, collect_candidates
 from qrelmill.plans.evaluation_table import merge_judgments, publish_judgments, stored_evaluation_table
-from qrelmill.plans.fetching import answer_table, fetch_all_answers
+from qrelmill.plans.fetching import ANSWERS, EFFECT, answer_table, evaluate_synonyms, fetch_all_answers
 from qrelmill.plans.judgments import backfill_judgments, gather_judgments, read_backfill
-from qrelmill.plans.labeling import collect_and_load, load_labeling_table, merge_ratings
+from qrelmill.plans.labeling import (
+    REJECTS_REPORT,
+    collect_and_load,
+    export_labeling_scripts,
+    load_labeling_table,
+    merge_ratings,
+)
 from qrelmill.plans.term_history import TermHistory, arrival_days
 from qrelmill.sources.inputs import source_of
-from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService
+from qrelmill.sources.search_service import HttpSearchService, RecordedSearchService, SearchService
 from qrelmill.sources.sql_tables import CatalogTable, scratch_table
 from qrelmill.workspace import new_folder
 from tests.building import (
@@ -26,6 +34,7 @@ from tests.building import (
     entity,
     hit,
     numbered_hits,
+    page,
     rated,
     records,
     request,
@@ -39,10 +48,14 @@ class Stop(Exception):
     """Stands for a run being killed."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stop
 
 
+class Unreachable(SearchService):
+    answer = stop
+
+
 def files_in(folder) -> dict[Path, bytes]:
     return {file: file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
 
@@ -105,7 +118,7 @@ def test_a_stopped_fetch_resumes_without_asking_again(spark, frame, tmp_path):
     recorded = RecordedSearchService(frame("search_responses", [response(term, body=term) for term in terms[:20]]))
     log, output, asked = frame("search_log", [request(term) for term in terms * 2]), str(tmp_path), []
 
-    class Watched:
+    class Watched(SearchService):
         def __init__(self, instalments_before_stop):
             self.left = instalments_before_stop
 
@@ -124,7 +137,101 @@ def test_a_stopped_fetch_resumes_without_asking_again(spark, frame, tmp_path):
 
     assert sorted(asked) == sorted(terms)
     expected = [(term, "en", 200, term) for term in terms[:20]] + [(term, "en", None, None) for term in terms[20:]]
-    assert_same_rows(answer_table(spark, output).read(), expected)
+    stored = answer_table(spark, output).read()
+    assert_same_rows(stored.select("term", "language", "status", "body"), expected)
+    assert stored.where("synonyms AND fetched_at IS NOT NULL").select("response_id").distinct().count() == 30
+
+
+def test_recorded_responses_are_read_no_more_often_for_more_instalments(spark, frame, tmp_path):
+    terms, rows_read, reads = [f"term {n}" for n in range(30)], spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log, responses = frame("search_log", [*map(request, terms)]), frame("search_responses", [*map(response, terms)])
+    service = RecordedSearchService(responses.mapInArrow(counted, responses.schema))
+    for instalments in (1, 8):
+        before = rows_read.value
+        fetch_all_answers(log, service, f"{tmp_path}/{instalments}", instalments)
+        reads.append(rows_read.value - before)
+    assert reads[0] == reads[1] > 0 and len(answer_table(spark, f"{tmp_path}/8").batches()) > 4
+
+
+def test_a_live_evaluation_asks_both_ways_once_and_compares_the_answers(spark, frame, tmp_path):
+    bodies = {True: body_with([hit("Cat.jpg", 2)]), False: body_with([hit("Dog.jpg", 2), hit("Cat.jpg", 1)])}
+
+    def transport(url, timeout):
+        assert all(part in url for part in ("uselang=en", "limit=50", "cirrusDumpResult=1", "ns6=1"))
+        return (404, "gone") if "search=down" in url else (200, bodies["mediasearch_synonyms" in url])
+
+    ratings = [rated(1, "Cat ", "Cat.jpg", 1), rated(2, "cat", "A.jpg", -1), rated(3, "down", None, 0)]
+    for service in (HttpSearchService("https://search.example.org/", transport=transport), Unreachable()):
+        evaluate_synonyms(frame("rated_results", ratings), service, str(tmp_path))
+        calls = answer_table(spark, f"{tmp_path}/{ANSWERS}").read().select("term", "synonyms", "status")
+        assert rows_of(calls) == [("cat", False, 200), ("cat", True, 200), ("down", False, 404), ("down", True, 404)]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{EFFECT}")) == [("en", 1, 1.0, 0.5, 1, 0, None)]
+
+
+def test_mysql_scripts_create_fill_and_swap(spark, frame, tmp_path):
+    waiting = frame("candidate_records", records("1,\"it's\\\0\n\r\x1a🦋\",,NULL,-1e30", "bad", "2,b,en,B.jpg,"))
+    export_labeling_scripts(spark, waiting, "labeling", str(tmp_path / "out"))
+    scripts = sorted(file for pattern in ("*.sql", "2-insert/part-*") for file in (tmp_path / "out").glob(pattern))
+    assert re.sub("labeling_[0-9a-f]{12}", "new", "".join(file.read_text() for file in scripts)).splitlines() == [
+        "SET NAMES utf8mb4;",
+        "DROP TABLE IF EXISTS `new`, `new_old`;",
+        "CREATE TABLE `new` (",
+        "  `id` INT NOT NULL PRIMARY KEY,",
+        "  `search_id` INT,",
+        "  `term` VARCHAR(10),",
+        "  `language` VARCHAR(2),",
+        "  `result` VARCHAR(5),",
+        "  `score` DOUBLE,",
+        "  `rating` SMALLINT",
+        ") DEFAULT CHARSET=utf8mb4;",
+        "INSERT INTO `new` VALUES",
+        r"(0,1,'it\'s\\\0\n\r\Z🦋',NULL,'NULL',-1.0E30,NULL),",
+        "(1,2,'b','en','B.jpg',NULL,NULL);",
+        "CREATE TABLE IF NOT EXISTS `labeling` LIKE `new`;",
+        "RENAME TABLE `labeling` TO `new_old`, `new` TO `labeling`;",
+        "DROP TABLE `new_old`;",
+    ]
+    assert spark.read.parquet(f"{tmp_path}/out/{REJECTS_REPORT}").first().csv_text == "bad"
+    with pytest.raises(FileExistsError):
+        export_labeling_scripts(spark, waiting, "labeling", str(tmp_path / "out"))
+
+
+def test_a_release_appears_whole_and_explains_what_it_rejects(spark, data_dir, tmp_path, monkeypatch):
+    table = [("Cat", "Old", -1), ("Cat", "Both", 1), ("cat ", "Both", -1), ("Cat", "Gone", 1), ("Cat", "Loop", 1)]
+    table += [("Cat", "Nowhere", 1), (" ", "New", 1), ("ant", "New", 1), ("ant", "Both", 0)]
+    folder = data_dir(
+        rater_votes=[vote(1, 1, "New"), vote(2, 1, "New"), vote(1, -1, "Claimed")],
+        rated_results=[rated(n, *row) for n, row in enumerate(table)],
+        entities=[entity("Q1", [claim('"Claimed"'), claim('"Both"')])],
+        media_files=[page(1, "New"), page(2, "Old", 1), page(3, "Both"), page(4, "Gone", deleted=True)]
+        + [page(5, "Loop", 5), page(6, "Claimed"), page(7, "New", deleted=True)],
+    )
+    output = str(tmp_path / "release")
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(release, "assign_row_ids", stop)
+        release.release_evaluation_set(spark, folder, "2021-12-13", output)
+    assert not Path(output).exists()
+
+    release.release_evaluation_set(spark, folder, "2021-12-13", output)
+    assert rows_of(release.read_release(spark, output)) == [
+        (1, "ant", "en", "New", 1, "table", False),
+        (2, "cat", "en", "Claimed", 1, "claims", False),
+        (2, "cat", "en", "New", 1, "votes", True),
+    ]
+    assert rows_of(spark.read.parquet(f"{output}/{release.REJECTED}").select("result", "source", "reason")) == [
+        ("Both", "claims", "contradiction"),
+        *[("Both", "table", "contradiction")] * 2,
+        ("Gone", "table", "deleted_file"),
+        ("Loop", "table", "rename_loop"),
+        ("New", "table", "no_term"),
+        ("Nowhere", "table", "missing_file"),
+    ]
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
