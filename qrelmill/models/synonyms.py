@@ -1,30 +1,34 @@
 """Learning which terms mean the same from how people search, to find synonyms the knowledge base lacks.
 
-People who try one term right after another propose a pair. The knowledge base confirms some pairs, and
-its silence about the others proves nothing. So a model learns what sets the confirmed pairs apart in
-sessions and results, and its predictions are scaled up by how rarely even a true synonym is confirmed
-(Elkan and Noto, "Learning classifiers from only positive and unlabeled data", 2008).
+A pair is proposed if people try one term right after the other, or if the service returns the same files for
+both. The knowledge base confirms some pairs, and its silence about the others proves nothing. So a model learns
+what sets the confirmed pairs apart, and its predictions are scaled up by how rarely even a true synonym is
+confirmed (Elkan and Noto, "Learning classifiers from only positive and unlabeled data", 2008).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import SNAPSHOT
 from qrelmill.functions.text import words_of
 from qrelmill.models.logistic import fit_logistic
-from qrelmill.operators.entities import known_synonyms
-from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.entities import pairs_naming_one_entity
+from qrelmill.operators.joins import HotKeys, lookup
 from qrelmill.operators.requests import searches
-from qrelmill.operators.responses import term_pages
 from qrelmill.operators.sessions import reformulations
+from qrelmill.operators.shared_results import term_ties, weighted_results
 from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_table
-from qrelmill.workspace import checkpoint, materialize
+from qrelmill.workspace import materialize, materialize_counted
+
+logger = logging.getLogger(__name__)
 
-# Terms within this many edits are two spellings of one word. Counting edits takes quadratic time, so it
-# is not tried on terms too long to be a name, which stay in the running.
+# Terms within this many edits are two spellings of one word.
 _SPELLING_EDITS = 2
-_LONGEST_NAME = 255
+
+_PAIR = ["term", "synonym"]
 
 
 def learned_synonym_suggestions(
@@ -37,55 +41,90 @@ def learned_synonym_suggestions(
 
 
 def score_term_pairs(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    """Every proposed `term` and `synonym` with its `similarity` from 0 to 1, and whether it is `known`."""
-    pairs = checkpoint(_with_evidence(log, responses, entities))
-    clients, shared = F.col("clients"), F.col("shared_results")
+    """Every proposed `term` and `synonym` with its `similarity` from 0 to 1, and whether it is `known`.
+
+    Terms with nearly the same results are similar even if no confirmed pair looks like them. If the knowledge
+    base confirms no pair at all, `learned` is false, and the overlap in sessions stands in for the model.
+    """
+    pairs, known_pairs = materialize_counted(_with_evidence(log, responses, entities), F.col("known"))
+    if not known_pairs:
+        logger.warning("The knowledge base confirms no proposed pair, so similarities are not learned")
+    estimate = _learned_similarity(pairs) if known_pairs else F.col("session_overlap")
+    similarity = F.least(F.greatest(estimate, F.col("result_overlap") ** 2), F.lit(1.0)).alias("similarity")
+    learned = F.lit(known_pairs > 0).alias("learned")
+    return pairs.select(*_PAIR, similarity, learned, "clients", "shared_results", "known")
+
+
+def _learned_similarity(pairs: DataFrame) -> Column:
+    clients = F.col("clients")
     features = F.array(
-        F.log(clients),
-        F.log(clients / F.sqrt(F.col("term_searches").cast("double") * F.col("synonym_searches"))),
-        1 / F.least("term_searches", "synonym_searches"),
-        F.col("rescued") / clients,
-        F.log1p(shared),
-        F.coalesce(F.try_divide(shared, F.sqrt("page_product")), F.lit(0.0)),
-        (F.col("page_product") == 0).cast("double"),
+        (clients > 0).cast("double"),
+        F.log1p(clients),
+        F.sqrt("session_overlap"),
+        F.coalesce(F.try_divide("rescued", clients), F.lit(0.0)),
+        1 / F.col("fewer_searches"),
+        F.log1p("shared_results"),
+        F.sqrt("result_overlap"),
+        (F.least("term_results", "synonym_results") > 0).cast("double"),
+        F.col("word_overlap"),
     )
     examples = pairs.select(features.alias("features"), F.col("known").alias("label"), F.lit(1).alias("weight"))
     confirmed = fit_logistic(examples).probability(features)
-    confirmation_rate = pairs.where("known").agg(F.avg(confirmed)).first()[0]
-    similarity = F.least(confirmed / confirmation_rate, F.lit(1.0)) if confirmation_rate else F.lit(0.0)
-    return pairs.select("term", "synonym", similarity.alias("similarity"), "clients", "shared_results", "known")
+    return confirmed / pairs.where("known").agg(F.avg(confirmed)).first()[0]
 
 
-def _proposed_pairs(log: DataFrame) -> DataFrame:
-    """Reformulations in either direction, except respellings and searches that keep some of their words."""
-    return (
+def _proposed_pairs(log: DataFrame, results: DataFrame) -> DataFrame:
+    """Reformulations in either direction and terms tied by their results, except respellings."""
+    in_sessions = (
         reformulations(log)
         .groupBy(
             F.least("from_term", "to_term").alias("term"), F.greatest("from_term", "to_term").alias("synonym"), "ip"
         )
         .agg(F.bool_or("rescued").alias("rescued"))
-        .groupBy("term", "synonym")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("clients"), F.count_if("rescued").alias("rescued"))
-        .where((F.length("term") > _LONGEST_NAME) | (F.levenshtein("term", "synonym", _SPELLING_EDITS) < 0))
-        .where(~F.arrays_overlap(words_of("term"), words_of("synonym")))
+    )
+    by_results = term_ties(results).select("node", "neighbour").toDF(*_PAIR)
+    return in_sessions.join(by_results, _PAIR, "full").fillna(0).where(F.levenshtein(*_PAIR, _SPELLING_EDITS) < 0)
+
+
+def _result_overlaps(pairs: DataFrame, results: DataFrame) -> DataFrame:
+    """Per pair with results in common: how many, and the cosine of the weights. The shorter list is unfolded."""
+    term_has_fewer = F.col("term_results") <= F.col("synonym_results")
+    in_order = F.when(term_has_fewer, F.array("term", "synonym")).otherwise(F.array("synonym", "term"))
+    product = F.col("weight") * F.col("other_weight")
+    sided = pairs.select(*_PAIR, in_order[0].alias("node"), in_order[1].alias("other"))
+    return (
+        lookup(sided, results, ["node"], spread_by=["other"])
+        .join(results.select("node", "result", "weight").toDF("other", "result", "other_weight"), ["other", "result"])
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared_results"), F.sum(product).alias("result_overlap"))
     )
 
 
 def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    terms = materialize(term_searches(searches(log)).join(term_pages(responses), "term", "left"))
-    proposed = materialize(_proposed_pairs(log))
-    pairs = proposed
-    for side, other in (("term", "synonym"), ("synonym", "term")):
+    searched = materialize(term_searches(searches(log)))
+    results = weighted_results(responses, searched.withColumn("node", F.col("term")))
+    result_counts = results.groupBy(F.col("node").alias("term")).agg(F.count("*").alias("results"))
+    terms = materialize(searched.join(result_counts, "term", "left").fillna(0))
+    pairs = proposed = materialize(_proposed_pairs(log, results))
+    for side, other in (_PAIR, _PAIR[::-1]):
         facts = terms.toDF(side, *(f"{side}_{name}" for name in terms.columns[1:]))
         pairs = HotKeys.find(proposed, [side]).join(pairs, facts, spread_by=[other])
+    pairs = materialize(pairs)
 
-    known = known_synonyms(entities, terms.select("term"))
-    pages = [F.array_distinct(F.array_compact(f"{side}_titles")) for side in ("term", "synonym")]
-    return pairs.join(known, ["term", "synonym"], "left").select(
-        *proposed.columns,
-        "term_searches",
-        "synonym_searches",
-        F.coalesce(F.array_size(F.array_intersect(*pages)), F.lit(0)).alias("shared_results"),
-        F.coalesce(F.array_size(pages[0]) * F.array_size(pages[1]), F.lit(0)).alias("page_product"),
-        F.col("entities").isNotNull().alias("known"),
+    known = pairs_naming_one_entity(proposed, entities).withColumn("known", F.lit(True))
+    words, typical_searches = [words_of(side) for side in _PAIR], F.sqrt("term_searches") * F.sqrt("synonym_searches")
+    return (
+        pairs.join(_result_overlaps(pairs, results), _PAIR, "left")
+        .join(known, _PAIR, "left")
+        .withColumns(
+            {
+                "session_overlap": F.col("clients") / typical_searches,
+                "word_overlap": F.try_divide(F.size(F.array_intersect(*words)), F.size(F.array_union(*words))),
+                "fewer_searches": F.least("term_searches", "synonym_searches"),
+            }
+        )
+        .fillna(0)
+        .fillna(False)
     )

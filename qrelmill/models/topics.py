@@ -1,28 +1,32 @@
 """Clustering search terms into topics by the results they share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrelmill.defaults import PAGE_HITS, SAMPLE_TERMS, SEED
-from qrelmill.operators.joins import HotKeys, lookup
+from qrelmill.defaults import SAMPLE_TERMS, SEED
+from qrelmill.operators.graphs import follow_pointers
+from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_row_ids
-from qrelmill.operators.responses import first_positions, term_pages
 from qrelmill.operators.sampling import stratified_sample, weighted_sample
+from qrelmill.operators.shared_results import term_ties, weighted_results
 from qrelmill.operators.terms import by_popularity, most_popular, term_searches
 from qrelmill.sources.inputs import read_responses, read_searches
-from qrelmill.workspace import checkpoint, materialize
+from qrelmill.workspace import checkpoint, materialize, materialize_counted
 
 
-def term_topic_clusters(spark: SparkSession, data_dir: str, iterations: int = 3) -> DataFrame:
+def term_topic_clusters(spark: SparkSession, data_dir: str, min_tie: float = 0.05) -> DataFrame:
     """Every logged term with its topic, so that a rating sample can be spread over many subjects.
 
-    A `topic` is named by its most searched term. `affinity`, from 0 to 1, says how much of the term's
-    first page belongs to it. A term without recorded results has no topic.
+    All hits of all valid responses count, in every language. Topics merge until none shares `min_tie` of its
+    terms' results with another, so a larger value gives finer topics. A `topic` is named by its most searched
+    term. `affinity`, from 0 to 1, is the part of a term's ties that stays within its topic. A term without
+    recorded results has no topic.
     """
-    terms = assign_row_ids(term_searches(read_searches(spark, data_dir)), by_popularity("searches"), name="node")
-    shown = first_positions(term_pages(read_responses(spark, data_dir)).join(terms, "term"))
-    links = shown.select("node", "result", (PAGE_HITS - F.col("pos")).alias("weight"))
-    labelled = checkpoint(terms.join(propagate_labels(links, iterations), "node", "left"))
+    searched = materialize(term_searches(read_searches(spark, data_dir)))
+    terms = assign_row_ids(searched, by_popularity("searches"), name="node")
+    results = weighted_results(read_responses(spark, data_dir), terms)
+    labels = merge_topics(results.select("node").distinct(), term_ties(results), min_tie)
+    labelled = checkpoint(terms.join(labels, "node", "left"))
     topics = (
         labelled.dropna(subset=["label"])
         .groupBy("label")
@@ -45,36 +49,50 @@ def term_sample_per_topic(spark: SparkSession, data_dir: str, n: int = SAMPLE_TE
     return weighted_sample(topics, n, weight="topic_searches", key="topic", seed=seed)
 
 
-def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
-    """Give each `node` a `label` and an `affinity` to it, from links to a `result` with an integer `weight`.
+def merge_topics(nodes: DataFrame, ties: DataFrame, min_tie: float) -> DataFrame:
+    """Give each `node` a `label` and an `affinity` to it, from ties (`node`, `neighbour`, `strength`).
 
-    Every result starts with its smallest node, the most searched one, as its label. In turn, each node
-    takes the label with the most weight among its results, and each result that with the most weight
-    among its nodes. A result counts only as far as its nodes agree, so a file that turns up everywhere
-    pulls no topics together. Labels travel along the links, and nodes are never paired.
+    Every node starts as a topic. In each pass, every topic joins the one that it is most strongly tied to, if that
+    tie comes to `min_tie` per member (Bateni et al., "Affinity clustering", 2017). The passes end when no topic
+    joins another. A pass at least halves the number of the topics that take part in it.
     """
-    links = materialize(links)
-    hubs = HotKeys.find(links, ["result"])
-    results = links.groupBy("result").agg(
-        F.min("node").alias("label"), (F.min_by("weight", "node") / F.sum("weight")).alias("affinity")
-    )
-    for _ in range(iterations):
-        pulled = hubs.join(links, results, spread_by=["node"])
-        labels = materialize(_elect(pulled, "node", support=F.col("weight") * F.col("affinity")))
-        results = _elect(links.join(labels, "node"), "result", support=F.col("weight"))
-    return labels
+    ties = materialize(ties)
+    ties = ties.union(ties.select("neighbour", "node", "strength"))
+    labels, between = materialize(nodes.withColumn("label", F.col("node"))), ties
+    while True:
+        joins, count = materialize_counted(_chosen_joins(between, labels, min_tie))
+        if not count:
+            break
+        merged = follow_pointers(joins).select("node", "target")
+        labels = materialize(_relabelled(labels, "label", merged))
+        between = _relabelled(_relabelled(between, "node", merged), "neighbour", merged)
+        between = materialize(_added_up(between.where(F.col("node") != F.col("neighbour"))))
+
+    toward = _added_up(_relabelled(ties, "neighbour", labels))
+    within = F.sum(F.when(F.col("neighbour") == F.col("label"), F.col("strength")).otherwise(0))
+    affinity = F.coalesce(F.try_divide(within.cast("double"), F.sum("strength").cast("double")), F.lit(1.0))
+    return labels.join(toward, "node", "left").groupBy("node", "label").agg(affinity.alias("affinity"))
 
 
-def _elect(votes: DataFrame, voter: str, support: Column) -> DataFrame:
-    """Per `voter`, the `label` with the most support or else the smaller, and its share of all weight."""
-    # Sums of decimals are exact, so ties fall the same way in whatever order the rows come.
-    exact_support = F.sum(support.cast("decimal(8, 4)")).cast("double")
+def _chosen_joins(between: DataFrame, labels: DataFrame, min_tie: float) -> DataFrame:
+    """The `target` that each topic joins. Of two that choose each other, the smaller label stays."""
+    strongest = F.min_by("neighbour", F.struct(-F.col("strength"), "neighbour")).alias("target")
     return (
-        votes.groupBy(voter, "label")
-        .agg(exact_support.alias("support"), F.sum("weight").alias("weight"))
-        .groupBy(voter)
-        .agg(
-            F.min(F.struct(-F.col("support"), "label"))["label"].alias("label"),
-            (F.max("support") / F.sum("weight")).alias("affinity"),
-        )
+        between.groupBy("node")
+        .agg(strongest, F.max("strength").alias("strength"))
+        .join(labels.groupBy(F.col("label").alias("node")).count(), "node")
+        .where(F.col("strength") >= min_tie * F.col("count"))
+        .groupBy(F.least("node", "target"), F.greatest("node", "target"))
+        .agg(F.max("node").alias("node"), F.min("target").alias("target"))
+        .select("node", "target")
     )
+
+
+def _added_up(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("node", "neighbour").agg(F.sum("strength").alias("strength"))
+
+
+def _relabelled(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """Replace the values of a column that the first column of `changes` has by those in its second."""
+    joined = lookup(rows, changes.toDF(column, "_new"), [column], rows.columns, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

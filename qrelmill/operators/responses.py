@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.defaults import PAGE_HITS, TOP_HITS
 from qrelmill.functions.columns import evaluated_once
-from qrelmill.operators.ordering import Order, assign_row_ids, latest_per_group, top_rows
+from qrelmill.operators.ordering import Order, assign_row_ids, latest_per_group
 from qrelmill.schemas import CANDIDATE_COLUMNS
 
 # What tells one search from another, and what orders repeated calls for it.
@@ -26,9 +26,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# One task may number this many searches.
-_FEW_SEARCHES = 10_000
-
 
 def parse_responses(df: DataFrame, fields: Sequence[str] = tuple(_HIT_FIELDS)) -> DataFrame:
     """Replace `body` by `is_json` and `hits`, which is null unless the body holds an array of hits.
@@ -86,14 +83,8 @@ def flatten_hits(df: DataFrame) -> DataFrame:
     )
 
 
-def assign_search_ids(df: DataFrame, order_by: Order, at_most: int | None = None) -> DataFrame:
-    """Number searches from 1 without gaps, as `search_id`.
-
-    `at_most` is a proven bound on the rows, such as the size of the sample they come from. A small one
-    saves the passes that numbering by ranges takes.
-    """
-    if at_most is not None and at_most <= _FEW_SEARCHES:
-        return top_rows(df, order_by, at_most, "search_id")
+def assign_search_ids(df: DataFrame, order_by: Order) -> DataFrame:
+    """Number all searches from 1 without gaps, as `search_id`. `df` is read twice, so store it if it is costly."""
     numbered = assign_row_ids(df, order_by, start=1, name="search_id")
     return numbered.withColumn("search_id", F.col("search_id").cast("int"))
 
@@ -129,10 +120,11 @@ def latest_rankings(df: DataFrame, top: int = TOP_HITS) -> DataFrame:
     return latest_per_group(rankings(df, top), SEARCH_KEY, CALL_ORDER).drop(*CALL_ORDER)
 
 
-def term_pages(df: DataFrame, size: int = PAGE_HITS) -> DataFrame:
-    """Per `term`, the `titles` on the latest first page that was not empty, whatever its settings."""
-    pages = rankings(df, size).where(F.array_size("titles") > 0).select("term", *CALL_ORDER, "titles")
-    return latest_per_group(pages, ["term"], CALL_ORDER).drop(*CALL_ORDER)
+def result_positions(df: DataFrame) -> DataFrame:
+    """Per `term` and `result`, its best `pos` among all hits of all valid responses, whatever their settings."""
+    hits = parse_responses(df.where(_answered()), ["title"])
+    shown = hits.select("term", F.posexplode("hits._source.title").alias("pos", "result"))
+    return shown.dropna(subset=["result"]).groupBy("term", "result").agg(F.min("pos").alias("pos"))
 
 
 def first_positions(df: DataFrame) -> DataFrame:

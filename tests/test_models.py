@@ -1,6 +1,6 @@
 """The models equal small local versions of themselves, or do well on data they have not seen."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from math import exp, log
 from random import Random
@@ -16,11 +16,13 @@ from qrelmill.models.reliability import estimate_reliability, rater_reliability
 from qrelmill.models.synonyms import learned_synonym_suggestions, score_term_pairs
 from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
 from qrelmill.models.unsafe_media import candidates_withheld, unsafe_media_screen
-from qrelmill.operators.definitions_sql import VOTES
+from qrelmill.operators.definitions_sql import RESPONSES, VOTES
+from qrelmill.operators.entities import known_synonyms
+from qrelmill.operators.terms import term_frequency
 from qrelmill.operators.votes import counted_votes
 from qrelmill.reports.entities import term_synonym_expansion
-from qrelmill.sources.inputs import read_items, read_responses, read_table
-from tests.building import DAY, hit, page, records, request, response, vote
+from qrelmill.sources.inputs import read_items, read_responses, read_searches, read_table
+from tests.building import DAY, entity, hit, page, records, request, response, vote
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 COUNTED = f"WITH {VOTES} SELECT term, language, result, rater_id, rating, score, voted_at FROM counted_votes"
@@ -167,6 +169,28 @@ def test_candidates_are_withheld_for_the_first_reason_that_applies(spark, data_d
     assert reasons == ["blocked_term", "missing_file", "deleted_file", "unsafe_file", "unsafe_file"]
 
 
+def test_a_candidate_is_judged_by_the_page_at_the_end_of_its_renames(spark, data_dir):
+    ends = [page(1, "Unsafe", unsafe=True), page(2, "Deleted", deleted=True), page(3, "Safe", unsafe=False)]
+    renames = {"To unsafe": 1, "To deleted": 2, "To nowhere": 99, "Loop": 13, "To safe": 3, "Twice to safe": 14}
+    renamed = [page(10 + n, *rename) for n, rename in enumerate(renames.items())]
+    renamed[4] |= {"deleted": True, "unsafe": True}
+    folder = data_dir(
+        candidate_records=records(*(f"1,cat,en,{title}," for title in renames)),
+        media_files=ends + renamed,
+        blocked_words=[],
+    )
+    assert dict(candidates_withheld(spark, folder).select("result", "reason").collect()) == {
+        "To unsafe": "unsafe_file",
+        "To deleted": "deleted_file",
+        "To nowhere": "missing_file",
+        "Loop": "missing_file",
+    }
+
+
+def answered(term, titles, language="en", second=0):
+    return response(term, language, [hit(title, 1) for title in titles], second)
+
+
 @pytest.fixture
 def planted_topics(data_dir):
     rng, log, responses = Random(0), [request("unanswered")], []
@@ -192,19 +216,72 @@ def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, plan
     assert {row.term: (row.topic, row.topic_terms) for row in clusters} == {**expected, "unanswered": (None, None)}
 
 
+def test_topics_that_overlap_only_beyond_the_first_page_or_in_an_older_language_are_found(spark, data_dir):
+    responses = []
+    for n in range(3):
+        own = [f"Own {n} {file}" for file in range(12)]
+        responses.append(answered(f"deep {n}", own + [f"Deep {file}" for file in range(45)]))
+        responses.append(answered(f"foreign {n}", [f"Foreign {file}" for file in range(8)], "de"))
+        responses.append(answered(f"foreign {n}", [f"Other {n}"], second=9))
+    folder = data_dir(search_log=[request(row["term"]) for row in responses], search_responses=responses)
+    topics = dict(term_topic_clusters(spark, folder).select("term", "topic").collect())
+    assert topics == {f"{kind} {n}": f"{kind} 0" for kind in ("deep", "foreign") for n in range(3)}
+
+
+def test_terms_that_share_several_results_land_together_and_no_topic_is_giant(spark, large_sample_dir):
+    overlapping = f"""
+        WITH {RESPONSES},
+        links AS (FROM (SELECT DISTINCT term, result FROM all_hits) QUALIFY count(*) OVER (PARTITION BY result) <= 50)
+        SELECT a.term, b.term FROM links a JOIN links b USING (result)
+        WHERE a.term < b.term GROUP BY ALL HAVING count(*) >= 3"""
+    topic = dict(term_topic_clusters(spark, large_sample_dir).dropna().select("term", "topic").collect())
+    pairs = [pair for pair in rows_of(run_sql(overlapping, large_sample_dir)) if topic.keys() >= set(pair)]
+    sizes = Counter(topic.values())
+    assert np.mean([topic[one] == topic[other] for one, other in pairs]) > 0.85
+    assert max(sizes.values()) < len(topic) / 50 and sum(size == 1 for size in sizes.values()) < len(topic) / 50
+
+
 def test_synonyms_hidden_from_the_knowledge_base_are_suggested(spark, large_sample_dir):
-    synonyms = {row[:2] for row in rows_of(term_synonym_expansion(spark, large_sample_dir))}
+    terms = term_frequency(read_searches(spark, large_sample_dir)).select("term")
+    searched = {row.term for row in terms.collect()}
+    named = [row[:2] for row in rows_of(term_synonym_expansion(spark, large_sample_dir))]
+    synonyms = {(term, synonym) for term, synonym in named if term < synonym and synonym in searched}
     half_of_the_items = read_items(spark, large_sample_dir).where(F.xxhash64("id") > 0)
     requests, responses = read_table(spark, large_sample_dir, "search_log"), read_responses(spark, large_sample_dir)
-    unknown = score_term_pairs(requests, responses, half_of_the_items).where(~F.col("known")).toPandas()
-    hidden = np.array([pair in synonyms for pair in zip(unknown.term, unknown.synonym)])
+    pairs = score_term_pairs(requests, responses, half_of_the_items).toPandas()
+    still_known = known_synonyms(half_of_the_items, terms)
+    all_hidden = synonyms - {row[:2] for row in rows_of(still_known)}
+
+    unknown = pairs[~pairs.known]
+    hidden = np.array([pair in all_hidden for pair in zip(unknown.term, unknown.synonym)])
     suggested = (unknown.similarity >= 0.5).to_numpy()
-    assert hidden.sum() > 100
+    assert len(all_hidden) > 500 and hidden.sum() > 0.6 * len(all_hidden)
     assert area_under_curve(hidden, unknown.similarity) > 0.85
-    assert suggested[hidden].mean() > 0.5
+    assert suggested[hidden & (unknown.clients > 0)].mean() > 0.5
+    assert (suggested & hidden).sum() > len(all_hidden) / 3
     assert hidden[suggested].mean() > 4 * hidden.mean()
 
 
+@pytest.mark.parametrize("has_knowledge", [True, False])
+def test_pairs_that_only_share_results_or_that_share_a_word_are_suggested(spark, data_dir, has_knowledge):
+    known = [(f"{letter * 4} alias", f"known {letter * 5}") for letter in "abcdef"]
+    respelled = [("x" * length, "x" * (length - 1) + "y") for length in (255, 256, 5000)]
+    wanted = [("couch", "sofa"), ("red automobile", "red car")]
+    responses = [
+        answered(term, [f"File {n} {file}" for file in range(6)] + ["Everywhere"])
+        for n, pair in enumerate(known + respelled + wanted)
+        for term in pair
+    ]
+    entities = [entity(f"Q{n}", [], [("enwiki", name) for name in pair]) for n, pair in enumerate(known)]
+    folder = data_dir(
+        search_log=[request(row["term"], second=DAY * n) for n, row in enumerate(responses)],
+        search_responses=responses,
+        entities=entities if has_knowledge else [],
+    )
+    suggestions = learned_synonym_suggestions(spark, folder).select("term", "synonym", "learned")
+    assert_same_rows(suggestions, [(*pair, has_knowledge) for pair in (wanted if has_knowledge else known + wanted)])
+
+
 def test_known_synonyms_are_not_suggested(spark, sample_dir):
     suggestions = {row[:2] for row in rows_of(learned_synonym_suggestions(spark, sample_dir))}
     assert suggestions and not suggestions & {row[:2] for row in rows_of(term_synonym_expansion(spark, sample_dir))}
