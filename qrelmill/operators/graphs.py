@@ -55,31 +55,82 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return jumps.select("node", *(F.when(ends, F.col(name)).alias(name) for name in ("target", "hops")))
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that shares a cycle of edges (`node`, `target`) with its `component`, another of its nodes.
+
+    Every node finds the lowest-hashing node that it reaches, and the lowest that reaches it. Where both are one
+    node, that names its component. The nodes of any other cycle agree in both, so only the edges between such
+    nodes are searched again, with another hash. No table ever outgrows the edges.
+    """
+    edges, edges_left = materialize_counted(_inner_edges(edges.where(F.col("node") != F.col("target"))))
+    found, seed = edges.withColumnRenamed("target", "component").limit(0), 0
+    while edges_left:
+        ends = materialize(_lowest_both_ways(edges, edges_left, seed))
+        is_settled = F.col("ends.reached") == F.col("ends.reaching")
+        found = found.union(ends.where(is_settled).select("node", "ends.reached"))
+        unsettled = ends.where(~is_settled)
+        from_unsettled = HotKeys.find(edges, ["node"], edges_left).join(edges, unsettled, ["target"])
+        by_target = unsettled.toDF("target", "target_ends")
+        between = HotKeys.find(edges, ["target"], edges_left).join(from_unsettled, by_target, ["node"])
+        alike = between.where(F.col("ends") == F.col("target_ends"))
+        (edges, edges_left), seed = materialize_counted(_inner_edges(alike)), seed + 1
+    return found.where(F.col("node") != F.col("component"))
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """The distinct (`node`, `target`) of different nodes that some path along the edges connects.
 
-    After each pass the table has every shortest path up to a length that then doubles. Only paths of
-    exactly that length are extended, so each longer one is put together from few pieces.
+    After each pass all shortest paths are known up to a length that then doubles. Only paths of exactly that
+    length are extended, and only new ones are written. The result is quadratic in the length of a path or cycle.
     """
-    reach = 1
-    paths = edges.select("node", "target", F.lit(1).cast("bigint").alias("hops"))
+    pair, reach, known = ["node", "target"], 1, None
+    paths = edges.select(*pair, F.lit(1).cast("bigint").alias("hops"))
     while True:
-        shortest = (
-            paths.where(F.col("node") != F.col("target"))
-            .groupBy("node", "target")
-            .agg(F.min("hops").alias("hops"))
-        )
-        full_length = F.col("hops") == reach
-        known, longest = materialize_counted(shortest, full_length)
+        shortest = paths.where(F.col("node") != F.col("target")).groupBy(*pair).agg(F.min("hops").alias("hops"))
+        unknown = shortest if known is None else shortest.join(known, pair, "left_anti")
+        new, longest = materialize_counted(unknown, F.col("hops") == reach)
+        known = new if known is None else known.union(new)
         if not longest:
-            return known.select("node", "target")
-        heads = known.where(full_length).select("node", F.col("target").alias("via"))
+            return known.select(*pair)
+        heads = new.where(F.col("hops") == reach).select("node", F.col("target").alias("via"))
         tails = known.select(F.col("node").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
-        extended = lookup(heads, tails, ["via"], spread_by=["node"]).drop("via")
-        paths = known.unionByName(extended)
+        paths = lookup(heads, tails, ["via"], spread_by=["node"])
         reach *= 2
 
 
+def _inner_edges(edges: DataFrame) -> DataFrame:
+    """The edges that have one before and one after them, as those of a cycle do."""
+    edges = edges.select("node", "target")
+    entered, left = edges.select("target").distinct().toDF("node"), edges.select("node").distinct().toDF("target")
+    return edges.join(entered, "node", "left_semi").join(left, "target", "left_semi").select("node", "target")
+
+
+def _lowest_both_ways(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+    """Per `node`, its `ends`.
+
+    In each pass a node asks its neighbours, its lowest so far and a `far` node for their lowest. That one lies
+    twice as many steps away each time, so a long cycle takes few passes.
+    """
+    forward = F.struct(F.lit(True).alias("forward"), "node", F.col("target").alias("asked"))
+    backward = F.struct(F.lit(False).alias("forward"), F.col("target").alias("node"), F.col("node").alias("asked"))
+    neighbours = edges.select(F.inline(F.array(forward, backward)))
+    lowest = neighbours.select(F.explode(F.lit([True, False])).alias("forward"), "node", F.col("node").alias("lowest"))
+    offers = neighbours.select("forward", "node", F.col("asked").alias("lowest"), F.col("asked").alias("far"))
+    rank, changed = F.struct(seeded_hash(seed, "lowest", "lowest"), "lowest", "is_new"), True
+    while changed:
+        both = lowest.unionByName(offers.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        best = both.groupBy("forward", "node").agg(F.min(rank).alias("best"), F.min("far").alias("far"))
+        best, changed = materialize_counted(best, F.col("best.is_new"))
+        lowest = best.select("forward", "node", "best.lowest")
+        jumps = best.select("forward", "node", F.col("far").alias("asked"), F.lit(True).alias("jumps")).dropna()
+        asking = neighbours.union(lowest).unionByName(jumps, allowMissingColumns=True)
+        answers = best.select("forward", F.col("node").alias("asked"), "best.lowest", "far")
+        answered = HotKeys.find(asking, ["forward", "asked"], 5 * edge_count).join(asking, answers, ["node"])
+        offers = answered.select(*lowest.columns, F.when(F.col("jumps"), F.col("far")).alias("far"))
+    reached, reaching = F.max_by("lowest", "forward").alias("reached"), F.min_by("lowest", "forward").alias("reaching")
+    return lowest.groupBy("node").agg(F.struct(reached, reaching).alias("ends"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     return (

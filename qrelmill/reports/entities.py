@@ -7,16 +7,18 @@ from qrelmill.defaults import INSTANCE_PROPERTY, SNAPSHOT, SUBCLASS_PROPERTY
 from qrelmill.functions.text import normalize_term
 from qrelmill.operators.entities import (
     claim_targets,
+    entities_per_name,
     entity_names,
     explode_claims,
     explode_sitelinks,
-    is_usable_link,
     known_synonyms,
+    names_by_language,
     ranked_images,
     site_language,
     usable_links,
 )
-from qrelmill.operators.graphs import connected_components, transitive_closure
+from qrelmill.operators.graphs import connected_components
+from qrelmill.operators.hierarchy import roll_up
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_unique_ids
 from qrelmill.operators.terms import term_searches
@@ -43,16 +45,8 @@ def entity_sitelinks_flatten(spark: SparkSession, data_dir: str, snapshot: str =
 
 def term_entity_exact_match(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) -> DataFrame:
     """For each logged term and language, the entities whose page title it is, and the id if there is one."""
-    matches = (
-        explode_sitelinks(read_items(spark, data_dir, snapshot))
-        .where(is_usable_link(F.col("link")))
-        .transform(site_language)
-        .select(normalize_term("link.title").alias("term"), F.col("language").alias("lang"), "id")
-        .where(F.col("term") != "")
-        .distinct()
-        .groupBy("term", "lang")
-        .agg(F.count("*").alias("matches"), F.when(F.count("*") == 1, F.min("id")).alias("entity_id"))
-    )
+    names = names_by_language(read_items(spark, data_dir, snapshot))
+    matches = entities_per_name(names).withColumnRenamed("language", "lang")
     searched = term_searches(read_searches(spark, data_dir), "lang")
     return searched.join(matches, ["term", "lang"], "left").fillna({"matches": 0})
 
@@ -99,24 +93,7 @@ def judgment_class_coverage(spark: SparkSession, data_dir: str, snapshot: str =
         )
         .distinct()
     )
-    # No member can reach a class that nothing points to, so its way up need not be followed.
-    pointed_to = items.select(F.explode("classes").alias("node")).union(items.select(F.explode("parents")))
-    steps_up = items.select(F.col("id").alias("node"), F.explode("parents").alias("target"))
-    above = transitive_closure(steps_up.join(pointed_to.distinct(), "node", "left_semi"))
-    direct = checkpoint(
-        items.groupBy("classes")
-        .agg(F.count("*").alias("members"), F.count_if("judged").alias("judged_members"))
-        .transform(assign_unique_ids, "combination")
-        .select("combination", "members", "judged_members", F.explode("classes").alias("class_id"))
-    )
-    inherited = (
-        lookup(direct, above.withColumnRenamed("node", "class_id"), ["class_id"], spread_by=["combination"])
-        .withColumn("class_id", F.col("target"))
-        .drop("target")
-    )
-    return (
-        direct.unionByName(inherited)
-        .distinct()
-        .groupBy("class_id")
-        .agg(F.sum("members").alias("members"), F.sum("judged_members").alias("judged_members"))
+    combinations = items.groupBy("classes").agg(
+        F.count("*").alias("members"), F.count_if("judged").alias("judged_members")
     )
+    return roll_up(combinations, items.select(F.col("id").alias("node"), F.explode("parents").alias("target")))

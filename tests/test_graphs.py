@@ -1,7 +1,11 @@
 from itertools import pairwise, product
 from random import Random
 
+from pyspark.sql import functions as F
+
+from qrelmill import workspace
 from qrelmill.operators.graphs import connected_components, follow_pointers, transitive_closure
+from qrelmill.operators.hierarchy import roll_up
 from qrelmill.operators.spelling import likely_corrections
 from tests.comparing import assert_same_rows, rows_of
 
@@ -40,6 +44,33 @@ def test_the_closure_equals_a_search_from_every_node(spark):
     assert_same_rows(transitive_closure(spark.createDataFrame(edges, "node bigint, target bigint")), expected)
 
 
+def test_counts_roll_up_through_cycles_chains_and_diamonds_once_each(spark):
+    rng = Random(3)
+    steps = [*pairwise([*range(20), 0]), *pairwise(range(19, 40)), *pairwise([50, 51, 52, 50]), (39, 50), (30, 52)]
+    steps += [(rng.randrange(45, 120), rng.randrange(53, 120)) for _ in range(90)]
+    groups = [(rng.sample(range(125), rng.randrange(4)), rng.randrange(1, 9)) for _ in range(60)]
+    expected = {}
+    for classes, members in groups:
+        for class_id in set(classes).union(*(reachable(steps, start) for start in classes)):
+            expected[class_id] = expected.get(class_id, 0) + members
+    rolled = roll_up(
+        spark.createDataFrame(groups, "classes array<bigint>, members bigint"),
+        spark.createDataFrame(steps, "node bigint, target bigint"),
+    )
+    assert_same_rows(rolled, expected.items())
+
+
+def test_a_long_cycle_below_a_long_chain_rolls_up_in_tables_of_linear_size(spark, monkeypatch):
+    cycle, size, tables, store = 20_000, 21_000, [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df: tables.append(store(df)) or tables[-1])
+    node = F.col("id")
+    steps = spark.range(size - 1).select(node, node + 1).union(spark.range(1).select(node + cycle - 1, node))
+    groups = spark.range(size).select(F.array(node).alias("classes"), F.lit(1).alias("members"))
+    rolled = roll_up(groups, steps.toDF("node", "target"))
+    assert_same_rows(rolled, [(n, max(cycle, n + 1)) for n in range(size)])
+    assert len(tables) < 150 and max(table.count() for table in tables) <= 2 * size
+
+
 def test_pointers_are_followed_to_their_end_or_found_to_loop(spark):
     rng = Random(0)
     pointers = {n: n + 1 for n in range(300)} | {1000 + n: 1000 + rng.randrange(110) for n in range(100)}
