@@ -1,5 +1,6 @@
 """The corpus tables, and intermediate tables that are about as large as the corpus."""
 
+import re
 import threading
 from collections import Counter
 from collections.abc import Iterator
@@ -42,7 +43,9 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     keyed = rows.where(F.col(key).isNotNull())
     if not keyed.groupBy(key).count().where(F.col("count") > 1).count():
         return keyed
-    return keyed.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    comparable = [F.col("row")[name] for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    nested = keyed.select(F.struct("*").alias("row")).groupBy(F.col("row")[key])
+    return nested.agg(F.max_by("row", F.struct(*comparable)).alias("greatest")).select("greatest.*")
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from qrelmill.llm import mixing
 from qrelmill.llm.mixing import Recipe, capped_targets, deal_blocks, hypergeometric, mix, mix_shares, share_of_shard
@@ -94,6 +95,7 @@ def test_shards_are_shuffled_alike_however_the_input_lies(spark, as_if_large):
 def test_null_and_repeated_ids_clashing_columns_and_no_words(spark):
     rows = [(None, "no id"), (1, "twice"), (1, "twice"), (2, None)]
     docs = with_columns_named(frame_of(spark, "documents", rows), "row size block name ticket shard target")
+    docs = docs.withColumn("un.ordered", F.create_map("name", "text"))
     assert_same_rows(mix(docs).select("doc_id", "size", "shard"), [(1, "size", 0)])
     assert mix(documents(spark, [None, " "])).collect() == mix(documents(spark, [])).collect() == []
 
