@@ -2,9 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns of `documents`, and no others. Any column may be null, and an empty table stays empty.
-
-    spark-submit --conf spark.checkpoint.dir=<shared folder> --conf spark.qrelmill.pseudonyms.secret=<key> \
-        corpus_pipeline.py <data folder> <output folder>
+Run this file with `spark-submit`, giving it a data folder and a new output folder.
 """
 
 import argparse

@@ -86,7 +86,7 @@ class TreeBuilder:
         self._depths_of: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
         self._hiding_selectors: set[str] = set()
-        self._parse(page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+        self._parse(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
 
     def _parse(self, page: str) -> None:
         at = 0
@@ -201,7 +201,7 @@ def _attributes(inside: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _is_folded(element: Element) -> bool:
