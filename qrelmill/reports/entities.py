@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import INSTANCE_PROPERTY, SNAPSHOT, SUBCLASS_PROPERTY
-from qrelmill.functions.text import normalize_term
 from qrelmill.operators.entities import (
     claim_targets,
     entities_per_name,

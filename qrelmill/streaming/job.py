@@ -65,6 +65,9 @@ class StreamJob(ABC):
     # The input table whose rows the job consumes.
     table: str
 
+    # Whether `store` always reads its whole batch, and as a rule just once, so that it needs no checkpoint.
+    reads_batch_once = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -99,4 +102,4 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Spark commits streaming state only as a batch is read, so all of it is read, and only once.
-        self.store(checkpoint(batch), number)
+        self.store(batch if self.reads_batch_once else checkpoint(batch), number)

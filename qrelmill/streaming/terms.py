@@ -15,6 +15,7 @@ class TermStats(StreamJob):
     """Keeps each term's frequency and languages in Spark's state, and publishes the terms that change."""
 
     table = "search_log"
+    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -25,7 +26,10 @@ class TermStats(StreamJob):
         return searches(stream).groupBy("term").agg(F.count("ip").alias("freq"), languages)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.terms.upsert(batch, number)
+        if number > self.terms.version():
+            self.terms.upsert(batch, number)
+        else:
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.terms.read()
