@@ -98,10 +98,17 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     as the greatest of them. The result depends on the rows and the recipe, not on how the rows are partitioned.
     """
     unique = one_row_per_id(docs.drop("epoch", "shard", "position"), "doc_id")
-    drawn = unique.select("doc_id", F.struct("*").alias("row")).join(plan_mix(unique, recipe).draws, "doc_id")
-    ticket = seeded_hash(recipe.seed, "shuffle", "doc_id", "epoch")
-    position = F.row_number().over(Window.partitionBy("shard").orderBy(ticket, "doc_id", "epoch")) - 1
-    return drawn.select("row.*", "epoch", "shard", position.alias("position"))
+    # The draws grow with the corpus, so they are never broadcast, and hashing them spares the texts a sort.
+    draws = plan_mix(unique, recipe).draws.hint("shuffle_hash")
+    drawn = unique.select("doc_id", F.struct("*").alias("row")).join(draws, "doc_id")
+    order = ("ticket", "doc_id", "epoch")
+    shuffled = (
+        drawn.withColumn("ticket", seeded_hash(recipe.seed, "shuffle", "doc_id", "epoch"))
+        .repartition("shard")
+        .sortWithinPartitions("shard", *order)
+    )
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
+    return shuffled.select("row.*", "epoch", "shard", position.alias("position"))
 
 
 def mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:

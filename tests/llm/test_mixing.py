@@ -88,6 +88,7 @@ def test_shards_are_shuffled_alike_however_the_input_lies(spark, as_if_large):
         assert shard.position.tolist() == list(range(200))
         assert 70 < (shard.source == "hot").sum() < 130 and (shard.source != shard.source.shift()).sum() > 60
     again = mix(frame_of(spark, "documents", rows[::-1]).repartition(7), recipe)
+    assert [row.doc_id for row in again.select("doc_id").collect()] == mixed.doc_id.tolist()
     columns = ["doc_id", "shard", "position"]
     assert_same_rows(again.select(*columns), mixed[columns].itertuples(index=False))
 

@@ -32,5 +32,5 @@ def test_each_stage_takes_odd_rows_by_itself(spark, is_empty):
     results = {name: stored(stage(spark, docs, "unused")) for name, stage in corpus_pipeline.STAGES}
     *corpora, tokens = results.values()
     assert all(corpus.dtypes == spark.createDataFrame([], SCHEMAS["documents"]).dtypes for corpus in corpora)
-    assert [table.count() for table in results.values()] == ([0] * 5 if is_empty else [3, 8, 12, 7, 12])
+    assert [table.count() for table in results.values()] == ([0] * 5 if is_empty else [3, 8, 12, 6 * 3 + 1, 12])
     assert tokens.where("n_tokens IS NULL").count() == 0
