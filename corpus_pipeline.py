@@ -18,6 +18,9 @@ from qrelmill.llm.quality import check_rules, judge_by_host
 from qrelmill.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
 from qrelmill.session import build_session
 
+# Workers handle a few megabytes of text at a time. Larger batches only cost memory, on both sides of the pipe.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the rules and come from no rejected source. Null and empty texts are too short."""
@@ -26,6 +29,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of copies. Rows without an id go; repeated rows stay once."""
+    spark.conf.set(*_SMALL_BATCHES)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -43,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and the text that they decode to. A null text has no tokens."""
+    spark.conf.set(*_SMALL_BATCHES)
     tokens = encode(docs.select("doc_id", "lang", "source", "text"), views=DECODED)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return tokens.select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded_text")
