@@ -5,7 +5,6 @@ order takes about 7 bytes per hash, and little for the fields beside it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.llm.words import run_starts
 
-BLOCKS = "shard int, n_records int, payload binary"
+BLOCKS = "shard int, n_records int, fields array<binary>"
 
 # One task holds a shard's records in memory, so a shard stands for at most this much text.
 TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
@@ -36,17 +35,13 @@ def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
 def pack_blocks(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """`BLOCKS` rows for a structured array whose records are grouped by their `shards`."""
     starts = run_starts(shards)
-    bounds = list(pairwise([*starts.tolist(), len(records)]))
-    # The same byte of all records compresses far better than one record after another.
-    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
+    blocks = np.split(records, starts)[1:]
+    fields = [[_compressed(block[name]) for name in records.dtype.names] for block in blocks]
     return pa.record_batch(
         {
             "shard": shards[starts].astype(np.int32),
-            "n_records": pa.array([stop - start for start, stop in bounds], pa.int32()),
-            "payload": pa.array(
-                [pa.compress(planes[:, start:stop].tobytes(), "zstd", asbytes=True) for start, stop in bounds],
-                pa.binary(),
-            ),
+            "n_records": pa.array(map(len, blocks), pa.int32()),
+            "fields": pa.array(fields, pa.list_(pa.binary())),
         }
     )
 
@@ -60,17 +55,31 @@ def map_shards(
 ) -> DataFrame:
     """Give each shard its own task, and there call `function` with its number and all its records."""
 
-    def unpacked(n_records: int, payload: pa.Buffer) -> np.ndarray:
-        planes = np.frombuffer(pa.decompress(payload, n_records * record_type.itemsize, "zstd"), np.uint8)
-        return planes.reshape(record_type.itemsize, n_records).T.ravel()
-
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, content = None, bytearray()
         for batch in batches:
-            for number, n_records, payload in zip(*batch.columns):
-                shard = number.as_py()
-                content += unpacked(n_records.as_py(), payload.as_buffer()).data
+            for number, n_records, fields in zip(*batch.columns):
+                shard, block = number.as_py(), np.empty(n_records.as_py(), record_type)
+                for name, field in zip(record_type.names, fields.values):
+                    block[name] = _decompressed(field.as_buffer(), like=block[name])
+                content += block.view(np.uint8).data
         if content:
             yield from function(shard, np.frombuffer(content, record_type))
 
     return blocks.repartitionById(1 << shard_bits, "shard").mapInArrow(per_shard, schema)
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """Integers have little variety in their upper bytes, so those are put side by side. Fractions repeat whole."""
+    by_record = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
+    return pa.compress(by_record.tobytes(_byte_order_of(values)), "zstd", asbytes=True)
+
+
+def _decompressed(content: pa.Buffer, like: np.ndarray) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(content, like.nbytes, "zstd"), np.uint8)
+    by_record = flat.reshape(len(like), -1, order=_byte_order_of(like))
+    return by_record.ravel().view(like.dtype).reshape(like.shape)
+
+
+def _byte_order_of(values: np.ndarray) -> str:
+    return "C" if values.dtype.kind == "f" else "F"
