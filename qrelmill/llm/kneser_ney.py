@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.llm.hash_arrays import MappedTable, open_table, pack_shard, write_shards
-from qrelmill.llm.shards import BLOCKS, map_shards, pack_blocks, shard_bits_for, shard_of
+from qrelmill.llm.shards import map_shards, shard_bits_for, shard_of
 from qrelmill.llm.tables import read_corpus_table, releasing_shuffles
-from qrelmill.llm.words import GOLDEN_GAMMA, run_starts, scramble, slice_bounds, starts_of, text_slices, word_hashes
+from qrelmill.llm.words import GOLDEN_GAMMA, run_starts, scramble, slice_bounds, starts_of, word_hashes
 from qrelmill.sources.files import read_text, write_text
 from qrelmill.workspace import new_folder
 
@@ -144,18 +144,17 @@ def _count_level(texts: DataFrame, length: int, longer: Level | None, folder: st
     width = 4 if longer else 1
     record_type = np.dtype([("hash", np.uint64), ("values", np.float64, (width,))])
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            ngrams, starts = _ngrams(part["text"], length + bool(longer))
-            values = np.ones((width, len(ngrams[0])))
-            values[_COUNT, starts] = 0
-            if longer:
-                own = longer_table.get(ngrams[length])
-                values[_ADJUSTED] = share = values[_COUNT] / np.maximum(own[_COUNT], 1)
-                values[_CONTEXT_TOTAL] = np.roll(share * own[_ADJUSTED], -1)
-                values[_CONTEXT_DISCOUNT] = np.roll(share * longer.discount_of(own[_ADJUSTED]), -1)
-            records = _summed(ngrams[length - 1], values, record_type)
-            yield pack_blocks(records, shard_of(records["hash"], shard_bits))
+    def tally(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ngrams, starts = _ngrams(part["text"], length + bool(longer))
+        values = np.ones((width, len(ngrams[0])))
+        values[_COUNT, starts] = 0
+        if longer:
+            own = longer_table.get(ngrams[length])
+            values[_ADJUSTED] = share = values[_COUNT] / np.maximum(own[_COUNT], 1)
+            values[_CONTEXT_TOTAL] = np.roll(share * own[_ADJUSTED], -1)
+            values[_CONTEXT_DISCOUNT] = np.roll(share * longer.discount_of(own[_ADJUSTED]), -1)
+        records = _summed(ngrams[length - 1], values, record_type)
+        yield records, shard_of(records["hash"], shard_bits)
 
     def finish(shard: int, tallies: np.ndarray) -> Iterator[pa.RecordBatch]:
         records = _summed(tallies["hash"], tallies["values"].T, record_type)
@@ -172,7 +171,7 @@ def _count_level(texts: DataFrame, length: int, longer: Level | None, folder: st
         )
 
     schema = ", ".join(["shard bigint", "content binary", *(f"`{name}` bigint" for name in _SUMS)])
-    shards = map_shards(texts.mapInArrow(tally, BLOCKS), shard_bits, record_type, finish, schema)
+    shards = map_shards(texts, shard_bits, record_type, tally, finish, schema)
     table, totals = f"{length}-grams-{uuid.uuid4().hex}", Observation()
     with releasing_shuffles(texts.sparkSession):
         write_shards(shards.observe(totals, *(F.sum(name).alias(name) for name in _SUMS)), f"{folder}/{table}")

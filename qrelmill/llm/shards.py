@@ -5,19 +5,24 @@ order takes about 7 bytes per hash, and little for the fields beside it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qrelmill.llm.words import run_starts
-
-BLOCKS = "shard int, n_records int, fields array<binary>"
+from qrelmill.llm.words import run_starts, text_slices
 
 # One task holds a shard's records in memory, so a shard stands for at most this much text.
 TEXT_BYTES_PER_SHARD = 16 * 1024 * 1024
+# Blocks would get tiny if a slice were split among too many tasks. One shuffle therefore settles at most this many
+# bits of a record's shard, which is enough for 64 GB of text. A second shuffle reaches 256 TB.
+HOP_BITS = 12
+
+_BLOCKS = "task int, n_records int, fields array<binary>"
 
 
 def shard_bits_for(docs: DataFrame) -> int:
@@ -32,41 +37,66 @@ def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
     return hashes >> np.uint64(64 - shard_bits)
 
 
-def pack_blocks(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """`BLOCKS` rows for a structured array whose records are grouped by their `shards`."""
-    starts = run_starts(shards)
-    blocks = np.split(records, starts)[1:]
-    fields = [[_compressed(block[name]) for name in records.dtype.names] for block in blocks]
+def map_shards(
+    rows: DataFrame,
+    shard_bits: int,
+    record_type: np.dtype,
+    records_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]],
+    per_shard: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Turn slices of text into records, and call `per_shard` with each shard's number and records, in its own task.
+
+    `records_of` yields structured arrays, each with the ascending shards that its records go to.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch], open_bits: int) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(text_slices(batches)):
+            sender = hash((TaskContext.get().partitionId(), number))
+            yield from (_blocks(records, shards, sender, open_bits) for records, shards in records_of(part))
+
+    def pass_on(batches: Iterator[pa.RecordBatch], open_bits: int) -> Iterator[pa.RecordBatch]:
+        for here, addressed in _received(batches, np.dtype([*record_type.descr, ("shard", np.int32)])):
+            ordered = addressed[np.argsort(addressed["shard"], kind="stable")]
+            yield _blocks(ordered[list(record_type.names)], ordered["shard"], here, open_bits)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, records in _received(batches, record_type):
+            yield from per_shard(shard, records)
+
+    for settled_bits in range(0, shard_bits, HOP_BITS):
+        hop = partial(pass_on if settled_bits else send, open_bits=max(shard_bits - settled_bits - HOP_BITS, 0))
+        rows = rows.mapInArrow(hop, _BLOCKS).repartitionById(1 << shard_bits, "task")
+    return rows.mapInArrow(finish, schema)
+
+
+def _blocks(records: np.ndarray, shards: np.ndarray, sender: int, open_bits: int) -> pa.RecordBatch:
+    """One block per task. A task's number is that of the records' shard, but for the sender's last `open_bits`."""
+    shards = shards.astype(np.int32)
+    tasks = (shards >> open_bits << open_bits) | sender % (1 << open_bits)
+    starts = run_starts(tasks)
+    columns = [records[name] for name in records.dtype.names] + [shards] * bool(open_bits)
+    blocks = list(zip(*(np.split(column, starts)[1:] for column in columns)))
     return pa.record_batch(
         {
-            "shard": shards[starts].astype(np.int32),
-            "n_records": pa.array(map(len, blocks), pa.int32()),
-            "fields": pa.array(fields, pa.list_(pa.binary())),
+            "task": tasks[starts],
+            "n_records": pa.array([len(block[0]) for block in blocks], pa.int32()),
+            "fields": pa.array([list(map(_compressed, block)) for block in blocks], pa.list_(pa.binary())),
         }
     )
 
 
-def map_shards(
-    blocks: DataFrame,
-    shard_bits: int,
-    record_type: np.dtype,
-    function: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Give each shard its own task, and there call `function` with its number and all its records."""
-
-    def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, content = None, bytearray()
-        for batch in batches:
-            for number, n_records, fields in zip(*batch.columns):
-                shard, block = number.as_py(), np.empty(n_records.as_py(), record_type)
-                for name, field in zip(record_type.names, fields.values):
-                    block[name] = _decompressed(field.as_buffer(), like=block[name])
-                content += block.view(np.uint8).data
-        if content:
-            yield from function(shard, np.frombuffer(content, record_type))
-
-    return blocks.repartitionById(1 << shard_bits, "shard").mapInArrow(per_shard, schema)
+def _received(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    """This task's number and records, if it has any."""
+    task, content = None, bytearray()
+    for batch in batches:
+        for task, n_records, fields in zip(*batch.columns):
+            block = np.empty(n_records.as_py(), record_type)
+            for name, field in zip(record_type.names, fields.values):
+                block[name] = _decompressed(field.as_buffer(), like=block[name])
+            content += block.view(np.uint8).data
+    if content:
+        yield task.as_py(), np.frombuffer(content, record_type)
 
 
 def _compressed(values: np.ndarray) -> bytes:

@@ -15,9 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qrelmill.llm.shards import BLOCKS, map_shards, pack_blocks, shard_bits_for, shard_of
+from qrelmill.llm.shards import map_shards, shard_bits_for, shard_of
 from qrelmill.llm.tables import one_row_per_id, read_corpus_table, stored
-from qrelmill.llm.words import text_slices, window_hashes, word_hashes
+from qrelmill.llm.words import scramble, text_slices, window_hashes, word_hashes
 from qrelmill.operators.joins import HotKeys
 
 WINDOW_WORDS = 13
@@ -98,19 +98,18 @@ def _repeated_kmers(texts: DataFrame, window_words: int) -> DataFrame:
     """Every occurrence (`kmer`, `doc_id`, `start`) of the windows that the corpus has more than once."""
     shard_bits = shard_bits_for(texts)
 
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            kmers = window_hashes(word_hashes(part["text"]), window_words)
-            order = np.argsort(kmers.values)
-            records = np.empty(len(order), _OCCURRENCE)
-            records["kmer"], records["start"] = kmers.values[order], kmers.positions()[order]
-            records["doc_id"] = np.repeat(part["doc_id"].to_numpy(), kmers.counts)[order]
-            is_later, records["is_repeated"] = _repeats(records["kmer"])
-            # A window's shard hears of it once per slice. Its other occurrences are known to be repeats
-            # already and may go anywhere, so a passage that a third of the corpus has floods no shard.
-            firsts, later = records.compress(~is_later), records.compress(is_later)
-            yield pack_blocks(firsts, shard_of(firsts["kmer"], shard_bits))
-            yield pack_blocks(later, (np.arange(len(later)) << shard_bits) // max(len(later), 1))
+    def announce(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        kmers = window_hashes(word_hashes(part["text"]), window_words)
+        order = np.argsort(kmers.values)
+        records = np.empty(len(order), _OCCURRENCE)
+        records["kmer"], records["start"] = kmers.values[order], kmers.positions()[order]
+        records["doc_id"] = np.repeat(part["doc_id"].to_numpy(), kmers.counts)[order]
+        is_later, records["is_repeated"] = _repeats(records["kmer"])
+        # A window's shard hears of it once per slice. Its other occurrences are known to be repeats
+        # already and may go anywhere, so a passage that a third of the corpus has floods no shard.
+        firsts, later = records.compress(~is_later), records.compress(is_later)
+        yield firsts, shard_of(firsts["kmer"], shard_bits)
+        yield later, np.sort(shard_of(scramble((later["doc_id"] << 31 ^ later["start"]).view(np.uint64)), shard_bits))
 
     def keep_repeated(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(records["kmer"])
@@ -118,8 +117,7 @@ def _repeated_kmers(texts: DataFrame, window_words: int) -> DataFrame:
         table = pa.table({"kmer": kept["kmer"].astype(np.int64), "doc_id": kept["doc_id"], "start": kept["start"]})
         yield from table.to_batches(_ROWS_PER_BATCH)
 
-    blocks = texts.mapInArrow(announce, BLOCKS)
-    return map_shards(blocks, shard_bits, _OCCURRENCE, keep_repeated, "kmer bigint, doc_id bigint, start int")
+    return map_shards(texts, shard_bits, _OCCURRENCE, announce, keep_repeated, "kmer bigint, doc_id bigint, start int")
 
 
 def _repeats(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from qrelmill.llm import shards
 from qrelmill.llm.hash_arrays import MappedTable, open_table, pack_shard, write_shards
 from qrelmill.llm.kneser_ney import LanguageModel, document_perplexity, score, train
 from tests.comparing import assert_same_rows
@@ -58,8 +59,9 @@ class LocalModel:
         return sum(log10(self.probability(ngram)) for ngram in self.ngrams(text))
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_textbook_model(spark, order):
+@pytest.mark.parametrize(("order", "hop_bits"), [(1, 12), (2, 1), (4, 12)])
+def test_scores_equal_the_textbook_model(spark, monkeypatch, order, hop_bits):
+    monkeypatch.setattr(shards, "HOP_BITS", hop_bits)
     rng = Random(order)
     training = [prose(rng, rng.randrange(60), 300) for _ in range(300)] + ODD_TEXTS * 2
     texts = training[:20] + ODD_TEXTS + [prose(rng, 50, 900) for _ in range(20)]

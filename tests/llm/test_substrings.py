@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qrelmill.llm import substrings
+from qrelmill.llm import shards, substrings
 from qrelmill.llm.substrings import remove_repeated_passages, unrepeated_text_digests
 from qrelmill.llm.words import Hashes, window_hashes
 from tests.comparing import assert_same_rows, rows_of
@@ -48,8 +48,9 @@ def test_digests_equal_a_scan_of_all_windows(spark, sample_dir, tmp_path):
     assert_same_rows(digests.select("doc_id", "n_words", "n_removed", "kept_sha256"), expected)
 
 
-@pytest.mark.parametrize("width", [1, 7])
-def test_a_graph_full_of_branches_and_cycles(spark, as_if_large, width):
+@pytest.mark.parametrize(("width", "hop_bits"), [(1, 12), (7, 2)])
+def test_a_graph_full_of_branches_and_cycles(spark, as_if_large, monkeypatch, width, hop_bits):
+    monkeypatch.setattr(shards, "HOP_BITS", hop_bits)
     rng = Random(width)
     texts = [" ".join(rng.choices("abc", [6, 2, 1], k=rng.randrange(50))) for _ in range(150)] + ["a b " * 20] * 2
     rows = remove_repeated_passages(documents(spark, texts), width).orderBy("doc_id").collect()
