@@ -64,6 +64,9 @@ def map_shards(
         for shard, records in _received(batches, record_type):
             yield from per_shard(shard, records)
 
+    if shard_bits > HOP_BITS:
+        # A record's way then depends on its slice, so a task that is run again must cut the same slices.
+        rows = rows.sortWithinPartitions(*rows.columns)
     for settled_bits in range(0, shard_bits, HOP_BITS):
         hop = partial(pass_on if settled_bits else send, open_bits=max(shard_bits - settled_bits - HOP_BITS, 0))
         rows = rows.mapInArrow(hop, _BLOCKS).repartitionById(1 << shard_bits, "task")

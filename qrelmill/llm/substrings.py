@@ -100,7 +100,7 @@ def _repeated_kmers(texts: DataFrame, window_words: int) -> DataFrame:
 
     def announce(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         kmers = window_hashes(word_hashes(part["text"]), window_words)
-        order = np.argsort(kmers.values)
+        order = np.argsort(kmers.values, kind="stable")
         records = np.empty(len(order), _OCCURRENCE)
         records["kmer"], records["start"] = kmers.values[order], kmers.positions()[order]
         records["doc_id"] = np.repeat(part["doc_id"].to_numpy(), kmers.counts)[order]
@@ -117,7 +117,9 @@ def _repeated_kmers(texts: DataFrame, window_words: int) -> DataFrame:
         table = pa.table({"kmer": kept["kmer"].astype(np.int64), "doc_id": kept["doc_id"], "start": kept["start"]})
         yield from table.to_batches(_ROWS_PER_BATCH)
 
-    return map_shards(texts, shard_bits, _OCCURRENCE, announce, keep_repeated, "kmer bigint, doc_id bigint, start int")
+    # Where an occurrence goes depends on its slice, so a task that is run again must cut the same slices.
+    in_order, schema = texts.sortWithinPartitions("doc_id"), "kmer bigint, doc_id bigint, start int"
+    return map_shards(in_order, shard_bits, _OCCURRENCE, announce, keep_repeated, schema)
 
 
 def _repeats(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
