@@ -1,12 +1,7 @@
 """Streaming jobs that keep ratings current as votes and entity versions arrive, in any order."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from qrelmill.defaults import ITEM_TYPE
 from qrelmill.functions.clock import utc_day
@@ -14,7 +9,7 @@ from qrelmill.operators.entities import ranked_images, usable_links
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import judgments_of
 from qrelmill.operators.ordering import latest_per_group
-from qrelmill.operators.votes import BALLOT, counted_votes, is_counted, majority
+from qrelmill.operators.votes import BALLOT, counted_votes, is_counted, majority, tally_votes
 from qrelmill.schemas import ENTITY_ID_COLUMN, ITEM
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
 from qrelmill.streaming.job import StreamJob, days_of
@@ -32,10 +27,10 @@ CURRENT_JUDGMENTS = (
 class VoteConsensus(StreamJob):
     """Keeps each item's majority rating, with a rater's later vote replacing or withdrawing the earlier.
 
-    Spark's state holds each rater's last vote per item, so an item with very many raters is spread over all
+    Spark's state has one row of fixed size per rater and item, so an item with very many raters is spread over all
     tasks. It reports each change with the vote that it replaces, and the difference is added to the stored tally.
-    Only the time of an item's latest vote cannot be worked out that way, when that very vote is withdrawn. For
-    that case the changes are also logged, under the day on which their item was first voted on.
+    An item is counted anew only when its latest vote is withdrawn, or when a rater who has changed sides repeats
+    an earlier rating. For that the changes are also logged, under the day on which their item was first voted on.
     """
 
     table = "rater_votes"
@@ -52,22 +47,22 @@ class VoteConsensus(StreamJob):
         if number <= self.consensus.version():
             return
         tallies = materialize(self._tallies_after(batch))
-        logged = batch.drop("old_rating", "old_voted_at")
+        logged = batch.drop("old_rating", "old_voted_at", "is_old_lost")
         self.ballots.append(lookup(logged, tallies.select(*ITEM, "day"), ITEM, spread_by=["rater_id"]), number)
 
-        voted = tallies.where(F.col("positives") + F.col("negatives") > 0)
-        stale = voted.where("is_stale").drop("last_voted_at")
+        stale = tallies.where("is_stale").select(*ITEM, "day")
+        voted = tallies.where(~F.col("is_stale") & _has_votes()).drop("is_stale").withColumn("rating", majority())
         if days := days_of(stale):
-            ballots = lookup(self.ballots.read(days), stale.select(*ITEM), ITEM, ["rater_id"], "left_semi")
-            latest = counted_votes(ballots).groupBy(*ITEM).agg(F.max("voted_at").alias("last_voted_at"))
-            voted = voted.where(~F.col("is_stale")).unionByName(stale.join(latest, list(ITEM)))
-        self.consensus.upsert(voted.withColumn("rating", majority()).drop("is_stale"), number, remove=tallies)
+            ballots = lookup(self.ballots.read(days), stale, stale.columns, ["rater_id"], "left_semi")
+            latest, day = F.max("voted_at").alias("last_voted_at"), F.min("day").alias("day")
+            voted = voted.unionByName(tally_votes(counted_votes(ballots), latest, day))
+        self.consensus.upsert(voted, number, remove=tallies)
 
     def result(self) -> DataFrame:
         return self.consensus.read().drop("day")
 
     def _tallies_after(self, changes: DataFrame) -> DataFrame:
-        """The changed items' tallies. `is_stale` marks those whose `last_voted_at` may be of a withdrawn vote."""
+        """The changed items' tallies. `is_stale` marks those that must be counted anew."""
 
         def gained(side: int) -> Column:
             return F.count_if(F.col("rating") == side) - F.count_if(F.col("old_rating") == side)
@@ -79,16 +74,18 @@ class VoteConsensus(StreamJob):
             F.max(F.when(is_counted(), F.col("voted_at"))).alias("cast_at"),
             F.max(F.when(withdraws, F.col("old_voted_at"))).alias("withdrawn_at"),
             utc_day(F.min("voted_at")).alias("first_day"),
+            F.bool_or("is_old_lost").alias("is_old_lost"),
         )
         stored = self.consensus.read().join(differences, list(ITEM), "left_semi")
         latest = F.greatest("last_voted_at", "cast_at")
-        return differences.join(stored, list(ITEM), "left").select(
+        totals = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in ("positives", "negatives")}
+        tallies = differences.join(stored, list(ITEM), "left").withColumns(totals)
+        return tallies.select(
             *ITEM,
-            (F.zeroifnull("positives") + F.col("more_positives")).alias("positives"),
-            (F.zeroifnull("negatives") + F.col("more_negatives")).alias("negatives"),
+            *totals,
             latest.alias("last_voted_at"),
             F.coalesce("day", "first_day").alias("day"),
-            F.col("withdrawn_at").eqNullSafe(latest).alias("is_stale"),
+            (F.col("is_old_lost") | (F.col("withdrawn_at").eqNullSafe(latest) & _has_votes())).alias("is_stale"),
         )
 
 
@@ -123,25 +120,44 @@ class JudgmentUpdates(StreamJob):
 def ballot_changes(votes: DataFrame) -> DataFrame:
     """Of a stream of votes, those that become a rater's last on an item, with the `old_rating` and `old_voted_at`.
 
-    A rating that takes no side is 0, and so is the old rating of a first vote.
+    A rating that takes no side is 0, and so is the old rating of a first vote. The state is a plain aggregate: the
+    rater's latest vote with each of the three ratings, stamped with the time of its batch. A vote with a new
+    rating therefore leaves the one before it in view. One that repeats a rating overwrites a vote, and
+    `is_old_lost` marks the changes whose effect on a tally then cannot be told.
     """
-    last_vote = "voted_at bigint, vote_id bigint, rating int"
-    change = StructType.fromDDL(f"{_ITEM}, rater_id bigint, {last_vote}, old_voted_at bigint, old_rating int")
-
-    def update(ballot: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(max(map(tuple, frame["vote"])) for frame in arrivals)
-        if not state.exists or newest > state.get:
-            old = state.get if state.exists else (0, 0, 0)
-            state.update(tuple(map(int, newest)))
-            yield pd.DataFrame([[*ballot, *newest, old[0], old[2]]], columns=change.names, dtype=object)
-
-    vote = F.array(F.unix_micros("voted_at"), "vote_id", F.when(is_counted(), F.col("rating")).otherwise(0))
-    return (
+    now = F.unix_millis(F.current_timestamp())
+
+    def history(rating: int) -> Column:
+        # Of the copies of a vote, the one that came first is the greatest.
+        vote = F.struct("voted_at", "vote_id", "rating", (-F.col("batch")).alias("seniority"))
+        own_vote, own_batch = (F.when(F.col("rating") == rating, value) for value in (vote, F.col("batch")))
+        return F.struct(F.max(own_vote).alias("vote"), F.min(own_batch).alias("since"), F.max(own_batch).alias("until"))
+
+    def is_new(vote: Column) -> Column:
+        return vote["seniority"] == -F.col("now")
+
+    def was_given(rating: Column) -> Column:
+        return (rating["since"] != F.col("now")) | (rating["until"] != F.col("now"))
+
+    ballots = (
         votes.dropna(subset=list(ITEM))
-        .select(*BALLOT, vote.alias("vote"))
+        .withColumns({"rating": F.when(is_counted(), F.col("rating")).otherwise(0), "batch": now})
         .groupBy(*BALLOT)
-        .applyInPandasWithState(update, change, last_vote, "update", GroupStateTimeout.NoTimeout)
-        .withColumns({name: F.timestamp_micros(name) for name in ("voted_at", "old_voted_at")})
+        .agg(F.array(*map(history, (1, -1, 0))).alias("ratings"))
+        .withColumn("now", now)
+        .withColumns({"new": F.array_max("ratings.vote"), "earlier": F.filter("ratings", was_given)["vote"]})
+        .withColumn("old", F.array_max("earlier"))
+    )
+    # If all earlier votes have one rating, that is known, and their time matters only to a withdrawal.
+    needs_old_vote = (F.size("earlier") > 1) | ((F.col("new.rating") == 0) & (F.col("old.rating") != 0))
+    return ballots.where(is_new(F.col("new"))).select(
+        *BALLOT,
+        "new.voted_at",
+        "new.vote_id",
+        "new.rating",
+        F.col("old.voted_at").alias("old_voted_at"),
+        F.zeroifnull("old.rating").alias("old_rating"),
+        (F.exists("earlier", is_new) & needs_old_vote).alias("is_old_lost"),
     )
 
 
@@ -153,3 +169,7 @@ def stream_vote_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_judgment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all entity versions into the judgments of the newest ones."""
     return JudgmentUpdates.replay(spark, data_dir)
+
+
+def _has_votes() -> Column:
+    return F.col("positives") + F.col("negatives") > 0

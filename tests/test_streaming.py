@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up and wherever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,6 +100,27 @@ def test_votes_are_corrected_and_withdrawn_and_stale_ones_ignored(spark, tmp_pat
     assert deliver(job, vote(2, None, second=3), vote(1, 1, second=4)) == []
 
 
+def test_every_way_to_cast_four_votes_over_three_batches_gives_the_tally_of_a_recount(spark, tmp_path, deliver):
+    job, batches, arrived = VoteConsensus(spark, str(tmp_path)), [[], [], []], []
+    for number, way in enumerate(product(product((1, -1, None), range(3)), repeat=4)):
+        for second, (rating, batch) in enumerate(way):
+            batches[batch].append(vote(1, rating, f"{number}.jpg", second=second * DAY))
+        if number % 2:
+            batches[0].append(vote(2, 1, f"{number}.jpg", second=1))
+    for batch in batches:
+        arrived += batch
+        in_order = sorted(arrived, key=lambda row: row["voted_at"])
+        counted, expected = {}, []
+        for (result, _), row in {(row["result"], row["rater_id"]): row for row in in_order}.items():
+            if row["rating"]:
+                counted.setdefault(result, []).append(row)
+        for result, rows in counted.items():
+            positives, negatives = (sum(row["rating"] == side for row in rows) for side in (1, -1))
+            majority = (positives > negatives) - (positives < negatives) or None
+            expected.append(("cat", "en", result, positives, negatives, majority, max(row["voted_at"] for row in rows)))
+        assert deliver(job, *batch, *arrived[::7]) == rows_of(expected)
+
+
 def test_an_older_entity_version_cannot_undo_a_newer(spark, tmp_path, deliver):
     job = JudgmentUpdates(spark, str(tmp_path))
     judgment = ("Q1", "2021-12-13", "Cat", "en", "A.jpg", 1)
