@@ -3,6 +3,8 @@
 Every pass ends in a table on shared storage, so a lost executor costs at most the pass under way.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,18 @@ from qrelmill.workspace import materialize, materialize_counted
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that an edge (`node`, `neighbour`) joins to another with its `component`.
 
-    A component's label is one of its nodes. In each pass every node merges into the smallest of itself and
-    its neighbours, which finishes a star in two passes. After a pass that gains little, the nodes are ordered
-    by a hash instead, which shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    A component's label is one of its nodes. In each pass the nodes are ordered by a new hash, and every node
+    merges into its lowest neighbour or that one's lowest neighbour. That finishes a star at once, and shrinks any
+    graph by a constant factor on average (after Łącki, Mirrokni and Włodarczyk, "Connected components at scale
+    via local contractions", 2018).
     """
-    merges, seed = [], None
+    merges = []
     edges, edges_left = materialize_counted(_both_ways(edges))
     while edges_left:
-        leaders, edges_before = materialize(_choose_leaders(edges, seed)), edges_left
-        merges.append((leaders, edges_before))
-        edges, edges_left = materialize_counted(_contract(edges, leaders, edges_before))
-        seed = len(merges) if 3 * edges_left > 2 * edges_before else None
+        hubs = HotKeys.find(edges, ["node"], edges_left)
+        leaders = materialize(_choose_leaders(edges, hubs, seed=len(merges)))
+        merges.append((leaders, edges_left))
+        edges, edges_left = materialize_counted(_contract(edges, leaders, hubs))
     if not merges:
         return edges.withColumnRenamed("neighbour", "component")
 
@@ -62,7 +64,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     node, that names its component. The nodes of any other cycle agree in both, so only the edges between such
     nodes are searched again, with another hash. No table ever outgrows the edges.
     """
-    edges, edges_left = materialize_counted(_inner_edges(edges.where(F.col("node") != F.col("target"))))
+    edges, edges_left = _trimmed(edges.where(F.col("node") != F.col("target")))
     found, seed = edges.withColumnRenamed("target", "component").limit(0), 0
     while edges_left:
         ends = materialize(_lowest_both_ways(edges, edges_left, seed))
@@ -73,7 +75,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         by_target = unsettled.toDF("target", "target_ends")
         between = HotKeys.find(edges, ["target"], edges_left).join(from_unsettled, by_target, ["node"])
         alike = between.where(F.col("ends") == F.col("target_ends"))
-        (edges, edges_left), seed = materialize_counted(_inner_edges(alike)), seed + 1
+        (edges, edges_left), seed = _trimmed(alike), seed + 1
     return found.where(F.col("node") != F.col("component"))
 
 
@@ -98,6 +100,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         reach *= 2
 
 
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off loose ends for as long as that shrinks the edges by a fifth, and count those that are left."""
+    edges, edges_left = materialize_counted(_inner_edges(edges))
+    edges_before = inf
+    while 0 < edges_left <= 0.8 * edges_before:
+        edges_before = edges_left
+        edges, edges_left = materialize_counted(_inner_edges(edges))
+    return edges, edges_left
+
+
 def _inner_edges(edges: DataFrame) -> DataFrame:
     """The edges that have one before and one after them, as those of a cycle do."""
     edges = edges.select("node", "target")
@@ -140,17 +152,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
-    if seed is None:
-        return edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("leader"))
-    own, other = seeded_hash(seed, "leader", "node"), seeded_hash(seed, "leader", "neighbour")
-    lower_end = F.when(own <= other, F.col("node")).otherwise(F.col("neighbour"))
-    return edges.groupBy("node").agg(F.min_by(lower_end, F.least(own, other)).alias("leader"))
+def _choose_leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    neighbour = F.struct(seeded_hash(seed, "leader", "neighbour").alias("rank"), "neighbour")
+    lowest = edges.groupBy("node").agg(F.min(neighbour).alias("lowest"))
+    asking = lowest.select(F.col("node").alias("origin"), F.col("lowest.neighbour").alias("node"), "lowest")
+    answered = hubs.join(asking, lowest.withColumnRenamed("lowest", "beyond"), ["origin"])
+    return answered.select(F.col("origin").alias("node"), F.least("lowest", "beyond")["neighbour"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, edge_count: int) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move both ends of each edge to their leaders. Edges go both ways, so both ends have the same hubs."""
-    hubs = HotKeys.find(edges, ["node"], edge_count)
     turned = hubs.join(edges, leaders, ["neighbour"]).select(
         F.col("neighbour").alias("node"), F.col("node").alias("origin"), F.col("leader").alias("neighbour")
     )

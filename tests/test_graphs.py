@@ -38,6 +38,14 @@ def test_components_equal_a_search_from_every_node(spark):
     assert all(set(nodes) == reachable(both_ways, label) for label, nodes in components.items())
 
 
+def test_a_star_is_one_component_after_one_pass_whatever_its_centre(spark, as_if_large, monkeypatch):
+    edge_tables, store = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df: edge_tables.append(df) or store(df))
+    components = connected_components(spark.range(1000).select(F.col("id").alias("node"), F.expr("500L AS neighbour")))
+    assert [size for _, size in components.groupBy("component").count().collect()] == [1000]
+    assert len(edge_tables) == 2
+
+
 def test_the_closure_equals_a_search_from_every_node(spark):
     edges = [*chain_hub_and_noise(70), (200, 201), (201, 202), (202, 200), (202, 0)]
     expected = {(node, target) for node, _ in edges for target in reachable(edges, node) if target != node}
