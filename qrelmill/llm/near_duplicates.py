@@ -5,10 +5,12 @@ their signatures share a bucket. No bucket is expanded into its pairs:
 
 1. Each member is compared with the bucket's most central member. That settles most groups, of any size, with one
    comparison per member.
-2. A bucket that still spans several groups is cut into blocks, and pairs of blocks are searched for links between
+2. A bucket that is crowded with other texts, as happens when many share a template, is rid of those that have too
+   much text of their own to be a near copy of any member.
+3. A bucket that still spans several groups is cut into blocks, and pairs of blocks are searched for links between
    different groups, first by signature and then by text. Blocks of its largest group need not meet each other.
 
-Every link is verified on the whole texts, and every pair that shares a bucket is either connected or looked at.
+Every link is verified on the whole texts, and every pair of a bucket is connected, ruled out or looked at.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from qrelmill.llm.bag_minhash import SLOT_TYPE, shingle_bags, signatures, similarity
 from qrelmill.llm.components import smallest_reachable, stored_components
+from qrelmill.llm.crowds import possible_partners
 from qrelmill.llm.tables import one_row_per_id, read_corpus_table, stored
 from qrelmill.llm.words import ranges_of_weight
 from qrelmill.operators.joins import HotKeys, lookup
@@ -53,6 +56,8 @@ class Matching:
     # The size of a bucket's blocks, whichever limit is reached first.
     block_texts: int = 512
     block_bytes: int = 4 * 1024 * 1024
+    # A bucket with more blocks than this outside its largest group is thinned out first. The result is the same.
+    crowd_blocks: int = 4
 
     @property
     def slots(self) -> int:
@@ -77,7 +82,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     members = stored(_shared_buckets(originals, matching))
     involved = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     groups = stored_components(stored(_links_to_leaders(members, involved, matching)))
-    further = stored(_links_between_groups(_tiles(members, groups, matching), originals, involved, matching))
+    tiles = _tiles(members, groups, involved, matching)
+    further = stored(_links_between_groups(tiles, originals, involved, matching))
     classes = smallest_reachable(groups.toDF("node", "neighbour").union(further))
 
     class_of_content = originals.join(classes, F.col("doc_id") == F.col("node"), "left").select(
@@ -145,7 +151,7 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, matching: Matching)
     )
 
 
-def _tiles(members: DataFrame, groups: DataFrame, matching: Matching) -> DataFrame:
+def _tiles(members: DataFrame, groups: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The members of unsettled buckets with their `group` and `block`, once for each pair of blocks to search."""
     load = F.greatest(F.col("bytes") / matching.block_bytes, F.lit(1 / matching.block_texts))
     labelled = stored(
@@ -153,8 +159,28 @@ def _tiles(members: DataFrame, groups: DataFrame, matching: Matching) -> DataFra
         .join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("group"), load.alias("load"))
     )
+    unsettled = _unsettled_buckets(labelled)
+    crowded = unsettled.where(F.col("mixed_blocks") > matching.crowd_blocks).select("bucket")
+    if not crowded.isEmpty():
+        crowds, rest = (lookup(labelled, crowded, ["bucket"], ["doc_id"], how) for how in ("left_semi", "left_anti"))
+        thinned = possible_partners(crowds, texts, matching.threshold, matching.shingle_words)
+        labelled = stored(rest.unionByName(thinned))
+        unsettled = _unsettled_buckets(labelled)
+    is_main, ticket = F.col("group").eqNullSafe(F.col("main_group")), F.xxhash64("doc_id")
+    mixed, main = F.col("mixed_blocks"), F.col("main_blocks")
+    return (
+        lookup(labelled, unsettled, ["bucket"], spread_by=["doc_id"])
+        .withColumn("block", F.when(is_main, mixed + F.pmod(ticket, main)).otherwise(F.pmod(ticket, mixed)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_main, mixed).otherwise(mixed + main) - 1)))
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .select(*_TILE, "doc_id", "group", "block")
+    )
+
+
+def _unsettled_buckets(labelled: DataFrame) -> DataFrame:
+    """Per bucket of several groups: its `main_group`, and how many blocks that group and the others fill."""
     total, largest = F.sum("load"), F.max("load")
-    unsettled = stored(
+    return stored(
         labelled.groupBy("bucket", "group")
         .agg(total.alias("load"))
         .groupBy("bucket")
@@ -166,15 +192,6 @@ def _tiles(members: DataFrame, groups: DataFrame, matching: Matching) -> DataFra
         )
         .where(F.col("groups") > 1)
     )
-    is_main, ticket = F.col("group").eqNullSafe(F.col("main_group")), F.xxhash64("doc_id")
-    mixed, main = F.col("mixed_blocks"), F.col("main_blocks")
-    return (
-        lookup(labelled, unsettled, ["bucket"], spread_by=["doc_id"])
-        .withColumn("block", F.when(is_main, mixed + F.pmod(ticket, main)).otherwise(F.pmod(ticket, mixed)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_main, mixed).otherwise(mixed + main) - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "doc_id", "group", "block")
-    )
 
 
 def _links_between_groups(tiles: DataFrame, originals: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from qrelmill.llm import near_duplicates
 from qrelmill.llm.bag_minhash import Bag, shingle_bags, signatures, similarity
+from qrelmill.llm.crowds import possible_partners
 from qrelmill.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes, near_duplicate_groups
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
@@ -78,7 +79,8 @@ def test_sample_classes_equal_a_comparison_of_all_pairs(spark, sample_dir, tmp_p
     assert_same_rows(classes, expected)
 
 
-def test_no_link_is_lost_in_crowded_buckets_of_several_blocks(spark, as_if_large):
+@pytest.mark.parametrize("crowd_blocks", [0, 1000])
+def test_no_link_is_lost_in_crowded_buckets_of_several_blocks(spark, as_if_large, crowd_blocks):
     rng = Random(1)
     template, chain = prose(rng, 300), [prose(rng, 200)]
     cousins = [edited(rng, template, 6) for _ in range(60)]
@@ -89,23 +91,48 @@ def test_no_link_is_lost_in_crowded_buckets_of_several_blocks(spark, as_if_large
     rng.shuffle(texts)
     expected = classes_by_hand(texts)
     assert 30 < sum(kept for *_, kept in expected) < 90
-    assert_same_rows(near_duplicate_groups(documents(spark, texts), Matching(block_texts=8)), expected)
+    matching = Matching(block_texts=8, crowd_blocks=crowd_blocks)
+    assert_same_rows(near_duplicate_groups(documents(spark, texts), matching), expected)
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    rng, tiles, make_tiles = Random(2), [], near_duplicates._tiles
-    original = prose(rng, 300)
-    texts = [edited(rng, original, 4) for _ in range(1500)] + [original] * 1500
+@pytest.fixture
+def tiles(monkeypatch):
+    """The tables of members that were sent to be compared block by block."""
+    made, make_tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *arguments: made.append(make_tiles(*arguments)) or made[-1])
+    return made
 
-    def watched(*arguments):
-        tiles.append(make_tiles(*arguments))
-        return tiles[0]
 
-    monkeypatch.setattr(near_duplicates, "_tiles", watched)
+def test_a_large_group_costs_about_one_comparison_per_member(spark, tiles):
+    rng = Random(2)
+    original = prose(rng, 300)
+    texts = [edited(rng, original, 4) for _ in range(1500)] + [original] * 1500
     assert_same_rows(near_duplicate_groups(documents(spark, texts)).groupBy("class_id").count(), [(0, 3000)])
     assert tiles[0].count() == 0
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, tiles):
+    template = " ".join(f"w{n}" for n in range(204))
+    texts = [" ".join([template, *(f"own{number}x{n}" for n in range(28))]) for number in range(3000)]
+    classes = near_duplicate_groups(documents(spark, texts), Matching(block_texts=16, crowd_blocks=1))
+    assert classes.where("kept").count() == 3000
+    assert tiles[0].where("low_block < high_block").count() == 0
+
+
+def test_thinning_a_crowd_keeps_both_ends_of_every_link(spark):
+    rng, template = Random(3), [f"w{n}" for n in range(204)]
+    # 200 shingles are shared, so two texts with 50 own words between them lie right at the threshold.
+    texts = [" ".join([*template, *(f"own{length}x{n}" for n in range(length))]) for length in range(20, 70)]
+    groups = [*range(50), *range(25, 50)]
+    texts += [edited(rng, text, 1) for text in texts[25:]]
+    bags = list(map(bag_by_hand, texts))
+    apart = [(a, b) for a, b in combinations(range(len(texts)), 2) if groups[a] != groups[b]]
+    linked = {end for a, b in apart if overlap(bags[a], bags[b]) >= 0.8 for end in (a, b)}
+    members = spark.createDataFrame([(0, *row) for row in enumerate(groups)], "bucket long, doc_id long, group long")
+    kept = possible_partners(members, documents(spark, texts).select("doc_id", "text"), 0.8, 5)
+    assert {row.doc_id for row in kept.collect()} == linked == set(range(11))
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "no id"), (-3, "a copy"), (-3, "a copy"), (2**62, " a\ncopy"), (5, None), (6, "")]
     docs = with_columns_named(frame_of(spark, "documents", rows), "kept class_id content bucket node")
