@@ -34,6 +34,9 @@ MAX_SOURCES = 500_000
 
 _PERMUTATION_ROUNDS = 4
 
+# A task shuffles whole shards of about this many words at most, which is some 100 MB of text.
+_WORDS_PER_TASK = 2**24
+
 
 def weights_in_turn(sources: Sequence[Source]) -> list[int]:
     """1, 2 and 3, repeating."""
@@ -55,6 +58,10 @@ class Recipe:
         if self.share < 0 or self.seed < 0 or min(self.max_epochs, self.block_words, self.blocks_per_shard) < 1:
             raise ValueError("share and seed must not be negative, and epochs, blocks and shards not empty")
 
+    def shards_for(self, quotas: Sequence[int]) -> int:
+        """How many shards the sources' blocks fill."""
+        return ceil(sum(quotas) / self.blocks_per_shard)
+
 
 @dataclass(frozen=True)
 class MixPlan:
@@ -62,6 +69,7 @@ class MixPlan:
 
     documents: DataFrame
     draws: DataFrame
+    n_shards: int
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
@@ -88,6 +96,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
     return MixPlan(
         documents.select("doc_id", "source", "size", "source_size", "target"),
         stored(draws.select("doc_id", "epoch", "shard")),
+        recipe.shards_for(quotas),
     )
 
 
@@ -98,16 +107,21 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     as the greatest of them. The result depends on the rows and the recipe, not on how the rows are partitioned.
     """
     unique = one_row_per_id(docs.drop("epoch", "shard", "position"), "doc_id")
+    plan = plan_mix(unique, recipe)
     # The draws grow with the corpus, so they are never broadcast, and hashing them spares the texts a sort.
-    draws = plan_mix(unique, recipe).draws.hint("shuffle_hash")
+    draws = plan.draws.hint("shuffle_hash")
     drawn = unique.select("doc_id", F.struct("*").alias("row")).join(draws, "doc_id")
+    # Shards are of one size, so dealing them out in turn balances the tasks, where a hash would pile some up.
+    needed = ceil(plan.n_shards * recipe.blocks_per_shard * recipe.block_words / _WORDS_PER_TASK)
+    tasks = max(min(plan.n_shards, max(needed, shuffle_partitions(docs.sparkSession))), 1)
     order = ("ticket", "doc_id", "epoch")
     shuffled = (
         drawn.withColumn("ticket", seeded_hash(recipe.seed, "shuffle", "doc_id", "epoch"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", *order)
+        .withColumn("task", F.pmod("shard", F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("task", "shard", *order)
     )
-    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
+    position = F.row_number().over(Window.partitionBy("task", "shard").orderBy(*order)) - 1
     return shuffled.select("row.*", "epoch", "shard", position.alias("position"))
 
 
@@ -138,7 +152,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 def deal_blocks(spark: SparkSession, quotas: Sequence[int], recipe: Recipe) -> DataFrame:
     """The `shard` of each `block` of each `source_number`, for the given number of blocks per source."""
     all_quotas, seed = np.array(quotas, np.int64), recipe.seed
-    n_shards = ceil(sum(quotas) / recipe.blocks_per_shard)
+    n_shards = recipe.shards_for(quotas)
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

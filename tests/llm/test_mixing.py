@@ -93,6 +93,13 @@ def test_shards_are_shuffled_alike_however_the_input_lies(spark, as_if_large):
     assert_same_rows(again.select(*columns), mixed[columns].itertuples(index=False))
 
 
+def test_the_number_of_tasks_grows_with_the_mix_and_each_has_its_share_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_WORDS_PER_TASK", 40)
+    mixed = mix(documents(spark, ["two words"] * 400), Recipe(block_words=2, blocks_per_shard=10))
+    per_task = mixed.select("shard", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert_same_rows(per_task, [(task, 2) for task in range(20)])
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_words(spark):
     rows = [(None, "no id"), (1, "twice"), (1, "twice"), (2, None)]
     docs = with_columns_named(frame_of(spark, "documents", rows), "row size block name ticket shard target")
