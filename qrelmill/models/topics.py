@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.defaults import SAMPLE_TERMS, SEED
-from qrelmill.operators.graphs import follow_pointers
+from qrelmill.operators.graphs import connected_components, follow_pointers
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.sampling import stratified_sample, weighted_sample
-from qrelmill.operators.shared_results import term_ties, weighted_results
+from qrelmill.operators.shared_results import alike_terms, own_ties, term_ties, weighted_results
 from qrelmill.operators.terms import by_popularity, most_popular, term_searches
 from qrelmill.sources.inputs import read_responses, read_searches
 from qrelmill.workspace import checkpoint, materialize, materialize_counted
 
+# Terms whose results have at least this cosine are about one subject, however many of them there are.
+_SAME_SUBJECT = 0.5
+
 
 def term_topic_clusters(spark: SparkSession, data_dir: str, min_tie: float = 0.05) -> DataFrame:
     """Every logged term with its topic, so that a rating sample can be spread over many subjects.
 
-    All hits of all valid responses count, in every language. Topics merge until none shares `min_tie` of its
-    terms' results with another, so a larger value gives finer topics. A `topic` is named by its most searched
-    term. `affinity`, from 0 to 1, is the part of a term's ties that stays within its topic. A term without
-    recorded results has no topic.
+    All hits of all valid responses count, in every language. Terms with mostly the same results are always in one
+    topic. Topics merge until none is tied to another by `min_tie` of what holds it together, so a larger value
+    gives finer topics. A `topic` is named by its most searched term. `affinity`, from 0 to 1, is the part of a
+    term's ties that stays within its topic. A term without recorded results has no topic.
     """
     searched = materialize(term_searches(read_searches(spark, data_dir)))
     terms = assign_row_ids(searched, by_popularity("searches"), name="node")
     results = weighted_results(read_responses(spark, data_dir), terms)
-    labels = merge_topics(results.select("node").distinct(), term_ties(results), min_tie)
+    labels = merge_topics(results, min_tie)
     labelled = checkpoint(terms.join(labels, "node", "left"))
     topics = (
         labelled.dropna(subset=["label"])
@@ -49,24 +52,26 @@ def term_sample_per_topic(spark: SparkSession, data_dir: str, n: int = SAMPLE_TE
     return weighted_sample(topics, n, weight="topic_searches", key="topic", seed=seed)
 
 
-def merge_topics(nodes: DataFrame, ties: DataFrame, min_tie: float) -> DataFrame:
-    """Give each `node` a `label` and an `affinity` to it, from ties (`node`, `neighbour`, `strength`).
+def merge_topics(results: DataFrame, min_tie: float) -> DataFrame:
+    """Give each `node` of `weighted_results` a `label` and an `affinity` to it.
 
-    Every node starts as a topic. In each pass, every topic joins the one that it is most strongly tied to, if that
-    tie comes to `min_tie` per member (Bateni et al., "Affinity clustering", 2017). The passes end when no topic
-    joins another. A pass at least halves the number of the topics that take part in it.
+    Nodes with alike results start as one topic, and every other node as its own. In each pass, every topic joins
+    the one that it is most strongly tied to (Bateni et al., "Affinity clustering", 2017), if that tie comes to
+    `min_tie` of its tie to itself, which counts as 1 per member at most. Both ties thin out alike as more terms
+    share the files. The passes end when no topic joins another. A pass at least halves the number of the topics
+    that take part in it.
     """
-    ties = materialize(ties)
+    ties, own = materialize(term_ties(results)), materialize(own_ties(results))
     ties = ties.union(ties.select("neighbour", "node", "strength"))
-    labels, between = materialize(nodes.withColumn("label", F.col("node"))), ties
+    labels, between = own.select("node", F.col("node").alias("label")), ties.union(own)
+    merged = materialize(connected_components(materialize(alike_terms(results, _SAME_SUBJECT))))
     while True:
+        labels = materialize(_relabelled(labels, "label", merged))
+        between = materialize(_added_up(_relabelled(_relabelled(between, "node", merged), "neighbour", merged)))
         joins, count = materialize_counted(_chosen_joins(between, labels, min_tie))
         if not count:
             break
         merged = follow_pointers(joins).select("node", "target")
-        labels = materialize(_relabelled(labels, "label", merged))
-        between = _relabelled(_relabelled(between, "node", merged), "neighbour", merged)
-        between = materialize(_added_up(between.where(F.col("node") != F.col("neighbour"))))
 
     toward = _added_up(_relabelled(ties, "neighbour", labels))
     within = F.sum(F.when(F.col("neighbour") == F.col("label"), F.col("strength")).otherwise(0))
@@ -77,11 +82,14 @@ def merge_topics(nodes: DataFrame, ties: DataFrame, min_tie: float) -> DataFrame
 def _chosen_joins(between: DataFrame, labels: DataFrame, min_tie: float) -> DataFrame:
     """The `target` that each topic joins. Of two that choose each other, the smaller label stays."""
     strongest = F.min_by("neighbour", F.struct(-F.col("strength"), "neighbour")).alias("target")
+    is_own = F.col("node") == F.col("neighbour")
     return (
-        between.groupBy("node")
+        between.where(~is_own)
+        .groupBy("node")
         .agg(strongest, F.max("strength").alias("strength"))
         .join(labels.groupBy(F.col("label").alias("node")).count(), "node")
-        .where(F.col("strength") >= min_tie * F.col("count"))
+        .join(between.where(is_own).select("node", F.col("strength").alias("own_tie")), "node")
+        .where(F.col("strength") >= min_tie * F.least("own_tie", "count"))
         .groupBy(F.least("node", "target"), F.greatest("node", "target"))
         .agg(F.max("node").alias("node"), F.min("target").alias("target"))
         .select("node", "target")

@@ -216,6 +216,23 @@ def test_planted_topics_are_found_although_one_file_is_on_every_page(spark, plan
     assert {row.term: (row.topic, row.topic_terms) for row in clusters} == {**expected, "unanswered": (None, None)}
 
 
+def test_a_subject_is_one_topic_however_many_terms_it_has(spark, data_dir):
+    rng = Random(0)
+    subjects = {f"equal {size}": [range(7)] * size for size in (22, 100, 3000)}
+    subjects |= {f"shuffled {size}": [rng.sample(range(10), 7) for _ in range(size)] for size in (22, 100)}
+    subjects["loose"] = [rng.sample(range(100), 10) for _ in range(2000)]
+    subjects["with a file of their own"] = [[*range(7), 7 + n] for n in range(100)]
+    responses = [
+        answered(f"{subject} term {n}", [f"{subject} file {file}" for file in files] + ["Everywhere"])
+        for subject, lists in subjects.items()
+        for n, files in enumerate(lists)
+    ]
+    folder = data_dir(search_log=[request(row["term"]) for row in responses], search_responses=responses)
+    topics = term_topic_clusters(spark, folder).select("term", "topic").collect()
+    assert len({topic for _, topic in topics}) == len(subjects)
+    assert all(term.split(" term ")[0] == topic.split(" term ")[0] for term, topic in topics)
+
+
 def test_topics_that_overlap_only_beyond_the_first_page_or_in_an_older_language_are_found(spark, data_dir):
     responses = []
     for n in range(3):
