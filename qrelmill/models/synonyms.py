@@ -15,10 +15,10 @@ from qrelmill.defaults import SNAPSHOT
 from qrelmill.functions.text import words_of
 from qrelmill.models.logistic import fit_logistic
 from qrelmill.operators.entities import pairs_naming_one_entity
-from qrelmill.operators.joins import HotKeys, lookup
+from qrelmill.operators.joins import HotKeys
 from qrelmill.operators.requests import searches
 from qrelmill.operators.sessions import reformulations
-from qrelmill.operators.shared_results import term_ties, weighted_results
+from qrelmill.operators.shared_results import term_overlaps, weighted_results
 from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_table
 from qrelmill.workspace import materialize, materialize_counted
@@ -68,13 +68,18 @@ def _learned_similarity(pairs: DataFrame) -> Column:
         (F.least("term_results", "synonym_results") > 0).cast("double"),
         F.col("word_overlap"),
     )
-    examples = pairs.select(features.alias("features"), F.col("known").alias("label"), F.lit(1).alias("weight"))
+    # Most pairs only share a hub file. At full weight they would drown out the pairs that tell about synonyms.
+    weight = F.when(clients > 0, 1.0).otherwise(F.least("closeness", F.lit(1.0)))
+    examples = pairs.select(features.alias("features"), F.col("known").alias("label"), weight.alias("weight"))
     confirmed = fit_logistic(examples).probability(features)
     return confirmed / pairs.where("known").agg(F.avg(confirmed)).first()[0]
 
 
 def _proposed_pairs(log: DataFrame, results: DataFrame) -> DataFrame:
-    """Reformulations in either direction and terms tied by their results, except respellings."""
+    """Reformulations in either direction and all terms that share a result, except respellings.
+
+    No overlap is too small, because the model may find a pair similar on its other evidence.
+    """
     in_sessions = (
         reformulations(log)
         .groupBy(
@@ -84,24 +89,10 @@ def _proposed_pairs(log: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("clients"), F.count_if("rescued").alias("rescued"))
     )
-    by_results = term_ties(results).select("node", "neighbour").toDF(*_PAIR)
+    by_results = term_overlaps(results).withColumnsRenamed({"node": "term", "neighbour": "synonym"})
     return in_sessions.join(by_results, _PAIR, "full").fillna(0).where(F.levenshtein(*_PAIR, _SPELLING_EDITS) < 0)
 
 
-def _result_overlaps(pairs: DataFrame, results: DataFrame) -> DataFrame:
-    """Per pair with results in common: how many, and the cosine of the weights. The shorter list is unfolded."""
-    term_has_fewer = F.col("term_results") <= F.col("synonym_results")
-    in_order = F.when(term_has_fewer, F.array("term", "synonym")).otherwise(F.array("synonym", "term"))
-    product = F.col("weight") * F.col("other_weight")
-    sided = pairs.select(*_PAIR, in_order[0].alias("node"), in_order[1].alias("other"))
-    return (
-        lookup(sided, results, ["node"], spread_by=["other"])
-        .join(results.select("node", "result", "weight").toDF("other", "result", "other_weight"), ["other", "result"])
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_results"), F.sum(product).alias("result_overlap"))
-    )
-
-
 def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
     searched = materialize(term_searches(searches(log)))
     results = weighted_results(responses, searched.withColumn("node", F.col("term")))
@@ -116,8 +107,7 @@ def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) ->
     known = pairs_naming_one_entity(proposed, entities).withColumn("known", F.lit(True))
     words, typical_searches = [words_of(side) for side in _PAIR], F.sqrt("term_searches") * F.sqrt("synonym_searches")
     return (
-        pairs.join(_result_overlaps(pairs, results), _PAIR, "left")
-        .join(known, _PAIR, "left")
+        pairs.join(known, _PAIR, "left")
         .withColumns(
             {
                 "session_overlap": F.col("clients") / typical_searches,

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 from math import exp, log
 from random import Random
 
@@ -299,6 +300,18 @@ def test_pairs_that_only_share_results_or_that_share_a_word_are_suggested(spark,
     assert_same_rows(suggestions, [(*pair, has_knowledge) for pair in (wanted if has_knowledge else known + wanted)])
 
 
+def test_every_pair_is_scored_however_many_terms_share_its_results(frame):
+    rng = Random(0)
+    terms = sorted(f"{rng.getrandbits(64):016x}" for _ in range(130))
+    responses = [answered(term, [f"File {file}" for file in range(6)] + ["Everywhere"]) for term in terms[:100]]
+    responses += [answered(term, [f"Own {term}", "Everywhere"]) for term in terms[100:]]
+    log = frame("search_log", [request(term, second=DAY * n) for n, term in enumerate(terms)])
+    pairs = score_term_pairs(log, frame("search_responses", responses), frame("entities", [])).collect()
+    similar = {row[:2]: row.shared_results for row in pairs if row.similarity == pytest.approx(1)}
+    assert len(similar) == 4950 and similar == dict.fromkeys(combinations(terms[:100], 2), 7)
+    assert sorted(row[:2] for row in pairs) == list(combinations(terms, 2))
+
+
 def test_known_synonyms_are_not_suggested(spark, sample_dir):
     suggestions = {row[:2] for row in rows_of(learned_synonym_suggestions(spark, sample_dir))}
     assert suggestions and not suggestions & {row[:2] for row in rows_of(term_synonym_expansion(spark, sample_dir))}
