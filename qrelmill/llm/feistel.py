@@ -54,24 +54,26 @@ class Feistel:
         return let(radices, all_rounds)
 
     def characters(self, text: Column, alphabets: tuple[str, ...], tweak: str) -> Column:
-        """Permute a short text so that each character stays within its alphabet.
+        """Permute a text so that each character stays within its alphabet.
 
         Characters of no alphabet stay in place and do not affect the rest, and neither does letter case.
         """
 
         def described(character: Column, place: Column) -> Column:
             alphabet = F.get(F.filter(F.lit(list(alphabets)), lambda letters: letters.contains(character)), 0)
-            return F.struct(character.alias("character"), place.alias("place"), alphabet.alias("alphabet"))
+            return F.struct(place.alias("place"), character.alias("character"), alphabet.alias("alphabet"))
+
+        def with_digit(cell: Column, digit: Column) -> Column:
+            return cell.withField("character", F.substr(cell["alphabet"], digit + 1, F.lit(1)))
 
         def respelled(movable: Column) -> Column:
             digits = F.transform(movable, lambda cell: F.position(cell["character"], cell["alphabet"]) - 1)
             permuted = self.digits(digits, F.transform(movable, lambda cell: F.length(cell["alphabet"])), tweak)
-            letters = F.zip_with(movable, permuted, lambda cell, digit: F.substr(cell["alphabet"], digit + 1, F.lit(1)))
-            return F.map_from_arrays(movable["place"], letters)
+            return F.zip_with(movable, permuted, with_digit)
 
         def rewritten(cells: Column) -> Column:
-            by_place = let(F.filter(cells, lambda cell: cell["alphabet"].isNotNull()), respelled)
-            return let(by_place, lambda new: F.transform(cells, lambda old: F.nvl(new[old["place"]], old["character"])))
+            moved = let(F.filter(cells, lambda cell: cell["alphabet"].isNotNull()), respelled)
+            return F.sort_array(F.concat(moved, F.filter(cells, lambda cell: cell["alphabet"].isNull())))["character"]
 
         characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
         return F.array_join(let(F.transform(characters, described), rewritten), "")

@@ -37,6 +37,13 @@ _END = r"(?![\p{L}\d]|[.-]\d)"
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+# Dots, also after padding, and at signs belong to a secret only where more of it follows.
+_SECRET_STEP = r"(?:[\w+/-]|=*+[.@]++(?=[\w+/-]))"
+# A secret has a digit somewhere. A bare IP address is none, since its pseudonym may have another length.
+_SECRET = (
+    rf"(?=[\w+/-])(?!\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!{_SECRET_STEP}))"
+    rf"(?=(?:(?!\d){_SECRET_STEP})*+\d){_SECRET_STEP}{{8,}}+"
+)
 _ACCESS_KEY_PREFIX = "A[KS]IA"
 # Calling codes have one digit in zones 1 and 7. Of the others, the first two digits are kept.
 _CALLING_CODE = r"\+(?:[17]|\d\d)|1(?=[ .(-])"
@@ -192,14 +199,11 @@ def _after(prefix: str, value: Column, change: Callable[[Column], Column]) -> Co
     return F.concat(F.regexp_extract(value, f"^(?:{prefix})", 0), change(F.regexp_replace(value, f"^(?:{prefix})", "")))
 
 
-# Where two shapes start at one place, the earlier wins. Repetitions are bounded, which keeps the search linear.
+# Where two shapes start at one place, the earlier wins. The search is linear: repetitions are bounded, except in
+# a secret, which never backtracks and ends before the next one starts.
 KINDS = (
     Kind("email", r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind(
-        "secret",
-        rf"{_SECRET_LABEL}(?=[\w+/-]{{0,255}}\d)[\w+/-]{{8,256}}+|\b{_ACCESS_KEY_PREFIX}[A-Z\d]{{16}}\b",
-        _secret,
-    ),
+    Kind("secret", rf"{_SECRET_LABEL}{_SECRET}|\b{_ACCESS_KEY_PREFIX}[A-Z\d]{{16}}\b", _secret),
     Kind("iban", rf"{_START}[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_END}", _iban),
     Kind("ip_address", rf"(?<![\p{{L}}\d])(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{L}}\d]|\.\d)", _ip_address),
     Kind("card", rf"{_START}(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
