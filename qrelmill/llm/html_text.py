@@ -26,6 +26,9 @@ _COLUMN_GAP = 2
 # Wider cells push the rest of their own row aside, so that one long cell cannot pad every other row.
 _WIDEST_ALIGNED_CELL = 80
 _WIDEST_PADDING = 400
+# Each item, quote or table shifts all lines within it, so the text would grow with the square of their nesting.
+# Within this many of them, items and quotes are indented no further, and only innermost tables are padded.
+_MOST_SHIFTS = 100
 
 _RENDERED = pa.struct([("title", pa.string()), ("text", pa.string())])
 
@@ -56,7 +59,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def render(page: str) -> tuple[str | None, str]:
     """The title and the laid-out text of one page."""
     tree = TreeBuilder(page)
-    return tree.title, "\n".join(_lines_of(tree.root.children))
+    return tree.title, "\n".join(_lines_of(tree.root.children, 0))
 
 
 @dataclass
@@ -84,12 +87,28 @@ class _Numbering:
 class _Flow:
     """Lines under construction. Spacing is owed until more text comes, so that adjacent margins collapse."""
 
-    def __init__(self):
+    def __init__(self, shifts: int):
         self.lines: list[str] = []
+        self._shifts = shifts
+        self._owed_markers: list[str] = []
         self._line: list[str] = []
         self._owes_space = self._owes_blank_line = False
 
     def add(self, nodes: list[Element | str], numbering: _Numbering | None, preformatted: bool) -> None:
+        walks = [self._walk(nodes, numbering, preformatted)]
+        while walks:
+            if inner := next(walks[-1], None):
+                walks.append(inner)
+            else:
+                walks.pop()
+
+    def end_block(self, is_spaced: bool = False) -> None:
+        if self._line:
+            self._end_line()
+        self._owes_blank_line |= is_spaced
+
+    def _walk(self, nodes: list[Element | str], numbering: _Numbering | None, preformatted: bool) -> Iterator[Iterator]:
+        """Add the nodes. Walks of their children are yielded to be finished first, so any depth fits the stack."""
         for node in nodes:
             if isinstance(node, str):
                 self._add_verbatim(node) if preformatted else self._add_words(node)
@@ -98,25 +117,28 @@ class _Flow:
             elif node.tag in BLOCKS or node.tag in CELLS or node.tag == "option":
                 is_spaced = node.tag in PARAGRAPHS and not (node.tag in LISTS and numbering)
                 self.end_block(is_spaced)
-                self._add_block(node, numbering, preformatted or node.tag in _PREFORMATTED)
+                yield from self._walk_block(node, numbering, preformatted or node.tag in _PREFORMATTED)
                 self.end_block(is_spaced)
             else:
-                self.add(node.children, numbering, preformatted or node.tag in _PREFORMATTED)
-
-    def end_block(self, is_spaced: bool = False) -> None:
-        if self._line:
-            self._end_line()
-        self._owes_blank_line |= is_spaced
-
-    def _add_block(self, block: Element, numbering: _Numbering | None, preformatted: bool) -> None:
-        if block.tag == "table":
-            self._add_lines(_table_lines(block))
-        elif block.tag == "li" or block.tag in _INDENTED:
+                yield self._walk(node.children, numbering, preformatted or node.tag in _PREFORMATTED)
+
+    def _walk_block(self, block: Element, numbering: _Numbering | None, preformatted: bool) -> Iterator[Iterator]:
+        may_shift = self._shifts < _MOST_SHIFTS
+        if block.tag == "table" and (may_shift or not block.holds_table):
+            self._add_lines(_table_lines(block, self._shifts + 1))
+        elif block.tag == "table":
+            yield self._walk(_unpadded(block), None, False)
+        elif may_shift and (block.tag == "li" or block.tag in _INDENTED):
             marker = (numbering or _Numbering()).marker(block) if block.tag == "li" else "  "
-            lines = _lines_of(block.children, numbering, preformatted)
+            lines = _lines_of(block.children, self._shifts + 1, numbering, preformatted)
             self._add_lines([line and (" " * len(marker) if at else marker) + line for at, line in enumerate(lines)])
+        elif block.tag == "li":
+            self._owed_markers.append((numbering or _Numbering()).marker(block))
+            yield self._walk(block.children, numbering, preformatted)
+            self.end_block()
+            del self._owed_markers[-1:]
         else:
-            self.add(block.children, _Numbering.of(block) if block.tag in LISTS else numbering, preformatted)
+            yield self._walk(block.children, _Numbering.of(block) if block.tag in LISTS else numbering, preformatted)
 
     def _add_words(self, text: str) -> None:
         if "  " in text or not text.isprintable():
@@ -145,6 +167,10 @@ class _Flow:
         if lines:
             if self._owes_blank_line and self.lines and self.lines[-1] and lines[0]:
                 self.lines.append("")
+            if self._owed_markers and lines[0]:
+                markers, self._owed_markers = "".join(self._owed_markers), []
+                indent = " " * min(len(markers), _WIDEST_PADDING)
+                lines = [markers + lines[0], *(line and indent + line for line in lines[1:])]
             self.lines += lines
             self._owes_blank_line = False
 
@@ -156,8 +182,10 @@ class _Cell:
     lines: list[str]
 
 
-def _lines_of(nodes: list[Element | str], numbering: _Numbering | None = None, preformatted: bool = False) -> list[str]:
-    flow = _Flow()
+def _lines_of(
+    nodes: list[Element | str], shifts: int, numbering: _Numbering | None = None, preformatted: bool = False
+) -> list[str]:
+    flow = _Flow(shifts)
     flow.add(nodes, numbering, preformatted)
     flow.end_block()
     while flow.lines and not flow.lines[-1]:
@@ -165,35 +193,47 @@ def _lines_of(nodes: list[Element | str], numbering: _Numbering | None = None, p
     return flow.lines
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element, shifts: int) -> list[str]:
     """The caption and whatever stands outside the cells, and then the rows."""
     outside: list[Element | str] = []
-    rows = _place_cells(list(_rows_of(table, outside)))
+    rows = _place_cells(list(_rows_of(table, outside)), shifts)
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:
         needed = min(max(map(_width, cell.lines)), _WIDEST_ALIGNED_CELL) + _COLUMN_GAP
         widths[cell.column + cell.span - 1] += max(needed - sum(widths[cell.column : cell.column + cell.span]), 0)
     offsets = list(accumulate(widths, initial=0))
-    return _lines_of(outside) + [line for row in rows for line in _row_lines(row, offsets)]
+    return _lines_of(outside, shifts) + [line for row in rows for line in _row_lines(row, offsets)]
 
 
-def _rows_of(parent: Element, outside: list[Element | str]) -> Iterator[list[Element]]:
+def _unpadded(table: Element) -> list[Element | str]:
+    """Whatever stands outside the cells, and then each row as a block with spaces between its cells."""
+    outside: list[Element | str] = []
+    rows = [[node for cell in row for node in (*cell.children, " ")] for row in _rows_of(table, outside)]
+    return outside + [Element("div", children=row) for row in rows]
+
+
+def _rows_of(table: Element, outside: list[Element | str]) -> Iterator[list[Element]]:
     """The cells of each row, in order. What stands in no cell is added to `outside`."""
-    cells = []
-    for child in parent.children:
-        tag = child.tag if isinstance(child, Element) else None
-        if tag in CELLS:
-            cells.append(child)
-        elif tag in ROW_GROUPS or tag in ("tr", "form"):
-            yield from _rows_of(child, outside)
+    parents = [(iter(table.children), [])]
+    while parents:
+        children, cells = parents[-1]
+        for child in children:
+            tag = child.tag if isinstance(child, Element) else None
+            if tag in CELLS:
+                cells.append(child)
+            elif tag in ROW_GROUPS or tag in ("tr", "form"):
+                parents.append((iter(child.children), []))
+                break
+            else:
+                outside.append(child)
         else:
-            outside.append(child)
-    if cells:
-        yield cells
+            parents.pop()
+            if cells:
+                yield cells
 
 
-def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
+def _place_cells(rows: list[list[Element]], shifts: int) -> list[list[_Cell]]:
     """The cells that show something, each in the first column that no cell from above reaches into."""
     most_columns = max(map(len, rows), default=0)
     placed, free_from_row = [], {}
@@ -205,7 +245,7 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             span = max(min(_number(cell, "colspan", 1), most_columns - column), 1)
             if (height := _number(cell, "rowspan", 1)) > 1:
                 free_from_row.update(dict.fromkeys(range(column, column + span), number + height))
-            if lines := _lines_of(cell.children):
+            if lines := _lines_of(cell.children, shifts):
                 shown.append(_Cell(column, span, lines))
             column += span
         placed.append(shown)

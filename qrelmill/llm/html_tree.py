@@ -49,9 +49,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | _tags("caption colgroup"), (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# Deeper elements keep their text and line breaks, but no layout of their own. Browsers have such a limit too.
-_MAX_DEPTH = 100
-
 # A comment, a declaration or a tag. One that is never closed runs to the end of the page.
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"""
@@ -75,6 +72,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
     shows_text: bool = True
+    holds_table: bool = False
 
 
 class TreeBuilder:
@@ -142,11 +140,9 @@ class TreeBuilder:
         visibility = style and _VISIBILITY.search(style)
         element.shows_text = visibility[1].lower() == "visible" if visibility else parent.shows_text
         if self._is_displayed(element, parent):
-            if depth > _MAX_DEPTH:
-                parent.children.append(_line_break_of(element))
-                element.children = parent.children
-            else:
-                parent.children.append(element)
+            parent.children.append(element)
+            if element.tag == "table":
+                self._open[self._innermost(("table",))].holds_table = True
         self._open.append(element)
         self._depths_of[element.tag].append(depth)
         if element.tag in BLOCKS or element.tag in CELLS:
@@ -174,8 +170,6 @@ class TreeBuilder:
             self._depths_of[closed.tag].pop()
             if self._block_depths[-1] == len(self._open):
                 self._block_depths.pop()
-            if len(self._open) > _MAX_DEPTH:
-                closed.children.append(_line_break_of(closed))
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths_of[tag])], default=0)
@@ -208,10 +202,6 @@ def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
 
 
-def _line_break_of(element: Element) -> Element:
-    return Element("div" if element.tag in BLOCKS or element.tag in CELLS or element.tag == "br" else "span")
-
-
 def _selectors_of(element: Element) -> list[str]:
     own = [f".{name}" for name in element.attributes.get("class", "").split()]
     own += [f"#{element.attributes['id']}"] if "id" in element.attributes else []

@@ -57,6 +57,22 @@ def test_layout(page):
     assert render(page)[1] == LAYOUTS[page]
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>", "<form>"])
+@pytest.mark.parametrize("depth", [100, 3000])
+def test_layout_is_the_same_within_any_number_of_unclosed_wrappers(wrapper, depth):
+    assert {page: render(wrapper * depth + page)[1] for page in LAYOUTS} == LAYOUTS
+
+
+@pytest.mark.parametrize("opening", ["<table><td>" * 300, "<table>" + "<form>" * 3000], ids=["tables", "forms"])
+def test_markers_columns_and_white_space_are_kept_deep_within_tables(opening):
+    page = "<ol><li>a<li><li>b</ol><table><td>long<td>c<tr><td>d<td>e</table><pre>f   g</pre>"
+    assert render(opening + page)[1] == "1. a\n3. b\n\nlong  c\nd     e\n\nf   g"
+
+
+def test_every_item_of_a_deeply_nested_list_has_its_marker():
+    assert [line.strip() for line in render("<ul><li>x" * 300)[1].split("\n")] == ["- x"] * 300
+
+
 @pytest.mark.parametrize("page", HIDDEN, ids=range(len(HIDDEN)))
 def test_only_visible_text_is_shown(page):
     assert render(page)[1] == "yes"
