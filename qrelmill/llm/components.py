@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qrelmill.llm.tables import releasing_shuffles, stored
+from qrelmill.llm.tables import stored
 from qrelmill.operators.graphs import connected_components
 from qrelmill.operators.joins import lookup
+from qrelmill.workspace import releasing_shuffles
 
 
 def stored_components(links: DataFrame) -> DataFrame:

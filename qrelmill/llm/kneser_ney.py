@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from qrelmill.llm.hash_arrays import MappedTable, open_table, pack_shard, write_shards
 from qrelmill.llm.shards import map_shards, shard_bits_for, shard_of
-from qrelmill.llm.tables import read_corpus_table, releasing_shuffles
+from qrelmill.llm.tables import read_corpus_table
 from qrelmill.llm.words import GOLDEN_GAMMA, run_starts, scramble, slice_bounds, starts_of, word_hashes
 from qrelmill.sources.files import read_text, write_text
-from qrelmill.workspace import new_folder
+from qrelmill.workspace import new_folder, releasing_shuffles
 
 ORDER = 3
 

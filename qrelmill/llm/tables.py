@@ -1,16 +1,12 @@
 """The corpus tables, and intermediate tables that are about as large as the corpus."""
 
 import re
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qrelmill.sources.inputs import CATALOG, source_of, spread_if_small
-from qrelmill.workspace import materialize
+from qrelmill.workspace import materialize, releasing_shuffles
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -19,11 +15,6 @@ SCHEMAS = {
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_releasing: Counter[SparkSession] = Counter()
-_setting_before: dict[SparkSession, str] = {}
-_setting_lock = threading.Lock()
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A data folder's `documents`, `pages` or `embeddings`, ready to be worked on by all cores."""
@@ -52,23 +43,3 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute `df` into a table in the shared folder, and free the disk that its shuffles took."""
     with releasing_shuffles(df.sparkSession):
         return materialize(df)
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, not at some later garbage collection.
-
-    The setting belongs to the session, so the last thread to leave is the one that puts it back.
-    """
-    with _setting_lock:
-        _setting_before.setdefault(spark, spark.conf.get(_RELEASE_SETTING))
-        _releasing[spark] += 1
-        spark.conf.set(_RELEASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        with _setting_lock:
-            _releasing[spark] -= 1
-            if not _releasing[spark]:
-                del _releasing[spark]
-                spark.conf.set(_RELEASE_SETTING, _setting_before.pop(spark))

@@ -3,9 +3,12 @@
 import pytest
 
 from qrelmill.datasets import find_datasets
+from qrelmill.models.topics import term_sample_per_topic
+from qrelmill.operators import shared_results
 from qrelmill.plans.judgments import build_judgments
 from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
-from tests.building import claim, entity, request
+from qrelmill.workspace import materialize
+from tests.building import claim, entity, hit, request, response
 from tests.configuring import settings
 
 
@@ -60,6 +63,21 @@ def test_no_rows_are_paired_with_all_others(plan_of, name):
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_the_hits_behind_a_sample_by_topic_are_never_broadcast(spark, data_dir, plan_of, monkeypatch):
+    plans = []
+
+    def explained(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(shared_results, "materialize", explained)
+    responses = [response(term, hits=[hit(f"{term} {n}.jpg", 1) for n in range(50)]) for term in ("cat", "dog")]
+    folder = data_dir(search_log=[request("cat"), request("dog")], search_responses=responses)
+    assert {row.term for row in term_sample_per_topic(spark, folder).collect()} == {"cat", "dog"}
+    (parsing,) = [plan for plan in plans if "from_json(StructField(__main__" in plan]
+    assert "Broadcast" not in parsing
+
+
 def test_tables_can_come_from_the_catalog(spark, frame):
     frame("search_log", [request()]).createOrReplaceGlobalTempView("search_log")
     assert read_searches(spark, "catalog:global_temp").first().term == "cat"
