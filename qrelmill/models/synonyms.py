@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from qrelmill.defaults import SNAPSHOT
 from qrelmill.functions.text import words_of
 from qrelmill.models.logistic import fit_logistic
-from qrelmill.operators.entities import pairs_naming_one_entity
-from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.entities import entity_names, pairs_naming_one_entity
+from qrelmill.operators.hub_pairs import (
+    BLOCK,
+    ENDS,
+    HUB_TERMS,
+    hub_members,
+    hubs_in_common,
+    pairs_of_blocks,
+    related_members,
+    remaining_blocks,
+)
+from qrelmill.operators.joins import HotKeys, lookup
+from qrelmill.operators.ordering import assign_row_ids
 from qrelmill.operators.requests import searches
 from qrelmill.operators.sessions import reformulations
-from qrelmill.operators.shared_results import term_overlaps, weighted_results
+from qrelmill.operators.shared_results import summed_overlaps, term_overlaps, weighted_results
 from qrelmill.operators.terms import term_searches
 from qrelmill.sources.inputs import read_items, read_responses, read_table
-from qrelmill.workspace import materialize, materialize_counted
+from qrelmill.workspace import materialize, materialize_counted, releasing_shuffles, small_broadcasts
 
 logger = logging.getLogger(__name__)
 
@@ -35,27 +46,49 @@ def learned_synonym_suggestions(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, snapshot: str = SNAPSHOT
 ) -> DataFrame:
     """Pairs of terms that behave like synonyms but share no entity, each pair once, with the evidence."""
-    log = read_table(spark, data_dir, "search_log")
-    scored = score_term_pairs(log, read_responses(spark, data_dir), read_items(spark, data_dir, snapshot))
-    return scored.where(~F.col("known") & (F.col("similarity") >= min_similarity)).drop("known")
+    log, responses = read_table(spark, data_dir, "search_log"), read_responses(spark, data_dir)
+    scored = score_term_pairs(log, responses, read_items(spark, data_dir, snapshot), min_similarity)
+    return scored.where(~F.col("known")).drop("known")
 
 
-def score_term_pairs(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    """Every proposed `term` and `synonym` with its `similarity` from 0 to 1, and whether it is `known`.
+def score_term_pairs(
+    log: DataFrame, responses: DataFrame, entities: DataFrame, min_similarity: float = 0.0, hub_terms: int = HUB_TERMS
+) -> DataFrame:
+    """Every proposed `term` and `synonym` with a `similarity` from `min_similarity` to 1, and whether it is `known`.
 
     Terms with nearly the same results are similar even if no confirmed pair looks like them. If the knowledge
     base confirms no pair at all, `learned` is false, and the overlap in sessions stands in for the model.
-    """
-    pairs, known_pairs = materialize_counted(_with_evidence(log, responses, entities), F.col("known"))
-    if not known_pairs:
-        logger.warning("The knowledge base confirms no proposed pair, so similarities are not learned")
-    estimate = _learned_similarity(pairs) if known_pairs else F.col("session_overlap")
-    similarity = F.least(F.greatest(estimate, F.col("result_overlap") ** 2), F.lit(1.0)).alias("similarity")
-    learned = F.lit(known_pairs > 0).alias("learned")
-    return pairs.select(*_PAIR, similarity, learned, "clients", "shared_results", "known")
 
-
-def _learned_similarity(pairs: DataFrame) -> Column:
+    Pairs that have nothing in common but one file of more than `hub_terms` terms train the model in blocks. They are
+    listed and scored one by one in every block that could hold a pair of `min_similarity`, so none is missed.
+    """
+    with small_broadcasts(log.sparkSession), releasing_shuffles(log.sparkSession):
+        searched = assign_row_ids(materialize(term_searches(searches(log))), ["term"], name="node")
+        results = weighted_results(responses, searched)
+        answered = results.select("node", F.lit(True).alias("answered")).distinct()
+        terms = materialize(searched.join(answered, "node", "left").fillna(False))
+        is_hub = F.col("shared_by") > hub_terms
+        members = hub_members(results.where(is_hub), terms)
+
+        proposed = _proposed_pairs(log, terms, results.where(~is_hub), members, entities)
+        in_hubs = materialize(hubs_in_common(proposed, members))
+        evidence = _with_evidence(_added_up(proposed, summed_overlaps(in_hubs)), terms, entities)
+        pairs, known_pairs = materialize_counted(evidence, F.col("known"))
+        blocks = _with_hub_evidence(remaining_blocks(members, in_hubs))
+        if not known_pairs:
+            logger.warning("The knowledge base confirms no proposed pair, so similarities are not learned")
+        estimate = _learned_similarity(pairs, blocks) if known_pairs else F.col("session_overlap")
+        similarity = F.least(F.greatest(estimate, F.col("result_overlap") ** 2), F.lit(1.0))
+        is_similar = similarity >= min_similarity
+
+        learned = F.lit(known_pairs > 0).alias("learned")
+        columns = [*_PAIR, similarity.alias("similarity"), learned, "clients", "shared_results", "known"]
+        unfolded = _with_hub_evidence(pairs_of_blocks(_promising(blocks, is_similar), members, in_hubs))
+        from_blocks = materialize(unfolded.where(is_similar & _spelled_apart()).select(*columns))
+    return pairs.where(is_similar).select(*columns).union(from_blocks)
+
+
+def _learned_similarity(pairs: DataFrame, blocks: DataFrame) -> Column:
     clients = F.col("clients")
     features = F.array(
         (clients > 0).cast("double"),
@@ -65,22 +98,36 @@ def _learned_similarity(pairs: DataFrame) -> Column:
         1 / F.col("fewer_searches"),
         F.log1p("shared_results"),
         F.sqrt("result_overlap"),
-        (F.least("term_results", "synonym_results") > 0).cast("double"),
+        F.col("both_answered").cast("double"),
         F.col("word_overlap"),
     )
     # Most pairs only share a hub file. At full weight they would drown out the pairs that tell about synonyms.
     weight = F.when(clients > 0, 1.0).otherwise(F.least("closeness", F.lit(1.0)))
-    examples = pairs.select(features.alias("features"), F.col("known").alias("label"), weight.alias("weight"))
+    weight = (weight * F.col("pairs")).alias("weight")
+    counted = pairs.withColumn("pairs", F.lit(1)).unionByName(blocks, allowMissingColumns=True)
+    examples = counted.select(features.alias("features"), F.col("known").alias("label"), weight)
     confirmed = fit_logistic(examples).probability(features)
     return confirmed / pairs.where("known").agg(F.avg(confirmed)).first()[0]
 
 
-def _proposed_pairs(log: DataFrame, results: DataFrame) -> DataFrame:
-    """Reformulations in either direction and all terms that share a result, except respellings.
+def _promising(blocks: DataFrame, is_similar: Column) -> DataFrame:
+    """The blocks that could hold a similar pair.
+
+    The estimate and the overlap each move one way only between a block's bounds, so both are greatest in a corner.
+    """
+    corners = blocks.withColumn("result_overlap", F.explode("overlap_bounds"))
+    corners = corners.withColumn("fewer_searches", F.explode("searches_bounds"))
+    return materialize(corners.where(is_similar).select(*BLOCK, "pairs").distinct())
+
+
+def _proposed_pairs(
+    log: DataFrame, terms: DataFrame, ordinary_results: DataFrame, members: DataFrame, entities: DataFrame
+) -> DataFrame:
+    """Reformulations in either direction and all terms that share a result, unless they share just one hub file.
 
     No overlap is too small, because the model may find a pair similar on its other evidence.
     """
-    in_sessions = (
+    in_sessions, count = materialize_counted(
         reformulations(log)
         .groupBy(
             F.least("from_term", "to_term").alias("term"), F.greatest("from_term", "to_term").alias("synonym"), "ip"
@@ -89,22 +136,41 @@ def _proposed_pairs(log: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("clients"), F.count_if("rescued").alias("rescued"))
     )
-    by_results = term_overlaps(results).withColumnsRenamed({"node": "term", "neighbour": "synonym"})
-    return in_sessions.join(by_results, _PAIR, "full").fillna(0).where(F.levenshtein(*_PAIR, _SPELLING_EDITS) < 0)
-
-
-def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) -> DataFrame:
-    searched = materialize(term_searches(searches(log)))
-    results = weighted_results(responses, searched.withColumn("node", F.col("term")))
-    result_counts = results.groupBy(F.col("node").alias("term")).agg(F.count("*").alias("results"))
-    terms = materialize(searched.join(result_counts, "term", "left").fillna(0))
-    pairs = proposed = materialize(_proposed_pairs(log, results))
-    for side, other in (_PAIR, _PAIR[::-1]):
-        facts = terms.toDF(side, *(f"{side}_{name}" for name in terms.columns[1:]))
-        pairs = HotKeys.find(proposed, [side]).join(pairs, facts, spread_by=[other])
-    pairs = materialize(pairs)
-
-    known = pairs_naming_one_entity(proposed, entities).withColumn("known", F.lit(True))
+    numbered = in_sessions
+    for side, end in zip(_PAIR, ENDS):
+        nodes = terms.select("term", "node").toDF(side, end)
+        numbered = HotKeys.find(in_sessions, [side], count).join(numbered, nodes, spread_by=_PAIR)
+    related = related_members(members, _words_and_entities(members, entities))
+    return materialize(_added_up(numbered.drop(*_PAIR), term_overlaps(ordinary_results), related))
+
+
+def _words_and_entities(members: DataFrame, entities: DataFrame) -> DataFrame:
+    """A `mark` for each word of a node's term and each entity that it names."""
+    terms = materialize(members.select("node", "term").distinct())
+    names = materialize(entity_names(entities).select("id", F.explode("names").alias("term")))
+    named = lookup(names, terms, ["term"], spread_by=["id"]).select("node", "id")
+    words = terms.select("node", F.explode(words_of("term")).alias("text"))
+    return words.union(named).select("node", F.xxhash64("text").alias("mark"))
+
+
+def _added_up(evidence: DataFrame, *more: DataFrame) -> DataFrame:
+    for part in more:
+        evidence = evidence.unionByName(part, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in evidence.columns if name not in ENDS]
+    return evidence.groupBy(*ENDS).agg(*sums).fillna(0)
+
+
+def _with_evidence(proposed: DataFrame, terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """The proposed pairs, except respellings, with all that the model reads."""
+    proposed, count = materialize_counted(proposed)
+    pairs = proposed
+    for side, end in zip(_PAIR, ENDS):
+        names = [end, side, f"{side}_searches", f"{side}_answered"]
+        facts = terms.select("node", "term", "searches", "answered").toDF(*names)
+        pairs = HotKeys.find(proposed, [end], count).join(pairs, facts, spread_by=ENDS)
+    pairs = materialize(pairs.where(_spelled_apart()).drop(*ENDS))
+
+    known = pairs_naming_one_entity(pairs, entities).withColumn("known", F.lit(True))
     words, typical_searches = [words_of(side) for side in _PAIR], F.sqrt("term_searches") * F.sqrt("synonym_searches")
     return (
         pairs.join(known, _PAIR, "left")
@@ -113,8 +179,29 @@ def _with_evidence(log: DataFrame, responses: DataFrame, entities: DataFrame) ->
                 "session_overlap": F.col("clients") / typical_searches,
                 "word_overlap": F.try_divide(F.size(F.array_intersect(*words)), F.size(F.array_union(*words))),
                 "fewer_searches": F.least("term_searches", "synonym_searches"),
+                "both_answered": F.col("term_answered") & F.col("synonym_answered"),
             }
         )
         .fillna(0)
         .fillna(False)
     )
+
+
+def _with_hub_evidence(pairs: DataFrame) -> DataFrame:
+    """Add what holds for all pairs that share one hub file and no other file, session, word or entity."""
+    return pairs.withColumns(
+        {
+            "clients": F.lit(0),
+            "rescued": F.lit(0),
+            "session_overlap": F.lit(0.0),
+            "shared_results": F.lit(1),
+            "closeness": 1 / (F.col("shared_by") - 1),
+            "word_overlap": F.lit(0.0),
+            "both_answered": F.lit(True),
+            "known": F.lit(False),
+        }
+    )
+
+
+def _spelled_apart() -> Column:
+    return F.levenshtein(*_PAIR, _SPELLING_EDITS) < 0

@@ -4,14 +4,18 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations
 from math import exp, log
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from qrelmill.models import synonyms as synonym_model
 from qrelmill.models.calibration import score_calibration
+from qrelmill.models.logistic import LogisticModel
 from qrelmill.models.relevance import relevance_model
 from qrelmill.models.reliability import estimate_reliability, rater_reliability
 from qrelmill.models.synonyms import learned_synonym_suggestions, score_term_pairs
@@ -19,12 +23,15 @@ from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
 from qrelmill.models.unsafe_media import candidates_withheld, unsafe_media_screen
 from qrelmill.operators.definitions_sql import RESPONSES, VOTES
 from qrelmill.operators.entities import known_synonyms
+from qrelmill.operators.joins import ROWS_PER_TASK_SETTING
 from qrelmill.operators.terms import term_frequency
 from qrelmill.operators.votes import counted_votes
 from qrelmill.reports.entities import term_synonym_expansion
 from qrelmill.sources.inputs import read_items, read_responses, read_searches, read_table
+from qrelmill.workspace import shared_folder
 from tests.building import DAY, entity, hit, page, records, request, response, vote
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.configuring import settings
 
 COUNTED = f"WITH {VOTES} SELECT term, language, result, rater_id, rating, score, voted_at FROM counted_votes"
 
@@ -312,6 +319,48 @@ def test_every_pair_is_scored_however_many_terms_share_its_results(frame):
     assert sorted(row[:2] for row in pairs) == list(combinations(terms, 2))
 
 
+def test_suggestions_are_found_without_storing_all_pairs_of_a_hub_file(spark, data_dir):
+    rng = Random(0)
+    terms = sorted(f"{rng.getrandbits(64):016x}" for _ in range(1000))
+    responses = [answered(term, ["Everywhere"]) for term in terms[:5]]
+    responses += [answered(term, [f"Own {term}", "Everywhere"]) for term in terms[5:]]
+    log = [request(term, second=DAY * n) for n, term in enumerate(terms)]
+    folder = data_dir(search_log=log, search_responses=responses, entities=[])
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.glob("step-*/*.parquet"))
+    suggestions = learned_synonym_suggestions(spark, folder).select("term", "synonym", "shared_results")
+    assert_same_rows(suggestions, [(*pair, 1) for pair in combinations(terms[:5], 2)])
+    stored_rows = sum(pq.read_metadata(file).num_rows for file in set(scratch.glob("step-*/*.parquet")) - earlier)
+    assert 0 < stored_rows < 50 * len(terms)
+
+
+@pytest.mark.parametrize("slope", [3.0, -3.0])
+def test_blocks_of_hub_pairs_count_and_find_the_same_pairs_as_listing_them_all(frame, spark, monkeypatch, slope):
+    rng, totals = Random(0), []
+    terms = [f"{rng.getrandbits(64):016x} word{rng.randrange(30)}" for _ in range(90)]
+    lists = [[f"Hub {hub}" for hub in range(3) if rng.random() < 0.4] for _ in terms[:75]]
+    lists += [[f"Subject {file}" for file in range(4)] for _ in terms[75:]]
+    lists = [titles + [f"File {rng.randrange(60)}" for _ in range(rng.randrange(3))] for titles in lists]
+    responses = [answered(term, rng.sample(titles, len(titles))) for term, titles in zip(terms, lists)]
+    searched = [term for term in terms for _ in range(rng.choice([1, 1, 2, 11, 12]))]
+    log = [request(term, second=DAY * n) for n, term in enumerate(searched)]
+    log += [request(term, ip="192.0.2.2", second=n) for n, term in enumerate(terms[:10])]
+    entities = [entity(f"Q{n}", [], [("enwiki", name) for name in rng.sample(terms, 3)]) for n in range(10)]
+    tables = frame("search_log", log), frame("search_responses", responses), frame("entities", entities)
+
+    def fixed_model(examples):
+        totals.append(rows_of(examples.groupBy("label").agg(F.sum("weight"))))
+        return LogisticModel(-2.0, [1.0, 1.0, 1.0, 1.0, -slope, 1.0, slope, 1.0, 1.0])
+
+    monkeypatch.setattr(synonym_model, "fit_logistic", fixed_model)
+    listed = score_term_pairs(*tables, hub_terms=len(terms))
+    with settings(spark, {ROWS_PER_TASK_SETTING: "20"}):
+        in_blocks = score_term_pairs(*tables, min_similarity=0.5, hub_terms=10)
+    assert_same_rows(in_blocks, listed.where("similarity >= 0.5"))
+    assert_same_rows(*totals)
+    assert 100 < in_blocks.count() < listed.count() - 100
+
+
 def test_known_synonyms_are_not_suggested(spark, sample_dir):
     suggestions = {row[:2] for row in rows_of(learned_synonym_suggestions(spark, sample_dir))}
     assert suggestions and not suggestions & {row[:2] for row in rows_of(term_synonym_expansion(spark, sample_dir))}
