@@ -3,11 +3,12 @@
 import pytest
 
 from qrelmill.datasets import find_datasets
-from qrelmill.models.topics import term_sample_per_topic
+from qrelmill.models import topics
+from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
 from qrelmill.operators import shared_results
 from qrelmill.plans.judgments import build_judgments
 from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
-from qrelmill.workspace import materialize
+from qrelmill.workspace import is_broadcast, materialize
 from tests.building import claim, entity, hit, request, response
 from tests.configuring import settings
 
@@ -78,6 +79,21 @@ def test_the_hits_behind_a_sample_by_topic_are_never_broadcast(spark, data_dir,
     assert "Broadcast" not in parsing
 
 
+def test_topics_are_built_without_broadcasting_tables_that_are_small_only_when_packed(spark, data_dir, monkeypatch):
+    million_rows, would_broadcast = materialize(spark.range(1_000_000)), []
+
+    def watched(df):
+        would_broadcast.append(is_broadcast(million_rows))
+        return materialize(df)
+
+    monkeypatch.setattr(topics, "materialize", watched)
+    responses = [response(term, hits=[hit("Cat.jpg", 1)]) for term in ("cat", "kitten")]
+    folder = data_dir(search_log=[request("cat"), request("kitten")], search_responses=responses)
+    assert dict(term_topic_clusters(spark, folder).select("term", "topic").collect()) == {"cat": "cat", "kitten": "cat"}
+    assert would_broadcast and not any(would_broadcast)
+    assert is_broadcast(million_rows)
+
+
 def test_tables_can_come_from_the_catalog(spark, frame):
     frame("search_log", [request()]).createOrReplaceGlobalTempView("search_log")
     assert read_searches(spark, "catalog:global_temp").first().term == "cat"
