@@ -95,6 +95,13 @@ def test_pointers_are_followed_to_their_end_or_found_to_loop(spark):
     assert_same_rows(followed, [(node, *follow(node)) for node in pointers])
 
 
+def test_pointers_that_are_too_many_to_broadcast_are_followed_through_a_hub(spark, as_if_large):
+    pointers = [(0, 1), (1, 2), (-1, -2), (-2, -1)] + [(n, 0) for n in range(10, 30)]
+    followed = follow_pointers(spark.createDataFrame(pointers, "node bigint, target bigint"))
+    ends = [(0, 2, 2), (1, 2, 1), (-1, None, None), (-2, None, None)] + [(n, 2, 3) for n in range(10, 30)]
+    assert_same_rows(followed, ends)
+
+
 def one_edit_apart(one, other):
     short, long = sorted([one, other], key=len)
     if len(short) == len(long):

@@ -5,10 +5,11 @@ import pytest
 from qrelmill.datasets import find_datasets
 from qrelmill.models import topics
 from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
-from qrelmill.operators import shared_results
+from qrelmill.operators import graphs, shared_results
+from qrelmill.operators.graphs import follow_pointers
 from qrelmill.plans.judgments import build_judgments
 from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
-from qrelmill.workspace import is_broadcast, materialize
+from qrelmill.workspace import is_broadcast, materialize, materialize_counted
 from tests.building import claim, entity, hit, request, response
 from tests.configuring import settings
 
@@ -94,6 +95,41 @@ def test_topics_are_built_without_broadcasting_tables_that_are_small_only_when_p
     assert is_broadcast(million_rows)
 
 
+def test_a_pass_of_merging_topics_leaves_no_garbage_behind(spark, data_dir, monkeypatch):
+    leftovers, were_freed = [], []
+
+    def littering(pointers):
+        were_freed.extend(leftover.get() is None for leftover in leftovers)
+        followed = follow_pointers(pointers)
+        # Having survived a collection, the object is as hard to free as the plans of a long pass.
+        garbage = spark._jvm.java.lang.Object()
+        spark._jvm.System.gc()
+        leftovers.append(spark._jvm.java.lang.ref.WeakReference(garbage))
+        # Left to itself, Py4J would let go of it only later, in another thread.
+        garbage._gateway_client.garbage_collect_object(garbage._target_id, enqueue=False)
+        return followed
+
+    monkeypatch.setattr(topics, "follow_pointers", littering)
+    responses = [response(term, hits=[hit(f"{term} 1.jpg", 1), hit("Pet.jpg", 1)]) for term in ("cat", "kitten")]
+    folder = data_dir(search_log=[request("cat"), request("kitten")], search_responses=responses)
+    assert dict(term_topic_clusters(spark, folder).select("term", "topic").collect()) == {"cat": "cat", "kitten": "cat"}
+    assert leftovers and leftovers[0].get() is None and all(were_freed)
+
+
+def test_few_pointers_are_followed_in_few_passes_of_one_broadcast_each(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explained(df, condition):
+        plans.append(plan_of(df))
+        return materialize_counted(df, condition)
+
+    monkeypatch.setattr(graphs, "materialize_counted", explained)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        followed = follow_pointers(spark.range(15).selectExpr("id AS node", "id + 1 AS target"))
+    assert sorted(followed.collect()) == [(node, 15, 15 - node) for node in range(15)]
+    assert [plan.count("- BroadcastExchange") for plan in plans] == [0, 1, 1]
+
+
 def test_tables_can_come_from_the_catalog(spark, frame):
     frame("search_log", [request()]).createOrReplaceGlobalTempView("search_log")
     assert read_searches(spark, "catalog:global_temp").first().term == "cat"
