stream_vote_consensus: drop redundant shuffles from each batch

Symptom: Every batch of votes shuffled and sorted rows that could not change a tally.
Evidence: On 300,000 votes (6 MB), 99 MB were shuffled in 61 exchanges. Each batch was aggregated and joined to the stored tallies twice, every changed tally came with a removal marker, and whole days of ballots were shuffled to recount at most 38 items.
Fix: Narrow the stored tallies first only when the batch can be broadcast, write markers only for items that may vanish, and store the items to recount apart so that Spark sees their real size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1870 -> 745 s, shuffle 0.94 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.38 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 337 -> 276 MB; at 6 GB of input CPU 2335 -> 1261 s, shuffle 5.69 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1985 -> 810 s, shuffle 1.32 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 337 -> 278 MB.

@@ -13,7 +13,7 @@ from qrelmill.operators.votes import BALLOT, counted_votes, is_counted, majority
 from qrelmill.schemas import ENTITY_ID_COLUMN, ITEM
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
 from qrelmill.streaming.job import StreamJob, days_of
-from qrelmill.workspace import materialize
+from qrelmill.workspace import is_broadcast, materialize
 
 _ITEM = "term string, language string, result string"
 
@@ -50,13 +50,15 @@ class VoteConsensus(StreamJob):
         logged = batch.drop("old_rating", "old_voted_at", "is_old_lost")
         self.ballots.append(lookup(logged, tallies.select(*ITEM, "day"), ITEM, spread_by=["rater_id"]), number)
 
+        stands = ~F.col("is_stale") & _has_votes()
         stale = tallies.where("is_stale").select(*ITEM, "day")
-        voted = tallies.where(~F.col("is_stale") & _has_votes()).drop("is_stale").withColumn("rating", majority())
+        voted = tallies.where(stands).drop("is_stale").withColumn("rating", majority())
         if days := days_of(stale):
-            ballots = lookup(self.ballots.read(days), stale, stale.columns, ["rater_id"], "left_semi")
+            # Stored apart, the stale items have a size of their own, so a few of them cost the log no shuffle.
+            ballots = lookup(self.ballots.read(days), materialize(stale), stale.columns, ["rater_id"], "left_semi")
             latest, day = F.max("voted_at").alias("last_voted_at"), F.min("day").alias("day")
             voted = voted.unionByName(tally_votes(counted_votes(ballots), latest, day))
-        self.consensus.upsert(voted, number, remove=tallies)
+        self.consensus.upsert(voted, number, remove=tallies.where(~stands))
 
     def result(self) -> DataFrame:
         return self.consensus.read().drop("day")
@@ -76,7 +78,10 @@ class VoteConsensus(StreamJob):
             utc_day(F.min("voted_at")).alias("first_day"),
             F.bool_or("is_old_lost").alias("is_old_lost"),
         )
-        stored = self.consensus.read().join(differences, list(ITEM), "left_semi")
+        stored, changed = self.consensus.read(), differences.select(*ITEM)
+        if is_broadcast(changed):
+            # That spares the other items a shuffle. For a large batch it would only do the join below twice.
+            stored = stored.join(changed, list(ITEM), "left_semi")
         latest = F.greatest("last_voted_at", "cast_at")
         totals = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in ("positives", "negatives")}
         tallies = differences.join(stored, list(ITEM), "left").withColumns(totals)

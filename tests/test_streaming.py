@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from qrelmill.sources import files
 from qrelmill.sources.inputs import read_table
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
-from qrelmill.streaming import streams_sql
+from qrelmill.streaming import ratings, streams_sql
 from qrelmill.streaming.job import replay_table, watch
 from qrelmill.streaming.ratings import JudgmentUpdates, VoteConsensus
 from qrelmill.streaming.responses import ResponseTriage
 from qrelmill.streaming.searches import BadResultsShown, HourlyTraffic, SearchIngest, SearchSessions
 from qrelmill.streaming.terms import TermSample, TermStats
+from qrelmill.workspace import materialize
 from tests.awkward import awkward_tables
 from tests.building import DAY, at, claim, entity, numbered_hits, request, response, vote, write_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -171,6 +172,29 @@ def test_ballots_are_read_again_only_for_an_item_whose_latest_vote_is_withdrawn(
     assert opened == {"ballots/day=2021-11-30"}
 
 
+def test_a_large_batch_joins_and_stores_each_tally_once(spark, tmp_path, deliver, as_if_large, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    job = VoteConsensus(spark, str(tmp_path))
+    deliver(job, vote(1, 1), vote(1, 1, "Gone.jpg"))
+    monkeypatch.setattr(ratings, "materialize", explained)
+    tallies = deliver(job, vote(2, 1, second=1), vote(1, 0, "Gone.jpg", second=1))
+    assert tallies == rows_of([("cat", "en", "Cat.jpg", 2, 0, 1, at(1))])
+    assert capsys.readouterr().out.count("Join") == 1
+    changes = spark.read.parquet(f"{tmp_path}/consensus/0000000001-changes")
+    assert_same_rows(changes.select("result", "_removed"), [("Cat.jpg", False), ("Gone.jpg", True)])
+
+
+def test_copies_and_votes_on_unnamed_items_change_no_tally(spark, tmp_path, deliver, as_if_large):
+    job, cast = VoteConsensus(spark, str(tmp_path)), vote(1, 1, "", term="")
+    unnamed = [vote(2, 1, None), vote(2, 1, term=None), vote(2, -1, language=None)]
+    assert deliver(job, *unnamed) == []
+    for _ in range(2):
+        assert deliver(job, cast, cast, vote(3, 9), *unnamed) == rows_of([("", "en", "", 1, 0, 1, at(0))])
+
+
 def test_late_searches_go_to_the_side_output_once(spark, tmp_path, deliver):
     job, on_time, late = HourlyTraffic(spark, str(tmp_path)), request(delay=3600, hits=[]), request(delay=3601)
     for _ in range(2):
