stream_vote_consensus: size the sink's tasks and files by their data

Symptom: Most CPU went into starting tiny tasks and into writing and reopening tiny Parquet files.
Evidence: A stream with state turns adaptive execution off, and every task wrote a ballot file for every day. 300,000 votes (6 MB) took 876 tasks, and the stages that write ballots a quarter of the task CPU.
Fix: Plan the sink's stateless steps adaptively and rebalance the ballots by day before writing them. A large day is still split over tasks; the state and the tables keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1870 -> 745 s, shuffle 0.94 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.38 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 337 -> 276 MB; at 6 GB of input CPU 2335 -> 1261 s, shuffle 5.69 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1985 -> 810 s, shuffle 1.32 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 337 -> 278 MB.

@@ -13,7 +13,7 @@ from qrelmill.operators.votes import BALLOT, counted_votes, is_counted, majority
 from qrelmill.schemas import ENTITY_ID_COLUMN, ITEM
 from qrelmill.sources.stored_tables import DailyTable, KeyedTable
 from qrelmill.streaming.job import StreamJob, days_of
-from qrelmill.workspace import is_broadcast, materialize
+from qrelmill.workspace import adaptive_plans, is_broadcast, materialize
 
 _ITEM = "term string, language string, result string"
 
@@ -46,10 +46,21 @@ class VoteConsensus(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if number <= self.consensus.version():
             return
-        tallies = materialize(self._tallies_after(batch))
-        logged = batch.drop("old_rating", "old_voted_at", "is_old_lost")
-        self.ballots.append(lookup(logged, tallies.select(*ITEM, "day"), ITEM, spread_by=["rater_id"]), number)
+        with adaptive_plans(batch.sparkSession):
+            tallies = materialize(self._tallies_after(batch))
+            self._log(batch, tallies, number)
+            self._publish(tallies, number)
 
+    def result(self) -> DataFrame:
+        return self.consensus.read().drop("day")
+
+    def _log(self, changes: DataFrame, tallies: DataFrame, number: int) -> None:
+        ballots = changes.drop("old_rating", "old_voted_at", "is_old_lost")
+        dated = lookup(ballots, tallies.select(*ITEM, "day"), ITEM, spread_by=["rater_id"])
+        # Left as the join deals them, the rows would make a file for every task and day.
+        self.ballots.append(dated.hint("rebalance", "day"), number)
+
+    def _publish(self, tallies: DataFrame, number: int) -> None:
         stands = ~F.col("is_stale") & _has_votes()
         stale = tallies.where("is_stale").select(*ITEM, "day")
         voted = tallies.where(stands).drop("is_stale").withColumn("rating", majority())
@@ -60,9 +71,6 @@ class VoteConsensus(StreamJob):
             voted = voted.unionByName(tally_votes(counted_votes(ballots), latest, day))
         self.consensus.upsert(voted, number, remove=tallies.where(~stands))
 
-    def result(self) -> DataFrame:
-        return self.consensus.read().drop("day")
-
     def _tallies_after(self, changes: DataFrame) -> DataFrame:
         """The changed items' tallies. `is_stale` marks those that must be counted anew."""
 

@@ -98,6 +98,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def adaptive_plans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark size the tasks after a shuffle by their data, merging small partitions and splitting skewed ones.
+
+    A stream with state turns that off for its whole session, although the steps of its sink have no state.
+    """
+    return _with_setting(spark, "spark.sql.adaptive.enabled", "true")
+
+
 def release_finished_steps(spark: SparkSession) -> None:
     """Free the plans and broadcasts of the steps that have ended. It pauses the session, so call it once per pass.
 

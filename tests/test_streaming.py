@@ -187,6 +187,13 @@ def test_a_large_batch_joins_and_stores_each_tally_once(spark, tmp_path, deliver
     assert_same_rows(changes.select("result", "_removed"), [("Cat.jpg", False), ("Gone.jpg", True)])
 
 
+def test_a_small_batch_of_votes_writes_one_file_per_day_and_one_of_tallies(spark, tmp_path, deliver):
+    votes = [vote(rater, 1, f"{n}.jpg", second=n % 3 * DAY) for n in range(30) for rater in range(4)]
+    assert len(deliver(VoteConsensus(spark, str(tmp_path)), *votes)) == 30
+    assert len(list(tmp_path.glob("ballots/day=*/batch=0/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("consensus/*/*.parquet"))) == 1
+
+
 def test_copies_and_votes_on_unnamed_items_change_no_tally(spark, tmp_path, deliver, as_if_large):
     job, cast = VoteConsensus(spark, str(tmp_path)), vote(1, 1, "", term="")
     unnamed = [vote(2, 1, None), vote(2, 1, term=None), vote(2, -1, language=None)]
