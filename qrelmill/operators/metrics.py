synonym_evaluation_run: score rankings without shuffling their hits

Symptom: Scoring became much dearer as soon as the ratings were too large to broadcast.
Evidence: On 49 MB of input, 48,000 rankings were unfolded into 783,000 hits, shuffled to meet 90,000 rated items and shuffled back, 36 MB in all.
Fix: Join the items to the rankings, which already lie by term and language, and look up each item's place there. A search with very many ratings is salted. The other quality reports share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 536 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 354 -> 319 MB; at 6 GB of input CPU 1971 -> 1229 s, shuffle 13.06 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 453 -> 424 MB; with hot keys, at 1 GB of input CPU 612 -> 500 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 354 -> 319 MB.

@@ -11,7 +11,6 @@ from qrelmill.functions.columns import constant_array
 from qrelmill.operators.joins import lookup
 from qrelmill.operators.judgments import rating_counts
 from qrelmill.operators.responses import SEARCH_KEY, latest_rankings
-from qrelmill.schemas import ITEM
 from qrelmill.workspace import materialize
 
 # A smaller difference in average precision is floating-point noise, and counts as a draw.
@@ -30,16 +29,15 @@ def rated_positions(responses: DataFrame, items: DataFrame, two_sided: bool = Fa
     totals = items.groupBy("term", "language").agg(*rating_counts())
     if two_sided:
         totals = totals.where((F.col("positives") > 0) & (F.col("negatives") > 0))
-    rated = lookup(responses, totals, ["term", "language"], spread_by=["response_id"])
+    rated = lookup(responses, materialize(totals), ["term", "language"], spread_by=["response_id"])
 
     def places(rating: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("rating") == rating, F.col("place"))))
 
+    # The rankings already lie by term and language, so the items go to them and no hit is shuffled.
     return (
-        latest_rankings(rated)
-        .withColumn("result", F.explode_outer(F.array_distinct("titles")))
-        .withColumn("place", F.array_position("titles", F.col("result")))
-        .join(items, list(ITEM), "left")
+        lookup(items, latest_rankings(rated), ["term", "language"], spread_by=["result"])
+        .withColumn("place", F.nullifzero(F.array_position("titles", F.col("result"))))
         .groupBy(*SEARCH_KEY, "positives", "negatives")
         .agg(places(1).alias("good"), places(-1).alias("bad"))
     )

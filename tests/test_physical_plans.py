@@ -10,7 +10,8 @@ from qrelmill.operators.graphs import follow_pointers
 from qrelmill.plans.judgments import build_judgments
 from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
 from qrelmill.workspace import is_broadcast, materialize, materialize_counted
-from tests.building import claim, entity, hit, request, response
+from tests.building import claim, entity, hit, rated, request, response
+from tests.comparing import assert_same_rows
 from tests.configuring import settings
 
 
@@ -65,6 +66,22 @@ def test_no_rows_are_paired_with_all_others(plan_of, name):
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_rankings_are_scored_without_shuffling_their_hits(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of("search_quality_metrics")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(term" in line]
+    assert len(shuffles) == 3 and not any("result" in line for line in shuffles)
+
+
+def test_a_much_rated_search_and_odd_rankings_are_scored_in_full(spark, data_dir, as_if_large):
+    titles = {"cat": [None, "0.jpg", "0.jpg", "7.jpg"], "dog": [], "": [None]}
+    responses = [response(term, hits=[hit(title, 1) for title in found]) for term, found in titles.items()]
+    items = [*(("cat", f"{n}.jpg") for n in range(8)), ("dog", "0.jpg"), ("", ""), ("", None), (None, "0.jpg")]
+    folder = data_dir(search_responses=responses * 2, rated_results=[rated(1, *item, 1) for item in items * 2])
+    metrics = find_datasets()["search_quality_metrics"](spark, folder).select("term", "recall", "average_precision")
+    assert_same_rows(metrics, [("cat", 2 / 8, (1 / 2 + 2 / 4) / 8), ("dog", 0.0, 0.0), ("", 0.0, 0.0)])
+
+
 def test_the_hits_behind_a_sample_by_topic_are_never_broadcast(spark, data_dir, plan_of, monkeypatch):
     plans = []
 
