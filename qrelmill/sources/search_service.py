synonym_evaluation_run: keep unasked recorded calls out of the shuffles

Symptom: Once the searches were too many to broadcast, every recorded call and body was shuffled, so shuffle grew much faster than the input.
Evidence: On 49 MB of input, 400,000 bodies (85 MB) and 304,000 call keys (13 MB) were shuffled to find 57,000 answers.
Fix: Turn on Spark's runtime Bloom filter for those two joins while the answers are looked up. It is sized by the number of searches and never exceeds 8 MB; the joins themselves stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 536 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 354 -> 319 MB; at 6 GB of input CPU 1971 -> 1229 s, shuffle 13.06 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 453 -> 424 MB; with hot keys, at 1 GB of input CPU 612 -> 500 s, shuffle 2.08 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 354 -> 319 MB.

@@ -16,7 +16,7 @@ from qrelmill.operators.ordering import latest_per_group
 from qrelmill.operators.responses import CALL_ORDER, SEARCH_KEY
 from qrelmill.sources import files, http_client
 from qrelmill.sources.http_client import Transport, get_with_retries, http_get
-from qrelmill.workspace import checkpoint, estimated_bytes, materialize, new_folder
+from qrelmill.workspace import bloom_filtered_joins, bloom_source, checkpoint, estimated_bytes, materialize, new_folder
 
 # Tasks receive that module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(http_client)
@@ -62,8 +62,12 @@ class RecordedSearchService(SearchService):
     responses: DataFrame
 
     def answer_instalments(self, searches: DataFrame, params: Column) -> Iterator[DataFrame]:
-        """Look all answers up at once, so that the recorded table is read no more often for more instalments."""
-        return _instalments(self.answer(searches, params))
+        """Look all answers up at once, so that the recorded table is read no more often for more instalments.
+
+        If the searches are too many to broadcast, Bloom filters keep the calls for others out of the shuffles.
+        """
+        with bloom_filtered_joins(searches.sparkSession, searches.count()):
+            return _instalments(self.answer(searches, params))
 
     def answer(self, searches: DataFrame, params: Column) -> DataFrame:
         """Choose the calls by their small columns first, so that only the chosen bodies are joined.
@@ -80,11 +84,13 @@ class RecordedSearchService(SearchService):
         if estimated_bytes(searches) <= _FEW_SEARCHES_BYTES:
             asked = checkpoint(asked)
             calls = calls.join(asked, list(key), "left_semi")
+        else:
+            asked = bloom_source(asked, "_term")
         latest = latest_per_group(calls, list(key), ["_time", "_call"])
         chosen = materialize(asked.join(latest, list(key), "left").select(*searches.columns, "_call"))
         bodies = self.responses.select(F.col("response_id").alias("_call"), "status", "body")
         return (
-            bodies.join(chosen, "_call")
+            bodies.join(bloom_source(chosen, "_call"), "_call")
             .unionByName(chosen.where(F.col("_call").isNull()), allowMissingColumns=True)
             .select(*searches.columns, "status", "body")
         )
@@ -138,9 +144,8 @@ class HttpSearchService(SearchService):
 
 
 def _instalments(rows: DataFrame) -> Iterator[DataFrame]:
-    """Lay rows out by their `instalment`, and read one instalment after another."""
+    """Lay rows out by their `instalment` now, to be read one instalment after another."""
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "instalments")
     rows.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
-    for name in files.list_names(spark, folder):
-        if name.startswith("instalment="):
-            yield spark.read.schema(rows.drop("instalment").schema).parquet(f"{folder}/{name}")
+    names = [name for name in files.list_names(spark, folder) if name.startswith("instalment=")]
+    return (spark.read.schema(rows.drop("instalment").schema).parquet(f"{folder}/{name}") for name in names)

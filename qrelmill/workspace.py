@@ -1,12 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import gc
+import sys
 import tempfile
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A Parquet table of narrow rows takes ten times its size or more as the hash table of a join.
 _SMALL_BROADCAST_BYTES = 1024 * 1024
 
+# With so many bits, a Bloom filter lets about 2% of the other keys through.
+_BLOOM_BITS_PER_KEY = 8
+
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 _setting_before: dict[tuple[SparkSession, str], str] = {}
 _setting_lock = threading.Lock()
@@ -106,6 +110,33 @@ def adaptive_plans(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_setting(spark, "spark.sql.adaptive.enabled", "true")
 
 
+@contextmanager
+def bloom_filtered_joins(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Before rows are shuffled to meet a `bloom_source` of up to so many `keys`, have Spark drop most that match none.
+
+    By itself it does so only between a scan of over 10 GB and one of under 10 MB. The filter is on the first join
+    column, and Spark caps it at 8 MB however many keys there are.
+    """
+    keys = max(keys, 1)
+    settings = {
+        "runtimeFilter.number.threshold": 1,
+        "runtime.bloomFilter.applicationSideScanSizeThreshold": 0,
+        "runtime.bloomFilter.creationSideThreshold": sys.maxsize,
+        "runtime.bloomFilter.expectedNumItems": keys,
+        "runtime.bloomFilter.maxNumItems": sys.maxsize,
+        "runtime.bloomFilter.numBits": keys * _BLOOM_BITS_PER_KEY,
+    }
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_with_setting(spark, f"spark.sql.optimizer.{name}", str(value)))
+        yield
+
+
+def bloom_source(df: DataFrame, key: str) -> DataFrame:
+    """The same rows, behind a comparison that always holds, since Spark builds no Bloom filter from a bare scan."""
+    return df.where(F.xxhash64(key) >= -(2**63))
+
+
 def release_finished_steps(spark: SparkSession) -> None:
     """Free the plans and broadcasts of the steps that have ended. It pauses the session, so call it once per pass.
 

@@ -8,7 +8,9 @@ from qrelmill.models.topics import term_sample_per_topic, term_topic_clusters
 from qrelmill.operators import graphs, shared_results
 from qrelmill.operators.graphs import follow_pointers
 from qrelmill.plans.judgments import build_judgments
-from qrelmill.sources.inputs import read_searches, scan_entity_snapshot
+from qrelmill.sources import search_service
+from qrelmill.sources.inputs import read_searches, read_table, scan_entity_snapshot
+from qrelmill.sources.search_service import RecordedSearchService, search_params
 from qrelmill.workspace import is_broadcast, materialize, materialize_counted
 from tests.building import claim, entity, hit, rated, request, response
 from tests.comparing import assert_same_rows
@@ -82,6 +84,30 @@ def test_a_much_rated_search_and_odd_rankings_are_scored_in_full(spark, data_dir
     assert_same_rows(metrics, [("cat", 2 / 8, (1 / 2 + 2 / 4) / 8), ("dog", 0.0, 0.0), ("", 0.0, 0.0)])
 
 
+def test_calls_that_none_of_many_searches_needs_are_not_shuffled(spark, data_dir, plan_of, as_if_large, monkeypatch):
+    plans = []
+
+    def explained(step):
+        return lambda df: plans.append(plan_of(df)) or step(df)
+
+    monkeypatch.setattr(search_service, "_FEW_SEARCHES_BYTES", 0)
+    for name in ("materialize", "_instalments"):
+        monkeypatch.setattr(search_service, name, explained(getattr(search_service, name)))
+    recorded = [response(body="old"), response(body="new", second=1, response_id=-(2**63)), response("unasked")]
+    recorded += [response("", status=None, body=None), response(None), *[response("twice", body="copy")] * 2]
+    service = RecordedSearchService(read_table(spark, data_dir(search_responses=recorded), "search_responses"))
+    rows = [(term, "en", n % 2) for n, term in enumerate(["cat", "", "twice", "unknown", None])]
+    searches = materialize(spark.createDataFrame(rows, "term string, language string, instalment int"))
+    first, second = service.answer_instalments(searches, search_params())
+
+    expected = [("cat", "new"), ("", None), ("twice", "copy"), ("twice", "copy"), ("unknown", None), (None, None)]
+    assert_same_rows(first.union(second).select("term", "body"), expected)
+    assert not list(service.answer_instalments(searches.where("instalment = 2"), search_params()))
+    for plan in plans[:2]:
+        assert "might_contain" in plan and "Broadcast" not in plan
+    assert "might_contain" not in plan_of(service.answer(searches, search_params()))
+
+
 def test_the_hits_behind_a_sample_by_topic_are_never_broadcast(spark, data_dir, plan_of, monkeypatch):
     plans = []
 
