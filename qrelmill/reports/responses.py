@@ -1,12 +1,12 @@
 """What the search service answers: failures, hits, and how they change with time and with synonyms."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qrelmill.defaults import PAGE_HITS
+from qrelmill.defaults import PAGE_HITS, TOP_HITS
 from qrelmill.functions.clock import seconds_between
 from qrelmill.operators.blocklist import drop_blocklisted
-from qrelmill.operators.joins import HotKeys
+from qrelmill.operators.joins import HotKeys, rows_per_task
 from qrelmill.operators.judgments import rated_items
 from qrelmill.operators.ordering import top_rows, with_previous
 from qrelmill.operators.responses import (
@@ -21,9 +21,20 @@ from qrelmill.operators.responses import (
     rankings,
     valid_responses,
 )
+from qrelmill.operators.sketches import estimated_counts, frequent_items
 from qrelmill.operators.votes import is_counted
 from qrelmill.schemas import ITEM
 from qrelmill.sources.inputs import read_responses, read_table
+from qrelmill.workspace import shuffle_partitions
+
+# The size of the sketch that finds hot terms. It only balances the work, and any term is counted exactly.
+_TERM_COUNTERS = 3000
+
+# A term's hits come on top of its task's even load, so they may be only this share of the rows that a task should get.
+_TERM_SHARE = 0.1
+
+# A task holds both its hits and its counts per file, so it gets only a part of what one split of the table yields.
+_TASKS_PER_SPLIT = 3
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +106,20 @@ def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_results(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The `k` files that are returned for the most different terms, and so waste raters' time."""
-    reach = (
-        first_positions(rankings(read_responses(spark, data_dir).where("synonyms")))
-        .groupBy("result")
-        .agg(
-            F.count_distinct("term").alias("terms"),
-            F.count("*").alias("responses"),
-            F.min("pos").alias("best_pos"),
-        )
+    """The `k` files that are returned for the most different terms, and so waste raters' time.
+
+    The hits of a term are counted in one task, unless it was asked for too often for that.
+    """
+    responses = read_responses(spark, data_dir).where("synonyms")
+    table = read_table(spark, data_dir, "search_responses")
+    hot_terms = _hot_terms(table.where("synonyms"))
+    is_hot = F.xxhash64("term").isin(hot_terms)
+    splits = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+    shares = _shares_by_term(responses.where(~is_hot), splits * _TASKS_PER_SPLIT)
+    if hot_terms:
+        shares = shares.unionByName(_shares_by_term_and_file(responses.where(is_hot)))
+    reach = shares.groupBy("result").agg(
+        F.count_if("counts_term").alias("terms"), F.sum("responses").alias("responses"), F.min("pos").alias("best_pos")
     )
     return top_rows(reach, [F.desc("terms"), "result"], k)
 
@@ -129,5 +145,27 @@ def unrated_hit_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool.join(voted.union(rated).distinct(), list(ITEM), "left_anti")
 
 
+def _hot_terms(responses: DataFrame) -> list[int]:
+    """The hashes of the terms that outweigh an even partition, or may have enough hits to swell their task."""
+    spark, hashes = responses.sparkSession, responses.select(F.xxhash64("term").alias("term"))
+    most = min(responses.count() / shuffle_partitions(spark), _TERM_SHARE * rows_per_task(spark) / TOP_HITS)
+    hot = estimated_counts(frequent_items(hashes, "term", _TERM_COUNTERS)).where(F.col("count") > most)
+    return [row.item for row in hot.orderBy(F.desc("count")).take(_TERM_COUNTERS)]
+
+
+def _shares_by_term(responses: DataFrame, tasks: int) -> DataFrame:
+    """What each hit adds to its file's counts. Whole rankings are shuffled, which takes far less than a row per hit."""
+    hits = first_positions(rankings(responses).select("term", "titles").repartition(tasks, "term"))
+    is_first = F.row_number().over(Window.partitionBy("result", "term").orderBy("pos")) == 1
+    return hits.withColumns({"responses": F.lit(1), "counts_term": is_first & F.col("term").isNotNull()})
+
+
+def _shares_by_term_and_file(responses: DataFrame) -> DataFrame:
+    """The same for hot terms, whose repeated hits are combined before they are spread over all tasks."""
+    hits = first_positions(rankings(responses))
+    pairs = hits.groupBy("term", "result").agg(F.min("pos").alias("pos"), F.count("*").alias("responses"))
+    return pairs.withColumn("counts_term", F.col("term").isNotNull())
+
+
 def _title_set(titles: str) -> Column:
     return F.array_except(titles, F.array(F.lit(None).cast("string")))

@@ -68,6 +68,15 @@ def test_no_rows_are_paired_with_all_others(plan_of, name):
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
 
 
+def test_hubs_are_counted_from_whole_rankings_except_for_hot_terms(spark, data_dir, plan_of):
+    plan = plan_of("hub_results")
+    assert plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning(term") and "Union" not in plan
+    responses = [response("cat" if n < 8 else f"term {n}", hits=[hit("Cat.jpg", 1)]) for n in range(40)]
+    hubs = find_datasets()["hub_results"](spark, data_dir(search_responses=responses))
+    assert "Union" in plan_of(hubs)
+    assert_same_rows(hubs, [(1, "Cat.jpg", 33, 40, 0)])
+
+
 def test_rankings_are_scored_without_shuffling_their_hits(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of("search_quality_metrics")

@@ -6,8 +6,10 @@ from math import log2
 import pytest
 
 from qrelmill.datasets import find_datasets
+from qrelmill.operators.joins import ROWS_PER_TASK_SETTING
 from tests.building import DAY, claim, entity, hit, rated, records, request, response, vote
 from tests.comparing import assert_same_rows
+from tests.configuring import settings
 
 WEEK = 7 * DAY
 
@@ -34,6 +36,18 @@ def test_quality_metrics_at_hits_12_and_50_with_a_repeated_title(dataset):
     assert_same_rows(metrics, [("cat", "en", True, 2 / 12, 4 / 5, (1 / 2 + 2 / 12 + 3 / 13 + 4 / 50) / 5, ndcg)])
 
 
+@pytest.mark.parametrize("rows_per_task", ["1", "1500", "10000"], ids=["all terms hot", "one hot", "none hot"])
+def test_hubs_count_a_term_once_and_a_file_once_per_response(spark, dataset, rows_per_task):
+    found = [("cat", "BAA"), ("cat", "BA"), ("cat", "CB"), ("cat", [None, "A"]), ("", "CA"), (None, "DA"), ("eel", "")]
+    responses = [response(term, hits=[hit(title, 1) for title in titles]) for term, titles in found]
+    responses += [response("dog", hits=[hit("A", 1), hit("", 1)])] * 2
+    responses += [response("fox", hits=[hit("A", 1)], **odd) for odd in ({"synonyms": False}, {"status": 500})]
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task, "spark.sql.shuffle.partitions": "2"}):
+        hubs = dataset("hub_results", search_responses=[*responses, response("fox", body=None)])
+    expected = [(1, "A", 3, 7, 0), (2, "C", 2, 2, 0), (3, "", 1, 2, 1), (4, "B", 1, 3, 0), (5, "D", 0, 1, 0)]
+    assert_same_rows(hubs, expected)
+
+
 def test_traffic_weighted_quality_counts_each_request_once(dataset):
     log = [request("cat")] * 2 + [request("Cat"), request("cat "), request("dog"), request("eel"), request(lang="de")]
     quality = dataset(
